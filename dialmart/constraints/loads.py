@@ -7,7 +7,7 @@ loads therefore judge all tables at once, against each other and the rows alread
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -26,19 +26,17 @@ from dialmart.operators.dependencies import hops_to_nearest
 from dialmart.operators.joins import lacking_match, lookup, union_all
 from dialmart.scratch import checkpoint, materialise
 from dialmart.session import run_together
-from dialmart.sources.schemas import BIGINT, BOOLEAN, STRING, schema_of
+from dialmart.sources.schemas import BIGINT, BOOLEAN, STRING, literal_rows, schema_of
 from dialmart.sources.staging import StagedChange
 from dialmart.sources.warehouse import Warehouse
 
-REPORT = schema_of(
-    table_name=STRING, rule=STRING, column_name=STRING, violations=BIGINT, loaded=BOOLEAN
-)
+RULE = schema_of(table_name=STRING, rule=STRING, column_name=STRING)
+REPORT = schema_of(RULE, violations=BIGINT, loaded=BOOLEAN)
 QUARANTINED_ROW = schema_of(
     table_name=STRING, stage_id=BIGINT, dropped_round=IntegerType(), staged_row=STRING
 )
 
 _ROW = ["table_name", "stage_id"]
-_RULE = ["table_name", "rule", "column_name"]
 
 
 class BrokenRuleError(RuntimeError):
@@ -65,15 +63,16 @@ class RuledTables:
         Writes and returns a report with one row per declared rule.
         """
         rows, stored = self._prepare(staged)
-        counts = checkpoint(violations(rows, stored=stored).groupBy(*_RULE).count())
+        counts = checkpoint(violations(rows, stored=stored).groupBy(*RULE.names).count())
         is_sound = counts.isEmpty()
         if is_sound:
             self._store(staged, rows)
 
+        declared = [(spec.name, *rule) for spec in staged for rule in spec.rules]
         report = self._warehouse.table(f"{self._name}_report", REPORT)
         report.overwrite(
-            _declared_rules(self._warehouse.spark, staged)
-            .join(counts, _RULE, "left")
+            literal_rows(self._warehouse.spark, RULE, declared)
+            .join(counts, RULE.names, "left")
             .withColumns({"violations": F.zeroifnull("count"), "loaded": F.lit(is_sound)})
         )
         return report.read()
@@ -131,11 +130,6 @@ class RuledTables:
         run_together(self._warehouse.spark, [partial(append, spec) for spec in loaded])
 
 
-def _declared_rules(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
-    rules = [(spec.name, *rule) for spec in specs for rule in spec.rules]
-    return spark.createDataFrame(rules, "table_name string, rule string, column_name string")
-
-
 def _with_dropped_round(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """A row falls one step after the first of its parents does, which is a shortest path."""
     unsound = violations(rows, ALL_RULES - {FOREIGN_KEY}, stored).select(*_ROW).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import materialise
+from dialmart.sources.schemas import DOUBLE, STRING, literal_rows, schema_of
 
 _NEGLIGIBLE = 1e-14
 
@@ -35,9 +36,9 @@ def _solved(moves: DataFrame) -> DataFrame:
 
     onward, ending = matrix("next_state").reindex(columns=states, fill_value=0.0), matrix("outcome")
     ending[:] = np.linalg.solve(np.eye(len(states)) - onward.to_numpy(), ending.to_numpy())
-    return moves.sparkSession.createDataFrame(
-        ending.clip(0.0, 1.0).stack().reset_index(), "state string, outcome string, probability double"
-    )
+    pairs = ending.clip(0.0, 1.0).stack().reset_index().itertuples(index=False)
+    schema = schema_of(state=STRING, outcome=STRING, probability=DOUBLE)
+    return literal_rows(moves.sparkSession, schema, pairs)
 
 
 def _squared(moves: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dialmart.plans import corrections, loading, marts, refresh
 from dialmart.plans.full_run import run_warehouse
 from dialmart.scratch import checkpoint
 from dialmart.sources.datasets import CallTables, read_call_tables, read_calls, read_table
-from dialmart.sources.schemas import SUMMARY
+from dialmart.sources.schemas import BIGINT, STRING, SUMMARY, literal_rows, schema_of
 from dialmart.sources.warehouse import Warehouse
 
 # The refresh queries build from the rows exported before this, and then apply the rest.
@@ -53,9 +53,9 @@ def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
         summary.insert(rows)
         measured.append((stage, *marts.stored_counts(summary)))
     measured.append(("reload", *marts.reload_summary(summary, rows)))
-    return spark.createDataFrame(
-        measured, "stage string, total_registros bigint, llamadas_unicas bigint"
-    ).withColumn("has_duplicates", F.col("total_registros") != F.col("llamadas_unicas"))
+    schema = schema_of(stage=STRING, total_registros=BIGINT, llamadas_unicas=BIGINT)
+    has_duplicates = F.col("total_registros") != F.col("llamadas_unicas")
+    return literal_rows(spark, schema, measured).withColumn("has_duplicates", has_duplicates)
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
