@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.academy.tables import EMPLOYEES, PAYMENTS, PROGRAMMES, STUDENTS, current_rows
-from dialmart.constraints.declarations import Tables
+from dialmart.constraints.declarations import Tables, plain_number_sql
 from dialmart.functions.conditions import none_null
-from dialmart.functions.numbers import clean_integer, is_finite, is_plain_number
+from dialmart.functions.numbers import clean_integer, is_finite
 from dialmart.operators.joins import lookup
 from dialmart.operators.ordered import with_neighbours, with_preceding
 from dialmart.operators.picks import latest_per_key
@@ -20,14 +20,14 @@ _PAYMENT_ORDER = ("fecha_pago", "stage_id")
 
 def amount() -> Column:
     """`monto` in cents; null if it is missing, unreadable or too large."""
-    return PAYMENTS.field("monto").stored_value().alias("amount")
+    return F.expr(PAYMENTS.field("monto").stored_sql).alias("amount")
 
 
 def coerce_amounts(pagos: DataFrame) -> DataFrame:
     """Every staged payment with its amount, and a `status` that says why it may have none."""
     status = (
         F.when(F.col("monto").isNull(), "missing")
-        .when(~is_plain_number(F.col("monto")), "unreadable")
+        .when(~F.expr(plain_number_sql("monto")), "unreadable")
         .when(F.col("amount").isNull(), "overflow")
         .otherwise("ok")
     )

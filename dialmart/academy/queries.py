@@ -1,4 +1,4 @@
-"""The academy jobs, run on a data folder. Those that store tables use a scratch database."""
+"""The academy jobs, run on a data folder. Tables go to `warehouse`, or to a scratch one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from dialmart.constraints.declarations import (
     NOT_NULL,
     PRIMARY_KEY,
     UNIQUE,
-    is_omitted,
+    omitted_sql,
 )
 from dialmart.constraints.loads import RuledTables
 from dialmart.constraints.ordering import insert_waves
@@ -46,7 +46,7 @@ def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses with `requiere_entrega` false where it was left out; an explicit null stays."""
     field = COURSES.field("requiere_entrega")
-    filled = {field.name: field.stored_value(), "defaulted": is_omitted(field.name)}
+    filled = {field.name: F.expr(field.stored_sql), "defaulted": F.expr(omitted_sql(field.name))}
     return read_staged(spark, data_dir, COURSES).withColumns(filled).drop("omitted")
 
 
@@ -86,15 +86,19 @@ def check_varchar_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(read_academy(spark, data_dir), {LENGTH})
 
 
-def academy_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def academy_validated_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load all seven tables or none, and count the violations of every rule."""
-    tables = RuledTables(Warehouse.scratch(spark), "academy", ACADEMY)
+    tables = RuledTables(warehouse or Warehouse.scratch(spark), "academy", ACADEMY)
     return tables.load_all_or_nothing(read_academy(spark, data_dir))
 
 
-def academy_cascade_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def academy_cascade_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load what is sound, dropping bad rows and then, step by step, the rows they orphan."""
-    tables = RuledTables(Warehouse.scratch(spark), "academy", ACADEMY)
+    tables = RuledTables(warehouse or Warehouse.scratch(spark), "academy", ACADEMY)
     return tables.load_what_is_sound(read_academy(spark, data_dir))
 
 
@@ -103,9 +107,11 @@ def academy_insert_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_waves(read_academy(spark, data_dir))
 
 
-def student_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One stored row per student, merged from all the rows sent for them."""
-    register = StudentRegister(Warehouse.scratch(spark))
+    register = StudentRegister(warehouse or Warehouse.scratch(spark))
     register.upsert(read_staged(spark, data_dir, STUDENTS))
     return register.students.read()
 

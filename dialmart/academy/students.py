@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.academy.tables import STUDENTS
-from dialmart.constraints.declarations import is_omitted
+from dialmart.constraints.declarations import omitted_sql
 from dialmart.operators.joins import lookup, union_all
 from dialmart.sources.partitioned import PartitionedTable, by_id_range
 from dialmart.sources.schemas import BIGINT, schema_of
@@ -45,8 +45,8 @@ def changed_students(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .withColumns({"submissions": F.lit(1), "is_fresh": F.lit(True)})
     )
     last_sent = (
-        F.max_by(field.name, F.when(~is_omitted(field.name), F.col("stage_id"))).alias(field.name)
-        for field in STUDENTS.fields
+        F.expr(f"max_by({f.name}, stage_id) FILTER (WHERE NOT {omitted_sql(f.name)}) AS {f.name}")
+        for f in STUDENTS.fields
     )
     return (
         union_all([fresh, stored.withColumn("stage_id", F.col("last_stage_id"))])

@@ -65,9 +65,9 @@ COURSES = TableSpec(
     key="id_curso",
     fields=(
         Field("nombre", max_length=100, required=True),
-        Field("duracion", IntegerType(), check=lambda hours: hours > 0),
-        Field("requiere_entrega", BOOLEAN, default=False),
-        Field("numero_sesiones", IntegerType(), check=lambda sessions: sessions >= 0),
+        Field("duracion", IntegerType(), check="> 0"),
+        Field("requiere_entrega", BOOLEAN, default="false"),
+        Field("numero_sesiones", IntegerType(), check=">= 0"),
         _TEACHER,
     ),
 )
@@ -120,7 +120,7 @@ PAYMENTS = TableSpec(
     fields=(
         _EMPLOYEE,
         _STUDENT,
-        Field("monto", DecimalType(10, 2), check=lambda amount: amount > 0),
+        Field("monto", DecimalType(10, 2), check="> 0"),
         Field("fecha_pago", DateType(), required=True),
         Field("tipo_pago", max_length=150, required=True),
         Field("metodo_pago", max_length=150, required=True),

@@ -13,34 +13,21 @@ and rules there are.
 
 from collections.abc import Collection, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.constraints.declarations import (
     ALL_RULES,
-    CHECK,
-    DECIMAL,
     FOREIGN_KEY,
-    LENGTH,
-    NOT_NULL,
     PRIMARY_KEY,
     UNIQUE,
-    Field,
+    VALUE_RULES,
     Tables,
     TableSpec,
-    is_omitted,
+    omitted_sql,
 )
-from dialmart.functions.text import is_too_long
 from dialmart.operators.joins import lookup, union_all
 
-# For the rules that a single value decides: the condition under which it breaks them.
-VALUE_FAULTS = {
-    DECIMAL: lambda field: F.col(field.name).isNotNull() & field.stored_value().isNull(),
-    CHECK: lambda field: ~field.check(field.stored_value()),
-    NOT_NULL: lambda field: F.col(field.name).isNull(),
-    LENGTH: lambda field: is_too_long(F.col(field.name), field.max_length),
-}
-
 _FINDINGS = "array<struct<rule: string, column_name: string, value: string>>"
 _LINKS = "array<struct<column_name: string, parent: string, value: bigint>>"
 
@@ -57,28 +44,23 @@ def find_violations(staged: Tables, rules: Collection[str] = ALL_RULES) -> DataF
 def digest(staged: Tables, rules: Collection[str] = ALL_RULES) -> DataFrame:
     """The digest of staged tables, covering the given kinds of rule."""
     return union_all(
-        rows.select(
-            F.lit(spec.name).alias("table_name"),
+        rows.selectExpr(
+            f"'{spec.name}' AS table_name",
             "stage_id",
-            F.col(spec.key).alias("key"),
-            is_omitted(spec.key).alias("key_omitted"),
-            F.concat(F.array(), *_faults(spec, rules)).cast(_FINDINGS).alias("faults"),
-            F.array(*_claims(spec, rules)).cast(_FINDINGS).alias("claims"),
-            F.array(*_links(spec, rules)).cast(_LINKS).alias("links"),
+            f"{spec.key} AS key",
+            f"{omitted_sql(spec.key)} AS key_omitted",
+            f"concat({', '.join(['array()', *_faults(spec, rules)])})::{_FINDINGS} AS faults",
+            f"array({', '.join(_claims(spec, rules))})::{_FINDINGS} AS claims",
+            f"array({', '.join(_links(spec, rules))})::{_LINKS} AS links",
         )
         for spec, rows in staged.items()
     )
 
 
 def as_staged(stored: Tables) -> Tables:
-    """Stored tables in the shape of staged ones, so that the same checks apply to them."""
-    delivery = {"stage_id": F.lit(None), "omitted": F.array()}
-    return {
-        spec: rows.withColumns(delivery).select(
-            *(F.col(f.name).cast(f.dataType) for f in spec.staged_schema)
-        )
-        for spec, rows in stored.items()
-    }
+    """Stored tables with the two columns of staged ones, so that the same checks apply to them."""
+    delivery = ("NULL::bigint AS stage_id", "array()::array<string> AS omitted")
+    return {spec: rows.selectExpr("*", *delivery) for spec, rows in stored.items()}
 
 
 def violations(
@@ -87,7 +69,7 @@ def violations(
     """The violations in a digest. Rows of the `stored` digest count as rivals and as parents."""
     everything = rows if stored is None else rows.unionByName(stored)
     found = []
-    if any(rule in rules for rule in (PRIMARY_KEY, *VALUE_FAULTS)):
+    if any(rule in rules for rule in (PRIMARY_KEY, *VALUE_RULES)):
         found.append(_listed(rows, "faults"))
     if PRIMARY_KEY in rules or UNIQUE in rules:
         found.append(_shared_claims(rows, everything))
@@ -114,13 +96,13 @@ def with_first_broken_rule(
     The order is decimal, check, not_null, length, foreign_key. Keys and uniqueness aren't tested.
     """
     broken = [
-        F.when(is_broken(field), rule)
-        for rule, is_broken in VALUE_FAULTS.items()
-        for field in _fields_with(spec, rule, ALL_RULES)
+        F.when(F.expr(field.fault_sql(rule)), rule)
+        for rule in VALUE_RULES
+        for field in spec.fields_with(rule)
     ]
     keys = {parent.name: known.select(parent.key).distinct() for parent, known in parents.items()}
     joined = rows
-    for field in _fields_with(spec, FOREIGN_KEY, ALL_RULES):
+    for field in spec.fields_with(FOREIGN_KEY):
         found = f"_found_{field.name}"
         known = keys[field.parent].toDF(field.name).withColumn(found, F.lit(True))
         joined = lookup(joined, known, [field.name])
@@ -146,42 +128,27 @@ def _listed(rows: DataFrame, column: str) -> DataFrame:
     return rows.select("table_name", "stage_id", "key", F.inline(column))
 
 
-def _finding(rule: str, column: str, value: Column) -> Column:
-    return F.struct(
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        value.cast("string").alias("value"),
-    )
-
-
-def _fields_with(spec: TableSpec, rule: str, rules: Collection[str]) -> list[Field]:
-    return [field for field in spec.fields if rule in rules and rule in field.rules]
-
-
-def _faults(spec: TableSpec, rules: Collection[str]) -> Iterator[Column]:
+def _faults(spec: TableSpec, rules: Collection[str]) -> Iterator[str]:
     """Per rule, an array that holds its finding or is empty."""
+    null_key = f"{spec.key} IS NULL AND NOT {omitted_sql(spec.key)}"
+    for rule, column in spec.rules:
+        if rule in rules and rule in (PRIMARY_KEY, *VALUE_RULES):
+            is_broken = null_key if rule == PRIMARY_KEY else spec.field(column).fault_sql(rule)
+            yield f"if({is_broken}, array({_finding(rule, column, column)}), array())"
 
-    def fault(rule: str, column: str, is_broken: Column) -> Column:
-        return F.when(is_broken, F.array(_finding(rule, column, F.col(column)))).otherwise(F.array())
 
+def _claims(spec: TableSpec, rules: Collection[str]) -> Iterator[str]:
     if PRIMARY_KEY in rules:
-        yield fault(PRIMARY_KEY, spec.key, F.col(spec.key).isNull() & ~is_omitted(spec.key))
-    for rule, is_broken in VALUE_FAULTS.items():
-        for field in _fields_with(spec, rule, rules):
-            yield fault(rule, field.name, is_broken(field))
+        yield _finding(PRIMARY_KEY, spec.key, spec.key)
+    if UNIQUE in rules:
+        yield from (_finding(UNIQUE, f.name, f.stored_sql) for f in spec.fields_with(UNIQUE))
 
 
-def _claims(spec: TableSpec, rules: Collection[str]) -> Iterator[Column]:
-    if PRIMARY_KEY in rules:
-        yield _finding(PRIMARY_KEY, spec.key, F.col(spec.key))
-    for field in _fields_with(spec, UNIQUE, rules):
-        yield _finding(UNIQUE, field.name, field.stored_value())
+def _links(spec: TableSpec, rules: Collection[str]) -> Iterator[str]:
+    if FOREIGN_KEY in rules:
+        for field in spec.fields_with(FOREIGN_KEY):
+            yield f"struct('{field.name}', '{field.parent}', {field.name} AS value)"
 
 
-def _links(spec: TableSpec, rules: Collection[str]) -> Iterator[Column]:
-    for field in _fields_with(spec, FOREIGN_KEY, rules):
-        yield F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.parent).alias("parent"),
-            F.col(field.name).alias("value"),
-        )
+def _finding(rule: str, column: str, value: str) -> str:
+    return f"struct('{rule}', '{column}', string({value}) AS value)"

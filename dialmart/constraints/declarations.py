@@ -2,17 +2,17 @@
 
 Rows arrive *staged*: with a `stage_id` that gives their order of arrival, with decimals still as
 text, and with a list, `omitted`, of the columns that the sender left out.
+
+Like the constraints of any table definition, the rules are stated as SQL expressions.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
-from dialmart.functions.numbers import parse_decimal
-from dialmart.functions.text import fit_length
 from dialmart.sources.schemas import BIGINT, STRING, schema_of
 
 PRIMARY_KEY = "primary_key"
@@ -22,17 +22,29 @@ FOREIGN_KEY = "foreign_key"
 CHECK = "check"
 LENGTH = "length"
 DECIMAL = "decimal"
-ALL_RULES = frozenset({PRIMARY_KEY, NOT_NULL, UNIQUE, FOREIGN_KEY, CHECK, LENGTH, DECIMAL})
+
+# The rules that a value breaks on its own, in the order in which they are tested.
+VALUE_RULES = (DECIMAL, CHECK, NOT_NULL, LENGTH)
+ALL_RULES = frozenset({PRIMARY_KEY, UNIQUE, FOREIGN_KEY, *VALUE_RULES})
 
 
-def is_omitted(column: str) -> Column:
+def omitted_sql(column: str) -> str:
     """Whether the sender left the column out. Any other null was sent on purpose."""
-    return F.col(column).isNull() & F.array_contains("omitted", column).eqNullSafe(True)
+    return f"({column} IS NULL AND array_contains(omitted, '{column}') IS TRUE)"
+
+
+def plain_number_sql(column: str) -> str:
+    """Whether the text, apart from outer spaces, is digits with an optional sign and fraction."""
+    return rf"(trim({column}) RLIKE r'\A[+-]?[0-9]+([.][0-9]+)?\z')"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column other than the key. `parent` names the table whose key it must hold."""
+    """A column other than the key.
+
+    `parent` names the table whose key it must hold, `check` is a comparison such as "> 0", and
+    `default` is a SQL literal.
+    """
 
     name: str
     data_type: DataType = STRING
@@ -40,8 +52,8 @@ class Field:
     required: bool = False
     unique: bool = False
     parent: str | None = None
-    check: Callable[[Column], Column] | None = None
-    default: object = None
+    check: str | None = None
+    default: str | None = None
 
     @property
     def rules(self) -> list[str]:
@@ -56,17 +68,33 @@ class Field:
         }
         return [rule for rule, applies in declared.items() if applies]
 
-    def stored_value(self) -> Column:
-        """The staged value as it would be stored: converted, defaulted, spare spaces cut."""
-        value = F.col(self.name)
+    @property
+    def stored_sql(self) -> str:
+        """The staged value as it would be stored.
+
+        A decimal is rounded half away from zero, and is null if unreadable or too large. Text
+        that is too long only by trailing spaces is cut. An omitted value takes the default.
+        """
+        value = self.name
         if DECIMAL in self.rules:
-            value = parse_decimal(value, self.data_type)
+            converted = f"try_cast(trim({value}) AS {self.data_type.simpleString()})"
+            value = f"if({plain_number_sql(value)}, {converted}, NULL)"
         if LENGTH in self.rules:
-            value = fit_length(value, self.max_length)
+            value = f"if({self.fault_sql(LENGTH)}, {value}, left({value}, {self.max_length}))"
         if self.default is not None:
-            value = F.when(is_omitted(self.name), self.default).otherwise(value)
+            value = f"if({omitted_sql(self.name)}, {self.default}, {value})"
         return value
 
+    def fault_sql(self, rule: str) -> str:
+        """The condition under which the staged value breaks one of its `VALUE_RULES`."""
+        if rule == DECIMAL:
+            return f"{self.name} IS NOT NULL AND {self.stored_sql} IS NULL"
+        if rule == CHECK:
+            return f"NOT ({self.stored_sql} {self.check})"
+        if rule == LENGTH:
+            return f"length(rtrim({self.name})) > {self.max_length}"
+        return f"{self.name} IS NULL"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -96,9 +124,13 @@ class TableSpec:
         """The field of that name."""
         return {f.name: f for f in self.fields}[name]
 
+    def fields_with(self, rule: str) -> list[Field]:
+        """The fields for which this kind of rule is declared."""
+        return [field for field in self.fields if rule in field.rules]
+
     def with_stored_values(self, staged: DataFrame) -> DataFrame:
         """Staged rows with every field as it would be stored. Keys are left as they are."""
-        return staged.withColumns({field.name: field.stored_value() for field in self.fields})
+        return staged.withColumns({field.name: F.expr(field.stored_sql) for field in self.fields})
 
 
 # Several tables that are checked or loaded together.

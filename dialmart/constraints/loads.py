@@ -20,9 +20,8 @@ from dialmart.constraints.declarations import (
     Tables,
     TableSpec,
 )
-from dialmart.constraints.ordering import record_edges, record_nodes
+from dialmart.constraints.ordering import as_nodes, orphaning_steps
 from dialmart.constraints.serials import with_serial_ids
-from dialmart.operators.dependencies import hops_to_nearest
 from dialmart.operators.joins import lacking_match, lookup, union_all
 from dialmart.scratch import checkpoint, materialise
 from dialmart.session import run_together
@@ -110,7 +109,7 @@ class RuledTables:
         """The digest of the staged rows, with serial ids, and that of the stored rows if any."""
         filled = {spec: rows for spec, rows in self.read().items() if rows.inputFiles()}
         stored = digest(as_staged(filled), {PRIMARY_KEY, UNIQUE}) if filled else None
-        return with_serial_ids(materialise(digest(staged)), stored), stored
+        return with_serial_ids(checkpoint(digest(staged)), stored), stored
 
     def _store(self, staged: Tables, chosen: DataFrame) -> None:
         """Append the staged rows that the digest `chosen` lists, under the keys it gives them."""
@@ -134,13 +133,7 @@ def _with_dropped_round(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """A row falls one step after the first of its parents does, which is a shortest path."""
     unsound = violations(rows, ALL_RULES - {FOREIGN_KEY}, stored).select(*_ROW).distinct()
     judged = lookup(rows, unsound.withColumn("at_once", F.lit(0)), _ROW)
-    judged = materialise(judged.select(*_ROW, "key", "links", "at_once"))
-
-    sound = judged.where(F.col("at_once").isNull())
-    edges = record_edges(sound)
-    present = record_nodes(sound if stored is None else union_all([sound, stored]))
-    absent = lacking_match(edges.select("target").distinct().toDF("node"), present, ["node"])
-    fallen = hops_to_nearest(edges, absent).select("node.*", "hops")
-    return lookup(judged, fallen, ["table_name", "key"]).select(
-        *_ROW, "key", F.coalesce("at_once", "hops").alias("dropped_round")
-    )
+    judged = as_nodes(judged.select(*_ROW, "key", "links", "at_once"))
+    fallen = orphaning_steps(judged.where(F.col("at_once").isNull()), stored)
+    dropped_round = F.coalesce("at_once", "hops").cast("int").alias("dropped_round")
+    return judged.join(fallen, "node", "left").select(*_ROW, "key", dropped_round)

@@ -1,25 +1,15 @@
-"""An order in which records can be inserted one by one without breaking a foreign key."""
+"""Foreign keys as a graph of records: the order to insert them in, and what falls with a parent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.constraints.checks import digest
 from dialmart.constraints.declarations import FOREIGN_KEY, Tables
-from dialmart.operators.dependencies import dependency_depths
+from dialmart.operators.dependencies import dependency_depths, hops_to_dead_end
 from dialmart.operators.joins import lookup
 from dialmart.scratch import materialise
 
-
-def record_nodes(rows: DataFrame) -> DataFrame:
-    """The rows of a digest as graph nodes: a struct of table and key."""
-    return rows.select(F.struct("table_name", "key").alias("node"))
-
-
-def record_edges(rows: DataFrame) -> DataFrame:
-    """(node, target) for every non-null foreign key in a digest, whether or not it holds."""
-    links = rows.select("table_name", "key", F.inline("links")).where(F.col("value").isNotNull())
-    target = F.struct(F.col("parent").alias("table_name"), F.col("value").alias("key"))
-    return links.select(F.struct("table_name", "key").alias("node"), target.alias("target"))
+_RECORD = ["table_name", "key"]
 
 
 def insert_waves(staged: Tables) -> DataFrame:
@@ -28,12 +18,39 @@ def insert_waves(staged: Tables) -> DataFrame:
     A record on a cycle of foreign keys, or behind one, has no wave and is `blocked`. Rows without
     a key, and foreign keys that lead nowhere, are passed over.
     """
-    records = materialise(digest(staged, {FOREIGN_KEY}).where(F.col("key").isNotNull()))
-    nodes = record_nodes(records).distinct()
-    edges = lookup(record_edges(records), nodes.toDF("target"), ["target"], "left_semi")
-    return dependency_depths(nodes, edges).select(
-        "node.table_name",
-        F.col("node.key").alias("row_id"),
-        F.col("depth").alias("wave"),
-        F.col("depth").isNull().alias("blocked"),
+    rows = as_nodes(digest(staged, {FOREIGN_KEY}).where(F.col("key").isNotNull()))
+    records = materialise(rows.groupBy(*_RECORD).agg(F.min("node").alias("node")))
+    links = _links(lookup(rows.drop("node"), records, _RECORD, "inner"))
+    edges = lookup(links, records.withColumnRenamed("node", "target"), _RECORD, "inner")
+
+    depths = dependency_depths(edges.select("node", "target"))
+    blocked = F.col("blocked").eqNullSafe(True)
+    return records.join(depths.withColumn("blocked", F.isnull("depth")), "node", "left").select(
+        "table_name",
+        F.col("key").alias("row_id"),
+        F.when(~blocked, F.zeroifnull("depth")).cast("int").alias("wave"),
+        blocked.alias("blocked"),
     )
+
+
+def orphaning_steps(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """(node, hops): 1 for a row whose parent is absent, 2 for one that names such a row, and so on.
+
+    `rows` is a digest, through `as_nodes`, without repeated keys. `stored` parents always hold.
+    """
+    links = _links(rows)
+    if stored is not None:
+        links = lookup(links, stored.select(*_RECORD), _RECORD, "left_anti")
+    edges = lookup(links, rows.select(*_RECORD, F.col("node").alias("target")), _RECORD)
+    return hops_to_dead_end(edges.select("node", "target"))
+
+
+def as_nodes(rows: DataFrame) -> DataFrame:
+    """Give each row a number, `node`, and store the rows so that the numbers cannot change."""
+    return materialise(rows.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _links(rows: DataFrame) -> DataFrame:
+    """Each node with the table and key of every record that it names."""
+    links = rows.select("node", F.inline("links")).where(F.col("value").isNotNull())
+    return links.select("node", "parent", "value").toDF("node", *_RECORD)

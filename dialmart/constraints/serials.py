@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.operators.ordered import with_preceding
+from dialmart.scratch import checkpoint
 
 
 def with_serial_ids(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -23,4 +24,4 @@ def with_serial_ids(rows: DataFrame, stored: DataFrame | None = None) -> DataFra
     filled = numbered.join(F.broadcast(last_ids), "table_name").withColumn(
         "key", F.col("last_id") + F.col("earlier") + 1
     )
-    return rows.where("NOT key_omitted").unionByName(filled.select(*rows.columns))
+    return rows.where("NOT key_omitted").unionByName(checkpoint(filled.select(*rows.columns)))

@@ -2,12 +2,10 @@
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # What the warehouse stores in place of a missing integer.
 MISSING_INTEGER = -999999
 
-_PLAIN_NUMBER = r"\A[+-]?[0-9]+([.][0-9]+)?\z"
 _BIGINT_LIMIT = 2.0**63
 # Any decimal of up to this many digits survives a trip through a double.
 _SAFE_DIGITS = 15
@@ -56,30 +54,21 @@ def round_to_bigint(value: Column) -> Column:
     return F.when(fits, F.round(value).cast("bigint"))
 
 
-def is_plain_number(text: Column) -> Column:
-    """Whether the text, apart from outer spaces, is digits with an optional sign and fraction."""
-    return F.trim(text).rlike(_PLAIN_NUMBER)
-
-
-def parse_decimal(text: Column, data_type: DecimalType) -> Column:
-    """A plain number rounded half away from zero; null if it is unreadable or too large."""
-    return F.when(is_plain_number(text), F.trim(text).try_cast(data_type))
-
-
 def decimal_text(value: Column) -> Column:
     """The shortest decimal text that reads back as this double: no exponent, no trailing `.0`."""
-    printed = _shortest_print(F.abs(value))
+    # As the argument of a lambda the print is worked out once, however often it is used.
+    plain = F.transform(F.array(_shortest_print(F.abs(value))), _without_exponent)[0]
+    return F.concat(F.when(value < 0, "-").otherwise(""), plain)
+
+
+def _without_exponent(printed: Column) -> Column:
+    zero, point = F.lit("0"), F.lit(".")
     mantissa = F.substring_index(printed, "E", 1)
-    exponent = F.substring_index(
-        F.substring_index(F.concat(printed, F.lit("E0")), "E", 2), "E", -1
-    ).cast("int")
-    zero = F.lit("0")
-    digits = F.concat(
-        F.repeat(zero, -exponent), F.replace(mantissa, F.lit(".")), F.repeat(zero, exponent)
-    )
+    exponent = F.when(printed.contains("E"), F.substring_index(printed, "E", -1).cast("int"))
+    exponent = exponent.otherwise(0)
+    digits = F.concat(F.repeat(zero, -exponent), F.replace(mantissa, point), F.repeat(zero, exponent))
     whole_digits = F.length(F.substring_index(mantissa, ".", 1)) + F.greatest(exponent, F.lit(0))
-    plain = F.overlay(digits, F.lit("."), whole_digits + 1, 0)
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.rtrim(F.rtrim(plain, zero), F.lit(".")))
+    return F.regexp_replace(F.overlay(digits, point, whole_digits + 1, 0), r"\.?0*$", "")
 
 
 def _shortest_print(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Placeholders and length limits in text."""
+"""Text that stands for a missing value."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +20,3 @@ def known_or_null(text: Column) -> Column:
 def looks_missing(text: Column) -> Column:
     """Whether the text is empty or a placeholder once outer spaces and ASCII case are ignored."""
     return text.rlike(rf"(?i)\A *+({'|'.join(PLACEHOLDERS)})? *+\z")
-
-
-def is_too_long(text: Column, limit: int) -> Column:
-    """Whether the text has more than `limit` code points before its trailing spaces."""
-    return F.length(F.rtrim(text)) > limit
-
-
-def fit_length(text: Column, limit: int) -> Column:
-    """Cut the trailing spaces that overrun `limit`. Text that is really too long stays whole."""
-    return F.when(is_too_long(text, limit), text).otherwise(F.substring(text, 1, limit))

@@ -42,7 +42,9 @@ def journey_clusters(modules: DataFrame, kinds: int = 8, seed: int = 42) -> Data
     points = checkpoint(
         vectors.transform(journeys.repartition(tasks, "journey").sortWithinPartitions("journey"))
     )
-    model = KMeans(k=kinds, seed=seed, weightCol="calls", predictionCol="cluster").fit(points)
+    # The block solver fails when there are fewer journeys than kinds.
+    learner = KMeans(k=kinds, seed=seed, solver="row", weightCol="calls", predictionCol="cluster")
+    model = learner.fit(points)
     assigned = model.transform(points).select("journey", "cluster")
     return lookup(calls, assigned, ["journey"], "inner").drop("journey")
 

@@ -1,75 +1,64 @@
-"""Walks over a directed graph whose edges, (node, target), say that a node depends on a target."""
+"""Longest and shortest paths in a graph whose edges, (node, target), are dependencies.
 
-from itertools import count
+Both keep one row per edge: its `target`, the `hops` to it, and the best path `length` found
+through it so far. A pass gives each edge what its target knows. If the target has just one onward
+target, the edge also jumps there; if it has none, the edge closes. So chains halve with every
+pass, and the number of rows never grows.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.operators.joins import lookup, union_all
+from dialmart.operators.joins import lookup
 from dialmart.scratch import materialise
 
-# Hops double without end around a cycle. No real depth comes near this.
+# Hops double without end around a cycle. No real path comes near this.
 _MAX_HOPS = 2**40
 
 
-def dependency_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, depth): 0 without targets, otherwise 1 more than the deepest target.
-
-    The depth is null for a node on a cycle or behind one. Every target must be in `nodes`.
+def dependency_depths(edges: DataFrame) -> DataFrame:
+    """(node, depth) for the nodes with an edge: 1 more than the depth of the deepest target.
 
-    Each node gets an edge to null, the ground, and its depth is its longest path there. A pass
-    replaces every edge to a node with at most one open target by that node's own edges. Chains
-    halve with each pass while the number of edges never grows.
+    A target without edges has depth 0. The depth is null on a cycle and behind one: when a pass
+    closes no edge, each open edge leads to another, for ever.
     """
-    paths = union_all([nodes.withColumn("hops", F.lit(0)), edges.withColumn("hops", F.lit(1))])
-    is_open = F.col("target").isNotNull()
-    unsettled = None
-    while True:
-        paths = materialise(paths.groupBy("node", "target").agg(F.max("hops").alias("hops")))
-        state = materialise(
-            paths.groupBy("node").agg(
-                F.max(F.when(~is_open, F.col("hops"))).alias("depth"),
-                F.count("target").alias("open"),
-                F.max("target").alias("onward"),
-                F.max(F.when(is_open, F.col("hops"))).alias("onward_hops"),
-            )
-        )
-        unsettled_before, unsettled = unsettled, state.where("open > 0").count()
-        # When a pass settles nothing, every open node has an open target, and so reaches a cycle.
-        if unsettled in (0, unsettled_before):
-            depth = F.when(F.col("open") == 0, F.col("depth").cast("int"))
-            return state.select("node", depth.alias("depth"))
-        paths = _skip_simple_targets(paths, state.where("open <= 1"))
+    paths = edges.withColumns({"hops": F.lit(1), "length": F.lit(1)})
+    closes = F.col("target").isNotNull() & F.col("next_target").isNull()
+    nodes = _walk(paths, F.max, F.greatest, closes)
+    return nodes.select("node", F.when(F.col("onward").isNull(), F.col("best")).alias("depth"))
 
 
-def _skip_simple_targets(paths: DataFrame, simple: DataFrame) -> DataFrame:
-    hops = F.col("hops")
+def hops_to_dead_end(edges: DataFrame) -> DataFrame:
+    """(node, hops) for the nodes with an edge: the fewest edges to a null target, if any leads there."""
+    paths = edges.withColumns({"hops": F.lit(1), "length": F.when(F.col("target").isNull(), 1)})
+    shortens = ~F.col("length").eqNullSafe(F.col("next_length"))
+    return _walk(paths, F.min, F.least, shortens).select("node", F.col("best").alias("hops"))
 
-    def path(target, length):
-        return F.struct(target.alias("target"), F.least(length, F.lit(_MAX_HOPS)).alias("hops"))
 
-    to_ground = path(F.lit(None), hops + F.col("depth"))
-    onward = path(F.col("onward"), hops + F.col("onward_hops"))
-    replacements = (
-        F.when(F.col("open") == 0, F.array(to_ground))
-        .when(F.col("open") == 1, F.array(to_ground, onward))
-        .otherwise(F.array(path(F.col("target"), hops)))
-    )
-    joined = lookup(
-        paths.where("target IS NOT NULL"), simple.withColumnRenamed("node", "target"), ["target"]
-    )
-    return joined.select("node", F.inline(replacements)).unionByName(paths.where("target IS NULL"))
+def _walk(paths: DataFrame, best: Callable, better: Callable, progresses: Column) -> DataFrame:
+    """Run passes until no edge `progresses`, and return what is then known of each node."""
+    paths = materialise(paths)
+    hops, stays = F.col("hops"), F.col("branches").eqNullSafe(True)
+    further = F.least(hops + F.zeroifnull("onward_hops"), F.lit(_MAX_HOPS))
+    moves = {
+        "next_target": F.when(stays, F.col("target")).otherwise(F.col("onward")),
+        "next_hops": F.when(stays, hops).otherwise(further),
+        "next_length": better("length", hops + F.col("best")),
+    }
+    while True:
+        targets = _per_node(paths, best).withColumnRenamed("node", "target")
+        moved = lookup(paths, targets, ["target"]).withColumns(moves).select("node", *moves, progresses)
+        paths = materialise(moved.toDF("node", "target", "hops", "length", "progressed"))
+        if paths.where("progressed").isEmpty():
+            return _per_node(paths, best)
 
 
-def hops_to_nearest(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """(node, hops) for the distinct `origins`, at 0, and for every node that depends on one."""
-    edges = materialise(edges)
-    reached = materialise(origins.withColumn("hops", F.lit(0)))
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).select(F.col("node").alias("target"))
-        if frontier.isEmpty():
-            break
-        dependants = lookup(edges, frontier, ["target"], "left_semi").select("node")
-        found = union_all([reached, dependants.withColumn("hops", F.lit(hops))])
-        reached = materialise(found.groupBy("node").agg(F.min("hops").alias("hops")))
-    return reached
+def _per_node(paths: DataFrame, best: Callable) -> DataFrame:
+    return paths.groupBy("node").agg(
+        best("length").alias("best"),
+        F.max("target").alias("onward"),
+        best(F.when(F.col("target").isNotNull(), F.col("hops"))).alias("onward_hops"),
+        (F.min("target") != F.max("target")).alias("branches"),
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.functions.conditions import none_null
@@ -25,30 +25,29 @@ def flag_near_events(
     Both ends are inclusive, so simultaneous events set both flags on each other. An event with a
     null key or time gets 0 twice. An event id must occur only once per key.
 
-    Events are first dealt into salted lanes one horizon long. One with company on both sides in
-    its lane is settled there. Only the first and last of each lane go on to be compared, so the
-    hottest key sends at most 2 * `salts` events per horizon to one task. They lose no neighbour:
-    a settled event near them has a lane end that is nearer still, or in their own slot.
+    Only an event's nearest neighbours matter. Events first meet those in their lane, a salted
+    part of a time slot one horizon long. Then the first and last events of all lanes of a key
+    meet, so the hottest key sends at most 2 * `salts` events per slot to one task. Nothing is
+    missed: an event inside a lane has a lane end on either side of it, in the same slot.
     """
     usable = none_null(*keys, time)
     at, scatter = F.unix_micros(time), F.xxhash64(event_id)
+    back, ahead, reach = F.col("_back"), F.col("_ahead"), micros(horizon)
+    is_near = ((back <= reach) | (ahead == 0), (ahead <= reach) | (back == 0))
 
-    salt = F.when(usable, F.pmod(scatter, salts)).otherwise(scatter)
-    lane = Window.partitionBy(*keys, "_slot", "_salt").orderBy(time)
-    enclosed = F.lag(time).over(lane).isNotNull() & F.lead(time).over(lane).isNotNull()
-    dealt = events.withColumns({"_slot": time_slot(time, horizon), "_salt": salt})
-    settled = dealt.withColumn("_settled", F.when(~usable, False).when(enclosed, True))
+    def meet_neighbours(rows: DataFrame, lane: Column) -> DataFrame:
+        in_lane = Window.partitionBy(*keys, "_lane").orderBy(time)
+        gaps = {"_back": at - F.lag(at).over(in_lane), "_ahead": F.lead(at).over(in_lane) - at}
+        flags = {name: F.greatest(name, flag(usable & near)) for name, near in zip(names, is_near)}
+        return rows.withColumn("_lane", lane).withColumns(gaps).withColumns(flags)
 
-    ends = Window.partitionBy(*keys, "_salt").orderBy(time)
-    gaps = settled.withColumn("_salt", F.when(F.col("_settled").isNotNull(), scatter)).withColumns(
-        {"_back": at - F.lag(at).over(ends), "_ahead": F.lead(at).over(ends) - at}
-    )
-    back, ahead, reach = F.col("_back"), F.col("_ahead"), micros(horizon)
-    return gaps.select(
-        *events.columns,
-        flag(F.coalesce("_settled", (back <= reach) | (ahead == 0))).alias(names[0]),
-        flag(F.coalesce("_settled", (ahead <= reach) | (back == 0))).alias(names[1]),
-    )
+    # An event with nothing to learn from a meeting is scattered, away from the crowd.
+    salted_slot = time_slot(time, horizon) * salts + F.pmod(scatter, salts)
+    is_lane_end = usable & (back.isNull() | ahead.isNull())
+    flagged = events.withColumns(dict.fromkeys(names, F.lit(0)))
+    flagged = meet_neighbours(flagged, F.when(usable, salted_slot).otherwise(scatter))
+    flagged = meet_neighbours(flagged, F.when(~is_lane_end, scatter))
+    return flagged.select(*events.columns, *names)
 
 
 def number_chains(

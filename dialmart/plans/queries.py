@@ -1,4 +1,4 @@
-"""The warehouse jobs, run on a data folder. Each stores its tables in a scratch database."""
+"""The warehouse jobs, run on a data folder. Tables go to `warehouse`, or to a scratch one."""
 
 from datetime import datetime, timezone
 
@@ -15,33 +15,42 @@ from dialmart.sources.datasets import CallTables, read_call_tables, read_calls,
 from dialmart.sources.schemas import BIGINT, STRING, SUMMARY, literal_rows, schema_of
 from dialmart.sources.warehouse import Warehouse
 
-# The refresh queries build from the rows exported before this, and then apply the rest.
+# A refresh applies the rows exported from this instant on. An empty table is first built from the
+# rows exported before it.
 LAST_BUILD = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
-def load_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_call_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Parse raw call lines into the typed calls table, and quarantine the damaged ones."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "ivr_file_lines")
     loading.load_lines(warehouse, lines.where(F.col("source_table") == "ivr_calls"), ["ivr_calls"])
     return warehouse.read("ivr_calls")
 
 
-def file_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_line_rejects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Quarantine every raw line that cannot be loaded, and list them with the reason."""
     lines = read_table(spark, data_dir, "ivr_file_lines")
-    return loading.quarantine_lines(Warehouse.scratch(spark), lines).read().drop("line_text")
+    return loading.quarantine_lines(warehouse or Warehouse.scratch(spark), lines).read().drop("line_text")
 
 
-def ivr_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def ivr_detail(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the detail table: calls, modules and steps side by side, with date keys."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     return marts.build_detail(warehouse, loading.attach_sources(warehouse, data_dir)).read()
 
 
-def ivr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ivr_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build the summary table: per call, its routing group, its customer and its five flags."""
-    return marts.build_summary(Warehouse.scratch(spark), read_call_tables(spark, data_dir)).read()
+    return marts.build_summary(warehouse or Warehouse.scratch(spark), read_call_tables(spark, data_dir)).read()
 
 
 def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +67,25 @@ def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, schema, measured).withColumn("has_duplicates", has_duplicates)
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Run the whole warehouse from raw lines, and give the size of each table."""
-    return run_warehouse(read_table(spark, data_dir, "ivr_file_lines"), Warehouse.scratch(spark))
+    return run_warehouse(read_table(spark, data_dir, "ivr_file_lines"), warehouse or Warehouse.scratch(spark))
 
 
 def detail_daily_backfill(
-    spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD
+    spark: SparkSession,
+    data_dir: str,
+    last_build: datetime = LAST_BUILD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Refresh the detail table day by day, and give each day's rows before and after."""
     sources = read_call_tables(spark, data_dir)
     earlier, arrived = _split_by_export(sources, last_build)
-    detail = refresh.daily_detail(Warehouse.scratch(spark))
-    detail.overwrite(flatten(*earlier))
+    detail = refresh.daily_detail(warehouse or Warehouse.scratch(spark))
+    if not detail.partitions():
+        detail.overwrite(flatten(*earlier))
     before = checkpoint(detail.partition_sizes("rows_before"))
     days = refresh.refresh_detail(detail, sources, arrived)
     return before.join(detail.partition_sizes("rows_after"), "day_id", "right").withColumns(
@@ -79,30 +94,38 @@ def detail_daily_backfill(
 
 
 def summary_incremental_refresh(
-    spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD
+    spark: SparkSession,
+    data_dir: str,
+    last_build: datetime = LAST_BUILD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Refresh the summary table, and tell for each call whether it is new, revised or the same."""
     sources = read_call_tables(spark, data_dir)
     earlier, arrived = _split_by_export(sources, last_build)
-    summary = refresh.daily_summary(Warehouse.scratch(spark))
-    summary.overwrite(summarise(earlier))
+    summary = refresh.daily_summary(warehouse or Warehouse.scratch(spark))
+    if not summary.partitions():
+        summary.overwrite(summarise(earlier))
     changes = refresh.refresh_summary(summary, sources, arrived)
     flags = summary.read().select("ivr_id", *refresh.SUMMARY_FLAGS)
     return flags.join(changes, "ivr_id", "left").fillna({"change_kind": "same"})
 
 
-def merge_call_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_call_fixes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merge corrections, additions and deletions into the calls table."""
-    corrected = corrections.corrected_calls(Warehouse.scratch(spark))
+    corrected = corrections.corrected_calls(warehouse or Warehouse.scratch(spark))
     fixes = read_table(spark, data_dir, "ivr_call_fixes")
     corrections.merge_fixes(corrected, read_calls(spark, data_dir), fixes)
     return remaining_calls(corrected.read())
 
 
-def call_fix_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_fix_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each version of each call with its period of validity."""
     calls, fixes = read_calls(spark, data_dir), read_table(spark, data_dir, "ivr_call_fixes")
-    return corrections.build_history(Warehouse.scratch(spark), calls, fixes).read()
+    return corrections.build_history(warehouse or Warehouse.scratch(spark), calls, fixes).read()
 
 
 def _split_by_export(sources: CallTables, instant: datetime) -> tuple[CallTables, CallTables]:

@@ -1,13 +1,13 @@
 """Changes that must not be left half made."""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from dialmart.scratch import new_folder
 from dialmart.session import run_together
 from dialmart.sources.schemas import STRING, schema_of
 from dialmart.sources.warehouse import Table, Warehouse
@@ -15,7 +15,7 @@ from dialmart.sources.warehouse import Table, Warehouse
 
 @dataclass(frozen=True)
 class StagedChange:
-    """Save the new rows in the shared folder, note where they are, and only then publish them.
+    """Save the new rows beside the tables, note where they are, and only then publish them.
 
     Parquet tables have no transactions. If a job stops while it publishes, the note is still in
     the table `<name>_pending`, and the next job calls `finish` before it reads anything.
@@ -27,14 +27,20 @@ class StagedChange:
     publish: Callable[..., None]
 
     def apply(self, frames: Mapping[str, DataFrame], **details) -> None:
-        """Make the change. `details` must be plain JSON values."""
+        """Make the change, then remove the rows saved for it. `details` are plain JSON values."""
         spark = self.warehouse.spark
-        folders = {name: new_folder(spark) for name in frames}
+        own_folder = f"{self.warehouse.location}/staged-{uuid.uuid4().hex}"
+        folders = {name: f"{own_folder}/{name}" for name in frames}
         run_together(spark, [partial(frames[n].write.parquet, folders[n]) for n in frames])
-        note = {"folders": folders, "details": details}
+
         pending = self._pending()
-        pending.insert_values(json.dumps(note))
-        self._publish(note, pending)
+        pending.insert_values(json.dumps({"folders": folders, "details": details}))
+        saved = {n: spark.read.schema(frames[n].schema).parquet(folders[n]) for n in frames}
+        self.publish(**saved, **details)
+        pending.truncate()
+
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def finish(self) -> None:
         """Complete the change that an earlier job was making when it stopped, if there is one."""
@@ -42,13 +48,10 @@ class StagedChange:
         notes = pending.read()
         left_over = notes.first() if notes.inputFiles() else None
         if left_over:
-            self._publish(json.loads(left_over.note), pending)
-
-    def _publish(self, note: dict, pending: Table) -> None:
-        spark = self.warehouse.spark
-        saved = {name: spark.read.parquet(folder) for name, folder in note["folders"].items()}
-        self.publish(**saved, **note["details"])
-        pending.truncate()
+            note, read = json.loads(left_over.note), self.warehouse.spark.read.parquet
+            saved = {name: read(folder) for name, folder in note["folders"].items()}
+            self.publish(**saved, **note["details"])
+            pending.truncate()
 
     def _pending(self) -> Table:
         return self.warehouse.table(f"{self.name}_pending", schema_of(note=STRING))

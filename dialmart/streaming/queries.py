@@ -1,4 +1,7 @@
-"""The streaming jobs, each run into a scratch database until it has read a whole data folder."""
+"""The streaming jobs, each run until it has caught up with a data folder.
+
+Given the `warehouse` of an earlier run, a job reads only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,56 +16,74 @@ from dialmart.streaming.sessions import CallerSessions
 from dialmart.streaming.volumes import CorrectedCounts, HourlyVolume, OutageAlerts
 
 
-def stream_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load arriving calls once each, with their date key and routing group."""
-    job = CallIngest(Warehouse.scratch(spark))
+    job = CallIngest(warehouse or Warehouse.scratch(spark))
     return job.catch_up(stream_table(spark, data_dir, "ivr_calls"))
 
 
-def stream_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detail_join(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the detail table current from streams of calls, modules and steps."""
-    job = DetailJoin(Warehouse.scratch(spark))
+    job = DetailJoin(warehouse or Warehouse.scratch(spark))
     return job.catch_up(*(stream_table(spark, data_dir, name) for name in SOURCE_SCHEMAS))
 
 
-def stream_call_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_indicators(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep each call's lookup flags and first billing account current as its steps arrive."""
-    job = CallIndicators(Warehouse.scratch(spark))
+    job = CallIndicators(warehouse or Warehouse.scratch(spark))
     return job.catch_up(stream_table(spark, data_dir, "ivr_steps"))
 
 
-def stream_repeat_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_flags(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep both 24-hour repeat flags current as calls arrive."""
-    job = RepeatFlags(Warehouse.scratch(spark))
+    job = RepeatFlags(warehouse or Warehouse.scratch(spark))
     return job.catch_up(stream_table(spark, data_dir, "ivr_calls"))
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep hourly counts of calls, hang-ups and transfers per routing group."""
-    job = HourlyVolume(Warehouse.scratch(spark))
+    job = HourlyVolume(warehouse or Warehouse.scratch(spark))
     return job.catch_up(stream_table(spark, data_dir, "ivr_calls"))
 
 
-def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outage_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Alert on each sliding hour in which a quarter of the calls met the mass-outage notice."""
-    job = OutageAlerts(Warehouse.scratch(spark))
+    job = OutageAlerts(warehouse or Warehouse.scratch(spark))
     return job.catch_up(*(stream_table(spark, data_dir, n) for n in ("ivr_calls", "ivr_modules")))
 
 
-def stream_caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_caller_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Group arriving calls into redial sessions, joining those that a late call bridges."""
-    job = CallerSessions(Warehouse.scratch(spark))
+    job = CallerSessions(warehouse or Warehouse.scratch(spark))
     return job.catch_up(stream_table(spark, data_dir, "ivr_calls"))
 
 
-def stream_call_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_fixes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the calls per day and result right while corrections stream in."""
-    job = CorrectedCounts(Warehouse.scratch(spark), read_calls(spark, data_dir))
+    job = CorrectedCounts(warehouse or Warehouse.scratch(spark), read_calls(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "ivr_call_fixes"))
 
 
-def stream_payment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_validation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Give each arriving payment a verdict, storing the sound and quarantining the rest."""
     people = read_academy(spark, data_dir, STUDENTS, EMPLOYEES)
-    job = PaymentValidation(Warehouse.scratch(spark), people)
+    job = PaymentValidation(warehouse or Warehouse.scratch(spark), people)
     return job.catch_up(stream_table(spark, data_dir, PAYMENTS.name, PAYMENTS.staged_schema))

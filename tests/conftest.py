@@ -3,9 +3,9 @@
 import pytest
 
 from dialmart.session import build_session
-from dialmart.sources.warehouse import Warehouse
+from dialmart.sources.warehouse import Table, Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import Stops, data_dir, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +40,22 @@ def warehouse(spark):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def stops():
+    stops = Stops()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", stops.watching(Table._write))
+        yield stops
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request, awkward_dir, empty_dir):
+    """Data folders for the queries that no SQL states, one of them large enough to learn from."""
+    return {"sample": data_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]

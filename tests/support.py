@@ -1,19 +1,24 @@
-"""Comparing Spark results with DuckDB's, and building small tables."""
+"""Comparing Spark results with DuckDB's, building small tables, and stopping jobs halfway."""
 
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dialmart.academy.tables import ACADEMY
 from dialmart.sources.schemas import DELIVERED_SCHEMAS
+from dialmart.sources.warehouse import Warehouse
 
 SCHEMAS = {**DELIVERED_SCHEMAS, **{spec.name: spec.staged_schema for spec in ACADEMY}}
 
@@ -83,6 +88,63 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def brute_force_clusters(members: list[tuple]) -> list[tuple]:
+    """(node, least node, size) for (group, node) pairs, by merging sets."""
+    cluster_of, first_of = {}, {}
+    for group, node in members:
+        own = cluster_of.setdefault(node, {node})
+        other = cluster_of[first_of.setdefault(group, node)]
+        if own is not other:
+            other |= own
+            cluster_of.update(dict.fromkeys(own, other))
+    return [(node, min(cluster), len(cluster)) for node, cluster in cluster_of.items()]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+class Stops:
+    """Stops the jobs of chosen warehouses right after one of their writes to a table."""
+
+    def __init__(self):
+        self._writes_left = {}
+
+    def watching(self, write: Callable) -> Callable:
+        def counted(table, *arguments, **options):
+            write(table, *arguments, **options)
+            if table.warehouse in self._writes_left:
+                self._writes_left[table.warehouse] -= 1
+                if self._writes_left[table.warehouse] <= 0:
+                    raise Stopped
+
+        return counted
+
+    def run(self, warehouse: Warehouse, writes: int, job: Callable) -> bool:
+        """Run the job for at most that many writes, and tell whether it was stopped."""
+        self._writes_left[warehouse] = writes
+        try:
+            job()
+            return False
+        except (Stopped, StreamingQueryException) as error:
+            assert isinstance(error, Stopped) or "Stopped" in str(error), error
+            return True
+        finally:
+            del self._writes_left[warehouse]
+
+
+def run_ahead(request: pytest.FixtureRequest, fixture: str, work: Callable, *names: str) -> Iterator:
+    """Start `work` for each selected test that uses a fixture, and yield the futures by parameters.
+
+    On so little data a Spark job keeps one core busy, so several are run at a time.
+    """
+    tests = [item for item in request.session.items if fixture in item.fixturenames]
+    chosen = [tuple(test.callspec.params[name] for name in names) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {parameters: pool.submit(work, *parameters) for parameters in chosen}
+    pool.shutdown(cancel_futures=True)
+
+
 def _rough(row: tuple) -> list[str]:
     return [f"{value:.13g}" if isinstance(value, float) else repr(value) for value in row]
 

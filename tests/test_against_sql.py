@@ -1,11 +1,10 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, run_sql, write_folder
+from tests.support import assert_same_rows, data_dir, run_ahead, run_sql
 
 PACKAGES = ("plans", "streaming", "academy", "calls", "quality", "reports", "extracts")
 
@@ -20,27 +19,21 @@ def _queries_with_sql():
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, tmp_path_factory):
-    empty_dir = write_folder(tmp_path_factory.mktemp("empty"), {})
+def folders(awkward_dir, empty_dir):
     return {"sample": data_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected queries, running a few at a time: on so little data each uses a single core."""
-
+def query_results(request, spark, folders):
     def run(query, data):
         return query(spark, folders[data]).toArrow()
 
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(p["query"], p["data"]): pool.submit(run, p["query"], p["data"]) for p in chosen}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, "query_results", run, "query", "data")
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(results, folders, query, sql, data):
-    actual, expected = results[query, data].result(), run_sql(sql, folders[data])
+def test_query_matches_its_sql(query_results, folders, query, sql, data):
+    actual, expected = query_results[query, data].result(), run_sql(sql, folders[data])
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
