@@ -42,8 +42,9 @@ def valid_payments(pagos: DataFrame, person: str, *columns: str) -> DataFrame:
     """
     rows = pagos.select("id_pago", "stage_id", person, "fecha_pago", amount(), *columns)
     has_id = F.col("id_pago").isNotNull()
-    current = latest_per_key(rows.where(has_id), ["id_pago"], ["stage_id"]).union(rows.where(~has_id))
-    return current.where((F.col("amount") > 0) & none_null(person, "fecha_pago")).drop("id_pago")
+    latest = latest_per_key(rows.where(has_id), ["id_pago"], ["stage_id"])
+    current = latest.unionByName(rows.where(~has_id)).drop("id_pago")
+    return current.where((F.col("amount") > 0) & none_null(person, "fecha_pago"))
 
 
 def student_ledger(pagos: DataFrame) -> DataFrame:

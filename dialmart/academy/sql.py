@@ -1,4 +1,4 @@
-"""What the academy queries return, in plain DuckDB SQL that ignores scale. Tests compare the two."""
+"""What the academy jobs return, in plain DuckDB SQL that ignores scale. Tests compare the two."""
 
 from collections.abc import Callable
 
@@ -35,7 +35,8 @@ def _breaks(spec: TableSpec, rule: str, column: str, source: Callable[[str], str
     """The condition under which a row breaks a rule. `source` gives the SQL name of a table."""
 
     def is_shared(value: str) -> str:
-        return f"{value} IN (SELECT {value} FROM {source(spec.name)} GROUP BY 1 HAVING count(*) > 1)"
+        repeated = f"SELECT {value} FROM {source(spec.name)} GROUP BY 1 HAVING count(*) > 1"
+        return f"{value} IN ({repeated})"
 
     if rule == "primary_key":
         return f"({column} IS NULL AND NOT {_is_omitted(column)} OR {is_shared(column)})"

@@ -4,6 +4,8 @@ A fix carries the whole new row of a call, or deletes it. Fixes apply in the ord
 (`fixed_at`, `fix_id`), whatever the order in which they arrive.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,13 @@ def remaining_calls(corrected: DataFrame) -> DataFrame:
     return remaining.select(*CALL.names, origin.alias("origin"), "fix_id")
 
 
+def known_at(calls: DataFrame, fixes: DataFrame, instant: datetime) -> DataFrame:
+    """The calls as they were known at an instant: those exported, and as fixed, by then."""
+    exported = exported_states(calls.where(F.col("exported_at") <= instant))
+    fixed = fixed_states(fixes.where(F.col("fixed_at") <= instant))
+    return remaining_calls(latest_states(exported.unionByName(fixed)))
+
+
 def version_history(calls: DataFrame, fixes: DataFrame) -> DataFrame:
     """Every version of every call, valid from one change to the next.
 

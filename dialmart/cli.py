@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.set_defaults(query=query)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+        command.add_argument("--data", dest="data_dir", required=True, help="the data folder")
         command.add_argument("--output", help="new folder for the result")
         command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:

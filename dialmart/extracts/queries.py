@@ -1,4 +1,4 @@
-"""Everyday extracts from a data folder: stored copies, selections, joins, totals and conversions."""
+"""Extracts from a data folder: stored copies, selections, joins, totals and conversions."""
 
 from datetime import timedelta
 

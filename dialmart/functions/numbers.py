@@ -66,7 +66,8 @@ def _without_exponent(printed: Column) -> Column:
     mantissa = F.substring_index(printed, "E", 1)
     exponent = F.when(printed.contains("E"), F.substring_index(printed, "E", -1).cast("int"))
     exponent = exponent.otherwise(0)
-    digits = F.concat(F.repeat(zero, -exponent), F.replace(mantissa, point), F.repeat(zero, exponent))
+    zeros_before, zeros_after = F.repeat(zero, -exponent), F.repeat(zero, exponent)
+    digits = F.concat(zeros_before, F.replace(mantissa, point), zeros_after)
     whole_digits = F.length(F.substring_index(mantissa, ".", 1)) + F.greatest(exponent, F.lit(0))
     return F.regexp_replace(F.overlay(digits, point, whole_digits + 1, 0), r"\.?0*$", "")
 

@@ -81,5 +81,5 @@ def _profile() -> Column:
     def relative(over: Column) -> Column:
         return F.coalesce(F.try_divide(rate(over), rate()), F.lit(1))
 
-    hour = F.col("hour_of_week")
-    return F.zeroifnull(rate("vdn_aggregation")) * relative(floor_div(hour, 24)) * relative(hour % 24)
+    weekday, clock_hour = floor_div(F.col("hour_of_week"), 24), F.col("hour_of_week") % 24
+    return F.zeroifnull(rate("vdn_aggregation")) * relative(weekday) * relative(clock_hour)

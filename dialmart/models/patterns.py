@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.calls.records import distinct_calls
@@ -38,10 +38,9 @@ def journey_clusters(modules: DataFrame, kinds: int = 8, seed: int = 42) -> Data
 
     # The first centres are drawn by position, so the positions must follow from the data alone.
     tasks = 1 + distinct_journeys // _JOURNEYS_PER_TASK
-    vectors = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="journey", outputCol="features")
-    points = checkpoint(
-        vectors.transform(journeys.repartition(tasks, "journey").sortWithinPartitions("journey"))
-    )
+    in_order = journeys.repartition(tasks, "journey").sortWithinPartitions("journey")
+    hasher = HashingTF(numFeatures=_DIMENSIONS, inputCol="journey", outputCol="features")
+    points = checkpoint(hasher.transform(in_order))
     # The block solver fails when there are fewer journeys than kinds.
     learner = KMeans(k=kinds, seed=seed, solver="row", weightCol="calls", predictionCol="cluster")
     model = learner.fit(points)
@@ -62,7 +61,7 @@ def association_rules(calls: DataFrame, modules: DataFrame, one_in: int = 100) -
     growth = FPGrowth(minSupport=(least - 0.5) / total if total else 1.0)
     frequent = growth.fit(checkpoint(_baskets(results, modules, least))).freqItemsets
 
-    def untagged(tag: str):
+    def untagged(tag: str) -> Column:
         tagged = F.filter(F.sort_array("items"), lambda item: item.startswith(tag))
         return F.transform(tagged, lambda item: F.substr(item, F.lit(2)))
 
@@ -75,7 +74,8 @@ def association_rules(calls: DataFrame, modules: DataFrame, one_in: int = 100) -
     )
     has_result, has_modules = none_null("ivr_result"), F.size("names") > 0
     sets = itemsets.where(~has_result).select("names", F.col("freq").alias("set_calls"))
-    priors = itemsets.where(~has_modules).select("ivr_result", (F.col("freq") / total).alias("prior"))
+    prior = (F.col("freq") / total).alias("prior")
+    priors = itemsets.where(~has_modules).select("ivr_result", prior)
     rules = itemsets.where(has_result & has_modules).withColumnRenamed("freq", "rule_calls")
     confidence = F.col("rule_calls") / F.col("set_calls")
     return (
@@ -101,5 +101,6 @@ def _baskets(results: DataFrame, modules: DataFrame, least: int) -> DataFrame:
         .groupBy("ivr_id")
         .agg(F.collect_set(F.concat(F.lit(_MODULE_TAG), "module_name")).alias("visited"))
     )
-    items = F.array_append(F.coalesce("visited", F.array()), F.concat(F.lit(_RESULT_TAG), "ivr_result"))
+    result = F.concat(F.lit(_RESULT_TAG), "ivr_result")
+    items = F.array_append(F.coalesce("visited", F.array()), result)
     return results.join(visited, "ivr_id", "left").select(items.alias("items"))

@@ -68,5 +68,5 @@ def score_recalls(tables: CallTables, since: datetime) -> DataFrame:
     training = cells.repartition(1 + cell_count // _CELLS_PER_TASK, *FEATURES)
     learner = LogisticRegression(labelCol="recalled", weightCol="count", regParam=0.02, maxIter=20)
     model = learner.fit(hasher.transform(training.sortWithinPartitions(*cells.columns)))
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return model.transform(hasher.transform(scored)).select("ivr_id", "recalled", score.alias("score"))
+    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS).alias("score")
+    return model.transform(hasher.transform(scored)).select("ivr_id", "recalled", score)

@@ -16,6 +16,7 @@ from dialmart.scratch import materialise
 
 # Hops double without end around a cycle. No real path comes near this.
 _MAX_HOPS = 2**40
+_PATH_COLUMNS = ("node", "target", "hops", "length")
 
 
 def dependency_depths(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
 
 
 def hops_to_dead_end(edges: DataFrame) -> DataFrame:
-    """(node, hops) for the nodes with an edge: the fewest edges to a null target, if any leads there."""
+    """(node, hops) for the nodes with an edge: the fewest edges to a null target, or null."""
     paths = edges.withColumns({"hops": F.lit(1), "length": F.when(F.col("target").isNull(), 1)})
     shortens = ~F.col("length").eqNullSafe(F.col("next_length"))
     return _walk(paths, F.min, F.least, shortens).select("node", F.col("best").alias("hops"))
@@ -49,8 +50,10 @@ def _walk(paths: DataFrame, best: Callable, better: Callable, progresses: Column
     }
     while True:
         targets = _per_node(paths, best).withColumnRenamed("node", "target")
-        moved = lookup(paths, targets, ["target"]).withColumns(moves).select("node", *moves, progresses)
-        paths = materialise(moved.toDF("node", "target", "hops", "length", "progressed"))
+        moved = lookup(paths, targets, ["target"]).withColumns(moves)
+        paths = materialise(
+            moved.select("node", *moves, progresses).toDF(*_PATH_COLUMNS, "progressed")
+        )
         if paths.where("progressed").isEmpty():
             return _per_node(paths, best)
 

@@ -29,14 +29,16 @@ def count_recent_events(
     events = checkpoint(events)
     is_usable = none_null(*keys, time)
     usable = events.where(is_usable)
-    busy = materialise(usable.groupBy(*keys).count().where(F.col("count") > task_limit)).drop("count")
+    sizes = usable.groupBy(*keys).count()
+    busy = materialise(sizes.where(F.col("count") > task_limit).drop("count"))
 
     parts = [
         _by_window(lookup(usable, busy, keys, "left_anti"), keys, time, spans),
         events.where(~is_usable).withColumns(dict.fromkeys(spans, F.lit(0))),
     ]
     if not busy.isEmpty():
-        parts.append(_by_sweep(lookup(usable, busy, keys, "left_semi"), keys, time, event_id, spans))
+        of_busy_keys = lookup(usable, busy, keys, "left_semi")
+        parts.append(_by_sweep(of_busy_keys, keys, time, event_id, spans))
     return union_all(parts)
 
 

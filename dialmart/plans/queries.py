@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.calls.detail import flatten
-from dialmart.calls.fixes import remaining_calls
+from dialmart.calls.fixes import known_at, remaining_calls
 from dialmart.calls.summary import summarise
 from dialmart.plans import corrections, loading, marts, refresh
 from dialmart.plans.full_run import run_warehouse
@@ -35,7 +35,8 @@ def file_line_rejects(
 ) -> DataFrame:
     """Quarantine every raw line that cannot be loaded, and list them with the reason."""
     lines = read_table(spark, data_dir, "ivr_file_lines")
-    return loading.quarantine_lines(warehouse or Warehouse.scratch(spark), lines).read().drop("line_text")
+    quarantine = loading.quarantine_lines(warehouse or Warehouse.scratch(spark), lines)
+    return quarantine.read().drop("line_text")
 
 
 def ivr_detail(
@@ -50,7 +51,8 @@ def ivr_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the summary table: per call, its routing group, its customer and its five flags."""
-    return marts.build_summary(warehouse or Warehouse.scratch(spark), read_call_tables(spark, data_dir)).read()
+    sources = read_call_tables(spark, data_dir)
+    return marts.build_summary(warehouse or Warehouse.scratch(spark), sources).read()
 
 
 def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def warehouse_full_run(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Run the whole warehouse from raw lines, and give the size of each table."""
-    return run_warehouse(read_table(spark, data_dir, "ivr_file_lines"), warehouse or Warehouse.scratch(spark))
+    lines = read_table(spark, data_dir, "ivr_file_lines")
+    return run_warehouse(lines, warehouse or Warehouse.scratch(spark))
 
 
 def detail_daily_backfill(
@@ -128,6 +131,12 @@ def call_fix_history(
     return corrections.build_history(warehouse or Warehouse.scratch(spark), calls, fixes).read()
 
 
+def calls_as_of(spark: SparkSession, data_dir: str, instant: datetime = LAST_BUILD) -> DataFrame:
+    """The merged calls table as it stood at a past instant, to make an old report again."""
+    fixes = read_table(spark, data_dir, "ivr_call_fixes")
+    return known_at(read_calls(spark, data_dir), fixes, instant)
+
+
 def _split_by_export(sources: CallTables, instant: datetime) -> tuple[CallTables, CallTables]:
     is_earlier = F.col("exported_at") < instant
     return sources.each(lambda t: t.where(is_earlier)), sources.each(lambda t: t.where(~is_earlier))

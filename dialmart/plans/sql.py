@@ -103,7 +103,15 @@ WAREHOUSE_FULL_RUN = f"""
     UNION ALL SELECT 'quarantine', count(*), NULL FROM ({FILE_LINE_REJECTS})
 """
 
-_IS_EARLIER = "exported_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+_LAST_BUILD = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+
+CALLS_AS_OF = f"""
+    WITH ivr_calls AS (SELECT * FROM ivr_calls WHERE exported_at <= {_LAST_BUILD}),
+         ivr_call_fixes AS (SELECT * FROM ivr_call_fixes WHERE fixed_at <= {_LAST_BUILD})
+    {MERGED_CALLS}
+"""
+
+_IS_EARLIER = f"exported_at < {_LAST_BUILD}"
 _EARLIER_TABLES = "WITH " + ", ".join(
     f"{table} AS (SELECT * FROM {table} WHERE {_IS_EARLIER})" for table in SOURCE_SCHEMAS
 )

@@ -12,7 +12,7 @@ from dialmart.sources.datasets import CallTables
 
 
 def export_delays(tables: CallTables) -> DataFrame:
-    """Per table, the rows exported so many whole hours after their call ended, and the share so far."""
+    """Per table, the rows exported in each hour after their call ended, and the share so far."""
     exports = union_all(
         rows.select(F.lit(name).alias("table_name"), "ivr_id", "exported_at")
         for name, rows in tables.by_name().items()

@@ -26,9 +26,10 @@ def episodes(calls: DataFrame, gap: timedelta = DAY) -> DataFrame:
         .groupBy("phone_number", time_slot("start_date", gap))
         .agg(F.count("*").alias("calls"), F.min(call).alias("first"), F.max(call).alias("last"))
     )
+    start, end = "first.start_date", "last.start_date"
     first, last = F.min("first"), F.max("last")
     return (
-        number_chains(slots, ["phone_number"], "first.start_date", "last.start_date", gap, "episode_no")
+        number_chains(slots, ["phone_number"], start, end, gap, "episode_no")
         .groupBy("phone_number", "episode_no")
         .agg(
             F.sum("calls").alias("calls"),

@@ -44,9 +44,8 @@ def identity_conflicts(tables: CallTables) -> DataFrame:
 
 def backfill_accounts(calls: DataFrame, steps: DataFrame) -> DataFrame:
     """For each call without an account, the latest call from its phone that had one."""
-    own_accounts = (
-        steps.where(is_known(F.col(_ACCOUNT))).groupBy("ivr_id").agg(F.min(_ACCOUNT).alias(_ACCOUNT))
-    )
+    naming = steps.where(is_known(F.col(_ACCOUNT)))
+    own_accounts = naming.groupBy("ivr_id").agg(F.min(_ACCOUNT).alias(_ACCOUNT))
     timeline = (
         traceable_calls(calls)
         .join(own_accounts, "ivr_id", "left")
@@ -72,8 +71,8 @@ def repeat_contacts(tables: CallTables, horizon: timedelta = WEEK) -> DataFrame:
     """Per call and document: did that customer also call within `horizon` before, and after?"""
     starts = distinct_calls(tables.calls, "start_date")
     contacts = lookup(all_identities(tables, "document"), starts, CALL_KEY, "inner")
-    names = ("called_before", "called_after")
-    flagged = flag_near_events(contacts, IDENTITIES["document"], "start_date", "ivr_id", horizon, names)
+    customer, names = IDENTITIES["document"], ("called_before", "called_after")
+    flagged = flag_near_events(contacts, customer, "start_date", "ivr_id", horizon, names)
     return flagged.drop("start_date")
 
 
@@ -98,7 +97,7 @@ def account_profiles(tables: CallTables) -> DataFrame:
 
 
 def identity_clusters(calls: DataFrame, steps: DataFrame) -> DataFrame:
-    """Phones, documents and accounts, clustered by appearing in one call, directly or in a chain."""
+    """Phones, documents and accounts, clustered by sharing a call, directly or in a chain."""
 
     def identifier(kind: str, column: str) -> Column:
         value = F.col(column)

@@ -41,7 +41,7 @@ def distinct_callers(calls: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def duration_quantiles(calls: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median and tail durations per routing group and result, off by at most 1/`accuracy` in rank."""
+    """Median and tail durations per routing group and result, within 1/`accuracy` in rank."""
     duration = F.col("total_duration")
     timed = calls.where((duration >= 0) & is_finite(duration))
     quantiles = F.percentile_approx(duration, list(QUANTILES.values()), accuracy)

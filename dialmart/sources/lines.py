@@ -5,10 +5,15 @@ dates in many forms. A field has no quote or comma, or stands wholly in quotes w
 doubled. An empty field is null, and nothing is trimmed.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from dialmart.operators.joins import lookup, union_all
+from dialmart.operators.ordered import with_preceding
+from dialmart.scratch import materialise
 from dialmart.sources.schemas import (
     BIGINT,
     DELIVERED_SCHEMAS,
@@ -32,6 +37,39 @@ _VALUE_PATTERNS = {
 }
 
 
+def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Raw text files, given per source table, as rows like those of `ivr_file_lines`.
+
+    A large file is read in blocks by many tasks. Only the sizes of the blocks are put in order;
+    a line's number follows from its place in its block. `line_id` counts on from file to file.
+    """
+    lines = materialise(
+        union_all(
+            spark.read.text(path).select(
+                F.lit(table).alias("source_table"),
+                F.col("_metadata.file_path").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("place"),
+                F.col("value").alias("line_text"),
+            )
+            for table, path in paths.items()
+        )
+    )
+    file, size = ["source_table", "file_name"], F.col("size")
+    blocks = lines.groupBy(*file, "block").agg(
+        F.count("*").alias("size"), F.min("place").alias("first_place")
+    )
+    blocks = with_preceding(blocks, file, ["block"], sums={"earlier_in_file": size})
+    blocks = with_preceding(blocks, [], [*file, "block"], sums={"earlier": size})
+    in_block = F.col("place") - F.col("first_place") + 1
+    return lookup(lines, materialise(blocks), [*file, "block"]).select(
+        (F.col("earlier") + in_block).alias("line_id"),
+        *file,
+        (F.col("earlier_in_file") + in_block).alias("line_no"),
+        "line_text",
+    )
+
+
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """The sound lines of one source table, as `line_id` and that table's typed columns."""
     sound = _judged(lines.where(F.col("source_table") == table)).where(F.col("reason").isNull())
@@ -66,7 +104,7 @@ def _judged(lines: DataFrame) -> DataFrame:
         "fields", F.explode(F.array(_fields(F.col("line_text"))))
     )
 
-    def per_table(describe) -> Column:
+    def per_table(describe: Callable[[StructType], Column | int]) -> Column:
         return F.coalesce(
             *(
                 F.when(F.col("source_table") == table, describe(schema))

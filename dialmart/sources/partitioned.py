@@ -1,12 +1,15 @@
 """Tables that are kept current by rewriting only the partitions that a change touches."""
 
+import math
 from collections.abc import Iterable, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialmart.functions.conditions import any_of
 from dialmart.functions.dates import day_id
 from dialmart.functions.numbers import floor_div
 from dialmart.operators.joins import lookup, union_all
@@ -58,6 +61,21 @@ def by_id_range(column: str, width: int) -> Layout:
     return Layout("id_range", F.pmod(F.floor(F.col(column) / width), _ID_RANGES))
 
 
+def covering_ranges(rows: DataFrame, column: str, layout: Layout, ranges: int = 16) -> Column:
+    """A filter of a few ranges that passes every value that `rows` have in a numeric column.
+
+    Unlike a join, it reaches the Parquet scan of another table and skips whole row groups.
+    """
+    spans = rows.groupBy(layout.value).agg(F.min(column), F.max(column)).collect()
+    spans = sorted((low, high) for _, low, high in spans if low is not None)
+    if not all(math.isfinite(end) for span in spans for end in span):
+        return F.lit(True)
+    reached = list(accumulate((high for _, high in spans), max))
+    by_gap = sorted(range(1, len(spans)), key=lambda n: reached[n - 1] - spans[n][0])
+    cuts = sorted({0, *by_gap[: ranges - 1], len(spans)})
+    return any_of(F.col(column).between(spans[a][0], reached[b - 1]) for a, b in pairwise(cuts))
+
+
 class PartitionedTable:
     """A stored table whose partition column is derived from its rows. It has one writer."""
 

@@ -58,8 +58,12 @@ class Warehouse:
         return Table(self, name, schema)
 
     def attach(self, name: str, schema: StructType, path: str) -> None:
-        """Give Parquet files that lie elsewhere a table name, without copying them."""
-        self._create(name, schema, (), path)
+        """Give Parquet files that lie elsewhere a name. It is a view, so no load can empty them."""
+        columns = ", ".join(f"{_identifier(f.name)}::{f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} ({_listed(schema.names)}) "
+            f"AS SELECT {columns} FROM parquet.{_identifier(path)}"
+        )
 
     def rename_column(self, name: str, old: str, new: str) -> str:
         """Rename a column, keeping its place and data. Returns the name of a backup table.
@@ -68,6 +72,8 @@ class Warehouse:
         the copy takes over its name. The former table stays as the backup.
         """
         rows = self.read(name)
+        if not self.is_managed(name):
+            raise ValueError(f"the catalog does not own the files of {name}, and cannot swap them")
         if old not in rows.columns:
             raise ValueError(f"{name} has no column {old}")
         if new.lower() in (column.lower() for column in rows.columns):
@@ -78,9 +84,7 @@ class Warehouse:
         stamp = uuid.uuid4().hex[:8]
         copy, backup = f"{name}_after_{stamp}", f"{name}_before_{stamp}"
         renamed = rows.withColumnRenamed(old, new)
-        # Renaming moves the folder of a managed table only, so the copy must be of the same kind.
-        folder = None if self.is_managed(name) else f"{self.location}/{copy}"
-        self._create(copy, renamed.schema, partition_by, folder)
+        self._create(copy, renamed.schema, partition_by)
         renamed.write.insertInto(self.qualified(copy))
         for source, target in ((name, backup), (copy, name)):
             self.spark.sql(
@@ -99,7 +103,7 @@ class Warehouse:
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet"]
         if partition_by:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
+            clauses.append(f"PARTITIONED BY ({_listed(partition_by)})")
         if path:
             clauses.append(f"LOCATION {_string_literal(path)}")
         self.spark.sql(" ".join(clauses))
@@ -166,5 +170,9 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(_identifier, names))
+
+
 def _string_literal(text: str) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -18,6 +18,8 @@ from dialmart.streaming.job import StreamJob
 
 SESSION = schema_of(phone_number=STRING, first_start=TIMESTAMP, last_start=TIMESTAMP, calls=BIGINT)
 
+_PHONE = ["phone_number"]
+
 
 class CallerSessions(StreamJob):
     """Chain a phone's calls that start less than `gap` apart.
@@ -40,18 +42,23 @@ class CallerSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         of_this_batch = F.col("batch_id") == batch_id
-        self._calls.append_unseen(batch.distinct().withColumn("batch_id", F.lit(batch_id)), CALL_KEY)
+        stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id))
+        self._calls.append_unseen(stamped, CALL_KEY)
         spans = checkpoint(self._spans(self._calls.read_beside(batch).where(of_this_batch)))
         in_reach = self._sessions_in_reach(spans)
-        if not in_reach.where(of_this_batch).isEmpty():
-            return
+        is_replay = not in_reach.where(of_this_batch).isEmpty()
+        if not is_replay:
+            self._merge(spans, having_match(in_reach, spans, _PHONE), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._sessions.read().drop("batch_id")
 
-        pieces = union_all([spans, having_match(in_reach, spans, ["phone_number"])])
-        chain = ["phone_number", "chain"]
+    def _merge(self, spans: DataFrame, stored: DataFrame, batch_id: int) -> None:
+        """Replace the stored sessions that new spans touch by the chains that they form."""
+        pieces, longest_gap = union_all([spans, stored]), self._gap - MICROSECOND
+        chain = [*_PHONE, "chain"]
         chained = checkpoint(
-            number_chains(
-                pieces, ["phone_number"], "first_start", "last_start", self._gap - MICROSECOND, "chain"
-            )
+            number_chains(pieces, _PHONE, "first_start", "last_start", longest_gap, "chain")
         )
         is_new = F.col("batch_id").isNull()
         grown = (
@@ -62,13 +69,10 @@ class CallerSessions(StreamJob):
                 F.sum("calls").alias("calls"),
                 F.when(F.bool_or(is_new), batch_id).alias("batch_id"),
             )
-            .where(of_this_batch)
+            .where(F.col("batch_id").isNotNull())
         )
         absorbed = having_match(chained.where(~is_new), chained.where(is_new), chain)
-        self._sessions.upsert(grown, ["phone_number", "first_start"], retired=absorbed)
-
-    def read(self) -> DataFrame:
-        return self._sessions.read().drop("batch_id")
+        self._sessions.upsert(grown, [*_PHONE, "first_start"], retired=absorbed)
 
     def _spans(self, calls: DataFrame) -> DataFrame:
         """Calls in one slot as long as the gap are sure to share a session."""

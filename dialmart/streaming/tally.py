@@ -17,7 +17,12 @@ class Tally:
     """Counts per key. Each row notes the batch that last moved it, so none moves it twice."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, keys: StructType, counts: Sequence[str], layout: Layout
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: StructType,
+        counts: Sequence[str],
+        layout: Layout,
     ):
         self._keys, self._counts = keys.names, counts
         schema = schema_of(keys, **dict.fromkeys([*counts, "batch_id"], BIGINT))

@@ -69,12 +69,11 @@ class OutageAlerts(StreamJob):
         super().__init__(warehouse)
         known = schema_of(ivr_id=DOUBLE, start_date=TIMESTAMP, masiva_lg=BIGINT)
         window = schema_of(window_start=TIMESTAMP, window_end=TIMESTAMP)
-        counts = ("calls", "outage_calls")
+        counts = schema_of(calls=BIGINT, outage_calls=BIGINT)
         self._known = PartitionedTable(warehouse, f"{self.name}_calls", known, by_call_id())
-        self._windows = Tally(
-            warehouse, f"{self.name}_windows", window, counts, by_month(day_id("window_start"))
-        )
-        self._alerts = warehouse.table(self.name, schema_of(window, **dict.fromkeys(counts, BIGINT)))
+        months = by_month(day_id("window_start"))
+        self._windows = Tally(warehouse, f"{self.name}_windows", window, counts.names, months)
+        self._alerts = warehouse.table(self.name, schema_of(window, counts))
 
     def arrivals(self, calls: DataFrame, modules: DataFrame) -> DataFrame:
         started = calls.where(none_null("start_date"))

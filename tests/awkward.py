@@ -15,6 +15,7 @@ NAN, INFINITY = float("nan"), float("inf")
 MISSING_OR_NEARLY = [None, "UNKNOWN", "DESCONOCIDO", "unknown", "UNKNOWN ", ""]
 # The last two sort one way by code point and the other way in UTF-16.
 MODULE_NAMES = ["MENU", "AVERIA_MASIVA", "AVERIA MASIVA", "A>B", "A", "B", "", None, "～", "😀"]
+STEP_NAMES = ["CUSTOMERINFOBYPHONE.TX"] * 3 + ["CUSTOMERINFOBYDNI.TX", "X", None]
 # Some lie on both sides of the edges between slices of 16,384.
 POSITIONS = [1, 1, 1, 2, 2, 3, 5, 63, 64, 16383, 16384, 16385, 40000, 0, -999999, None]
 AMOUNTS = ["10", "10.00", " 10.004 ", "+9.995", "1200.5", "1200.50", "0.005", "99999999.994"]
@@ -84,7 +85,7 @@ def _step(rng: random.Random, ivr_id: float | None) -> dict:
         "ivr_id": ivr_id,
         "module_sequece": rng.choice(POSITIONS),
         "step_sequence": rng.choice(POSITIONS),
-        "step_name": rng.choice(["CUSTOMERINFOBYPHONE.TX"] * 3 + ["CUSTOMERINFOBYDNI.TX", "X", None]),
+        "step_name": rng.choice(STEP_NAMES),
         "step_result": rng.choice(["OK", "NOK", "NOK", "ok", "OK ", None]),
         "step_description_error": often_missing("timeout", "x" * 5000),
         "document_type": rng.choice(["DNI", "DNI", "NIE", "UNKNOWN", None]),

@@ -7,6 +7,20 @@ from dialmart.sources.warehouse import Table, Warehouse
 from tests.awkward import awkward_tables
 from tests.support import Stops, data_dir, write_folder
 
+# For a few hundred rows, compiling and describing a plan takes longer than running it.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,19 +29,13 @@ def spark(tmp_path_factory):
     Its time zone changes its clocks within the test data, and it doesn't merge small partitions,
     so that even a few rows are cut into several slices.
     """
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("local[*]", QUICK_ON_SMALL_DATA | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -133,7 +133,9 @@ class Stops:
             del self._writes_left[warehouse]
 
 
-def run_ahead(request: pytest.FixtureRequest, fixture: str, work: Callable, *names: str) -> Iterator:
+def run_ahead(
+    request: pytest.FixtureRequest, fixture: str, work: Callable, *names: str
+) -> Iterator:
     """Start `work` for each selected test that uses a fixture, and yield the futures by parameters.
 
     On so little data a Spark job keeps one core busy, so several are run at a time.

@@ -26,7 +26,7 @@ def person(stage_id, omitted=(), **values):
 
 
 def staged(spark, tables):
-    return {spec: frame(spark, spec.name, tables[spec.name]) for spec in ACADEMY if spec.name in tables}
+    return {s: frame(spark, s.name, tables[s.name]) for s in ACADEMY if s.name in tables}
 
 
 # Sound rows, whose foreign keys form cycles, and one of which names an id yet to be assigned.
@@ -41,10 +41,13 @@ SOUND = {
         row(2, id_curso=2, nombre=""),
     ],
     "bootcamps": [row(1, id_bootcamp=1, nombre="Datos", id_estudiante=8)],
-    "certificados": [row(1, ["id_certificado"], nombre="C", fecha_emision=DAY, codigo_validacion="V")],
+    "certificados": [
+        row(1, ["id_certificado"], nombre="C", fecha_emision=DAY, codigo_validacion="V")
+    ],
     "empleados": [person(1, id_empleado=-4, cargo="tutor", fecha_contrat=DAY, salario_base=1.0)],
     "pagos": [
-        row(1, id_pago=1, id_estudiante=7, monto="0.005", fecha_pago=DAY, tipo_pago="", metodo_pago="")
+        row(1, id_pago=1, id_estudiante=7, monto="0.005", fecha_pago=DAY)
+        | {"tipo_pago": "", "metodo_pago": ""}
     ],
 }
 
@@ -98,7 +101,8 @@ def test_a_cascade_drops_orphans_in_turn_and_quarantines_them(spark, warehouse,
     quarantine = warehouse.read("academy_quarantine")
     assert_same_rows(verdicts.where("NOT loaded").drop("loaded"), dropped)
     assert_same_rows(quarantine.drop("staged_row"), dropped)
-    assert json.loads(quarantine.where("table_name = 'pagos'").first().staged_row)["monto"] == "0.005"
+    payment = quarantine.where("table_name = 'pagos'").first()
+    assert json.loads(payment.staged_row)["monto"] == "0.005"
     assert sizes(RuledTables(warehouse, "academy", ACADEMY)) == dict(
         estudiantes=0, profesores=1, cursos=2, bootcamps=0, certificados=1, empleados=1, pagos=0
     )
@@ -122,7 +126,8 @@ def test_students_come_out_the_same_in_batches_and_with_repeats(spark, warehouse
 
 def test_linkage_joins_one_person_and_keeps_relatives_and_namesakes_apart(spark, tmp_path):
     def someone(stage_id, nombres, apellidos, email, telefono=None, **more):
-        return row(stage_id, nombres=nombres, apellidos=apellidos, email=email, telefono=telefono, **more)
+        contact = {"email": email, "telefono": telefono, **more}
+        return row(stage_id, nombres=nombres, apellidos=apellidos, **contact)
 
     home, office = "+34 600 111 222", "900000000"
     tables = {

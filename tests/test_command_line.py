@@ -4,7 +4,7 @@ import pytest
 
 from dialmart import cli
 from dialmart.sources.warehouse import Warehouse
-from tests.support import data_dir
+from tests.support import at, data_dir, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -29,4 +29,4 @@ def test_options_reach_the_query_and_the_result_is_written(spark, tmp_path):
     output = str(tmp_path / "forecast")
     options = ["--data", data_dir("sf0.001"), "--start", "2024-03-04", "--output", output]
     cli.main(["call_volume_forecast", *options])
-    assert spark.read.parquet(output).selectExpr("min(unix_seconds(hour_start))").first()[0] == 1709510400
+    assert rows_of(spark.read.parquet(output).selectExpr("min(hour_start)")) == [(at(),)]

@@ -44,7 +44,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
 
 
 def test_heavy_callers_are_all_found_and_closely_counted(spark, folder):
-    sql = f"SELECT phone_number, count(*) FROM ({DISTINCT_CALLS}) WHERE phone_number {KNOWN} GROUP BY 1"
+    known = f"{DISTINCT_CALLS} WHERE phone_number {KNOWN}"
+    sql = f"SELECT phone_number, count(*) FROM ({known}) GROUP BY phone_number"
     exact = dict(rows_of(run_sql(sql, folder)))
     total = sum(exact.values())
     result = rows_of(queries.approx_heavy_callers(spark, folder))

@@ -9,36 +9,44 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dialmart.calls.sql import DISTINCT_CALLS, ROUTING_GROUP, TRACEABLE_CALLS, VISITS, others_between
+from dialmart.calls.sql import (
+    DISTINCT_CALLS,
+    ROUTING_GROUP,
+    TRACEABLE_CALLS,
+    VISITS,
+    others_between,
+)
 from dialmart.models import anomalies, forecast, patterns, queries, recall
 from dialmart.reports.sql import START_HOUR
 from dialmart.sources.datasets import read_call_tables, read_calls, read_modules
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of, run_sql
 
 MOVES = f"""
-    SELECT *, lead(module_name) OVER (PARTITION BY ivr_id ORDER BY module_sequece, module_name) AS next
+    SELECT *, lead(module_name) OVER (PARTITION BY ivr_id ORDER BY module_sequece, module_name)
+              AS next
     FROM ({VISITS}) JOIN ({DISTINCT_CALLS}) USING (ivr_id)
 """
 IS_HELD_OUT = f"start_date >= TIMESTAMPTZ '{queries.PREDICT_SINCE}'"
 
 
 def test_outcome_probabilities_solve_their_equations(spark, folder):
-    moves = rows_of(
-        run_sql(f"SELECT module_name, next, ivr_result FROM ({MOVES}) WHERE ivr_result NOTNULL", folder)
-    )
+    sql = f"SELECT module_name, next, ivr_result FROM ({MOVES}) WHERE ivr_result IS NOT NULL"
+    moves = rows_of(run_sql(sql, folder))
     chance = {row[:2]: row[2] for row in rows_of(queries.menu_outcome_probabilities(spark, folder))}
     modules, results = {move[0] for move in moves}, {move[2] for move in moves}
     assert set(chance) == {(module, result) for module in modules for result in results}
     for (module, result), probability in chance.items():
-        onward = [
-            end == result if to is None else chance[to, result] for at_, to, end in moves if at_ == module
-        ]
+        leaving = [move for move in moves if move[0] == module]
+        onward = [end == result if to is None else chance[to, result] for _, to, end in leaving]
         assert probability == pytest.approx(np.mean(onward), abs=1e-12)
 
 
 def test_association_rules_equal_a_full_search(spark, folder):
-    sql = "SELECT ivr_id, ivr_result, module_name FROM ivr_calls LEFT JOIN ivr_modules USING (ivr_id)"
-    rows = rows_of(run_sql(f"{sql} WHERE ivr_result IS NOT NULL", folder))
+    sql = """
+        SELECT ivr_id, ivr_result, module_name FROM ivr_calls LEFT JOIN ivr_modules USING (ivr_id)
+        WHERE ivr_result IS NOT NULL
+    """
+    rows = rows_of(run_sql(sql, folder))
     result_of = {call: result for call, result, _ in rows}
     total, priors = len(result_of), Counter(result_of.values())
     names = sorted({name for *_, name in rows if name is not None})
@@ -74,9 +82,9 @@ def test_next_module_beats_the_most_frequent_successor(spark, folder):
     )
     result = rows_of(queries.next_module_prediction(spark, folder))
     assert Counter(row[:4] for row in result) == Counter(row[:4] for row in expected)
-    assert sum(row[3] == row[4] for row in result) >= sum(row[3] == row[4] for row in expected) or (
-        len(result) < 5000
-    )
+    if len(result) >= 5000:
+        hits, simple_hits = (sum(row[3] == row[4] for row in rows) for rows in (result, expected))
+        assert hits >= simple_hits
 
 
 def test_recall_scores_rank_unseen_calls_well(spark, folder):
@@ -98,11 +106,12 @@ def test_recall_scores_rank_unseen_calls_well(spark, folder):
 def test_recall_features_see_no_call_from_the_same_instant_on(spark, awkward_dir):
     tables = read_call_tables(spark, awkward_dir)
     tied = tables.calls.where((F.col("phone_number") == "600") & (F.col("start_date") > at(days=3)))
-    ties = tied.groupBy("start_date").agg(F.min("ivr_id").alias("low"), F.max("ivr_id").alias("high"))
-    start, _, ivr_id = ties.where("low < high").orderBy("start_date").first()
+    ties = tied.groupBy("start_date").agg(F.count_distinct("ivr_id").alias("n"), F.max("ivr_id"))
+    start, _, ivr_id = ties.where("n > 1").orderBy("start_date").first()
     is_it = F.col("ivr_id") == ivr_id
     so_far = tables._replace(calls=tables.calls.where(is_it | (F.col("start_date") < start)))
-    assert_same_rows(*(recall.recall_features(t).where(is_it).drop("recalled") for t in (tables, so_far)))
+    later, then = (recall.recall_features(known).where(is_it) for known in (tables, so_far))
+    assert_same_rows(later.drop("recalled"), then.drop("recalled"))
 
 
 def test_the_forecast_beats_a_flat_mean(spark, folder):
@@ -123,7 +132,8 @@ def test_the_forecast_beats_a_flat_mean(spark, folder):
 def test_the_forecast_does_not_look_at_its_week(spark):
     calls, start = read_calls(spark, data_dir("sf0.001")), queries.FORECAST_START
     past = calls.where(F.col("start_date") < start)
-    assert_same_rows(*(forecast.forecast_week(c, start).drop("actual_calls") for c in (calls, past)))
+    later, then = (forecast.forecast_week(known, start) for known in (calls, past))
+    assert_same_rows(later.drop("actual_calls"), then.drop("actual_calls"))
 
 
 def test_journey_clusters_are_tight_and_repeatable(spark):
@@ -163,7 +173,8 @@ def test_planted_abusers_stand_out_for_the_right_reasons(spark):
         steps=tables.steps.union(frame(spark, "ivr_steps", steps * 2)),
     )
     phones = anomalies.score_phones(tables).toArrow().to_pandas().set_index("phone_number")
-    planted = phones.loc[["dialler", "prober"], ["calls", "documents", "is_unusual", "reason"]]
-    assert planted.values.tolist() == [[50, 0, True, "burst_dialling"], [1, 40, True, "many_identities"]]
+    findings = phones[["calls", "documents", "is_unusual", "reason"]]
+    assert list(findings.loc["dialler"]) == [50, 0, True, "burst_dialling"]
+    assert list(findings.loc["prober"]) == [1, 40, True, "many_identities"]
     assert phones.index.is_unique and "UNKNOWN" not in phones.index
     assert phones.is_unusual.mean() < 0.01

@@ -30,7 +30,7 @@ def groups():
     rng = random.Random(3)
     sizes = {"hot": 300, None: 40, "single": 1, "pair": 2, "small": 9}
     return [
-        [(key, position, rng.choice([1, 1, 1, 2])) for position in sorted(rng.sample(range(400), n))]
+        [(key, place, rng.choice([1, 1, 1, 2])) for place in sorted(rng.sample(range(400), n))]
         for key, n in sizes.items()
     ]
 
@@ -55,13 +55,13 @@ def test_neighbours_cross_slices(sequences, groups, slice_width):
 
 def test_running_totals_cross_slices(sequences, groups):
     last_two = F.when(F.col("value") == 2, F.col("position"))
-    result = with_preceding(sequences, ["key"], ["position"], {"sum": F.col("value")}, {"max": last_two})
-    expected = [
-        (*row, sum(v for *_, v in group[:i]), max((p for _, p, v in group[:i] if v == 2), default=None))
-        for group in groups
-        for i, row in enumerate(group)
-    ]
-    assert_same_rows(result, expected)
+    sums, maxima = {"sum": F.col("value")}, {"max": last_two}
+    expected = []
+    for group in groups:
+        for i, row in enumerate(group):
+            twos = [position for _, position, value in group[:i] if value == 2]
+            expected.append((*row, sum(value for *_, value in group[:i]), max(twos, default=None)))
+    assert_same_rows(with_preceding(sequences, ["key"], ["position"], sums, maxima), expected)
 
 
 @pytest.mark.parametrize("slice_width", [1, 3, 20, 1000])
@@ -90,13 +90,11 @@ def others_between(events, event, first, last):
 
 @pytest.mark.parametrize("salts", [1, 2, 128])
 def test_near_events_equal_all_pairs(spark, events, salts):
-    now = timedelta(0)
-    expected = [
-        (*e, min(others_between(events, e, -HOUR, now), 1), min(others_between(events, e, now, HOUR), 1))
-        for e in events
-    ]
+    bands = [(-HOUR, timedelta(0)), (timedelta(0), HOUR)]
+    expected = [(*e, *(min(others_between(events, e, *band), 1) for band in bands)) for e in events]
     rows = table(spark, "id key time", events)
-    assert_same_rows(flag_near_events(rows, ["key"], "time", "id", HOUR, ("b", "a"), salts), expected)
+    result = flag_near_events(rows, ["key"], "time", "id", HOUR, ("before", "after"), salts)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("task_limit", [0, 100, 1000])
@@ -161,5 +159,6 @@ def test_absorption_equals_a_very_long_walk_on_both_paths(spark, direct_limit):
     end = np.linalg.matrix_power(step, 2**18)
     expected = {(places[i], places[j]): end[i, j] for i in range(3) for j in (3, 4)}
 
-    result = absorption_probabilities(table(spark, "state next_state outcome weight", moves), direct_limit)
+    rows = table(spark, "state next_state outcome weight", moves)
+    result = absorption_probabilities(rows, direct_limit)
     assert {row[:2]: row[2] for row in rows_of(result)} == pytest.approx(expected, abs=1e-10)

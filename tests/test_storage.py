@@ -4,9 +4,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dialmart.sources.files import FILE_FORMATS, read_files, write_files
-from dialmart.sources.partitioned import PartitionedTable, by_id_range
+from dialmart.sources.lines import read_lines
+from dialmart.sources.partitioned import PartitionedTable, by_id_range, covering_ranges
 from dialmart.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, literal_rows, schema_of
 from dialmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at
@@ -33,9 +35,11 @@ def seen_from_a_new_catalog(warehouse):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_change_no_value(spark, tmp_path, file_format):
-    texts = [None, "", " a ", "a\r\nb", "\r", "\n\n", '"', '""', '\\"', "a,b", "#x", "\0", "null", "😀"]
+    texts = [None, "", " a ", "a\r\nb", "\r", "\n\n", '"', '""', '\\"', "a,b"]
+    texts += ["#x", "\0", "null", "😀"]
     rows = [(text, 1709510400.1 + n / 3, at(microseconds=n), text) for n, text in enumerate(texts)]
-    rows += [(None, None, None, None), ("﻿x" * 40000, float("inf"), at(days=-400000), "")] * 2
+    extreme = ("\N{BYTE ORDER MARK}x" * 40000, float("inf"), at(days=-400000), "")
+    rows += [(None, None, None, None), extreme] * 2
     schema = schema_of(first=STRING, number=DOUBLE, instant=TIMESTAMP, last=STRING)
     write_files(literal_rows(spark, schema, rows), str(tmp_path / "out"), file_format)
     assert_same_rows(read_files(spark, str(tmp_path / "out"), schema, file_format), rows)
@@ -94,22 +98,50 @@ def test_renaming_keeps_rows_and_position(warehouse, notes):
     assert_same_rows(warehouse.read(backup), rows)
 
 
-def test_renaming_leaves_attached_files_alone(spark, warehouse, notes, tmp_path):
+def test_attached_files_cannot_be_changed(spark, warehouse, notes, tmp_path):
     path = str(tmp_path / "out")
     write_files(notes((1, "a")), path, "parquet")
     warehouse.attach("notes", NOTE, path)
-    warehouse.rename_column("notes", "text", "body")
-    assert warehouse.read("notes").first().asDict() == {"id": 1, "body": "a"}
-    assert spark.read.parquet(path).first().asDict() == {"id": 1, "text": "a"}
+    with pytest.raises(ValueError, match="does not own"):
+        warehouse.rename_column("notes", "text", "body")
+    with pytest.raises(AnalysisException):
+        warehouse.table("notes", NOTE).truncate()
+    assert warehouse.read("notes").first().asDict() == {"id": 1, "text": "a"}
+
+
+def test_raw_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    expected = []
+    for table, name, size in [("calls", "a", 150), ("calls", "b", 1), ("steps", "a", 40)]:
+        file = tmp_path / table / name
+        file.parent.mkdir(exist_ok=True)
+        texts = ["x" * (number % 9) for number in range(size)]
+        file.write_text("\r\n".join(texts) + "\n")
+        expected += [(table, f"file:{file}", *line) for line in enumerate(texts, start=1)]
+    lines = read_lines(session, {table: str(tmp_path / table) for table in ("calls", "steps")})
+    assert_same_rows(lines, [(line_id, *line) for line_id, line in enumerate(expected, start=1)])
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark, notes):
+    def passed(*ids):
+        rows = notes(*((number, "") for number in ids))
+        close = covering_ranges(rows, "id", by_id_range("id", 10), ranges=2)
+        return [row.id for row in spark.range(20000).where(close).collect()]
+
+    assert passed(5, 12, 900, None) == [*range(5, 13), 900]
+    assert set(passed(5, 10245, 30, 700)) >= {5, 10245, 30, 700}
+    assert passed() == []
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(warehouse, notes):
     table = by_tens(warehouse)
     table.upsert(notes((1, "a"), (2, "b"), (11, "c"), (21, "d")), ["id"])
-    untouched = sorted(folder_of(warehouse).glob("notes/id_range=1/*.parquet"))
+    untouched = folder_of(warehouse) / "notes" / "id_range=1"
+    files = set(untouched.iterdir())
     table.upsert(notes((2, "new"), (31, "e")), ["id"], retired=notes((21, "d")))
     assert_same_rows(table.read(), [(1, "a"), (2, "new"), (11, "c"), (31, "e")])
-    assert untouched and untouched == sorted(folder_of(warehouse).glob("notes/id_range=1/*.parquet"))
+    assert files and files == set(untouched.iterdir())
     assert not list(folder_of(warehouse).glob("staged-*"))
 
 

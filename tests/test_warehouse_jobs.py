@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from dialmart.calls.detail import tables_in
 from dialmart.calls.fixes import remaining_calls
 from dialmart.calls.repeats import REPEAT_FLAGS, with_repeat_flags
 from dialmart.calls.summary import summarise
@@ -70,6 +71,12 @@ def test_summary_of_a_worked_example(worked_example):
     )
 
 
+def test_the_summary_can_be_made_from_the_stored_detail_alone(warehouse, worked_example):
+    detail = marts.build_detail(warehouse, worked_example).read()
+    assert detail.count() == 13
+    assert_same_rows(summarise(tables_in(detail)), summarise(worked_example))
+
+
 def test_forward_only_summary_has_two_look_ahead_flags(worked_example):
     flagged = summarise(worked_example, forward_only=True).where(F.greatest(*REPEAT_FLAGS) == 1)
     expected = [(ivr_id, 1, 1) for ivr_id in ("1", "4", "5", "12345678")]
