@@ -5,8 +5,8 @@ are one person. A key always joins two independent clues, so that neither a fami
 nor a common name is enough:
 
 * an email, phone, address or table id, with the name give or take one typing error;
-* an email, with the given name alone;
-* where a name is missing from one of the rows: an email, with the phone, address or table id.
+* where a row lacks a name, and the rows that share its contact have only one given name: that
+  contact with the other half of the name, or an email with a second contact.
 
 The name is the first given name and the first surname, as the others are often left out.
 """
@@ -87,13 +87,13 @@ def _match_keys(clues: DataFrame) -> DataFrame:
     )
 
     given, surname = F.col("given"), F.col("surname")
-    is_email = F.col("clue") == F.col("email")
+    halves = F.array(F.concat(given, F.lit("/")), F.concat(F.lit("/"), surname))
+    other_contacts = F.when(F.col("clue") == F.col("email"), F.col("contacts")).otherwise(F.array())
     second_clues = (
         F.transform(_spellings(given), lambda spelt: F.concat(spelt, F.lit("/"), surname)),
         F.transform(_spellings(surname), lambda spelt: F.concat(given, F.lit("/"), spelt)),
-        F.array(F.when(is_email, F.concat(given, F.lit("/")))),
         # A nameless row must not bridge two relatives who share an email and a phone.
-        F.when(is_email & F.col("one_owner"), F.col("contacts")).otherwise(F.array()),
+        F.when(F.col("one_owner"), F.concat(halves, other_contacts)).otherwise(F.array()),
     )
     return lookup(by_contact, shared, ["clue"], "inner").select(
         "record", "clue", F.explode(F.array_compact(F.concat(*second_clues))).alias("second_clue")

@@ -135,7 +135,7 @@ class PartitionedTable:
         changes = checkpoint(changes)
         touched = self.layout.partitions_of(changes)
         if touched:
-            replaced = changes.select(*keys)
+            replaced = changes.select(*keys).distinct()
             kept = lookup(self.read(touched), replaced, keys, "left_anti", nulls_match=True)
             merged = kept.unionByName(changes.where("_stays").drop("_stays"))
             self._rewrite.apply({"rows": merged}, partitions=touched)

@@ -65,6 +65,13 @@ class Warehouse:
             f"AS SELECT {columns} FROM parquet.{_identifier(path)}"
         )
 
+    def unite(self, name: str, schema: StructType, parts: Sequence[str]) -> None:
+        """Show the rows of several tables, with the columns of `schema`, under one name."""
+        selects = (f"SELECT {_listed(schema.names)} FROM {self.qualified(part)}" for part in parts)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {' UNION ALL '.join(selects)}"
+        )
+
     def rename_column(self, name: str, old: str, new: str) -> str:
         """Rename a column, keeping its place and data. Returns the name of a backup table.
 

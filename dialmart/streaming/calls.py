@@ -1,29 +1,17 @@
-"""Streams that keep a row per call, or per step, up to date."""
+"""Streams that keep a row per call up to date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.calls.detail import flatten
 from dialmart.calls.indicators import LOOKUP_FLAGS, STEP_ORDER, succeeded
 from dialmart.calls.records import by_call_id, routing_group
 from dialmart.calls.repeats import REPEAT_FLAGS, calls_around, days_around, with_repeat_flags
 from dialmart.functions.aggregates import first_known
 from dialmart.functions.dates import date_id
 from dialmart.functions.numbers import flag
-from dialmart.operators.joins import union_all
 from dialmart.scratch import checkpoint
 from dialmart.sources.partitioned import PartitionedTable, by_day
-from dialmart.sources.schemas import (
-    BIGINT,
-    CALL,
-    CALL_KEY,
-    DETAIL,
-    DOUBLE,
-    SOURCE_SCHEMAS,
-    STRING,
-    TIMESTAMP,
-    schema_of,
-)
+from dialmart.sources.schemas import BIGINT, CALL, CALL_KEY, DOUBLE, STRING, TIMESTAMP, schema_of
 from dialmart.sources.warehouse import Warehouse
 from dialmart.streaming.job import StreamJob
 
@@ -51,46 +39,6 @@ class CallIngest(StreamJob):
         return self._calls.read()
 
 
-class DetailJoin(StreamJob):
-    """Join calls, modules and steps that arrive in any order.
-
-    Spark's stream-stream joins cannot withdraw a childless row when its child turns up. So the
-    arrivals are stored by range of call id, and the ranges that a batch touches are joined anew.
-    """
-
-    name = "ivr_detail_live"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._ranges = by_call_id()
-        self._detail = PartitionedTable(warehouse, self.name, DETAIL, by_call_id("calls_ivr_id"))
-        columns = {f.name: f.dataType for schema in SOURCE_SCHEMAS.values() for f in schema}
-        # Repeated rows all count, so only the batch id tells a replay from a repeat.
-        partitions = {self._ranges.column: BIGINT, "source": STRING, "batch_id": BIGINT}
-        self._arrived = warehouse.table(
-            f"{self.name}_arrivals", schema_of(**columns, **partitions), list(partitions)
-        )
-
-    def arrivals(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataFrame:
-        return union_all(
-            rows.select(*schema.names, F.lit(name).alias("source"))
-            for rows, (name, schema) in zip((calls, modules, steps), SOURCE_SCHEMAS.items())
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.where(F.col("ivr_id").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-        self._arrived.overwrite(self._ranges.arranged(stamped))
-
-        arrived = self._arrived.read()
-        touched = self._ranges.partitions_of(arrived.where(F.col("batch_id") == batch_id))
-        in_range = arrived.where(self._ranges.within(touched))
-        sources = (in_range.where(F.col("source") == name) for name in SOURCE_SCHEMAS)
-        self._detail.overwrite(flatten(*sources))
-
-    def read(self) -> DataFrame:
-        return self._detail.read()
-
-
 class CallIndicators(StreamJob):
     """Keep each call's lookup flags and first billing account.
 

@@ -9,7 +9,8 @@ from dialmart.academy.tables import EMPLOYEES, PAYMENTS, STUDENTS, read_academy
 from dialmart.sources.datasets import read_calls
 from dialmart.sources.schemas import SOURCE_SCHEMAS
 from dialmart.sources.warehouse import Warehouse
-from dialmart.streaming.calls import CallIndicators, CallIngest, DetailJoin, RepeatFlags
+from dialmart.streaming.calls import CallIndicators, CallIngest, RepeatFlags
+from dialmart.streaming.detail import DetailJoin
 from dialmart.streaming.job import stream_table
 from dialmart.streaming.payments import PaymentValidation
 from dialmart.streaming.sessions import CallerSessions

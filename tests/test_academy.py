@@ -142,14 +142,17 @@ def test_linkage_joins_one_person_and_keeps_relatives_and_namesakes_apart(spark,
             someone(8, None, None, "", office),
             someone(9, "", "", "", office),
         ],
-        "profesores": [someone(1, "maría", "Soto", "MJ@a.test ")],
+        "profesores": [
+            someone(1, "maría", "Ibáñez", "MJ@a.test "),
+            someone(2, "María", "Quiroga", "mj@a.test"),
+        ],
         "empleados": [someone(1, "Nuria", "Prieto", "np@a.test", office)],
     }
     linked = queries.student_record_linkage(spark, write_folder(tmp_path, tables))
     people = {}
     for found in linked.collect():
         people.setdefault(found.person, set()).add(f"{found.table_name[:3]}{found.stage_id}")
-    assert linked.count() == 11
+    assert linked.count() == 12
     assert sorted(sorted(rows) for rows in people.values() if len(rows) > 1) == [
         ["est1", "est2", "est3", "pro1"],
         ["est6", "est7"],
