@@ -1,17 +1,18 @@
 """Who the caller was, how they were identified, and whether they met a mass outage.
 
 These read the source tables, not the detail table: few steps say anything about the customer,
-and the others are dropped at the scan, before any join.
+and the others are dropped at the scan, before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.functions.aggregates import all_known, any_match, first_known
-from dialmart.functions.conditions import any_of
-from dialmart.operators.joins import having_match
+from dialmart.functions.aggregates import all_known, any_match
+from dialmart.functions.conditions import any_of, none_null
+from dialmart.operators.joins import having_match, with_attributes
 from dialmart.sources.datasets import CallTables
 from dialmart.sources.schemas import CALL_KEY, MODULE_KEY
 
@@ -34,6 +35,13 @@ IDENTITY_COLUMNS = tuple(name for columns in IDENTITIES.values() for name in col
 STEP_ORDER = ("module_sequece", "step_sequence")
 
 
+class Mark(NamedTuple):
+    """A value that the steps which meet a condition contribute to their call."""
+
+    condition: Column
+    value: Column | bool = True
+
+
 def succeeded(step_name: str) -> Column:
     """Whether a row is a successful step of that name."""
     return (F.col("step_name") == step_name) & (F.col("step_result") == STEP_OK)
@@ -44,38 +52,54 @@ def linked_steps(steps: DataFrame, modules: DataFrame) -> DataFrame:
     return having_match(steps, modules, MODULE_KEY)
 
 
+def step_marks(steps: DataFrame, modules: DataFrame, marks: Mapping[str, Mark]) -> DataFrame:
+    """`ivr_id` and the least value of each mark, for each existing module with a marked step."""
+    marked = steps.where(any_of(mark.condition for mark in marks.values())).select(
+        *MODULE_KEY, *(F.when(*mark).alias(name) for name, mark in marks.items())
+    )
+    existing = modules.where(none_null(*MODULE_KEY)).select(*MODULE_KEY)
+    return (
+        with_attributes(existing, [marked], MODULE_KEY)
+        .where(any_of(map(F.isnotnull, marks)))
+        .drop("module_sequece")
+    )
+
+
 def step_facts(
-    steps: DataFrame,
-    modules: DataFrame,
+    tables: CallTables,
     identities: Sequence[str] = tuple(IDENTITIES),
     flags: Sequence[str] = tuple(LOOKUP_FLAGS),
 ) -> DataFrame:
-    """Per `ivr_id`, the chosen identities and lookup flags, in one aggregate.
+    """Rows that give each call, through `with_attributes`, these identities and lookup flags.
 
-    Each identity comes from the earliest step that knows it. A call whose steps have nothing to
-    say is absent.
+    An identity is a struct that begins with the step's position, so the earliest step wins. A
+    flag is 1 or null.
     """
-    known = [all_known(IDENTITIES[name]) for name in identities]
-    lookups = {name: succeeded(LOOKUP_FLAGS[name]) for name in flags}
-    telling = linked_steps(steps.where(any_of([*known, *lookups.values()])), modules)
-    per_call = telling.groupBy("ivr_id").agg(
-        *(first_known(IDENTITIES[name], STEP_ORDER).alias(name) for name in identities),
-        *(any_match(condition).alias(name) for name, condition in lookups.items()),
-    )
-    values = (f"{name}.{column}" for name in identities for column in IDENTITIES[name])
-    return per_call.select("ivr_id", *values, *flags)
+    marks = {
+        name: Mark(all_known(IDENTITIES[name]), F.struct(*STEP_ORDER, *IDENTITIES[name]))
+        for name in identities
+    }
+    marks |= {name: Mark(succeeded(LOOKUP_FLAGS[name]), F.lit(1).cast("bigint")) for name in flags}
+    return step_marks(tables.steps, tables.modules, marks)
 
 
-def identified_calls(tables: CallTables, identity: str) -> DataFrame:
-    """The first document, phone or account of every call that revealed one."""
-    found = step_facts(tables.steps, tables.modules, [identity], flags=())
-    return having_match(found, tables.calls, CALL_KEY)
+def identity_columns(*identities: str) -> dict[str, Column]:
+    """The plain columns inside the structs that `step_facts` gives."""
+    return {column: F.col(name)[column] for name in identities for column in IDENTITIES[name]}
 
 
-def first_identities(tables: CallTables) -> DataFrame:
+def first_identities(
+    tables: CallTables, identities: Sequence[str] = tuple(IDENTITIES)
+) -> DataFrame:
     """Every call with its first document, phone and account, null where it revealed none."""
-    found = step_facts(tables.steps, tables.modules, flags=())
-    return tables.calls.select("ivr_id").distinct().join(found, "ivr_id", "left")
+    found = step_facts(tables, identities, flags=())
+    calls = with_attributes(tables.calls.select("ivr_id"), [found], CALL_KEY)
+    return calls.withColumns(identity_columns(*identities)).drop(*identities)
+
+
+def identified_calls(tables: CallTables, identity: str) -> DataFrame:
+    """The first document, phone or account of every call that revealed one."""
+    return first_identities(tables, [identity]).where(none_null(*IDENTITIES[identity]))
 
 
 def all_identities(tables: CallTables, identity: str) -> DataFrame:
@@ -87,9 +111,8 @@ def all_identities(tables: CallTables, identity: str) -> DataFrame:
 
 def lookup_flags(tables: CallTables, flags: Sequence[str] = tuple(LOOKUP_FLAGS)) -> DataFrame:
     """Every call with a 0/1 flag per lookup: did it succeed at least once?"""
-    found = step_facts(tables.steps, tables.modules, identities=(), flags=flags)
-    calls = tables.calls.select("ivr_id").distinct()
-    return calls.join(found, "ivr_id", "left").fillna(0, list(flags))
+    found = step_facts(tables, identities=(), flags=flags)
+    return with_attributes(tables.calls.select("ivr_id"), [found], CALL_KEY).fillna(0, list(flags))
 
 
 def outage_flags(modules: DataFrame) -> DataFrame:

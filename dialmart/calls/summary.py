@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.calls.indicators import LOOKUP_FLAGS, outage_flags, step_facts
-from dialmart.calls.records import distinct_calls, routing_group
+from dialmart.calls.indicators import (
+    IDENTITIES,
+    LOOKUP_FLAGS,
+    identity_columns,
+    outage_flags,
+    step_facts,
+)
+from dialmart.calls.records import routing_group
 from dialmart.calls.repeats import CALLED_AFTER, CALLED_BEFORE, repeat_flags
 from dialmart.functions.numbers import decimal_text, round_to_bigint
 from dialmart.operators.joins import with_attributes
 from dialmart.sources.datasets import CallTables
-from dialmart.sources.schemas import SUMMARY
+from dialmart.sources.schemas import CALL, CALL_KEY, SUMMARY
 
 
 def summarise(
@@ -17,9 +23,9 @@ def summarise(
 ) -> DataFrame:
     """The 20 summary columns for every call.
 
-    Steps, modules and repeats are each reduced to a narrow row per call before they meet the
-    calls, so no join is skewed and the detail table is never built. `masiva_lg` is null for a
-    call without modules.
+    Steps, modules and repeats are reduced to narrow rows, which meet the calls in one aggregate.
+    There is no join, the wide call columns are shuffled once, and the detail table is never
+    built. `masiva_lg` is null for a call without modules.
 
     When `tables` holds only some calls, `among` must hold those and their neighbours in time.
     With `forward_only` both repeat flags look forward, as in older reports.
@@ -27,9 +33,10 @@ def summarise(
     repeats = repeat_flags(tables.calls if among is None else among)
     if forward_only:
         repeats = repeats.withColumn(CALLED_BEFORE, F.col(CALLED_AFTER))
-    facts = [step_facts(tables.steps, tables.modules), outage_flags(tables.modules), repeats]
+    facts = [step_facts(tables), outage_flags(tables.modules), repeats]
     return (
-        with_attributes(distinct_calls(tables.calls), facts, "ivr_id")
+        with_attributes(tables.calls.select(*CALL.names), facts, CALL_KEY)
+        .withColumns(identity_columns(*IDENTITIES))
         .fillna(0, list(LOOKUP_FLAGS))
         .withColumn("vdn_aggregation", routing_group())
         .transform(with_summary_types)

@@ -14,8 +14,8 @@ from dialmart.calls.indicators import (
     STEP_FAILED,
     STEP_OK,
     STEP_ORDER,
+    identified_calls,
     outage_flags,
-    step_facts,
     succeeded,
 )
 from dialmart.calls.records import GROUP_BY_PREFIX, distinct_calls, exit_modules, routing_group
@@ -147,10 +147,10 @@ def quick_redials(spark: SparkSession, data_dir: str, minutes: int = 30) -> Data
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call its result, last module, outage flag and account, null where it has none."""
-    calls, modules, steps = read_call_tables(spark, data_dir)
-    account = step_facts(steps, modules, ["account"], flags=())
-    attributes = [exit_modules(modules), outage_flags(modules), account]
-    return with_attributes(distinct_calls(calls, "ivr_result"), attributes, "ivr_id")
+    tables = read_call_tables(spark, data_dir)
+    accounts = identified_calls(tables, "account")
+    attributes = [exit_modules(tables.modules), outage_flags(tables.modules), accounts]
+    return with_attributes(tables.calls.select("ivr_id", "ivr_result"), attributes, CALL_KEY)
 
 
 def calls_in_detail(spark: SparkSession, data_dir: str) -> DataFrame:

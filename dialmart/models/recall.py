@@ -16,6 +16,7 @@ from dialmart.operators.joins import with_attributes
 from dialmart.operators.rolling import count_recent_events
 from dialmart.scratch import checkpoint, materialise
 from dialmart.sources.datasets import CallTables
+from dialmart.sources.schemas import CALL_KEY
 
 _HISTORY = {"calls_last_day": DAY, "calls_last_fortnight": 2 * WEEK}
 FEATURES = ("ivr_result", "vdn_aggregation", "exit_module", "masiva_lg", "identified", *_HISTORY)
@@ -33,14 +34,14 @@ def recall_features(tables: CallTables) -> DataFrame:
     facts = [
         exit_modules(tables.modules),
         outage_calls(tables.modules),
-        step_facts(tables.steps, tables.modules, identities=()),
+        step_facts(tables, identities=()),
     ]
 
     def magnitude(count: str) -> Column:
         return F.ceil(F.log2(F.col(count) - F.col("simultaneous") + 1))
 
     return (
-        with_attributes(counted, facts, "ivr_id")
+        with_attributes(counted, facts, CALL_KEY)
         .withColumns({name: magnitude(name) for name in _HISTORY})
         .withColumn("identified", F.greatest(*LOOKUP_FLAGS))
         .select("ivr_id", "start_date", F.col(CALLED_AFTER).alias("recalled"), *FEATURES)

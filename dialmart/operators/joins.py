@@ -49,9 +49,18 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     return union_all([parents.join(children, list(keys)), childless])
 
 
-def with_attributes(base: DataFrame, attributes: Iterable[DataFrame], key: str) -> DataFrame:
-    """Left-join sets of attributes to `base`; each of them has at most one row per key."""
-    return reduce(lambda joined, more: joined.join(more, key, "left"), attributes, base)
+def with_attributes(
+    base: DataFrame, attributes: Iterable[DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """One row per key of `base`, with the columns of all the frames, as left joins would give.
+
+    Where a key has several rows, each column takes its least non-null value. Being one aggregate
+    over the union of the frames, this shuffles once however many there are, and a hot key shrinks
+    before it does. A null key is a key like any other.
+    """
+    rows = union_all([base.withColumn("_in_base", F.lit(True)), *attributes])
+    least = (F.min(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*least).where("_in_base").drop("_in_base")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

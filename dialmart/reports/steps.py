@@ -8,15 +8,16 @@ from dialmart.calls.indicators import (
     PHONE_LOOKUP,
     STEP_FAILED,
     STEP_OK,
-    linked_steps,
+    Mark,
+    step_marks,
     succeeded,
 )
-from dialmart.calls.records import distinct_calls, module_visits
+from dialmart.calls.records import module_visits
 from dialmart.functions.conditions import none_null
 from dialmart.operators.ordered import collapse_runs, position_block
 from dialmart.operators.picks import top_per_group
 from dialmart.sources.datasets import CallTables
-from dialmart.sources.schemas import MODULE_KEY, STEP, STEP_KEY
+from dialmart.sources.schemas import CALL_KEY, MODULE_KEY, STEP, STEP_KEY
 
 
 def error_ranking(modules: DataFrame, steps: DataFrame, size: int = 5) -> DataFrame:
@@ -55,21 +56,16 @@ def retry_runs(steps: DataFrame) -> DataFrame:
 
 def identification_funnel(tables: CallTables) -> DataFrame:
     """Per segment: calls identified by phone, and of the rest, those identified by document."""
-    name = F.col("step_name")
-    lookups = (
-        linked_steps(tables.steps.where(name.isin(PHONE_LOOKUP, DOCUMENT_LOOKUP)), tables.modules)
-        .groupBy("ivr_id")
-        .agg(
-            F.bool_or(name == PHONE_LOOKUP).alias("phone_tried"),
-            F.bool_or(succeeded(PHONE_LOOKUP)).alias("phone_ok"),
-            F.bool_or(name == DOCUMENT_LOOKUP).alias("dni_tried"),
-            F.bool_or(succeeded(DOCUMENT_LOOKUP)).alias("dni_ok"),
-        )
-    )
-    still_unknown = ~F.col("phone_ok").eqNullSafe(True)
+    marks = {
+        "phone_tried": Mark(F.col("step_name") == PHONE_LOOKUP),
+        "phone_ok": Mark(succeeded(PHONE_LOOKUP)),
+        "dni_tried": Mark(F.col("step_name") == DOCUMENT_LOOKUP),
+        "dni_ok": Mark(succeeded(DOCUMENT_LOOKUP)),
+    }
+    lookups = step_marks(tables.steps, tables.modules, marks)
+    still_unknown = F.col("phone_ok").isNull()
     return (
-        distinct_calls(tables.calls, "customer_segment")
-        .join(lookups, "ivr_id", "left")
+        with_attributes(tables.calls.select("ivr_id", "customer_segment"), [lookups], CALL_KEY)
         .groupBy("customer_segment")
         .agg(
             F.count("*").alias("calls"),

@@ -24,6 +24,7 @@ from dialmart.operators.joins import lookup, with_attributes
 from dialmart.operators.proximity import number_chains
 from dialmart.scratch import checkpoint
 from dialmart.sources.datasets import CallTables
+from dialmart.sources.schemas import CALL_KEY
 
 CUBE_DIMENSIONS = ("vdn_aggregation", "customer_segment", "ivr_language", "ivr_result")
 
@@ -39,10 +40,11 @@ _COUNTED_FLAGS = {
 def daily_indicators(tables: CallTables) -> DataFrame:
     """Per start day and routing group: the calls, and how many have each summary flag."""
     calls = distinct_calls(tables.calls, "phone_number", "start_date", routing_group())
-    facts = [outage_calls(tables.modules), step_facts(tables.steps, tables.modules, identities=())]
+    flagged = with_repeat_flags(calls).withColumn("day_id", day_id("start_date"))
+    facts = [outage_calls(tables.modules), step_facts(tables, identities=())]
     return (
-        with_attributes(with_repeat_flags(calls), facts, "ivr_id")
-        .groupBy(day_id("start_date").alias("day_id"), "vdn_aggregation")
+        with_attributes(flagged.drop("phone_number", "start_date"), facts, CALL_KEY)
+        .groupBy("day_id", "vdn_aggregation")
         .agg(
             F.count("*").alias("calls"),
             *(F.count_if(F.col(flag) == 1).alias(name) for name, flag in _COUNTED_FLAGS.items()),

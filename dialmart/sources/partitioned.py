@@ -18,7 +18,7 @@ from dialmart.sources.schemas import BIGINT, schema_of
 from dialmart.sources.staging import StagedChange
 from dialmart.sources.warehouse import Warehouse
 
-_ID_RANGES = 1024
+_ID_RANGES = 256
 
 
 class Layout(NamedTuple):
@@ -54,7 +54,7 @@ def by_month(day: Column) -> Layout:
 
 
 def by_id_range(column: str, width: int) -> Layout:
-    """Ranges of `width` ids, dealt in turn to 1,024 partitions.
+    """Ranges of `width` ids, dealt in turn to 256 partitions.
 
     Where ids grow with time, recent rows fall into few partitions; a hash would touch them all.
     """
