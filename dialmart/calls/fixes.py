@@ -113,13 +113,13 @@ def repeat_flag_changes(calls: DataFrame, fixes: DataFrame) -> DataFrame:
     Flags can change only on the phones that a fixed call had or gets, so only those are compared.
     """
     timing = ("ivr_id", "phone_number", "start_date")
-    calls = calls.select(*timing)
+    calls = calls.select(*timing).distinct()
     states = fixed_states(fixes).select(*timing, *FIX_ORDER, "is_deleted")
     winners = latest_per_key(states, CALL_KEY, FIX_ORDER)
     fixed = checkpoint(
         union_all(
             [
-                having_match(calls, fixes, CALL_KEY).distinct().withColumn("is_old", F.lit(True)),
+                having_match(calls, fixes, CALL_KEY).withColumn("is_old", F.lit(True)),
                 winners.where(~F.col("is_deleted")).select(*timing, F.lit(False).alias("is_old")),
             ]
         )

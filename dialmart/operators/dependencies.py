@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.operators.joins import lookup
+from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import materialise
 
 # Hops double without end around a cycle. No real path comes near this.
@@ -50,10 +50,14 @@ def _walk(paths: DataFrame, best: Callable, better: Callable, progresses: Column
     }
     while True:
         targets = _per_node(paths, best).withColumnRenamed("node", "target")
-        moved = lookup(paths, targets, ["target"]).withColumns(moves)
-        paths = materialise(
-            moved.select("node", *moves, progresses).toDF(*_PATH_COLUMNS, "progressed")
+        moved = (
+            lookup(paths.where("target IS NOT NULL"), targets, ["target"])
+            .withColumns(moves)
+            .select("node", *moves, progresses)
+            .toDF(*_PATH_COLUMNS, "progressed")
         )
+        closed = paths.where("target IS NULL").select(*_PATH_COLUMNS)
+        paths = materialise(union_all([moved, closed]))
         if paths.where("progressed").isEmpty():
             return _per_node(paths, best)
 

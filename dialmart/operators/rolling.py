@@ -19,7 +19,7 @@ def count_recent_events(
     time: str,
     event_id: str,
     spans: Mapping[str, timedelta],
-    task_limit: int = 100_000,
+    task_limit: int = 16_384,
 ) -> DataFrame:
     """Add, per span, how many other events of the key lie from that long before up to this one.
 
