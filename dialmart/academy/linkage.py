@@ -29,6 +29,8 @@ _PLAIN = "aaaaaceeeeiiiinooooouuuu"
 _PHONE_DIGITS = 9
 # In a shorter word, one letter is more often another name than a slip: Mario and Maria.
 _SHORTEST_MISTYPED = 6
+# A word that could not even be stored is no name, and matches only itself.
+_LONGEST_NAME = STUDENTS.field("apellidos").max_length
 
 
 def link_people(staged: Tables) -> DataFrame:
@@ -111,5 +113,5 @@ def _spellings(word: Column) -> Column:
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(word)), lambda place: F.overlay(word, F.lit(""), place, 1)
     )
-    may_be_mistyped = F.length(word) >= _SHORTEST_MISTYPED
+    may_be_mistyped = F.length(word).between(_SHORTEST_MISTYPED, _LONGEST_NAME)
     return F.concat(F.array(word), F.when(may_be_mistyped, shortened).otherwise(F.array()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.calls.records import ROUTING_GROUPS, distinct_calls, routing_group
 from dialmart.functions.conditions import none_null
 from dialmart.functions.dates import HOUR, WEEK, micros
-from dialmart.functions.numbers import floor_div
+from dialmart.functions.numbers import flag, floor_div
 from dialmart.scratch import checkpoint
 
 _WEEK_HOURS = WEEK // HOUR
@@ -33,15 +33,15 @@ def forecast_week(
         .agg(F.count("*").alias("calls"))
         .withColumn("hour_of_week", F.pmod("hour", _WEEK_HOURS))
     )
-    past = hourly.where("hour < 0")
-    first_hour = past.agg(F.min("hour")).first()[0] or 0
-    weeks_seen = floor_div(F.col("hour_of_week") - first_hour, _WEEK_HOURS)
-
-    weight = F.pow(F.lit(decay), -floor_div(F.col("hour"), _WEEK_HOURS) - 1)
+    week = floor_div(F.col("hour"), _WEEK_HOURS)
+    past = hourly.where("hour < 0").withColumns(
+        {"week": week, "weight": F.pow(F.lit(decay), -week - 1)}
+    )
+    weeks_seen, exposure = _history_behind(past)
     observed = (
         past.withColumn("calls", _without_bursts(weeks_seen))
         .groupBy(*_CELL)
-        .agg(F.sum(weight * F.col("calls")).alias("observed"))
+        .agg(F.sum(F.col("weight") * F.col("calls")).alias("observed"))
     )
     actual = hourly.where(F.col("hour").between(0, _WEEK_HOURS - 1)).drop("hour")
     cells = (
@@ -51,7 +51,7 @@ def forecast_week(
         .join(observed, _CELL, "left")
         .join(actual, _CELL, "left")
         .fillna(0)
-        .withColumn("exposure", (1 - F.pow(F.lit(decay), weeks_seen)) / (1 - decay))
+        .withColumn("exposure", exposure)
         .withColumn("profile", _profile())
     )
     expected = F.col("exposure") * F.col("profile")
@@ -64,6 +64,22 @@ def forecast_week(
     )
 
 
+def _history_behind(past: DataFrame) -> tuple[Column, Column]:
+    """How many weeks have shown an hour of the week, and what those weeks weigh together.
+
+    An hour without calls counts as 0, but a week without any is taken for a hole in the data.
+    Otherwise one call with a wrong year would add decades of silence.
+    """
+    weeks = past.groupBy("week", "weight").agg(F.min("hour_of_week").alias("first_hour"))
+    count, weight, first_weight, first_hour = weeks.agg(
+        F.count("*"), F.sum("weight"), F.min("weight"), F.min_by("first_hour", "week")
+    ).first()
+    if count == 0:
+        return F.lit(0), F.lit(0.0)
+    missed_first_week = flag(F.col("hour_of_week") < first_hour)
+    return count - missed_first_week, weight - missed_first_week * first_weight
+
+
 def _without_bursts(weeks_seen: Column) -> Column:
     """The count, at most three Poisson deviations above the same hour's mean in other weeks."""
     elsewhere = F.sum("calls").over(Window.partitionBy(*_CELL)) - F.col("calls")

@@ -136,6 +136,15 @@ def test_the_forecast_does_not_look_at_its_week(spark):
     assert_same_rows(later.drop("actual_calls"), then.drop("actual_calls"))
 
 
+def test_a_stray_date_and_a_burst_hardly_move_the_forecast(spark):
+    starts = [at(weeks=week, hours=10) for week in range(6) for _ in range(100)]
+    starts += [at(weeks=4, hours=10)] * 900 + [at(weeks=-2000)]
+    rows = [{"ivr_id": n, "start_date": start} for n, start in enumerate(starts)]
+    calls = frame(spark, "ivr_calls", rows)
+    busy = forecast.forecast_week(calls, at(weeks=6)).where("forecast_calls > 0.01")
+    assert rows_of(busy) == [("RESTO", at(weeks=6, hours=10), 0, pytest.approx(100, rel=0.05))]
+
+
 def test_journey_clusters_are_tight_and_repeatable(spark):
     folder = data_dir("sf0.01")
     sql = "SELECT DISTINCT ivr_id, module_name FROM ivr_modules"
