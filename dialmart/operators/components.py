@@ -76,7 +76,7 @@ def _best_in_sight(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataF
     """(node, root): the best-ranked node that any chunk of edges connects the node to."""
 
     # Nested, so that Spark ships it to the executors and they need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
         while held := list(islice(batches, batches_per_chunk)):
             chunk = pa.Table.from_batches(held)
@@ -101,6 +101,6 @@ def _best_in_sight(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataF
     kind = edges.schema["node"].dataType.simpleString()
     ranks = (F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("node", "other"))
     seen = edges.select("node", "other", *ranks).mapInArrow(
-        contract, f"node {kind}, root {kind}, rank bigint"
+        merge_chunks, f"node {kind}, root {kind}, rank bigint"
     )
     return seen.groupBy("node").agg(F.min_by("root", "rank").alias("root"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from dialmart.session import run_together
 from dialmart.sources.datasets import CallTables, table_path
 from dialmart.sources.files import read_files
-from dialmart.sources.lines import REJECTED_LINE, accepted_rows, rejected_lines
+from dialmart.sources.lines import REJECTED_LINE, accepted_rows, judge_lines, rejected_lines
 from dialmart.sources.schemas import BIGINT, DELIVERED_SCHEMAS, SOURCE_SCHEMAS, schema_of
 from dialmart.sources.warehouse import Table, Warehouse
 
@@ -45,17 +45,18 @@ def load_lines(
 
     Each row keeps its `line_id`, which leads back to its file. A second run adds no rows.
     """
+    judged = judge_lines(lines)
 
     def load(name: str) -> None:
         schema = schema_of(schema_of(line_id=BIGINT), SOURCE_SCHEMAS[name])
-        warehouse.table(name, schema).overwrite(accepted_rows(lines, name))
+        warehouse.table(name, schema).overwrite(accepted_rows(judged, name))
 
     loads = [partial(load, name) for name in tables]
-    run_together(warehouse.spark, [*loads, partial(quarantine_lines, warehouse, lines)])
+    run_together(warehouse.spark, [*loads, partial(quarantine_lines, warehouse, judged)])
 
 
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
+def quarantine_lines(warehouse: Warehouse, judged: DataFrame) -> Table:
     """Store the lines that cannot be loaded, with their place, their text and the reason."""
     quarantine = warehouse.table(QUARANTINE, REJECTED_LINE)
-    quarantine.overwrite(rejected_lines(lines))
+    quarantine.overwrite(rejected_lines(judged))
     return quarantine

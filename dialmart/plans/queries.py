@@ -10,9 +10,18 @@ from dialmart.calls.fixes import known_at, remaining_calls
 from dialmart.calls.summary import summarise
 from dialmart.plans import corrections, loading, marts, refresh
 from dialmart.plans.full_run import run_warehouse
+from dialmart.quality.delivery import column_profiles
 from dialmart.scratch import checkpoint
 from dialmart.sources.datasets import CallTables, read_call_tables, read_calls, read_table
-from dialmart.sources.schemas import BIGINT, STRING, SUMMARY, literal_rows, schema_of
+from dialmart.sources.lines import judge_lines
+from dialmart.sources.schemas import (
+    BIGINT,
+    SOURCE_SCHEMAS,
+    STRING,
+    SUMMARY,
+    literal_rows,
+    schema_of,
+)
 from dialmart.sources.warehouse import Warehouse
 
 # A refresh applies the rows exported from this instant on. An empty table is first built from the
@@ -20,6 +29,19 @@ from dialmart.sources.warehouse import Warehouse
 LAST_BUILD = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
+def load_source_tables(
+    spark: SparkSession,
+    data_dir: str,
+    input_format: str = "parquet",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load calls, modules and steps from `<table>.parquet` or `<table>.csv`, and profile them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    paths = {name: f"{data_dir}/{name}.{input_format}" for name in SOURCE_SCHEMAS}
+    loading.load_files(warehouse, paths, input_format)
+    return column_profiles(loading.source_tables(warehouse))
+
+
 def load_call_files(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -34,8 +56,8 @@ def file_line_rejects(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Quarantine every raw line that cannot be loaded, and list them with the reason."""
-    lines = read_table(spark, data_dir, "ivr_file_lines")
-    quarantine = loading.quarantine_lines(warehouse or Warehouse.scratch(spark), lines)
+    judged = judge_lines(read_table(spark, data_dir, "ivr_file_lines"))
+    quarantine = loading.quarantine_lines(warehouse or Warehouse.scratch(spark), judged)
     return quarantine.read().drop("line_text")
 
 

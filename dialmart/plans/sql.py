@@ -14,11 +14,30 @@ from dialmart.calls.sql import (
     ROUTING_GROUP,
     WHOLE_SECONDS,
 )
-from dialmart.sources.schemas import BIGINT, DOUBLE, SOURCE_SCHEMAS, STRING, TIMESTAMP
+from dialmart.sources.schemas import (
+    BIGINT,
+    DELIVERED_SCHEMAS,
+    DOUBLE,
+    SOURCE_SCHEMAS,
+    STRING,
+    TIMESTAMP,
+)
 
 IVR_DETAIL = DETAIL_ROWS
 MERGE_CALL_FIXES = MERGED_CALLS
 
+LOAD_SOURCE_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name,
+           '{field.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+           count(*) - count({field.name}) AS null_count,
+           count(DISTINCT {field.name}) AS distinct_count
+    FROM {table}
+    """
+    for table in SOURCE_SCHEMAS
+    for field in DELIVERED_SCHEMAS[table]
+)
+
 IVR_SUMMARY = f"""
     SELECT {ID_TEXT} AS ivr_id, phone_number, ivr_result, {ROUTING_GROUP} AS vdn_aggregation,
            start_date, end_date, {WHOLE_SECONDS} AS total_duration, customer_segment, ivr_language,

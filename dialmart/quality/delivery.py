@@ -30,10 +30,15 @@ def export_delays(tables: CallTables) -> DataFrame:
     return histogram.withColumn("cumulative_share", share)
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, its type and its exact numbers of rows, nulls and distinct values."""
+def column_profiles(tables: CallTables) -> DataFrame:
+    """Per table and column, its type and its exact numbers of rows, nulls and distinct values."""
+    return union_all(_profile(name, rows) for name, rows in tables.by_name().items())
+
+
+def _profile(table: str, rows: DataFrame) -> DataFrame:
     profiles = (
         F.struct(
+            F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count("*").alias("row_count"),

@@ -11,6 +11,9 @@ from dialmart.scratch import checkpoint
 from dialmart.sources.datasets import CallTables
 from dialmart.sources.schemas import MODULE_KEY, SOURCE_KEYS, SOURCE_SCHEMAS, STEP_KEY
 
+# The sequence numbers up to this one fit into a BIGINT as bits.
+_SHORT_SERIES = 62
+
 
 def orphans(tables: CallTables) -> DataFrame:
     """Per issue and call id, the rows that lack a parent or a child.
@@ -104,7 +107,8 @@ def sequence_gaps(modules: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _gaps(rows: DataFrame, table: str) -> DataFrame:
     *series, number = key = SOURCE_KEYS[table]
-    present = rows.where(none_null(*key) & (F.col(number) >= 1)).select(*key).distinct()
+    numbers = rows.where(none_null(*key) & (F.col(number) >= 1)).select(*key)
+    present = _without_complete_series(numbers, series, number)
     compared = with_neighbours(
         present, series, [number], previous={"before": number}, slices=position_block(number)
     )
@@ -114,3 +118,21 @@ def _gaps(rows: DataFrame, table: str) -> DataFrame:
         (F.zeroifnull("before") + 1).alias("first_missing"),
         (F.col(number) - 1).alias("last_missing"),
     ).where("first_missing <= last_missing")
+
+
+def _without_complete_series(numbers: DataFrame, series: list[str], number: str) -> DataFrame:
+    """The distinct numbers, less those of the short series that have no gap.
+
+    Nearly all series are such. Each crosses the network as one bit mask, and is never sorted.
+    """
+    is_low = F.col(number) <= _SHORT_SERIES
+    bit = F.expr(f"shiftleft(1L, int({number}) - 1)")
+    is_complete = (F.col("greatest") == F.bit_count("mask")).eqNullSafe(True)
+    low_numbers = (
+        numbers.groupBy(*series)
+        .agg(F.bit_or(F.when(is_low, bit)).alias("mask"), F.max(number).alias("greatest"))
+        .where(~is_complete)
+        .withColumn(number, F.explode(F.sequence(F.lit(1), F.lit(_SHORT_SERIES))))
+        .where(F.col("mask").bitwiseAND(bit) != 0)
+    )
+    return numbers.where(~is_low).distinct().union(low_numbers.select(*numbers.columns))

@@ -70,33 +70,7 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
-    """The sound lines of one source table, as `line_id` and that table's typed columns."""
-    sound = _judged(lines.where(F.col("source_table") == table)).where(F.col("reason").isNull())
-    return sound.select(
-        "line_id",
-        *(
-            _converted(F.get("fields", place), column.dataType).alias(column.name)
-            for place, column in enumerate(SOURCE_SCHEMAS[table])
-        ),
-    )
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line that cannot be loaded, with the first `reason` that applies.
-
-    The reasons are unknown_table, bad_quoting, field_count, missing_id and bad_value. For the
-    last, `column_name` is the leftmost column whose field does not fit its type.
-    """
-    return (
-        _judged(lines)
-        .where(F.col("reason").isNotNull())
-        .withColumn("column_name", F.when(F.col("reason") == "bad_value", F.col("unfit_column")))
-        .select(*REJECTED_LINE.names)
-    )
-
-
-def _judged(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame) -> DataFrame:
     """The lines below the header, with their `fields`, `unfit_column` and `reason`."""
     # Spark would copy a projected expression into every filter above it, and so split the line
     # again for each test. It leaves the output of a generator alone.
@@ -122,6 +96,31 @@ def _judged(lines: DataFrame) -> DataFrame:
     return split.withColumn("unfit_column", per_table(_first_unfit)).withColumn("reason", reason)
 
 
+def accepted_rows(judged: DataFrame, table: str) -> DataFrame:
+    """The sound lines of one source table, as `line_id` and that table's typed columns."""
+    sound = judged.where((F.col("source_table") == table) & F.col("reason").isNull())
+    return sound.select(
+        "line_id",
+        *(
+            _converted(F.get("fields", place), column.dataType).alias(column.name)
+            for place, column in enumerate(SOURCE_SCHEMAS[table])
+        ),
+    )
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """Every line that cannot be loaded, with the first `reason` that applies.
+
+    The reasons are unknown_table, bad_quoting, field_count, missing_id and bad_value. For the
+    last, `column_name` is the leftmost column whose field does not fit its type.
+    """
+    return (
+        judged.where(F.col("reason").isNotNull())
+        .withColumn("column_name", F.when(F.col("reason") == "bad_value", F.col("unfit_column")))
+        .select(*REJECTED_LINE.names)
+    )
+
+
 def _fields(line: Column) -> Column:
     """The unquoted fields of a line; null if its quoting is broken."""
 

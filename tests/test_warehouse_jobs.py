@@ -96,11 +96,10 @@ def test_a_summary_with_repeated_ids_fails_its_load(warehouse, worked_example):
 
 def test_loading_csv_files_twice_stores_them_once(spark, warehouse, awkward_dir, tmp_path):
     sources = read_call_tables(spark, awkward_dir).by_name()
-    paths = {name: str(tmp_path / name) for name in sources}
     for name, rows in sources.items():
-        write_files(rows, paths[name], "csv")
+        write_files(rows, str(tmp_path / f"{name}.csv"), "csv")
     for _ in range(2):
-        loading.load_files(warehouse, paths, "csv")
+        queries.load_source_tables(spark, str(tmp_path), "csv", warehouse)
     for name, rows in sources.items():
         assert_same_rows(warehouse.read(name), rows)
 
