@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from dialmart.calls.summary import row_and_call_counts
 from dialmart.operators.joins import union_all
 from dialmart.operators.picks import latest_per_key
-from dialmart.plans.loading import QUARANTINE, load_lines, source_tables
+from dialmart.plans.loading import LINE_TABLES, QUARANTINE, load_lines, source_tables
 from dialmart.plans.marts import DETAIL_TABLE, SUMMARY_TABLE, build_detail, build_summary
-from dialmart.sources.schemas import CALL_KEY, SOURCE_SCHEMAS, STRING, schema_of
+from dialmart.sources.schemas import CALL_KEY, DETAIL, SOURCE_SCHEMAS, STRING, SUMMARY, schema_of
 from dialmart.sources.warehouse import Warehouse
 
 FINISHED_STAGE = schema_of(input_fingerprint=STRING, stage=STRING)
@@ -22,6 +22,8 @@ def run_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Every stage replaces its own tables and is then noted in `finished_stages`. Started again on
     the same lines, a run goes on after the last finished stage; on other lines it starts over.
     """
+    for name, schema in {**LINE_TABLES, DETAIL_TABLE: DETAIL, SUMMARY_TABLE: SUMMARY}.items():
+        warehouse.table(name, schema)
     stages = {
         "sources": partial(load_lines, warehouse, lines),
         "detail": partial(_detail_stage, warehouse),

@@ -14,6 +14,12 @@ from dialmart.sources.warehouse import Table, Warehouse
 
 QUARANTINE = "quarantine"
 
+# The tables that raw lines go to. Each row keeps its `line_id`, which leads back to its file.
+LINE_TABLES = {
+    **{name: schema_of(schema_of(line_id=BIGINT), row) for name, row in SOURCE_SCHEMAS.items()},
+    QUARANTINE: REJECTED_LINE,
+}
+
 
 def source_tables(warehouse: Warehouse) -> CallTables:
     """`ivr_calls`, `ivr_modules` and `ivr_steps`, read by name."""
@@ -43,13 +49,12 @@ def load_lines(
 ) -> None:
     """Fill source tables from the sound raw lines, and the quarantine from the damaged ones.
 
-    Each row keeps its `line_id`, which leads back to its file. A second run adds no rows.
+    The tables are replaced, so a second run adds no rows.
     """
     judged = judge_lines(lines)
 
     def load(name: str) -> None:
-        schema = schema_of(schema_of(line_id=BIGINT), SOURCE_SCHEMAS[name])
-        warehouse.table(name, schema).overwrite(accepted_rows(judged, name))
+        warehouse.table(name, LINE_TABLES[name]).overwrite(accepted_rows(judged, name))
 
     loads = [partial(load, name) for name in tables]
     run_together(warehouse.spark, [*loads, partial(quarantine_lines, warehouse, judged)])

@@ -1,6 +1,7 @@
 """Typed Parquet tables in a Spark database."""
 
 import re
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -168,7 +169,14 @@ class Table:
             self.overwrite(self.warehouse.spark.range(0).select(*nulls))
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.write.insertInto(self.qualified, overwrite)
+        # Hadoop commits all the task output that it finds under the attempt's number, which is 0
+        # unless set. An append would then also publish what a killed job had left there.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbelow(2**31)}'"
+        rows.sparkSession.sql(
+            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.qualified} WITH ({attempt}) "
+            "SELECT * FROM {rows}",
+            rows=rows.toDF(*self.schema.names),
+        )
         # A stream's batches belong to a session of their own, with its own list of files.
         self.warehouse.spark.catalog.refreshTable(self.qualified)
 

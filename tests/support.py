@@ -100,6 +100,11 @@ def brute_force_clusters(members: list[tuple]) -> list[tuple]:
     return [(node, min(cluster), len(cluster)) for node, cluster in cluster_of.items()]
 
 
+def seen_from_a_new_catalog(warehouse: Warehouse) -> Warehouse:
+    """The same folder with no table known, as a new process without a metastore finds it."""
+    return Warehouse.open(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -10,8 +10,7 @@ from dialmart.sources.files import FILE_FORMATS, read_files, write_files
 from dialmart.sources.lines import read_lines
 from dialmart.sources.partitioned import PartitionedTable, by_id_range, covering_ranges
 from dialmart.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, literal_rows, schema_of
-from dialmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, seen_from_a_new_catalog
 
 NOTE = schema_of(id=BIGINT, text=STRING)
 
@@ -29,10 +28,6 @@ def folder_of(warehouse):
     return Path(urlparse(warehouse.location).path)
 
 
-def seen_from_a_new_catalog(warehouse):
-    return Warehouse.open(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
-
-
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_change_no_value(spark, tmp_path, file_format):
     texts = [None, "", " a ", "a\r\nb", "\r", "\n\n", '"', '""', '\\"', "a,b"]
@@ -71,6 +66,15 @@ def test_inserts_go_by_position_or_by_list(warehouse, notes):
     assert table.read().isEmpty() and table.read().schema == NOTE
 
 
+def test_an_append_leaves_out_what_a_killed_job_had_half_written(warehouse, notes):
+    table = warehouse.table("notes", NOTE)
+    assert table.read().isEmpty()
+    left_behind = folder_of(warehouse) / "notes" / "_temporary" / "0" / "task_1_0001_m_000000"
+    notes((1, "from the killed job")).write.parquet(str(left_behind))
+    table.insert(notes((1, "a")))
+    assert_same_rows(table.read(), [(1, "a")])
+
+
 def test_tables_are_found_again_without_a_metastore(warehouse, notes):
     warehouse.table("plain", NOTE).insert(notes((1, "a")))
     by_tens(warehouse).overwrite(notes((1, "a"), (11, "b")))

@@ -13,7 +13,14 @@ from dialmart.plans import corrections, loading, marts, queries, refresh, sql
 from dialmart.sources.datasets import read_call_tables, read_calls, read_table
 from dialmart.sources.files import write_files
 from dialmart.sources.schemas import MODULE, STEP, SUMMARY
-from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, write_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_dir,
+    seen_from_a_new_catalog,
+    write_folder,
+)
 
 BY_PHONE, BY_DOCUMENT = "CUSTOMERINFOBYPHONE.TX", "CUSTOMERINFOBYDNI.TX"
 
@@ -115,9 +122,12 @@ def test_every_line_is_skipped_loaded_or_quarantined_once(spark, warehouse, awkw
 
 
 def test_a_full_run_resumes_and_starts_over_on_other_input(spark, warehouse, awkward_dir, stops):
-    run = partial(queries.warehouse_full_run, spark, awkward_dir, warehouse)
+    def run():
+        return queries.warehouse_full_run(spark, awkward_dir, warehouse)
+
     for writes in (2, 6, 3):
         assert stops.run(warehouse, writes, run)
+    warehouse = seen_from_a_new_catalog(warehouse)
     assert_matches_sql(run(), sql.WAREHOUSE_FULL_RUN, awkward_dir)
     assert not stops.run(warehouse, 1, run)
 
