@@ -3,7 +3,7 @@
 Every table is scanned into a common, narrow *digest*, one row per staged row:
 
 * `table_name`, `stage_id`, `key` and `key_omitted` identify it;
-* `faults` lists the rules that it breaks on its own;
+* `faults` lists the rules that its values break on their own;
 * `claims` lists the values that no other row of the table may have;
 * `links` lists the keys that it needs in other tables.
 
@@ -69,10 +69,10 @@ def violations(
     """The violations in a digest. Rows of the `stored` digest count as rivals and as parents."""
     everything = rows if stored is None else rows.unionByName(stored)
     found = []
-    if any(rule in rules for rule in (PRIMARY_KEY, *VALUE_RULES)):
+    if any(rule in rules for rule in VALUE_RULES):
         found.append(_listed(rows, "faults"))
     if PRIMARY_KEY in rules or UNIQUE in rules:
-        found.append(_shared_claims(rows, everything))
+        found.append(_failed_claims(rows, everything))
     if FOREIGN_KEY in rules:
         found.append(_dangling_links(rows, everything))
     return union_all(
@@ -110,11 +110,13 @@ def with_first_broken_rule(
     return joined.select(*rows.columns, F.coalesce(*broken).alias(name))
 
 
-def _shared_claims(rows: DataFrame, everything: DataFrame) -> DataFrame:
+def _failed_claims(rows: DataFrame, everything: DataFrame) -> DataFrame:
     claim = ["table_name", "column_name", "value"]
     made = _listed(everything, "claims").where(F.col("value").isNotNull())
     shared = made.groupBy(*claim).count().where(F.col("count") > 1)
-    return lookup(_listed(rows, "claims"), shared, claim, "inner")
+    is_null_key = (F.col("rule") == PRIMARY_KEY) & F.isnull("key") & ~F.col("key_omitted")
+    tested = _listed(rows, "claims").where(F.isnotnull("value") | is_null_key)
+    return lookup(tested, shared, claim).where(F.isnotnull("count") | is_null_key)
 
 
 def _dangling_links(rows: DataFrame, everything: DataFrame) -> DataFrame:
@@ -125,15 +127,14 @@ def _dangling_links(rows: DataFrame, everything: DataFrame) -> DataFrame:
 
 
 def _listed(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select("table_name", "stage_id", "key", F.inline(column))
+    return rows.select("table_name", "stage_id", "key", "key_omitted", F.inline(column))
 
 
 def _faults(spec: TableSpec, rules: Collection[str]) -> Iterator[str]:
     """Per rule, an array that holds its finding or is empty."""
-    null_key = f"{spec.key} IS NULL AND NOT {omitted_sql(spec.key)}"
     for rule, column in spec.rules:
-        if rule in rules and rule in (PRIMARY_KEY, *VALUE_RULES):
-            is_broken = null_key if rule == PRIMARY_KEY else spec.field(column).fault_sql(rule)
+        if rule in rules and rule in VALUE_RULES:
+            is_broken = spec.field(column).fault_sql(rule)
             yield f"if({is_broken}, array({_finding(rule, column, column)}), array())"
 
 

@@ -22,7 +22,7 @@ class PaymentValidation(StreamJob):
     name = "pagos_live"
 
     def __init__(self, warehouse: Warehouse, people: Tables):
-        """`people` holds the students and the employees that a payment may name."""
+        """`people` holds the students and employees that a payment may name, until a restart."""
         super().__init__(warehouse)
         self._people = people
         accepted = schema_of(PAYMENTS.schema, stage_id=BIGINT, batch_id=BIGINT)
