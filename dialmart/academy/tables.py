@@ -9,38 +9,22 @@ from dialmart.operators.picks import latest_per_key
 from dialmart.sources.datasets import table_path
 from dialmart.sources.schemas import BIGINT, BOOLEAN, DOUBLE
 
-# Columns that several tables have in common.
-_GIVEN_NAMES = Field("nombres", max_length=100, required=True)
-_SURNAMES = Field("apellidos", max_length=100, required=True)
-_COUNTRY = Field("pais", max_length=100, required=True)
-_CONTACT = (
-    Field("email", max_length=150, required=True, unique=True),
-    Field("telefono", max_length=20),
-    Field("direccion", max_length=200),
-)
-_CITY = Field("ciudad", max_length=100)
-_STATUS = Field("estado", max_length=100)
-
-_STUDENT = Field("id_estudiante", BIGINT, parent="estudiantes")
-_TEACHER = Field("id_profesor", BIGINT, parent="profesores")
-_COURSE = Field("id_curso", BIGINT, parent="cursos")
-_PROGRAMME = Field("id_bootcamp", BIGINT, parent="bootcamps")
-_EMPLOYEE = Field("id_empleado", BIGINT, parent="empleados")
-_PAYMENT = Field("id_pago", BIGINT, parent="pagos")
-
+# The stored tables: each column in its place, with its type and rules. The default type is text.
 STUDENTS = TableSpec(
     "estudiantes",
     key="id_estudiante",
     fields=(
-        _GIVEN_NAMES,
-        _SURNAMES,
+        Field("nombres", max_length=100, required=True),
+        Field("apellidos", max_length=100, required=True),
         Field("bootcamp_inscrito", max_length=100),
-        _PROGRAMME,
-        _COUNTRY,
-        *_CONTACT,
-        _CITY,
-        _PAYMENT,
-        _STATUS,
+        Field("id_bootcamp", BIGINT, parent="bootcamps"),
+        Field("pais", max_length=100, required=True),
+        Field("email", max_length=150, required=True, unique=True),
+        Field("telefono", max_length=20),
+        Field("direccion", max_length=200),
+        Field("ciudad", max_length=100),
+        Field("id_pago", BIGINT, parent="pagos"),
+        Field("estado", max_length=100),
     ),
 )
 
@@ -48,15 +32,17 @@ TEACHERS = TableSpec(
     "profesores",
     key="id_profesor",
     fields=(
-        _GIVEN_NAMES,
-        _SURNAMES,
-        _COUNTRY,
+        Field("nombres", max_length=100, required=True),
+        Field("apellidos", max_length=100, required=True),
+        Field("pais", max_length=100, required=True),
         Field("cursos", max_length=100),
-        _COURSE,
-        *_CONTACT,
-        _CITY,
-        _PAYMENT,
-        _STATUS,
+        Field("id_curso", BIGINT, parent="cursos"),
+        Field("email", max_length=150, required=True, unique=True),
+        Field("telefono", max_length=20),
+        Field("direccion", max_length=200),
+        Field("ciudad", max_length=100),
+        Field("id_pago", BIGINT, parent="pagos"),
+        Field("estado", max_length=100),
     ),
 )
 
@@ -68,7 +54,7 @@ COURSES = TableSpec(
         Field("duracion", IntegerType(), check="> 0"),
         Field("requiere_entrega", BOOLEAN, default="false"),
         Field("numero_sesiones", IntegerType(), check=">= 0"),
-        _TEACHER,
+        Field("id_profesor", BIGINT, parent="profesores"),
     ),
 )
 
@@ -78,10 +64,10 @@ PROGRAMMES = TableSpec(
     fields=(
         Field("nombre", max_length=150, required=True),
         Field("profesor", max_length=200),
-        _TEACHER,
+        Field("id_profesor", BIGINT, parent="profesores"),
         Field("cursos", max_length=200),
-        _COURSE,
-        _STUDENT,
+        Field("id_curso", BIGINT, parent="cursos"),
+        Field("id_estudiante", BIGINT, parent="estudiantes"),
     ),
 )
 
@@ -90,10 +76,10 @@ CERTIFICATES = TableSpec(
     key="id_certificado",
     fields=(
         Field("nombre", max_length=150, required=True),
-        _STUDENT,
-        _PROGRAMME,
+        Field("id_estudiante", BIGINT, parent="estudiantes"),
+        Field("id_bootcamp", BIGINT, parent="bootcamps"),
         Field("fecha_emision", DateType(), required=True),
-        _STATUS,
+        Field("estado", max_length=100),
         Field("codigo_validacion", max_length=50, required=True, unique=True),
     ),
 )
@@ -102,15 +88,17 @@ EMPLOYEES = TableSpec(
     "empleados",
     key="id_empleado",
     fields=(
-        _GIVEN_NAMES,
-        _SURNAMES,
+        Field("nombres", max_length=100, required=True),
+        Field("apellidos", max_length=100, required=True),
         Field("cargo", max_length=100, required=True),
-        *_CONTACT,
+        Field("email", max_length=150, required=True, unique=True),
+        Field("telefono", max_length=20),
+        Field("direccion", max_length=200),
         Field("fecha_contrat", DateType(), required=True),
         Field("salario_base", DOUBLE, required=True),
-        _STATUS,
+        Field("estado", max_length=100),
         Field("profesion", max_length=100),
-        _PAYMENT,
+        Field("id_pago", BIGINT, parent="pagos"),
     ),
 )
 
@@ -118,8 +106,8 @@ PAYMENTS = TableSpec(
     "pagos",
     key="id_pago",
     fields=(
-        _EMPLOYEE,
-        _STUDENT,
+        Field("id_empleado", BIGINT, parent="empleados"),
+        Field("id_estudiante", BIGINT, parent="estudiantes"),
         Field("monto", DecimalType(10, 2), check="> 0"),
         Field("fecha_pago", DateType(), required=True),
         Field("tipo_pago", max_length=150, required=True),
