@@ -56,6 +56,8 @@ class Warehouse:
             self._create(name, schema, partition_by, f"{self.location}/{name}")
             if partition_by:
                 self.spark.catalog.recoverPartitions(self.qualified(name))
+        if (found := self.read(name).columns) != schema.names:
+            raise ValueError(f"{name} already exists with other columns: {found}")
         return Table(self, name, schema)
 
     def attach(self, name: str, schema: StructType, path: str) -> None:

@@ -66,6 +66,12 @@ def test_inserts_go_by_position_or_by_list(warehouse, notes):
     assert table.read().isEmpty() and table.read().schema == NOTE
 
 
+def test_a_table_with_other_columns_is_not_taken_over(warehouse):
+    warehouse.table("notes", NOTE)
+    with pytest.raises(ValueError, match="other columns"):
+        warehouse.table("notes", schema_of(text=STRING, id=BIGINT))
+
+
 def test_an_append_leaves_out_what_a_killed_job_had_half_written(warehouse, notes):
     table = warehouse.table("notes", NOTE)
     assert table.read().isEmpty()
