@@ -7,6 +7,7 @@ the longest chain needs only logarithmically many passes. Here a node sees not o
 neighbours but all it is connected to within a chunk of edges, which usually removes far more.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import count, islice
 
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.operators.joins import lookup
-from dialmart.scratch import checkpoint, materialise
+from dialmart.scratch import Workspace, checkpoint, materialise
 
 
 def clusters(
-    members: DataFrame, node: str, group: Sequence[str], batches_per_chunk: int = 100
+    members: DataFrame, node: str, group: Sequence[str], batches_per_chunk: int = 50
 ) -> DataFrame:
     """Link the nodes that share a group, directly or through others.
 
@@ -34,7 +35,7 @@ def clusters(
     edges = lookup(members, hubs, group, "inner").select("node", "other")
 
     nodes = members.select("node").distinct()
-    roots = _roots(edges, batches_per_chunk)
+    roots = component_roots(edges, batches_per_chunk)
     rooted = checkpoint(
         nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
@@ -44,21 +45,30 @@ def clusters(
     return lookup(rooted, totals, ["root"], "inner").drop("root").withColumnRenamed("node", node)
 
 
-def _roots(edges: DataFrame, batches_per_chunk: int) -> DataFrame:
-    """(node, root) for all linked nodes; two have the same root exactly if they are connected."""
-    merges = []
-    for seed in count():
-        edges = materialise(_simplified(edges))
-        if edges.isEmpty():
-            break
-        merged = materialise(_best_in_sight(edges, seed, batches_per_chunk))
-        merges.append(merged)
-        edges = _follow(_follow(edges, "node", merged), "other", merged)
-
-    roots = edges.select("node", F.col("other").alias("root"))
-    for merged in reversed(merges):
-        roots = _follow(merged, "root", roots)
-    return roots
+def component_roots(edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
+    """(node, root) for the nodes that the edges (node, other) link to some other node.
+
+    Two nodes have the same root exactly if they are connected.
+    """
+    spark = edges.sparkSession
+    batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    with Workspace(spark) as workspace:
+        merges = []
+        edges = workspace.save(_simplified(edges))
+        for seed in count():
+            chunks = math.ceil(edges.count() / (batches_per_chunk * max(batch, 1)))
+            if not chunks:
+                break
+            merged = workspace.save(_best_in_sight(edges.coalesce(chunks), seed, batches_per_chunk))
+            merges.append(merged)
+            contracted = _simplified(_follow(_follow(edges, "node", merged), "other", merged))
+            edges, used = workspace.save(contracted), edges
+            workspace.release(used)
+
+        roots = merges.pop() if merges else edges.toDF("node", "root")
+        for merged in reversed(merges):
+            roots = _follow(merged, "root", roots)
+        return materialise(roots)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

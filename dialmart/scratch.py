@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,49 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """Intermediate tables that are removed as soon as a loop has no more use for them.
+
+    It only ever removes folders that it named and wrote itself. Leaving a `with` block releases
+    all that are left, so a result that is to outlive the block must be saved elsewhere first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*(saved for saved, _ in self._written.values()))
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like `materialise`, until the result is released."""
+        folder = new_folder(self._spark)
+        rows.write.parquet(folder)
+        return self._note(self._spark.read.schema(rows.schema).parquet(folder), folder)
+
+    def save_parts(self, rows: DataFrame, column: str, values: Sequence[int]) -> list[DataFrame]:
+        """Compute `rows` once, and give the rows of each value as a table of its own."""
+        folder = new_folder(self._spark)
+        rows.write.partitionBy(column).parquet(folder)
+        saved = self._spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        return [
+            self._note(saved.where(saved[column] == value), f"{folder}/{column}={value}")
+            for value in map(int, values)
+        ]
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove the files of saved tables. Frames that were not saved here are left alone."""
+        for frame in frames:
+            _, folder = self._written.pop(id(frame), (None, None))
+            if folder:
+                path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _note(self, saved: DataFrame, folder: str) -> DataFrame:
+        self._written[id(saved)] = saved, folder
+        return saved
