@@ -50,7 +50,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._written: dict[int, tuple[DataFrame, str]] = {}
 
     def __enter__(self) -> "Workspace":
@@ -61,15 +61,15 @@ class Workspace:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Like `materialise`, until the result is released."""
-        folder = new_folder(self._spark)
+        folder = new_folder(self.spark)
         rows.write.parquet(folder)
-        return self._note(self._spark.read.schema(rows.schema).parquet(folder), folder)
+        return self._note(self.spark.read.schema(rows.schema).parquet(folder), folder)
 
     def save_parts(self, rows: DataFrame, column: str, values: Sequence[int]) -> list[DataFrame]:
         """Compute `rows` once, and give the rows of each value as a table of its own."""
-        folder = new_folder(self._spark)
+        folder = new_folder(self.spark)
         rows.write.partitionBy(column).parquet(folder)
-        saved = self._spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        saved = self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
         return [
             self._note(saved.where(saved[column] == value), f"{folder}/{column}={value}")
             for value in map(int, values)
@@ -80,8 +80,8 @@ class Workspace:
         for frame in frames:
             _, folder = self._written.pop(id(frame), (None, None))
             if folder:
-                path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
-                path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _note(self, saved: DataFrame, folder: str) -> DataFrame:
         self._written[id(saved)] = saved, folder
