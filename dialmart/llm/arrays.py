@@ -1,7 +1,10 @@
 """Small NumPy idioms for runs and ragged lists."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The golden ratio as a 64-bit fraction: multiplying by it mixes all bits into the highest ones.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -40,3 +43,24 @@ def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def flags(values: pa.Array) -> np.ndarray:
     """Arrow booleans as NumPy booleans."""
     return values.to_numpy(zero_copy_only=False)
+
+
+def positions_in(many: pa.Array, few: pa.Array) -> np.ndarray:
+    """Where each of a few distinct values is among many, or -1. Only the few are hashed."""
+    asked = pc.index_in(many, few)
+    where = np.full(len(few), -1)
+    where[asked.drop_null().to_numpy()] = np.flatnonzero(flags(asked.is_valid()))
+    return where
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by a number column, cut anew so that no value is in two of them."""
+    held = []
+    for batch in filter(len, batches):
+        last_group = runs(batch[column].to_numpy())[0][-1]
+        if last_group:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.chat import rotate_perspectives
+from dialmart.llm.embeddings import embedding_groups
 from dialmart.llm.languages import identify_languages, train_languages
 from dialmart.llm.mixing import plan_mix
 from dialmart.llm.packing import cut_documents, pack_pieces
 from dialmart.llm.quality import judge_quality
+from dialmart.llm.scoring import score_documents
 from dialmart.llm.simhash import simhash_groups
+from dialmart.llm.substrings import remove_repeats
 from dialmart.llm.texts import in_fold
 from dialmart.sources.datasets import table_path
 
@@ -16,6 +19,13 @@ from dialmart.sources.datasets import table_path
 SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that have not seen a seventh of them."""
+    held_out = in_fold(7, 2)
+    scores = score_documents(_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its probability of being good, and whether it is kept."""
     judged = judge_quality(_table(spark, data_dir, "documents"))
@@ -32,6 +42,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones hold too, and a digest of the rest."""
+    cut = remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as each of its participants would be trained on it."""
     return rotate_perspectives(_table(spark, data_dir, "conversations"))
@@ -50,6 +72,11 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the least vector of its group."""
+    return embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of the sources takes from each document."""
     docs = _table(spark, data_dir, "documents")

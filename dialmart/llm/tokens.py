@@ -6,10 +6,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dialmart.llm.arrays import encode, flags
+from dialmart.llm.arrays import encode, positions_in
 from dialmart.llm.texts import binary_array, bytes_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -49,10 +48,7 @@ class TextEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, words)
-        where = np.full(len(words), -1)
-        where[asked.drop_null().to_numpy()] = np.flatnonzero(flags(asked.is_valid()))
-
+        where = positions_in(self._words, words)
         new = words.filter(where < 0)
         where[where < 0] = len(self._words) + np.arange(len(new))
         ids = [
