@@ -9,6 +9,7 @@ entry is rewritten about log n times. Bytes are compared, never hashes of them.
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import astuple
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -45,16 +46,26 @@ class SuffixIndex:
     `shards` is the most tasks that can ever share a scan; by default eight per shuffle partition.
     An anchor is treated as a hot key once a few megabytes of text have it in over `crowd` different
     surroundings. Neither changes a result. The tables live in `workspace`.
+
+    No match spans two shards. So an index may keep just one `part` of them, and the repeats of all
+    `parts` together are those of a whole index.
     """
 
     def __init__(
-        self, workspace: Workspace, min_bytes: int = 50, shards: int | None = None, crowd: int = 256
+        self,
+        workspace: Workspace,
+        min_bytes: int = 50,
+        shards: int | None = None,
+        part: int = 0,
+        parts: int = 1,
+        crowd: int = 256,
     ):
         if min_bytes < 2:
             raise ValueError("a repeat must be at least 2 bytes long")
         shards = shards or 8 * int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[Level] = []
-        self._workspace, self._layout, self._crowd = workspace, Layout(min_bytes, shards), crowd
+        self._workspace, self._crowd = workspace, crowd
+        self._layout = Layout(min_bytes, shards, part, parts)
         self._last_id: int | None = None
         self._spans = self._crowded = workspace.spark.createDataFrame([], ROWS).limit(0)
 
@@ -104,8 +115,9 @@ class SuffixIndex:
             level.blocks.write.parquet(f"{folder}/level-{number}")
         sizes = [level.documents for level in self.levels]
         settings = self._workspace.spark.createDataFrame(
-            [(self._layout.window, self._layout.shards, self._crowd, self._last_id, sizes)],
-            "min_bytes int, shards int, crowd int, last_id bigint, levels array<bigint>",
+            [(*astuple(self._layout), self._crowd, self._last_id, sizes)],
+            "min_bytes int, shards int, part int, parts int, crowd int, last_id bigint, "
+            "levels array<bigint>",
         )
         settings.write.parquet(f"{folder}/settings")
 
@@ -161,18 +173,25 @@ class SuffixIndex:
         )
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 50, batches: int = 4, **settings) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 50, batches: int = 4, parts: int = 2, **settings
+) -> DataFrame:
     """`SuffixIndex.repeats` of a whole table, fed to a new index in batches of consecutive ids.
 
-    More batches need less shuffle space at a time and scan the levels more often.
+    The index is built and dropped in `parts`: that reads the texts so many times, and divides the
+    working space by as much. More `batches` make smaller shuffles, but scan the levels more often.
     """
     shares = [batch / batches for batch in range(1, batches + 1)]
     cuts = docs.agg(F.percentile_approx(_rank(), shares)).first()[0] or []
     with Workspace(docs.sparkSession) as workspace:
-        index = SuffixIndex(workspace, min_bytes, **settings)
-        for low, high in pairwise([None, *sorted(set(cuts[:-1]) - {_GREATEST_ID}), None]):
-            index.add(docs.where(_ids_between(low, high)), store=high is not None)
-        return materialise(index.repeats())
+        found = []
+        for part in range(parts):
+            index = SuffixIndex(workspace, min_bytes, part=part, parts=parts, **settings)
+            for low, high in pairwise([None, *sorted(set(cuts[:-1]) - {_GREATEST_ID}), None]):
+                index.add(docs.where(_ids_between(low, high)), store=high is not None)
+            workspace.release(*(level.blocks for level in index.levels))
+            found.append(index.repeats())
+        return materialise(union_all(found))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, **settings) -> DataFrame:

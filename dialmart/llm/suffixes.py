@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from dialmart.llm.arrays import GOLDEN, encode, ranges, runs
+from dialmart.llm.arrays import GOLDEN, encode, ranges
 from dialmart.llm.texts import NO_TEXT, bytes_of, grams_of
 
 SHARD_BYTES = 4
@@ -71,10 +71,13 @@ class Layout:
     """An entry is its anchor's shard, the suffix from the anchor on, and the bytes before it.
 
     Bytes outside the entry's own windows are `NO_TEXT`. Shard and anchor together are its *head*.
+    Only the shards that leave the remainder `part` on division by `parts` get entries.
     """
 
     window: int
     shards: int
+    part: int
+    parts: int
 
     @property
     def anchor(self) -> int:
@@ -97,7 +100,7 @@ class Layout:
         return SHARD_BYTES + self.window + self.reach
 
     def entries(self, texts: pa.Array, doc: np.ndarray, origin: np.ndarray) -> Iterator[Entries]:
-        """Entries that hold every window of the texts once. `origin` is each text's first place."""
+        """Entries that hold each window of this part once. `origin` is each text's first place."""
         data, bounds = bytes_of(texts)
         for first in range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE):
             piece, edges = data[first : first + _WINDOWS_AT_ONCE + self.window - 1], bounds - first
@@ -108,10 +111,12 @@ class Layout:
             start = np.flatnonzero(opens)
             end = np.append(start[1:], len(least)) + self.window - 1
             text = np.searchsorted(edges, start, "right") - 1
-            inside = end <= edges[text + 1]
-            start, end, text = start[inside], end[inside], text[inside]
+            shard = ((least[start] >> _HALF) * GOLDEN >> _HALF) % np.uint64(self.shards)
+            wanted = (end <= edges[text + 1]) & (shard % self.parts == self.part)
+            start, end, text, shard = start[wanted], end[wanted], text[wanted], shard[wanted]
 
-            rows = self._rows(piece, least[start], start, end)
+            anchor = (least[start] & _LOW_HALF).astype(np.int64)
+            rows = self._rows(piece, shard, anchor, start, end)
             place = origin[text] + start - edges[text]
             yield Entries(rows, doc[text], place, np.ones(len(rows), bool))
 
@@ -162,10 +167,13 @@ class Layout:
         return least
 
     def _rows(
-        self, data: np.ndarray, least: np.ndarray, start: np.ndarray, end: np.ndarray
+        self,
+        data: np.ndarray,
+        shard: np.ndarray,
+        anchor: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
     ) -> np.ndarray:
-        anchor = (least & _LOW_HALF).astype(np.int64)
-        shard = ((least >> _HALF) * GOLDEN >> _HALF) % np.uint64(self.shards)
         around = sliding_window_view(np.pad(data, self.reach), self.reach + self.window)[anchor]
         # Row n of this table keeps n bytes and blanks the others.
         keeping = np.triu(np.full((self.window + 1, self.window), NO_TEXT, np.uint8))
