@@ -1,14 +1,11 @@
 """Student, teacher and employee rows that describe one person.
 
-Rows are never compared in pairs. Each gives a set of *match keys*, and rows that share any key
-are one person. A key always joins two independent clues, so that neither a family's shared phone
-nor a common name is enough:
+Rows are never compared in pairs. Each gives *match keys*: a *clue*, which is one whole contact or
+two, with a spelling of the whole name. The less the names agree, the stronger the clue must be.
 
-* an email, phone, address or table id, with the name give or take one typing error;
-* where a row lacks a name, and the rows that share its contact have only one given name: that
-  contact with the other half of the name, or an email with a second contact.
-
-The name is the first given name and the first surname, as the others are often left out.
+1. Rows are one person if they share a clue and their names differ by one slip at most.
+2. A shortened name, as "María García" for "María José García Soto", joins the fuller one only if
+   its strongest clues lead to a single person. So it cannot bridge two relatives.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from dialmart.academy.tables import EMPLOYEES, STUDENTS, TEACHERS
 from dialmart.constraints.declarations import Tables
 from dialmart.operators.components import clusters
-from dialmart.operators.joins import lookup, union_all
+from dialmart.operators.joins import lacking_match, lookup, union_all
 from dialmart.scratch import checkpoint
 
 PEOPLE = (STUDENTS, TEACHERS, EMPLOYEES)
@@ -25,16 +22,19 @@ PEOPLE = (STUDENTS, TEACHERS, EMPLOYEES)
 # Accented letters, and the plain ones that they are typed as.
 _ACCENTED = "áàâãäçéèêëíìîïñóòôõöúùûü"
 _PLAIN = "aaaaaceeeeiiiinooooouuuu"
+# An international prefix and a country calling code, whose first digits give its length.
+_COUNTRY_CODE = r"^(\+|00)([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+# The strength of a phone or an address, of an email or an id, and of one of those with another.
+_HOUSEHOLD, _PERSONAL, _CONFIRMED = 1, 3, 4
+_KEY = ["clue", "spelling"]
 
-_PHONE_DIGITS = 9
-# In a shorter word, one letter is more often another name than a slip: Mario and Maria.
-_SHORTEST_MISTYPED = 6
-# A word that could not even be stored is no name, and matches only itself.
-_LONGEST_NAME = STUDENTS.field("apellidos").max_length
 
+def link_people(staged: Tables, household_names: int = 20) -> DataFrame:
+    """Every staged person row with `person`, shared by the rows of one person, and their number.
 
-def link_people(staged: Tables) -> DataFrame:
-    """Every staged person row with `person`, shared by the rows of one person, and their number."""
+    A contact under more than `household_names` different names, such as a switchboard, is no clue.
+    """
     people = union_all(
         staged[spec].select(
             F.lit(spec.name).alias("table_name"),
@@ -45,73 +45,123 @@ def link_people(staged: Tables) -> DataFrame:
         for spec in PEOPLE
     ).withColumn("record", F.concat_ws(":", "table_name", "stage_id"))
 
-    linked = clusters(_match_keys(checkpoint(_clues(people))), "record", ["clue", "second_clue"])
-    return people.join(linked, "record", "left").select(
-        "table_name",
-        "stage_id",
-        "row_id",
-        *("nombres", "apellidos", "email"),
-        F.coalesce("cluster_id", "record").alias("person"),
-        F.coalesce("cluster_size", F.lit(1)).alias("person_rows"),
+    clues = checkpoint(_clues(people, household_names))
+    alike = checkpoint(clusters(_spelt(clues), "record", _KEY).select("record", "cluster_id"))
+    fuller = _fuller_names(checkpoint(lookup(clues, alike, ["record"], "inner")))
+
+    linked = lookup(people.join(alike, "record", "left"), fuller, ["cluster_id"])
+    linked = checkpoint(linked.withColumn("person", F.coalesce("fuller", "cluster_id", "record")))
+    sizes = linked.groupBy("person").agg(F.count("*").alias("person_rows"))
+    return lookup(linked, sizes, ["person"], "inner").select(
+        "table_name", "stage_id", "row_id", "nombres", "apellidos", "email", "person", "person_rows"
     )
 
 
-def _clues(people: DataFrame) -> DataFrame:
-    """Per row, its names and contacts without case, accents, punctuation or padding."""
-    digits = F.regexp_replace("telefono", r"\D", "")
+def _clues(people: DataFrame, household_names: int) -> DataFrame:
+    """(record, given, surname, clue, strength) for the contacts that other rows have too."""
+    dialled = F.regexp_replace("telefono", r"[^\d+]", "")
     email = F.lower(F.regexp_replace("email", r"\s", ""))
-    contacts = F.array(
-        F.when(F.length(digits) >= _PHONE_DIGITS, F.right(digits, F.lit(_PHONE_DIGITS))),
-        F.concat(F.lit("at "), _words("direccion")),
-        F.concat("table_name", F.lit("#"), "row_id"),
+    contacts = [
+        ("phone", _HOUSEHOLD, F.regexp_replace(dialled, _COUNTRY_CODE, "")),
+        ("phone", _HOUSEHOLD, F.regexp_replace(dialled, r"^(\+|00)", "")),
+        ("address", _HOUSEHOLD, _words("direccion")),
+        ("email", _PERSONAL, F.when(email.contains("@"), email)),
+        ("id", _PERSONAL, F.concat("table_name", F.lit("#"), "row_id")),
+    ]
+    listed = (
+        F.struct(F.lit(kind).alias("kind"), F.lit(strength).alias("strength"), value.alias("value"))
+        for kind, strength, value in contacts
     )
-    return people.select(
+    each = people.select(
         "record",
-        F.substring_index(_words("nombres"), " ", 1).alias("given"),
-        F.substring_index(_words("apellidos"), " ", 1).alias("surname"),
-        F.when(email.contains("@"), email).alias("email"),
-        F.array_compact(contacts).alias("contacts"),
+        _words("nombres").alias("given"),
+        _words("apellidos").alias("surname"),
+        F.explode(F.array_distinct(F.array(*listed))).alias("contact"),
+    )
+    each = checkpoint(each.where(F.col("contact.value") != ""))
+    telling = (
+        each.groupBy("contact")
+        .agg(F.count("*").alias("rows"), F.count_distinct("given", "surname").alias("names"))
+        .where((F.col("rows") > 1) & (F.col("names") <= household_names))
+    )
+    shared = lookup(each, telling, ["contact"], "left_semi").groupBy("record", "given", "surname")
+
+    first, second = F.col("first"), F.col("second")
+    strength = first["strength"] + F.when(first != second, second["strength"]).otherwise(0)
+    return (
+        shared.agg(F.collect_list("contact").alias("contacts"))
+        .withColumn("first", F.explode("contacts"))
+        .withColumn("second", F.explode("contacts"))
+        .where((first == second) | (first["kind"] < second["kind"]))
+        .withColumns({"clue": _digest(first, second), "strength": strength})
+        .drop("contacts", "first", "second")
     )
 
 
-def _match_keys(clues: DataFrame) -> DataFrame:
-    every_contact = F.array_compact(F.array_append("contacts", F.col("email")))
-    by_contact = clues.withColumn("clue", F.explode(every_contact))
-    lacks_name = F.col("given").isNull() | F.col("surname").isNull()
-    # Most contacts belong to one row and can match nothing. Only the rest are spelt out.
-    shared = (
-        by_contact.groupBy("clue")
-        .agg(
-            F.count("*").alias("rows"),
-            (F.bool_or(lacks_name) & F.min("given").eqNullSafe(F.max("given"))).alias("one_owner"),
-        )
-        .where("rows > 1")
+def _spelt(clues: DataFrame) -> DataFrame:
+    """The clues, each with every `spelling` of its name that its strength allows.
+
+    Names one slip apart share a spelling: one of them, or both, less a letter. The last vowel of a
+    given name is never a slip: it tells Mario from María, and Daniel from Daniela.
+    """
+    given, surname, strength = F.col("given"), F.col("surname"), F.col("strength")
+
+    def places(name: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.length(name)), lambda place: place > 0)
+
+    def without(name: Column, place: Column) -> Column:
+        return F.overlay(name, F.lit(""), place, 1)
+
+    def may_slip(place: Column) -> Column:
+        return (strength >= _CONFIRMED) & ~F.substr(given, place, F.lit(2)).rlike("^[aeo] ?$")
+
+    spellings = F.concat(
+        F.array(_digest(given, surname)),
+        F.transform(places(surname), lambda at: _digest(given, without(surname, at))),
+        F.transform(F.filter(places(given), may_slip), lambda at: _digest(without(given, at), surname)),
     )
+    missing = (given == "").cast("int") + (surname == "").cast("int")
+    needed = F.lit([_HOUSEHOLD, _PERSONAL, _CONFIRMED])[missing]
+    return clues.where(strength >= needed).withColumn("spelling", F.explode(spellings))
+
 
-    given, surname = F.col("given"), F.col("surname")
-    halves = F.array(F.concat(given, F.lit("/")), F.concat(F.lit("/"), surname))
-    other_contacts = F.when(F.col("clue") == F.col("email"), F.col("contacts")).otherwise(F.array())
-    second_clues = (
-        F.transform(_spellings(given), lambda spelt: F.concat(spelt, F.lit("/"), surname)),
-        F.transform(_spellings(surname), lambda spelt: F.concat(given, F.lit("/"), spelt)),
-        # A nameless row must not bridge two relatives who share an email and a phone.
-        F.when(F.col("one_owner"), F.concat(halves, other_contacts)).otherwise(F.array()),
+def _fuller_names(clues: DataFrame) -> DataFrame:
+    """(cluster_id, fuller) where a cluster's name is short for that of exactly one other."""
+
+    def short_forms(name: str) -> Column:
+        all_but_last = F.regexp_replace(name, " [^ ]*$", "")
+        forms = F.array(name, all_but_last, F.substring_index(name, " ", 1), F.lit(""))
+        return F.explode(F.array_distinct(forms))
+
+    clues, name = clues.drop("record").distinct(), F.struct("given", "surname")
+    shortened = (
+        clues.withColumn("whole", name)
+        .withColumn("given", short_forms("given"))
+        .withColumn("surname", short_forms("surname"))
+        .where(name != F.col("whole"))
     )
-    return lookup(by_contact, shared, ["clue"], "inner").select(
-        "record", "clue", F.explode(F.array_compact(F.concat(*second_clues))).alias("second_clue")
+    offers = checkpoint(_spelt(shortened).select(*_KEY, "cluster_id"))
+    least, greatest = F.col("least"), F.col("greatest")
+
+    def answers(offered: DataFrame) -> DataFrame:
+        ends = F.min("cluster_id").alias("least"), F.max("cluster_id").alias("greatest")
+        found = lookup(_spelt(clues), offered.groupBy(*_KEY).agg(*ends), _KEY, "inner")
+        return found.where((least != F.col("cluster_id")) | (greatest != F.col("cluster_id")))
+
+    fullest = lacking_match(offers, answers(offers), ["cluster_id"])
+    strongest = answers(fullest).groupBy("cluster_id").agg(
+        F.min(F.struct(-F.col("strength"), least))["least"].alias("least"),
+        F.max(F.struct("strength", greatest))["greatest"].alias("greatest"),
     )
+    return strongest.where(least == greatest).select("cluster_id", least.alias("fuller"))
 
 
 def _words(column: str) -> Column:
-    """Lower-case words without accents, one space apart; null if there are none."""
+    """Lower-case words without accents, one space apart; empty if there are none."""
     plain = F.translate(F.regexp_replace(F.lower(column), r"\p{M}", ""), _ACCENTED, _PLAIN)
-    return F.nullif(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
+    return F.coalesce(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
 
 
-def _spellings(word: Column) -> Column:
-    """The word, and the word less each of its letters. Words one slip apart share a spelling."""
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word)), lambda place: F.overlay(word, F.lit(""), place, 1)
-    )
-    may_be_mistyped = F.length(word).between(_SHORTEST_MISTYPED, _LONGEST_NAME)
-    return F.concat(F.array(word), F.when(may_be_mistyped, shortened).otherwise(F.array()))
+def _digest(first: Column, second: Column) -> Column:
+    """Sixteen bytes that stand for two whole values, however long."""
+    return F.unhex(F.md5(F.concat_ws("\n", first.cast("string"), second.cast("string"))))
