@@ -1,5 +1,6 @@
 """A week of hourly call volume per routing group."""
 
+import sys
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ def forecast_week(
     """Forecast each group's calls in the 168 hours from `start`, beside the actual counts.
 
     An hour's rate is its mean over earlier weeks, each week weighing `decay` times the next, with
-    bursts such as outages capped. A thin rate is noisy, so it is drawn towards the product of its
+    bursts such as outages left out. A thin rate is noisy, so it is drawn towards the product of its
     group's, weekday's and clock hour's levels; that profile weighs as much as `prior_calls` calls.
     After the first aggregate, every frame here has at most four rows per hour.
     """
@@ -37,9 +38,9 @@ def forecast_week(
     past = hourly.where("hour < 0").withColumns(
         {"week": week, "weight": F.pow(F.lit(decay), -week - 1)}
     )
-    weeks_seen, exposure = _history_behind(past)
+    exposure = _exposure(past, decay)
     observed = (
-        past.withColumn("calls", _without_bursts(weeks_seen))
+        past.withColumn("calls", _without_bursts(exposure))
         .groupBy(*_CELL)
         .agg(F.sum(F.col("weight") * F.col("calls")).alias("observed"))
     )
@@ -64,27 +65,26 @@ def forecast_week(
     )
 
 
-def _history_behind(past: DataFrame) -> tuple[Column, Column]:
-    """How many weeks have shown an hour of the week, and what those weeks weigh together.
+def _exposure(past: DataFrame, decay: float) -> Column:
+    """What all the weeks since the first call, silent or not, weigh for an hour of the week.
 
-    An hour without calls counts as 0, but a week without any is taken for a hole in the data.
-    Otherwise one call with a wrong year would add decades of silence.
+    A call so old that its weight vanishes in rounding does not count as the first.
     """
-    weeks = past.groupBy("week", "weight").agg(F.min("hour_of_week").alias("first_hour"))
-    count, weight, first_weight, first_hour = weeks.agg(
-        F.count("*"), F.sum("weight"), F.min("weight"), F.min_by("first_hour", "week")
-    ).first()
-    if count == 0:
-        return F.lit(0), F.lit(0.0)
-    missed_first_week = flag(F.col("hour_of_week") < first_hour)
-    return count - missed_first_week, weight - missed_first_week * first_weight
-
-
-def _without_bursts(weeks_seen: Column) -> Column:
-    """The count, at most three Poisson deviations above the same hour's mean in other weeks."""
-    elsewhere = F.sum("calls").over(Window.partitionBy(*_CELL)) - F.col("calls")
-    usual = F.try_divide(elsewhere, weeks_seen - 1)
-    return F.least("calls", usual + 3 * F.sqrt(usual + 1))
+    weighty = past.where(F.col("weight") > sys.float_info.epsilon)
+    first_hour = weighty.agg(F.min("hour")).first()[0]
+    if first_hour is None:
+        return F.lit(0.0)
+    first_week, hour_of_week = divmod(first_hour, _WEEK_HOURS)
+    weights = [decay**age for age in range(-first_week)]
+    return sum(weights[:-1]) + flag(F.col("hour_of_week") >= hour_of_week) * weights[-1]
+
+
+def _without_bursts(exposure: Column) -> Column:
+    """The count; or the hour's mean in other weeks, if it is three Poisson deviations above that."""
+    weighted = F.col("weight") * F.col("calls")
+    elsewhere = F.sum(weighted).over(Window.partitionBy(*_CELL)) - weighted
+    usual = F.when(exposure > F.col("weight"), elsewhere / (exposure - F.col("weight")))
+    return F.when(F.col("calls") > usual + 3 * F.sqrt(usual + 1), usual).otherwise(F.col("calls"))
 
 
 def _profile() -> Column:

@@ -1,7 +1,7 @@
 """Kinds of journey, and combinations of modules that go with a result."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from dialmart.functions.conditions import none_null
 from dialmart.operators.joins import lookup
 from dialmart.scratch import checkpoint, materialise
 
-_DIMENSIONS = 4096
+_LONGEST_VECTOR = 2**31 - 1
 _JOURNEYS_PER_TASK = 100_000
 # Modules and results share one list of items, and are told apart by their first letter.
 _MODULE_TAG, _RESULT_TAG = "m", "r"
@@ -21,15 +21,15 @@ def journey_clusters(modules: DataFrame, kinds: int = 8, seed: int = 42) -> Data
     """Per call, its number of distinct modules and a k-means cluster of which ones they are.
 
     Most calls repeat a few journeys, so k-means runs over the distinct ones, weighted by their
-    calls. Names are hashed into a fixed number of dimensions, which bounds the size of a journey.
+    calls.
     """
-    dimension = F.pmod(F.xxhash64("module_name"), _DIMENSIONS)
     calls = checkpoint(
         modules.where(none_null("ivr_id", "module_name"))
         .select("ivr_id", "module_name")
         .distinct()
         .groupBy("ivr_id")
-        .agg(F.count("*").alias("modules"), F.sort_array(F.collect_set(dimension)).alias("journey"))
+        .agg(F.count("*").alias("modules"), F.collect_list("module_name").alias("journey"))
+        .withColumn("journey", F.sort_array("journey"))
     )
     journeys = checkpoint(calls.groupBy("journey").agg(F.count("*").alias("calls")))
     distinct_journeys = journeys.count()
@@ -39,8 +39,7 @@ def journey_clusters(modules: DataFrame, kinds: int = 8, seed: int = 42) -> Data
     # The first centres are drawn by position, so the positions must follow from the data alone.
     tasks = 1 + distinct_journeys // _JOURNEYS_PER_TASK
     in_order = journeys.repartition(tasks, "journey").sortWithinPartitions("journey")
-    hasher = HashingTF(numFeatures=_DIMENSIONS, inputCol="journey", outputCol="features")
-    points = checkpoint(hasher.transform(in_order))
+    points = checkpoint(journey_vectors(in_order))
     # The block solver fails when there are fewer journeys than kinds.
     learner = KMeans(k=kinds, seed=seed, solver="row", weightCol="calls", predictionCol="cluster")
     model = learner.fit(points)
@@ -48,6 +47,12 @@ def journey_clusters(modules: DataFrame, kinds: int = 8, seed: int = 42) -> Data
     return lookup(calls, assigned, ["journey"], "inner").drop("journey")
 
 
+def journey_vectors(journeys: DataFrame) -> DataFrame:
+    """Add `features`: a sparse vector with an entry of its own for each name in any `journey`."""
+    indexer = CountVectorizer(vocabSize=_LONGEST_VECTOR, inputCol="journey", outputCol="features")
+    return indexer.fit(journeys).transform(journeys)
+
+
 def association_rules(calls: DataFrame, modules: DataFrame, one_in: int = 100) -> DataFrame:
     """Sets of modules whose calls mostly have one result, found with FP-growth.
 

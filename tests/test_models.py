@@ -136,6 +136,25 @@ def test_the_forecast_does_not_look_at_its_week(spark):
     assert_same_rows(later.drop("actual_calls"), then.drop("actual_calls"))
 
 
+def test_silent_weeks_lower_the_forecast(spark):
+    def monday_morning(starts):
+        rows = [{"ivr_id": n, "start_date": start} for n, start in enumerate(starts)]
+        week = forecast.forecast_week(frame(spark, "ivr_calls", rows), at(weeks=6))
+        return week.where(F.col("hour_start") == at(weeks=6, hours=10)).agg(F.max("forecast_calls"))
+
+    busy = [at(weeks=week, hours=10) for week in range(2) for _ in range(100)]
+    trickle = [at(weeks=week, days=3) for week in range(2, 6)]
+    silent, nearly_silent = (monday_morning(starts).first()[0] for starts in (busy, busy + trickle))
+    assert 0 < silent < 25 and silent == pytest.approx(nearly_silent, rel=0.25)
+
+
+def test_every_module_name_has_an_entry_of_its_own(spark):
+    journeys = spark.range(5000).select(F.array(F.col("id").cast("string")).alias("journey"))
+    vectors = [row.features for row in patterns.journey_vectors(journeys).collect()]
+    assert {vector.size for vector in vectors} == {5000}
+    assert sorted(index for vector in vectors for index in vector.indices) == list(range(5000))
+
+
 def test_a_stray_date_and_a_burst_hardly_move_the_forecast(spark):
     starts = [at(weeks=week, hours=10) for week in range(6) for _ in range(100)]
     starts += [at(weeks=4, hours=10)] * 900 + [at(weeks=-2000)]
