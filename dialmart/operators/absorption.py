@@ -1,72 +1,80 @@
 """Where the walks of an absorbing Markov chain end."""
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.operators.joins import lookup, union_all
-from dialmart.scratch import materialise
-from dialmart.sources.schemas import DOUBLE, STRING, literal_rows, schema_of
-
-_NEGLIGIBLE = 1e-14
+from dialmart.scratch import Workspace, materialise
 
 
-def absorption_probabilities(moves: DataFrame, direct_limit: int = 2_000) -> DataFrame:
+def absorption_probabilities(
+    moves: DataFrame, block_states: int = 1_000, tolerance: float = 1e-12
+) -> DataFrame:
     """(state, outcome, probability): the chance that a walk from the state ends in the outcome.
 
     `moves` holds one row per kind of move: `state`, either `next_state` or `outcome`, and a
     `weight`. Every state must lead to an outcome, and gets a row for each, zeros included.
 
-    Up to `direct_limit` kinds of move, the chain is a small linear system and is solved as one.
-    A larger chain is squared by joins until no walk is left unfinished.
+    This is block Jacobi iteration. The states are hashed into blocks of about `block_states`. In a
+    pass, tasks solve the walks inside each block exactly, given what is known so far of the states
+    outside it. Passes go on until no state has more than `tolerance` of its walks unfinished. No
+    table is ever larger than the moves, or than the states times the outcomes.
     """
-    moves = materialise(moves.select("state", "next_state", "outcome", "weight"))
-    return _solved(moves) if 0 < moves.count() <= direct_limit else _squared(moves)
 
+    # Nested, so that Spark ships it to the executors and they need not have this package.
+    def solve_block(rows: pd.DataFrame) -> pd.DataFrame:
+        state, states = pd.factorize(rows.state)
+        outcome, outcomes = pd.factorize(rows.outcome)
+        ends, share = outcome >= 0, rows.share.to_numpy()
+        system, ending = np.eye(len(states)), np.zeros((len(states), len(outcomes)))
+        np.add.at(ending, (state[ends], outcome[ends]), share[ends])
+        target = states.get_indexer(rows.next_state)
+        np.subtract.at(system, (state[target >= 0], target[target >= 0]), share[target >= 0])
+        solved = pd.DataFrame(np.linalg.solve(system, ending).clip(0), states, outcomes)
+        return solved.stack().rename_axis(["state", "outcome"]).reset_index(name="probability")
 
-def _solved(moves: DataFrame) -> DataFrame:
-    table = pd.DataFrame(moves.collect(), columns=moves.columns)
-    table["share"] = table.weight / table.groupby("state").weight.transform("sum")
-    states = pd.Index(table.state.unique(), name="state")
+    with Workspace(moves.sparkSession) as workspace:
+        moves = workspace.save(moves.select("state", "next_state", "outcome", "weight"))
+        totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
+        n_states, share = totals.count(), F.col("weight") / F.col("total")
+        moves = workspace.save(lookup(moves, totals, ["state"]).withColumn("share", share))
+        moves = moves.drop("weight", "total")
 
-    def matrix(column: str) -> pd.DataFrame:
-        shares = table.dropna(subset=column).pivot(index="state", columns=column, values="share")
-        return shares.reindex(states).fillna(0.0)
+        def block(state: str) -> Column:
+            return F.pmod(F.xxhash64(state), max(math.ceil(n_states / block_states), 1))
 
-    onward, ending = matrix("next_state").reindex(columns=states, fill_value=0.0), matrix("outcome")
-    ending[:] = np.linalg.solve(np.eye(len(states)) - onward.to_numpy(), ending.to_numpy())
-    pairs = ending.clip(0.0, 1.0).stack().reset_index().itertuples(index=False)
-    schema = schema_of(state=STRING, outcome=STRING, probability=DOUBLE)
-    return literal_rows(moves.sparkSession, schema, pairs)
+        leaving = moves.where(block("state") != block("next_state")).drop("outcome")
+        rows, known, finished_before = moves, None, -1.0
+        while True:
+            blocks = rows.withColumn("block", block("state")).groupBy("block")
+            solved = blocks.applyInPandas(solve_block, "state string, outcome string, probability double")
+            known, used = workspace.save(solved), known
+            workspace.release(used)
 
+            finished = known.groupBy("state").agg(F.sum("probability").alias("finished"))
+            settled, total = finished.agg(
+                F.count_if(F.col("finished") >= 1 - tolerance), F.zeroifnull(F.sum("finished"))
+            ).first()
+            # Rounding may keep a very slow chain from ever quite reaching the tolerance.
+            if settled == n_states or total <= finished_before:
+                return materialise(_with_zeros(known))
+            rows, finished_before = union_all([moves, _through(leaving, known)]), total
 
-def _squared(moves: DataFrame) -> DataFrame:
-    """After k passes a row stands for all walks of up to 2**k moves."""
-    while True:
-        totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
-        shares = lookup(moves, totals, ["state"]).withColumn(
-            "weight", F.col("weight") / F.col("total")
-        )
-        moves = materialise(shares.drop("total"))
-        unfinished = moves.where(F.col("next_state").isNotNull() & (F.col("weight") > _NEGLIGIBLE))
-        finished = moves.where(F.col("next_state").isNull())
-        if unfinished.isEmpty():
-            return _with_zeros(finished)
-        continued = (
-            unfinished.select("state", F.col("next_state").alias("via"), F.col("weight").alias("p"))
-            .join(moves.withColumnRenamed("state", "via"), "via")
-            .withColumn("weight", F.col("p") * F.col("weight"))
-        )
-        moves = (
-            finished.unionByName(continued.select(*moves.columns))
-            .groupBy("state", "next_state", "outcome")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-
-def _with_zeros(finished: DataFrame) -> DataFrame:
-    outcomes = finished.agg(F.collect_set("outcome")).scalar()
-    zeros = finished.select("state").distinct().withColumn("outcomes", outcomes)
-    pairs = union_all([finished, zeros.select("state", F.explode("outcomes").alias("outcome"))])
-    return pairs.groupBy("state", "outcome").agg(F.zeroifnull(F.sum("weight")).alias("probability"))
+
+def _through(moves: DataFrame, known: DataFrame) -> DataFrame:
+    """The moves, as moves straight to the outcomes that their next states are known to reach."""
+    onward = moves.join(known.withColumnRenamed("state", "next_state"), "next_state")
+    share = F.sum(F.col("share") * F.col("probability")).alias("share")
+    return onward.groupBy("state", "outcome").agg(share)
+
+
+def _with_zeros(known: DataFrame) -> DataFrame:
+    outcomes = known.agg(F.collect_set("outcome")).scalar()
+    zeros = known.select("state").distinct().withColumn("outcomes", outcomes)
+    pairs = union_all([known, zeros.select("state", F.explode("outcomes").alias("outcome"))])
+    probability = F.least(F.zeroifnull(F.sum("probability")), F.lit(1.0))
+    return pairs.groupBy("state", "outcome").agg(probability.alias("probability"))

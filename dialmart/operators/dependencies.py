@@ -3,16 +3,17 @@
 Both keep one row per edge: its `target`, the `hops` to it, and the best path `length` found
 through it so far. A pass gives each edge what its target knows. If the target has just one onward
 target, the edge also jumps there; if it has none, the edge closes. So chains halve with every
-pass, and the number of rows never grows.
+pass. A node whose answer is final is set aside once no edge leads to it, and is not written again.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.operators.joins import lookup, union_all
-from dialmart.scratch import materialise
+from dialmart.operators.joins import lacking_match, lookup, union_all
+from dialmart.scratch import Workspace, materialise
 
 # Hops double without end around a cycle. No real path comes near this.
 _MAX_HOPS = 2**40
@@ -27,7 +28,7 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     """
     paths = edges.withColumns({"hops": F.lit(1), "length": F.lit(1)})
     closes = F.col("target").isNotNull() & F.col("next_target").isNull()
-    nodes = _walk(paths, F.max, F.greatest, closes)
+    nodes = _walk(paths, F.max, F.greatest, closes, lambda _: F.lit(False))
     return nodes.select("node", F.when(F.col("onward").isNull(), F.col("best")).alias("depth"))
 
 
@@ -35,37 +36,67 @@ def hops_to_dead_end(edges: DataFrame) -> DataFrame:
     """(node, hops) for the nodes with an edge: the fewest edges to a null target, or null."""
     paths = edges.withColumns({"hops": F.lit(1), "length": F.when(F.col("target").isNull(), 1)})
     shortens = ~F.col("length").eqNullSafe(F.col("next_length"))
-    return _walk(paths, F.min, F.least, shortens).select("node", F.col("best").alias("hops"))
+    # By the n-th pass, all paths of up to n edges have been seen.
+    nodes = _walk(paths, F.min, F.least, shortens, lambda passes: F.col("best") <= passes)
+    return nodes.select("node", F.col("best").alias("hops"))
 
 
-def _walk(paths: DataFrame, best: Callable, better: Callable, progresses: Column) -> DataFrame:
+def _walk(
+    paths: DataFrame,
+    best: Callable,
+    better: Callable,
+    progresses: Column,
+    is_proven: Callable[[int], Column],
+) -> DataFrame:
     """Run passes until no edge `progresses`, and return what is then known of each node."""
-    paths = materialise(paths)
-    hops, stays = F.col("hops"), F.col("branches").eqNullSafe(True)
+    hops, stays = F.col("hops"), F.col("branches").eqNullSafe(True) & F.isnotnull("onward")
     further = F.least(hops + F.zeroifnull("onward_hops"), F.lit(_MAX_HOPS))
     moves = {
         "next_target": F.when(stays, F.col("target")).otherwise(F.col("onward")),
         "next_hops": F.when(stays, hops).otherwise(further),
         "next_length": better("length", hops + F.col("best")),
     }
-    while True:
-        targets = _per_node(paths, best).withColumnRenamed("node", "target")
-        moved = (
-            lookup(paths.where("target IS NOT NULL"), targets, ["target"])
-            .withColumns(moves)
-            .select("node", *moves, progresses)
-            .toDF(*_PATH_COLUMNS, "progressed")
-        )
-        closed = paths.where("target IS NULL").select(*_PATH_COLUMNS)
-        paths = materialise(union_all([moved, closed]))
-        if paths.where("progressed").isEmpty():
-            return _per_node(paths, best)
+    is_final = F.col("onward").isNull()
+    with Workspace(paths.sparkSession) as workspace:
+        paths, set_aside = workspace.save(paths), []
+        for passes in count(1):
+            still_open = F.when(~is_proven(passes).eqNullSafe(True), F.col("onward"))
+            nodes = _per_node(paths, best).withColumn("onward", still_open)
+            proven = nodes.where(is_proven(passes))
+            open_edges = lacking_match(paths.where("target IS NOT NULL"), proven, ["node"])
+            moved = (
+                lookup(open_edges, nodes.withColumnRenamed("node", "target"), ["target"])
+                .withColumns(moves)
+                .select("node", *moves, progresses, F.lit(0))
+                .toDF(*_PATH_COLUMNS, "progressed", "settled")
+            )
+            closed = nodes.where(is_final | F.col("has_closed")).select(
+                "node",
+                F.col("best").alias("length"),
+                (is_final & ~F.col("is_wanted")).cast("int").alias("settled"),
+            )
+            used = paths
+            paths, settled = workspace.save_parts(union_all([moved, closed]), "settled", (0, 1))
+            workspace.release(used)
+            set_aside.append(settled)
+            if paths.where("progressed").isEmpty():
+                return materialise(_per_node(union_all([paths, *set_aside]), best))
 
 
 def _per_node(paths: DataFrame, best: Callable) -> DataFrame:
-    return paths.groupBy("node").agg(
-        best("length").alias("best"),
-        F.max("target").alias("onward"),
-        best(F.when(F.col("target").isNotNull(), F.col("hops"))).alias("onward_hops"),
-        (F.min("target") != F.max("target")).alias("branches"),
+    """What is known of each node with a row of its own, and whether any edge leads to it."""
+    is_open, is_own = F.col("target").isNotNull(), F.col("is_own")
+    wanted = paths.where(is_open).select(F.col("target").alias("node"), F.lit(False).alias("is_own"))
+    return (
+        union_all([paths.withColumn("is_own", F.lit(True)), wanted])
+        .groupBy("node")
+        .agg(
+            best("length").alias("best"),
+            F.max("target").alias("onward"),
+            best(F.when(is_open, F.col("hops"))).alias("onward_hops"),
+            (F.min("target") != F.max("target")).alias("branches"),
+            F.bool_or(is_own & ~is_open).alias("has_closed"),
+            F.bool_or(~is_own).alias("is_wanted"),
+        )
+        .where(F.col("has_closed") | F.isnotnull("onward"))
     )

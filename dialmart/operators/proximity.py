@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.conditions import none_null
 from dialmart.functions.dates import micros, time_slot
-from dialmart.functions.numbers import flag
+from dialmart.functions.numbers import flag, floor_div
+from dialmart.operators.joins import lookup
 
 
 def flag_near_events(
@@ -50,6 +51,47 @@ def flag_near_events(
     return flagged.select(*events.columns, *names)
 
 
+def flag_events_in_band(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event_id: str,
+    band: tuple[timedelta, timedelta],
+    name: str,
+) -> DataFrame:
+    """Add a 0/1 flag: an event of the key with another id lies in `band`, counted from this one.
+
+    Both ends are inclusive, and either may be before or after the event. Ids may repeat, even at
+    different times. An event with a null key, time or id gets 0 and flags no other.
+
+    With time cut into slots as long as the band, a band is the end of one slot and the start of
+    the next. So a slot need only offer its outermost events, and those of the runner-up id.
+    """
+    low, high = map(micros, band)
+    if low > high:
+        raise ValueError("the band must not end before it begins")
+    at, width, slot = F.unix_micros(time), high - low + 1, [*keys, "_slot"]
+    event = F.struct(at.alias("at"), F.col(event_id).alias("id"))
+    placed = events.where(none_null(*keys, time, event_id)).withColumn("_slot", floor_div(at, width))
+    picks = {"_last": F.max, "_first": F.min}
+
+    ends = placed.groupBy(*slot).agg(*(pick(event).alias(end) for end, pick in picks.items()))
+    runners_up = (
+        pick(F.when(F.col(event_id) != F.col(end)["id"], at)).alias(f"{end}_other")
+        for end, pick in picks.items()
+    )
+    offers = lookup(placed, ends, slot, "inner").groupBy(*slot, *picks).agg(*runners_up)
+
+    flagged = events.withColumn(name, F.lit(0))
+    for end, edge in zip(picks, (low, high)):
+        asking = flagged.withColumn("_slot", floor_div(at + edge, width))
+        is_own = F.col(end)["id"] == F.col(event_id)
+        other = F.when(is_own, F.col(f"{end}_other")).when(~is_own, F.col(end)["at"])
+        raised = F.greatest(name, flag((other - at).between(low, high)))
+        flagged = lookup(asking, offers, slot).select(*events.columns, raised.alias(name))
+    return flagged
+
+
 def number_chains(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: timedelta, name: str
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from dialmart.operators.absorption import absorption_probabilities
 from dialmart.operators.components import clusters
 from dialmart.operators.dependencies import dependency_depths, hops_to_dead_end
 from dialmart.operators.ordered import collapse_runs, with_neighbours, with_preceding
-from dialmart.operators.proximity import flag_near_events
+from dialmart.operators.proximity import flag_events_in_band, flag_near_events
 from dialmart.operators.rolling import count_recent_events
+from dialmart.scratch import Workspace
 from tests.support import assert_same_rows, at, brute_force_clusters, rows_of
 
 
@@ -146,8 +147,54 @@ def test_hops_equal_breadth_first_search(spark, edges):
     assert_same_rows(hops_to_dead_end(table(spark, "node target", edges)), expected)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 2000])
-def test_absorption_equals_a_very_long_walk_on_both_paths(spark, direct_limit):
+def test_settled_edges_are_not_written_again(spark, monkeypatch):
+    chain = [(n, target) for n in range(1, 9) for target in (n - 1, 100)]
+    edges, open_rows = [(0, None), *chain, (100, 101), (101, 100)], []
+    save_parts = Workspace.save_parts
+
+    def counted(*arguments):
+        parts = save_parts(*arguments)
+        open_rows.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(Workspace, "save_parts", counted)
+    expected = [(n, n + 1) for n in range(9)] + [(100, None), (101, None)]
+    assert_same_rows(hops_to_dead_end(table(spark, "node target", edges)), expected)
+    assert open_rows == sorted(open_rows, reverse=True) and open_rows[-1] <= 3
+
+
+@pytest.mark.parametrize("minutes", [(0, 0), (-30, 0), (5, 40), (-90, -89), (-7, 600)])
+def test_any_band_with_repeated_ids_equals_all_pairs(spark, minutes):
+    rng, band = random.Random(7), tuple(timedelta(minutes=edge) for edge in minutes)
+    events = [
+        (rng.randrange(6), rng.choice("aaabcdefg"), at(days=-19786, minutes=rng.randrange(-400, 400)))
+        for _ in range(300)
+    ]
+    events += [*events[:20], (None, *events[0][1:]), (1, None, at()), (2, None, at()), (3, "a", None)]
+
+    def flagged(event):
+        others = (e for e in events if None not in e + event and e[0] != event[0])
+        return int(any(e[1] == event[1] and band[0] <= e[2] - event[2] <= band[1] for e in others))
+
+    found = flag_events_in_band(table(spark, "id key time", events), ["key"], "time", "id", band, "x")
+    assert_same_rows(found, [(*event, flagged(event)) for event in events])
+
+
+@pytest.mark.parametrize(("states", "block_states"), [(20, 1000), (60, 1000), (60, 25)])
+def test_absorption_equals_a_direct_solution(spark, states, block_states):
+    rng = np.random.default_rng(states)
+    onward, ending = rng.integers(1, 9, (states, states)), rng.integers(1, 9, (states, 2)) * 3000
+    moves = [(str(a), str(b), None, int(weight)) for (a, b), weight in np.ndenumerate(onward)]
+    moves += [(str(a), None, str(b), int(weight)) for (a, b), weight in np.ndenumerate(ending)]
+    solved = np.linalg.solve(np.diag(onward.sum(axis=1) + ending.sum(axis=1)) - onward, ending)
+
+    rows = table(spark, "state next_state outcome weight", moves)
+    found = {row[:2]: row[2] for row in rows_of(absorption_probabilities(rows, block_states))}
+    expected = {(str(a), str(b)): chance for (a, b), chance in np.ndenumerate(solved)}
+    assert found == pytest.approx(expected, abs=1e-10)
+
+
+def test_absorption_equals_a_very_long_walk(spark):
     moves = [("a", "a", None, 500), ("a", "b", None, 1), ("b", "a", None, 3)]
     moves += [("a", None, "won", 1), ("b", None, "lost", 2), ("c", None, "won", 7)]
     places = ["a", "b", "c", "won", "lost"]
@@ -160,5 +207,5 @@ def test_absorption_equals_a_very_long_walk_on_both_paths(spark, direct_limit):
     expected = {(places[i], places[j]): end[i, j] for i in range(3) for j in (3, 4)}
 
     rows = table(spark, "state next_state outcome weight", moves)
-    result = absorption_probabilities(rows, direct_limit)
+    result = absorption_probabilities(rows)
     assert {row[:2]: row[2] for row in rows_of(result)} == pytest.approx(expected, abs=1e-10)

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from dialmart.scratch import materialise, shared_folder
+from dialmart.scratch import Workspace, materialise, shared_folder
 
 
 def session_with(master, settings):
@@ -33,3 +34,16 @@ def test_a_local_session_gets_a_folder_of_its_own():
 def test_materialised_rows_lie_in_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def exists(rows):
+        return any(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    foreign = materialise(spark.range(3))
+    with Workspace(spark) as workspace:
+        early, late = workspace.save(foreign), workspace.save(foreign)
+        even, odd = workspace.save_parts(foreign.selectExpr("id", "id % 2 AS part"), "part", (0, 1))
+        workspace.release(early, foreign, even)
+        assert not exists(early) and exists(late) and odd.first().id == 1
+    assert exists(foreign) and not exists(late) and not exists(odd)
