@@ -10,12 +10,14 @@ from dialmart.academy.tables import (
     CERTIFICATES,
     COURSES,
     EMPLOYEES,
+    MIXED_DELIVERY,
     PAYMENTS,
     PROGRAMMES,
     STUDENTS,
     TEACHERS,
     read_academy,
     read_staged,
+    split_delivery,
 )
 from dialmart.constraints.checks import digest, find_violations
 from dialmart.constraints.declarations import (
@@ -30,6 +32,7 @@ from dialmart.constraints.declarations import (
 from dialmart.constraints.loads import RuledTables
 from dialmart.constraints.ordering import insert_waves
 from dialmart.constraints.serials import with_serial_ids
+from dialmart.sources.datasets import table_path
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -102,6 +105,18 @@ def academy_cascade_load(
     return tables.load_what_is_sound(read_academy(spark, data_dir))
 
 
+def academy_incremental_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the seven staged tables, then `academy_next` against them, with a verdict per row."""
+    tables = RuledTables(warehouse or Warehouse.scratch(spark), "academy", ACADEMY)
+    mixed = spark.read.schema(MIXED_DELIVERY).parquet(table_path(data_dir, "academy_next"))
+    staged, strays = split_delivery(mixed)
+    first = tables.load_delivery(read_academy(spark, data_dir), 1)
+    second = tables.load_delivery(staged, 2, strays)
+    return first.union(second).select("delivery", "table_name", "stage_id", "row_id", "verdict")
+
+
 def academy_insert_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave in which each record can be inserted after its parents, unless a cycle blocks it."""
     return insert_waves(read_academy(spark, data_dir))

@@ -16,7 +16,7 @@ CURRENT_STUDENT = schema_of(STUDENTS.schema, submissions=BIGINT, last_stage_id=B
 class StudentRegister:
     """The stored students, and beside them the staged rows that have no id."""
 
-    def __init__(self, warehouse: Warehouse, ids_per_partition: int = 10_000_000):
+    def __init__(self, warehouse: Warehouse, ids_per_partition: int = 100_000):
         layout = by_id_range(STUDENTS.key, ids_per_partition)
         self.students = PartitionedTable(warehouse, "current_students", CURRENT_STUDENT, layout)
         self.without_id = warehouse.table("students_without_id", STUDENTS.staged_schema)

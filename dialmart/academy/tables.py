@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType
 from dialmart.constraints.declarations import Field, Tables, TableSpec
 from dialmart.operators.picks import latest_per_key
 from dialmart.sources.datasets import table_path
-from dialmart.sources.schemas import BIGINT, BOOLEAN, DOUBLE
+from dialmart.sources.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
 
 # The stored tables: each column in its place, with its type and rules. The default type is text.
 STUDENTS = TableSpec(
@@ -117,6 +117,11 @@ PAYMENTS = TableSpec(
 
 ACADEMY = (STUDENTS, TEACHERS, COURSES, PROGRAMMES, CERTIFICATES, EMPLOYEES, PAYMENTS)
 
+# A delivery in one table: each row names its target, and has the columns of all seven.
+MIXED_DELIVERY = schema_of(
+    table_name=STRING, **{f.name: f.dataType for spec in ACADEMY for f in spec.staged_schema}
+)
+
 
 def read_staged(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The staged rows of one table in a data folder."""
@@ -128,6 +133,13 @@ def read_academy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Table
     return {spec: read_staged(spark, data_dir, spec) for spec in specs or ACADEMY}
 
 
+def split_delivery(mixed: DataFrame) -> tuple[Tables, DataFrame]:
+    """The staged rows of each table in a mixed delivery, and the rows that name no table."""
+    target = F.col("table_name")
+    staged = {s: mixed.where(target == s.name).select(*s.staged_schema.names) for s in ACADEMY}
+    return staged, mixed.where(~target.isin([spec.name for spec in ACADEMY]).eqNullSafe(True))
+
+
 def current_rows(staged: Tables, spec: TableSpec, *columns: str) -> DataFrame:
     """Per non-null key of a table, these columns of the row that arrived last."""
     keyed = staged[spec].where(F.col(spec.key).isNotNull()).select(spec.key, "stage_id", *columns)

@@ -2,16 +2,19 @@
 
 Foreign keys may form cycles, in which case no order of tables or rows loads parents first. Both
 loads therefore judge all tables at once, against each other and the rows already stored.
+
+What one call is given is a *delivery*. It is stored as one staged change and then entered in a
+log, so running it again, finished or stopped, neither loses nor doubles a row.
 """
 
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from dialmart.constraints.checks import as_staged, digest, violations
+from dialmart.constraints.checks import already_claimed, as_staged, digest, violations
 from dialmart.constraints.declarations import (
     ALL_RULES,
     FOREIGN_KEY,
@@ -22,18 +25,23 @@ from dialmart.constraints.declarations import (
 )
 from dialmart.constraints.ordering import as_nodes, orphaning_steps
 from dialmart.constraints.serials import with_serial_ids
-from dialmart.operators.joins import lacking_match, lookup, union_all
+from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import checkpoint, materialise
 from dialmart.session import run_together
-from dialmart.sources.schemas import BIGINT, BOOLEAN, STRING, literal_rows, schema_of
+from dialmart.sources.schemas import BIGINT, BOOLEAN, STRING, conform, literal_rows, schema_of
 from dialmart.sources.staging import StagedChange
 from dialmart.sources.warehouse import Warehouse
 
 RULE = schema_of(table_name=STRING, rule=STRING, column_name=STRING)
 REPORT = schema_of(RULE, violations=BIGINT, loaded=BOOLEAN)
-QUARANTINED_ROW = schema_of(
-    table_name=STRING, stage_id=BIGINT, dropped_round=IntegerType(), staged_row=STRING
+DELIVERY = schema_of(delivery=IntegerType(), fingerprint=STRING, is_whole=BOOLEAN)
+_JUDGED = schema_of(
+    table_name=STRING, stage_id=BIGINT, row_id=BIGINT, verdict=STRING, dropped_round=IntegerType()
 )
+VERDICT = schema_of(_JUDGED, delivery=IntegerType())
+QUARANTINED_ROW = schema_of(_JUDGED, staged_row=STRING, delivery=IntegerType())
+
+LOADED, INVALID, TAKEN, ORPHAN = "loaded", "invalid", "taken", "orphan"
 
 _ROW = ["table_name", "stage_id"]
 
@@ -43,13 +51,16 @@ class BrokenRuleError(RuntimeError):
 
 
 class RuledTables:
-    """The stored tables of a set of declarations. `name` prefixes their report and quarantine."""
+    """The stored tables of a set of declarations. `name` prefixes the tables about them."""
 
     def __init__(self, warehouse: Warehouse, name: str, specs: Iterable[TableSpec]):
         self._warehouse = warehouse
         self._name = name
         self._tables = {spec: warehouse.table(spec.name, spec.schema) for spec in specs}
-        self._load = StagedChange(warehouse, name, self._append_new)
+        self._deliveries = warehouse.table(f"{name}_deliveries", DELIVERY)
+        self._verdicts = warehouse.table(f"{name}_verdicts", VERDICT, ["delivery"])
+        self._quarantine = warehouse.table(f"{name}_quarantine", QUARANTINED_ROW, ["delivery"])
+        self._load = StagedChange(warehouse, name, self._publish)
         self._load.finish()
 
     def read(self) -> Tables:
@@ -59,13 +70,18 @@ class RuledTables:
     def load_all_or_nothing(self, staged: Tables) -> DataFrame:
         """Append all staged rows if none breaks a rule; otherwise store none.
 
-        Writes and returns a report with one row per declared rule.
+        Writes and returns a report with one row per declared rule. A delivery that is already
+        stored whole is not held against itself, and is not stored again.
         """
+        fingerprint = _fingerprint(staged.values())
+        number, earlier = self._look_up(fingerprint)
         rows, stored = self._prepare(staged)
-        counts = checkpoint(violations(rows, stored=stored).groupBy(*RULE.names).count())
-        is_sound = counts.isEmpty()
-        if is_sound:
-            self._store(staged, rows)
+        found = violations(rows, stored=stored).where(F.lit(not (earlier and earlier.is_whole)))
+        counts = checkpoint(found.groupBy(*RULE.names).count())
+        is_sound = earlier.is_whole if earlier else counts.isEmpty()
+        if is_sound and not earlier:
+            verdicts = rows.withColumns({"verdict": F.lit(LOADED), "dropped_round": F.lit(None)})
+            self._store(staged, verdicts.withColumnRenamed("key", "row_id"), number, fingerprint)
 
         declared = [(spec.name, *rule) for spec in staged for rule in spec.rules]
         report = self._warehouse.table(f"{self._name}_report", REPORT)
@@ -77,27 +93,28 @@ class RuledTables:
         return report.read()
 
     def load_what_is_sound(self, staged: Tables) -> DataFrame:
-        """Append the rows that can stay, and quarantine the others as JSON.
-
-        A row that breaks a rule other than a foreign key has `dropped_round` 0. Dropping it
-        orphans others, which have 1, and so on. Returns that number, or null, for every row.
+        """`load_delivery`, returning for every row its `dropped_round` and whether it is `loaded`."""
+        loaded = (F.col("verdict") == LOADED).alias("loaded")
+        return self.load_delivery(staged).select(*_ROW, "dropped_round", loaded)
+
+    def load_delivery(
+        self, staged: Tables, number: int | None = None, strays: DataFrame | None = None
+    ) -> DataFrame:
+        """Append the rows that can stay, quarantine the others as JSON, and give all verdicts.
+
+        A row is `invalid` if, within the delivery, it breaks a rule other than a foreign key, or if
+        it is among the `strays`, which name no known table. It is `taken` if a stored row has its
+        key or a unique value; stored rows never change. Both have `dropped_round` 0. An `orphan`
+        has lost a parent in the round before its own. Without a `number`, a delivery is known by
+        its content.
         """
-        verdicts = materialise(_with_dropped_round(*self._prepare(staged)))
-        dropped = F.col("dropped_round").isNotNull()
-        as_json = union_all(
-            rows.select(
-                F.lit(spec.name).alias("table_name"),
-                "stage_id",
-                F.to_json(F.struct("*")).alias("staged_row"),
-            )
-            for spec, rows in staged.items()
-        )
-        quarantine = self._warehouse.table(f"{self._name}_quarantine", QUARANTINED_ROW)
-        newly_dropped = lacking_match(verdicts.where(dropped), quarantine.read(), _ROW)
-        quarantine.insert(as_json.join(newly_dropped, _ROW).select(*QUARANTINED_ROW.names))
-        self._store(staged, verdicts.where(~dropped))
+        fingerprint = _fingerprint([*staged.values(), *([] if strays is None else [strays])])
+        number, earlier = self._look_up(fingerprint, number)
+        if not earlier:
+            verdicts = materialise(_judge(*self._prepare(staged)))
+            self._store(staged, verdicts, number, fingerprint, strays)
         self.confirm()
-        return verdicts.select(*_ROW, "dropped_round", (~dropped).alias("loaded"))
+        return self._verdicts.read().where(F.col("delivery") == number)
 
     def confirm(self) -> None:
         """Test every rule on the stored tables, and raise `BrokenRuleError` if one is broken."""
@@ -111,29 +128,81 @@ class RuledTables:
         stored = digest(as_staged(filled), {PRIMARY_KEY, UNIQUE}) if filled else None
         return with_serial_ids(checkpoint(digest(staged)), stored), stored
 
-    def _store(self, staged: Tables, chosen: DataFrame) -> None:
-        """Append the staged rows that the digest `chosen` lists, under the keys it gives them."""
-        frames = {}
+    def _look_up(self, fingerprint: str, number: int | None = None) -> tuple[int, Row | None]:
+        """The delivery's number, and its entry in the log if it has been stored."""
+        log = self._deliveries.read()
+        entries = log.collect() if log.inputFiles() else []
+        if number is None:
+            unused = 1 + max((entry.delivery for entry in entries), default=0)
+            number = min((e.delivery for e in entries if e.fingerprint == fingerprint), default=unused)
+        earlier = next((entry for entry in entries if entry.delivery == number), None)
+        if earlier and earlier.fingerprint != fingerprint:
+            raise ValueError(f"delivery {number} has been loaded before, with other rows")
+        return number, earlier
+
+    def _store(
+        self,
+        staged: Tables,
+        verdicts: DataFrame,
+        number: int,
+        fingerprint: str,
+        strays: DataFrame | None = None,
+    ) -> None:
+        """Store each staged row where its verdict sends it, under the key that this gives it."""
+        is_loaded, as_json = F.col("verdict") == LOADED, F.to_json(F.struct("*")).alias("staged_row")
+        frames, sent = {}, []
         for spec, rows in staged.items():
-            keys = chosen.where(F.col("table_name") == spec.name).select("stage_id", "key")
-            keyed = rows.drop(spec.key).join(keys.toDF("stage_id", spec.key), "stage_id")
+            keys = verdicts.where(is_loaded & (F.col("table_name") == spec.name))
+            keys = keys.select("stage_id", F.col("row_id").alias(spec.key))
+            keyed = rows.drop(spec.key).join(keys, "stage_id")
             frames[spec.name] = spec.with_stored_values(keyed).select(*spec.schema.names)
-        self._load.apply(frames)
-
-    def _append_new(self, **frames: DataFrame) -> None:
+            sent.append(rows.select(F.lit(spec.name).alias("table_name"), "stage_id", as_json))
+
+        quarantine = union_all(sent).join(verdicts.where(~is_loaded), _ROW)
+        if strays is not None:
+            refused = {"verdict": F.lit(INVALID), "dropped_round": F.lit(0)}
+            strays = strays.select(*_ROW, as_json).withColumns(refused)
+            verdicts, quarantine = union_all([verdicts, strays]), union_all([quarantine, strays])
+        for table, rows in ((self._verdicts, verdicts), (self._quarantine, quarantine)):
+            frames[table.name] = conform(rows.withColumn("delivery", F.lit(number)), table.schema)
+        self._load.apply(frames, number=number, fingerprint=fingerprint)
+
+    def _publish(self, number: int, fingerprint: str, **frames: DataFrame) -> None:
         def append(spec: TableSpec) -> None:
             table = self._tables[spec]
             table.insert(frames[spec.name].join(table.read(), spec.key, "left_anti"))
 
-        loaded = [spec for spec in self._tables if spec.name in frames]
-        run_together(self._warehouse.spark, [partial(append, spec) for spec in loaded])
+        writes = [partial(append, spec) for spec in self._tables if spec.name in frames]
+        writes += [partial(t.overwrite, frames[t.name]) for t in (self._verdicts, self._quarantine)]
+        run_together(self._warehouse.spark, writes)
+        if not self._look_up(fingerprint, number)[1]:
+            is_whole = frames[self._quarantine.name].isEmpty()
+            self._deliveries.insert_values(number, fingerprint, is_whole)
 
 
-def _with_dropped_round(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _judge(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """A row falls one step after the first of its parents does, which is a shortest path."""
-    unsound = violations(rows, ALL_RULES - {FOREIGN_KEY}, stored).select(*_ROW).distinct()
-    judged = lookup(rows, unsound.withColumn("at_once", F.lit(0)), _ROW)
-    judged = as_nodes(judged.select(*_ROW, "key", "links", "at_once"))
+    faults = [violations(rows, ALL_RULES - {FOREIGN_KEY}).withColumn("at_once", F.lit(INVALID))]
+    if stored is not None:
+        faults.append(already_claimed(rows, stored).withColumn("at_once", F.lit(TAKEN)))
+    first_fault = F.when(F.bool_or(F.col("at_once") == INVALID), INVALID).otherwise(TAKEN)
+    refused = union_all(faults).groupBy(*_ROW).agg(first_fault.alias("at_once"))
+
+    judged = as_nodes(lookup(rows, refused, _ROW).select(*_ROW, "key", "links", "at_once"))
     fallen = orphaning_steps(judged.where(F.col("at_once").isNull()), stored)
-    dropped_round = F.coalesce("at_once", "hops").cast("int").alias("dropped_round")
-    return judged.join(fallen, "node", "left").select(*_ROW, "key", dropped_round)
+    later = F.when(F.col("hops").isNull(), LOADED).otherwise(ORPHAN)
+    return judged.join(fallen, "node", "left").select(
+        *_ROW,
+        F.col("key").alias("row_id"),
+        F.coalesce("at_once", later).alias("verdict"),
+        F.when(F.col("at_once").isNull(), F.col("hops")).otherwise(0).alias("dropped_round"),
+    )
+
+
+def _fingerprint(frames: Iterable[DataFrame]) -> str:
+    """Tells deliveries apart, in whatever order their rows come. No table repeats a `stage_id`."""
+    hashes = union_all(
+        rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in frames
+    )
+    count, checksum = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
+    return f"{count}:{checksum}"

@@ -2,6 +2,8 @@
 
 import math
 import os
+import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,14 +18,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dialmart.academy.tables import ACADEMY
+from dialmart.academy.tables import ACADEMY, MIXED_DELIVERY
 from dialmart.sources.schemas import DELIVERED_SCHEMAS
 from dialmart.sources.warehouse import Warehouse
 
-SCHEMAS = {**DELIVERED_SCHEMAS, **{spec.name: spec.staged_schema for spec in ACADEMY}}
+SCHEMAS = {
+    **DELIVERED_SCHEMAS,
+    **{spec.name: spec.staged_schema for spec in ACADEMY},
+    "academy_next": MIXED_DELIVERY,
+}
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -82,6 +90,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
 
 
+def kinds_of(result: pa.Table) -> list[str]:
+    """The columns' types without their widths, on which Spark and DuckDB need not agree."""
+    names = (re.sub(r"decimal128\(38, 0\)", "int", str(field.type)) for field in result.schema)
+    return [re.sub(r"^large_|(?<=int)\d+|\[.*", "", name) for name in names]
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names
@@ -102,7 +116,7 @@ def brute_force_clusters(members: list[tuple]) -> list[tuple]:
 
 def seen_from_a_new_catalog(warehouse: Warehouse) -> Warehouse:
     """The same folder with no table known, as a new process without a metastore finds it."""
-    return Warehouse.open(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
+    return Warehouse.open(warehouse.spark, f"again_{uuid.uuid4().hex}", warehouse.location)
 
 
 class Stopped(Exception):

@@ -100,7 +100,7 @@ def test_a_cascade_drops_orphans_in_turn_and_quarantines_them(spark, warehouse,
     dropped = [("estudiantes", 2, 0), ("bootcamps", 1, 1), ("estudiantes", 1, 2), ("pagos", 1, 3)]
     quarantine = warehouse.read("academy_quarantine")
     assert_same_rows(verdicts.where("NOT loaded").drop("loaded"), dropped)
-    assert_same_rows(quarantine.drop("staged_row"), dropped)
+    assert_same_rows(quarantine.select("table_name", "stage_id", "dropped_round"), dropped)
     payment = quarantine.where("table_name = 'pagos'").first()
     assert json.loads(payment.staged_row)["monto"] == "0.005"
     assert sizes(RuledTables(warehouse, "academy", ACADEMY)) == dict(
