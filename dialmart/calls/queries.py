@@ -85,7 +85,7 @@ def repeat_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placeholder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder, null and known values in the detail table's identity columns."""
-    return detail.placeholder_counts(detail.flatten(*read_call_tables(spark, data_dir)))
+    return detail.placeholder_counts(read_call_tables(spark, data_dir))
 
 
 def clean_integer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Call and module rows in the forms that most jobs start from."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.functions.conditions import none_null
+from dialmart.functions.dates import DAY
 from dialmart.functions.text import is_known
 from dialmart.operators.joins import lookup
 from dialmart.operators.ordered import position_block, with_neighbours
@@ -33,9 +36,9 @@ def routing_group(label: str = "vdn_label") -> Column:
     ).alias("vdn_aggregation")
 
 
-def by_call_id(column: str = "ivr_id") -> Layout:
-    """Partitions for rows known only by call id. Most ids are epoch seconds: about a day each."""
-    return by_id_range(column, width=86_400)
+def by_call_id(column: str = "ivr_id", span: timedelta = DAY) -> Layout:
+    """Partitions for rows known only by call id. Most ids are epoch seconds: a `span` of each."""
+    return by_id_range(column, width=round(span.total_seconds()))
 
 
 def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:

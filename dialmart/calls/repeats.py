@@ -32,10 +32,12 @@ def with_repeat_flags(
     return flagged.drop("_line")
 
 
-def repeat_flags(calls: DataFrame) -> DataFrame:
-    """Per `ivr_id`: did another call from its phone start within 24 hours before, and after?"""
-    flagged = with_repeat_flags(distinct_calls(calls, "phone_number", "start_date"))
-    return flagged.select("ivr_id", *REPEAT_FLAGS)
+def repeat_flags(
+    calls: DataFrame, horizon: timedelta = DAY, ignore_phones: Sequence[str] = ()
+) -> DataFrame:
+    """Per `ivr_id`: did another call from its phone start within `horizon` before, and after?"""
+    timed = distinct_calls(calls, "phone_number", "start_date")
+    return with_repeat_flags(timed, horizon, ignore_phones).select("ivr_id", *REPEAT_FLAGS)
 
 
 def forward_only_flags(calls: DataFrame) -> DataFrame:

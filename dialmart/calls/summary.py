@@ -1,5 +1,8 @@
 """The summary table: one row per call, with all its indicators."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from dialmart.calls.indicators import (
 )
 from dialmart.calls.records import routing_group
 from dialmart.calls.repeats import CALLED_AFTER, CALLED_BEFORE, repeat_flags
+from dialmart.functions.dates import DAY
 from dialmart.functions.numbers import decimal_text, round_to_bigint
 from dialmart.operators.joins import with_attributes
 from dialmart.sources.datasets import CallTables
@@ -19,7 +23,11 @@ from dialmart.sources.schemas import CALL, CALL_KEY, SUMMARY
 
 
 def summarise(
-    tables: CallTables, among: DataFrame | None = None, forward_only: bool = False
+    tables: CallTables,
+    among: DataFrame | None = None,
+    forward_only: bool = False,
+    horizon: timedelta = DAY,
+    ignore_phones: Sequence[str] = (),
 ) -> DataFrame:
     """The 20 summary columns for every call.
 
@@ -28,9 +36,10 @@ def summarise(
     built. `masiva_lg` is null for a call without modules.
 
     When `tables` holds only some calls, `among` must hold those and their neighbours in time.
-    With `forward_only` both repeat flags look forward, as in older reports.
+    With `forward_only` both repeat flags look forward, as in older reports. They look as far as
+    `horizon`, and stay 0 for the `ignore_phones`.
     """
-    repeats = repeat_flags(tables.calls if among is None else among)
+    repeats = repeat_flags(tables.calls if among is None else among, horizon, ignore_phones)
     if forward_only:
         repeats = repeats.withColumn(CALLED_BEFORE, F.col(CALLED_AFTER))
     facts = [step_facts(tables), outage_flags(tables.modules), repeats]

@@ -63,13 +63,18 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "warehouse":
         command.add_argument("--database", help="where to keep the tables (default: a scratch one)")
         command.add_argument("--location", help="the folder of that database")
-    else:
-        command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
-            type=_instant if parameter.annotation is datetime else parameter.annotation,
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+        return
+    special = {
+        datetime: {"type": _instant},
+        bool: {"action": argparse.BooleanOptionalAction},
+        Sequence[str]: {"nargs": "*"},
+    }
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        default=parameter.default,
+        help="default: %(default)s",
+        **special.get(parameter.annotation, {"type": parameter.annotation}),
+    )
 
 
 def _instant(text: str) -> datetime:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.academy.tables import PAYMENTS, read_staged
-from dialmart.calls.detail import calls_of, flatten, with_detail_names
+from dialmart.calls.detail import calls_of, with_detail_names
 from dialmart.calls.indicators import (
     DOCUMENT_LOOKUP,
     IDENTITIES,
@@ -24,8 +24,10 @@ from dialmart.functions.aggregates import all_known, any_match, first_known
 from dialmart.functions.dates import DAY, HOUR, date_id, shifted
 from dialmart.functions.numbers import clean_integer, decimal_text, round_to_bigint
 from dialmart.operators.joins import union_all, with_attributes, with_children
-from dialmart.operators.proximity import flag_near_events
+from dialmart.operators.proximity import flag_events_in_band
 from dialmart.plans.loading import attach_sources
+from dialmart.plans.marts import DETAIL_TABLE, build_detail
+from dialmart.scratch import checkpoint
 from dialmart.sources.datasets import (
     read_call_tables,
     read_calls,
@@ -141,8 +143,11 @@ def modules_with_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quick_redials(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """Per call, whether its phone also rang within `minutes` before it, and after it."""
     calls = distinct_calls(read_calls(spark, data_dir), "phone_number", "start_date")
-    horizon, names = timedelta(minutes=minutes), ("is_redial", "was_redialled")
-    return flag_near_events(calls, ["phone_number"], "start_date", "ivr_id", horizon, names)
+    now, horizon = timedelta(0), timedelta(minutes=minutes)
+    for name, band in {"is_redial": (-horizon, now), "was_redialled": (now, horizon)}.items():
+        known = checkpoint(calls)
+        calls = flag_events_in_band(known, ["phone_number"], "start_date", "ivr_id", band, name)
+    return calls
 
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +158,14 @@ def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_attributes(tables.calls.select("ivr_id", "ivr_result"), attributes, CALL_KEY)
 
 
-def calls_in_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail table collapsed back to one row per call."""
-    return calls_of(flatten(*read_call_tables(spark, data_dir)))
+def calls_in_detail(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The stored detail table collapsed back to one row per call; it is built if there is none."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if warehouse.find(DETAIL_TABLE) is None:
+        build_detail(warehouse, attach_sources(warehouse, data_dir))
+    return calls_of(warehouse.read(DETAIL_TABLE))
 
 
 def first_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The stored tables that corrections keep up to date."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from dialmart.calls.fixes import (
@@ -10,22 +12,26 @@ from dialmart.calls.fixes import (
     version_history,
 )
 from dialmart.calls.records import by_call_id
+from dialmart.functions.dates import DAY
 from dialmart.operators.joins import having_match
 from dialmart.sources.partitioned import PartitionedTable
 from dialmart.sources.schemas import CALL_KEY
 from dialmart.sources.warehouse import Table, Warehouse
 
 
-def corrected_calls(warehouse: Warehouse, name: str = "ivr_calls_corrected") -> PartitionedTable:
+def corrected_calls(
+    warehouse: Warehouse, name: str = "ivr_calls_corrected", span: timedelta = DAY
+) -> PartitionedTable:
     """The merged calls, stored by id: a fix may move a call to another day, but not another id."""
-    return PartitionedTable(warehouse, name, CORRECTED_CALL, by_call_id())
+    return PartitionedTable(warehouse, name, CORRECTED_CALL, by_call_id(span=span))
 
 
 def merge_fixes(corrected: PartitionedTable, calls: DataFrame, fixes: DataFrame) -> None:
     """Merge exported calls and fixes into the table. Their order and repeats don't matter."""
     arrived = exported_states(calls).unionByName(fixed_states(fixes))
     stored = having_match(corrected.read_beside(arrived), arrived, CALL_KEY)
-    corrected.upsert(latest_states(arrived.unionByName(stored)), CALL_KEY)
+    merged = latest_states(arrived.unionByName(stored)).select(stored.columns)
+    corrected.upsert(merged.exceptAll(stored), CALL_KEY)
 
 
 def build_history(warehouse: Warehouse, calls: DataFrame, fixes: DataFrame) -> Table:

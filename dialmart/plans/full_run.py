@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from dialmart.calls.summary import row_and_call_counts
 from dialmart.operators.joins import union_all
-from dialmart.operators.picks import latest_per_key
-from dialmart.plans.loading import LINE_TABLES, QUARANTINE, load_lines, source_tables
+from dialmart.plans.loading import (
+    LOADED_TABLES,
+    QUARANTINE,
+    load_lines,
+    one_record_per_call,
+    source_tables,
+    stage_log,
+)
 from dialmart.plans.marts import DETAIL_TABLE, SUMMARY_TABLE, build_detail, build_summary
-from dialmart.sources.schemas import CALL_KEY, DETAIL, SOURCE_SCHEMAS, STRING, SUMMARY, schema_of
+from dialmart.sources.schemas import DETAIL, SOURCE_SCHEMAS, SUMMARY
 from dialmart.sources.warehouse import Warehouse
 
-FINISHED_STAGE = schema_of(input_fingerprint=STRING, stage=STRING)
-
 
 def run_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Build every table from `lines`, and return the rows and calls that each then holds.
@@ -22,7 +26,8 @@ def run_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Every stage replaces its own tables and is then noted in `finished_stages`. Started again on
     the same lines, a run goes on after the last finished stage; on other lines it starts over.
     """
-    for name, schema in {**LINE_TABLES, DETAIL_TABLE: DETAIL, SUMMARY_TABLE: SUMMARY}.items():
+    for name, schema in {**LOADED_TABLES, DETAIL_TABLE: DETAIL, SUMMARY_TABLE: SUMMARY}.items():
+        warehouse.detach(name)
         warehouse.table(name, schema)
     stages = {
         "sources": partial(load_lines, warehouse, lines),
@@ -30,7 +35,7 @@ def run_warehouse(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         "summary": partial(_summary_stage, warehouse),
     }
     fingerprint = _fingerprint(lines)
-    log = warehouse.table("finished_stages", FINISHED_STAGE)
+    log = stage_log(warehouse)
     finished = {row.stage for row in log.read().collect() if row.input_fingerprint == fingerprint}
     if not finished:
         log.truncate()
@@ -55,10 +60,7 @@ def _detail_stage(warehouse: Warehouse) -> None:
 
 
 def _summary_stage(warehouse: Warehouse) -> None:
-    """In raw files, two lines may say different things about one call. The later one counts."""
-    sources = source_tables(warehouse)
-    calls = latest_per_key(sources.calls, CALL_KEY, ["line_id"])
-    build_summary(warehouse, sources._replace(calls=calls))
+    build_summary(warehouse, one_record_per_call(source_tables(warehouse)))
 
 
 def _fingerprint(lines: DataFrame) -> str:

@@ -4,19 +4,30 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dialmart.operators.picks import latest_per_key
 from dialmart.session import run_together
 from dialmart.sources.datasets import CallTables, table_path
 from dialmart.sources.files import read_files
 from dialmart.sources.lines import REJECTED_LINE, accepted_rows, judge_lines, rejected_lines
-from dialmart.sources.schemas import BIGINT, DELIVERED_SCHEMAS, SOURCE_SCHEMAS, schema_of
+from dialmart.sources.schemas import (
+    BIGINT,
+    CALL_KEY,
+    DELIVERED_SCHEMAS,
+    SOURCE_SCHEMAS,
+    STRING,
+    schema_of,
+)
+from dialmart.sources.staging import StagedChange
 from dialmart.sources.warehouse import Table, Warehouse
 
 QUARANTINE = "quarantine"
 
-# The tables that raw lines go to. Each row keeps its `line_id`, which leads back to its file.
-LINE_TABLES = {
-    **{name: schema_of(schema_of(line_id=BIGINT), row) for name, row in SOURCE_SCHEMAS.items()},
+# Both loaders fill the same tables. A row from a raw line has no `exported_at`, but a `line_id`,
+# which leads back to its file.
+LOADED_TABLES = {
+    **{name: schema_of(DELIVERED_SCHEMAS[name], line_id=BIGINT) for name in SOURCE_SCHEMAS},
     QUARANTINE: REJECTED_LINE,
 }
 
@@ -26,22 +37,47 @@ def source_tables(warehouse: Warehouse) -> CallTables:
     return CallTables(*map(warehouse.read, SOURCE_SCHEMAS))
 
 
+def stored_sources(warehouse: Warehouse) -> CallTables | None:
+    """The source tables, if loads in this or an earlier session have stored all three."""
+    return source_tables(warehouse) if not _unloaded(warehouse) else None
+
+
 def attach_sources(warehouse: Warehouse, data_dir: str) -> CallTables:
-    """Make the Parquet files of a data folder the source tables, without copying them."""
-    for name in SOURCE_SCHEMAS:
+    """The source tables. Any that was never loaded is a view of the data folder's Parquet files."""
+    for name in _unloaded(warehouse):
         warehouse.attach(name, DELIVERED_SCHEMAS[name], table_path(data_dir, name))
     return source_tables(warehouse)
 
 
-def load_files(warehouse: Warehouse, paths: Mapping[str, str], file_format: str) -> None:
-    """Fill each named table from its CSV or Parquet files. A malformed record fails the load."""
+def one_record_per_call(sources: CallTables) -> CallTables:
+    """In raw files, two lines may say different things about one call. The later one counts."""
+    calls, is_raw = sources.calls, F.col("line_id").isNotNull()
+    if "line_id" not in calls.columns:
+        return sources
+    latest = latest_per_key(calls.where(is_raw), CALL_KEY, ["line_id"])
+    return sources._replace(calls=calls.where(~is_raw).unionByName(latest))
+
+
+def stage_log(warehouse: Warehouse) -> Table:
+    """The stages that a run from raw lines has finished. Any other load of the sources empties it."""
+    return warehouse.table("finished_stages", schema_of(input_fingerprint=STRING, stage=STRING))
 
-    def load(name: str, path: str) -> None:
-        schema = DELIVERED_SCHEMAS[name]
-        rows = read_files(warehouse.spark, path, schema, file_format)
-        warehouse.table(name, schema).overwrite(rows)
 
-    run_together(warehouse.spark, [partial(load, name, path) for name, path in paths.items()])
+def load_files(
+    warehouse: Warehouse, paths: Mapping[str, str], file_format: str, multi_line: bool = True
+) -> None:
+    """Fill each named table from its CSV or Parquet files.
+
+    All files are parsed before any table is touched, so a malformed record changes nothing.
+    """
+    load = _file_load(warehouse)
+    load.finish()
+    load.apply(
+        {
+            name: read_files(warehouse.spark, path, DELIVERED_SCHEMAS[name], file_format, multi_line)
+            for name, path in paths.items()
+        }
+    )
 
 
 def load_lines(
@@ -51,13 +87,13 @@ def load_lines(
 
     The tables are replaced, so a second run adds no rows.
     """
+    _file_load(warehouse).finish()
     judged = judge_lines(lines)
-
-    def load(name: str) -> None:
-        warehouse.table(name, LINE_TABLES[name]).overwrite(accepted_rows(judged, name))
-
-    loads = [partial(load, name) for name in tables]
-    run_together(warehouse.spark, [*loads, partial(quarantine_lines, warehouse, judged)])
+    accepted = {name: accepted_rows(judged, name) for name in tables}
+    run_together(
+        warehouse.spark,
+        [partial(_replace, warehouse, **accepted), partial(quarantine_lines, warehouse, judged)],
+    )
 
 
 def quarantine_lines(warehouse: Warehouse, judged: DataFrame) -> Table:
@@ -65,3 +101,25 @@ def quarantine_lines(warehouse: Warehouse, judged: DataFrame) -> Table:
     quarantine = warehouse.table(QUARANTINE, REJECTED_LINE)
     quarantine.overwrite(rejected_lines(judged))
     return quarantine
+
+
+def _file_load(warehouse: Warehouse) -> StagedChange:
+    return StagedChange(warehouse, "source_files", partial(_replace, warehouse))
+
+
+def _replace(warehouse: Warehouse, **frames: DataFrame) -> None:
+    def replace(name: str, rows: DataFrame) -> None:
+        absent = set(LOADED_TABLES[name].names) - set(rows.columns)
+        warehouse.detach(name)
+        table = warehouse.table(name, LOADED_TABLES[name])
+        table.overwrite(rows.withColumns(dict.fromkeys(absent, F.lit(None))))
+
+    log = stage_log(warehouse)
+    if log.read().inputFiles():
+        log.truncate()
+    run_together(warehouse.spark, [partial(replace, *frame) for frame in frames.items()])
+
+
+def _unloaded(warehouse: Warehouse) -> list[str]:
+    _file_load(warehouse).finish()
+    return [n for n in SOURCE_SCHEMAS if warehouse.kind(n) == "VIEW" or warehouse.find(n) is None]

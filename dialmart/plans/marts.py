@@ -24,10 +24,13 @@ def build_detail(warehouse: Warehouse, sources: CallTables) -> Table:
     return detail
 
 
-def build_summary(warehouse: Warehouse, sources: CallTables) -> Table:
-    """Create `ivr_summary`, or empty it, fill it, and make sure that no call is there twice."""
+def build_summary(warehouse: Warehouse, sources: CallTables, **repeat_options) -> Table:
+    """Create `ivr_summary`, or empty it, fill it, and make sure that no call is there twice.
+
+    The options are those of `summarise`.
+    """
     summary = warehouse.table(SUMMARY_TABLE, SUMMARY)
-    reload_summary(summary, summarise(sources))
+    reload_summary(summary, summarise(sources, **repeat_options))
     return summary
 
 

@@ -1,6 +1,7 @@
 """The warehouse jobs, run on a data folder. Tables go to `warehouse`, or to a scratch one."""
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from dialmart.calls.detail import flatten
 from dialmart.calls.fixes import known_at, remaining_calls
 from dialmart.calls.summary import summarise
-from dialmart.plans import corrections, loading, marts, refresh
+from dialmart.plans import corrections, loading, marts, refresh, replay, star
 from dialmart.plans.full_run import run_warehouse
 from dialmart.quality.delivery import column_profiles
 from dialmart.scratch import checkpoint
@@ -16,6 +17,7 @@ from dialmart.sources.datasets import CallTables, read_call_tables, read_calls,
 from dialmart.sources.lines import judge_lines
 from dialmart.sources.schemas import (
     BIGINT,
+    CALL,
     SOURCE_SCHEMAS,
     STRING,
     SUMMARY,
@@ -24,9 +26,9 @@ from dialmart.sources.schemas import (
 )
 from dialmart.sources.warehouse import Warehouse
 
-# A refresh applies the rows exported from this instant on. An empty table is first built from the
-# rows exported before it.
+# A table that has never been built is first built from the rows exported before this instant.
 LAST_BUILD = datetime(2024, 4, 1, tzinfo=timezone.utc)
+REPLAY_STAGES = ("load", *replay.LATER_STAGES)
 
 
 def load_source_tables(
@@ -34,12 +36,12 @@ def load_source_tables(
     data_dir: str,
     input_format: str = "parquet",
     warehouse: Warehouse | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load calls, modules and steps from `<table>.parquet` or `<table>.csv`, and profile them."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    paths = {name: f"{data_dir}/{name}.{input_format}" for name in SOURCE_SCHEMAS}
-    loading.load_files(warehouse, paths, input_format)
-    return column_profiles(loading.source_tables(warehouse))
+    loading.load_files(warehouse, _source_files(data_dir, input_format), input_format, multi_line)
+    return column_profiles(loading.source_tables(warehouse).each(lambda rows: rows.drop("line_id")))
 
 
 def load_call_files(
@@ -49,7 +51,7 @@ def load_call_files(
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "ivr_file_lines")
     loading.load_lines(warehouse, lines.where(F.col("source_table") == "ivr_calls"), ["ivr_calls"])
-    return warehouse.read("ivr_calls")
+    return warehouse.read("ivr_calls").select("line_id", *CALL.names)
 
 
 def file_line_rejects(
@@ -64,17 +66,60 @@ def file_line_rejects(
 def ivr_detail(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the detail table: calls, modules and steps side by side, with date keys."""
+    """Build the detail table: calls, modules and steps side by side, with date keys.
+
+    It reads the database's source tables, and the data folder only where none has been loaded.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return marts.build_detail(warehouse, loading.attach_sources(warehouse, data_dir)).read()
 
 
 def ivr_summary(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    forward_only: bool = False,
+    horizon_hours: float = 24,
+    ignore_phones: Sequence[str] = (),
+) -> DataFrame:
+    """Build the summary table: per call, its routing group, its customer and its five flags.
+
+    It reads the database's source tables, and the data folder only where none has been loaded.
+    """
+    if warehouse:
+        sources = loading.one_record_per_call(loading.attach_sources(warehouse, data_dir))
+    else:
+        warehouse, sources = Warehouse.scratch(spark), read_call_tables(spark, data_dir)
+    horizon = timedelta(hours=horizon_hours)
+    return marts.build_summary(
+        warehouse, sources, forward_only=forward_only, horizon=horizon, ignore_phones=ignore_phones
+    ).read()
+
+
+def warehouse_script_replay(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    input_format: str = "parquet",
+    stages: Sequence[str] = REPLAY_STAGES,
+) -> DataFrame:
+    """Build the warehouse as older reports knew it, all stages or some, and give its summary."""
+    if unknown := set(stages) - set(REPLAY_STAGES):
+        raise ValueError(f"the stages are {REPLAY_STAGES}, not {sorted(unknown)}")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if "load" in stages:
+        loading.load_files(warehouse, _source_files(data_dir, input_format), input_format)
+    for name, stage in replay.LATER_STAGES.items():
+        if name in stages:
+            stage(warehouse)
+    return warehouse.table(marts.SUMMARY_TABLE, SUMMARY).read()
+
+
+def call_star_schema(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the summary table: per call, its routing group, its customer and its five flags."""
-    sources = read_call_tables(spark, data_dir)
-    return marts.build_summary(warehouse or Warehouse.scratch(spark), sources).read()
+    """Store the calls as facts with date, caller, service and profile dimensions."""
+    return star.build_star(warehouse or Warehouse.scratch(spark), read_calls(spark, data_dir)).read()
 
 
 def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +151,15 @@ def detail_daily_backfill(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Refresh the detail table day by day, and give each day's rows before and after."""
-    sources = read_call_tables(spark, data_dir)
-    earlier, arrived = _split_by_export(sources, last_build)
-    detail = refresh.daily_detail(warehouse or Warehouse.scratch(spark))
-    if not detail.partitions():
+    warehouse, sources = warehouse or Warehouse.scratch(spark), read_call_tables(spark, data_dir)
+    detail = refresh.daily_detail(warehouse)
+
+    def build(earlier: CallTables) -> None:
         detail.overwrite(flatten(*earlier))
-    before = checkpoint(detail.partition_sizes("rows_before"))
-    days = refresh.refresh_detail(detail, sources, arrived)
+
+    with refresh.new_exports(warehouse, detail.name, sources, build, last_build) as arrived:
+        before = checkpoint(detail.partition_sizes("rows_before"))
+        days = refresh.refresh_detail(detail, sources, arrived)
     return before.join(detail.partition_sizes("rows_after"), "day_id", "right").withColumns(
         {"rows_before": F.zeroifnull("rows_before"), "rewritten": detail.layout.within(days)}
     )
@@ -125,12 +172,14 @@ def summary_incremental_refresh(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Refresh the summary table, and tell for each call whether it is new, revised or the same."""
-    sources = read_call_tables(spark, data_dir)
-    earlier, arrived = _split_by_export(sources, last_build)
-    summary = refresh.daily_summary(warehouse or Warehouse.scratch(spark))
-    if not summary.partitions():
+    warehouse, sources = warehouse or Warehouse.scratch(spark), read_call_tables(spark, data_dir)
+    summary = refresh.daily_summary(warehouse)
+
+    def build(earlier: CallTables) -> None:
         summary.overwrite(summarise(earlier))
-    changes = refresh.refresh_summary(summary, sources, arrived)
+
+    with refresh.new_exports(warehouse, summary.name, sources, build, last_build) as arrived:
+        changes = refresh.refresh_summary(summary, sources, arrived)
     flags = summary.read().select("ivr_id", *refresh.SUMMARY_FLAGS)
     return flags.join(changes, "ivr_id", "left").fillna({"change_kind": "same"})
 
@@ -159,6 +208,5 @@ def calls_as_of(spark: SparkSession, data_dir: str, instant: datetime = LAST_BUI
     return known_at(read_calls(spark, data_dir), fixes, instant)
 
 
-def _split_by_export(sources: CallTables, instant: datetime) -> tuple[CallTables, CallTables]:
-    is_earlier = F.col("exported_at") < instant
-    return sources.each(lambda t: t.where(is_earlier)), sources.each(lambda t: t.where(~is_earlier))
+def _source_files(data_dir: str, input_format: str) -> dict[str, str]:
+    return {name: f"{data_dir}/{name}.{input_format}" for name in SOURCE_SCHEMAS}

@@ -50,6 +50,33 @@ IVR_SUMMARY = f"""
     ) flags ON calls_ivr_id = ivr_id
 """
 
+WAREHOUSE_SCRIPT_REPLAY = f"""
+    SELECT summary.* REPLACE (cause_recall_phone_24H AS repeated_phone_24H)
+    FROM ({IVR_SUMMARY}) summary JOIN (SELECT {ID_TEXT} AS id FROM ivr_calls) ON id = ivr_id
+"""
+
+
+def _members(*columns: str) -> str:
+    listed, missing = ", ".join(columns), f"coalesce({', '.join(columns)}) IS NULL"
+    order = ", ".join(f"{column} NULLS FIRST" for column in columns)
+    return f"""
+        SELECT [{listed}] AS member, if({missing}, -999999,
+            row_number() OVER (PARTITION BY {missing} ORDER BY min(exported_at), {order})) AS key
+        FROM ivr_calls GROUP BY {listed}
+    """
+
+
+CALL_STAR_SCHEMA = f"""
+    SELECT ivr_id, {DAY_ID} AS start_date_id,
+           {DAY_ID.replace("start_date", "end_date")} AS end_date_id, caller.key AS caller_key,
+           service.key AS service_key, profile.key AS profile_key, ivr_result, total_duration
+    FROM ({DISTINCT_CALLS})
+    JOIN ({_members("phone_number")}) caller ON caller.member IS NOT DISTINCT FROM [phone_number]
+    JOIN ({_members("vdn_label")}) service ON service.member IS NOT DISTINCT FROM [vdn_label]
+    JOIN ({_members("customer_segment", "ivr_language")}) profile
+      ON profile.member IS NOT DISTINCT FROM [customer_segment, ivr_language]
+"""
+
 SUMMARY_DUPLICATE_CHECK = """
     SELECT stage, loads * calls AS total_registros, calls AS llamadas_unicas,
            loads * calls <> calls AS has_duplicates

@@ -18,9 +18,14 @@ _CSV_DIALECT = {
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType, file_format: str, multi_line: bool = True
 ) -> DataFrame:
-    """Files with a declared schema. A malformed record or a wrong column fails the job."""
+    """Files with a declared schema. A malformed record or a wrong column fails the job.
+
+    A CSV file's lines may end in LF or in CRLF; inside quotes, its own line end reads as LF. With
+    line breaks inside quotes a file can only be read from its start, by one task. Where there are
+    none, turn `multi_line` off, and large files are read in splits.
+    """
     _require_known(file_format)
     if file_format == "parquet":
         absent = set(schema.names) - set(spark.read.parquet(path).columns)
@@ -30,8 +35,7 @@ def read_files(
     return spark.read.options(**_CSV_DIALECT).csv(
         path,
         schema,
-        lineSep=line_end,
-        multiLine=True,
+        multiLine=multi_line,
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",

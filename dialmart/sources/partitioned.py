@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialmart.functions.conditions import any_of
-from dialmart.functions.dates import day_id
-from dialmart.functions.numbers import floor_div
+from dialmart.functions.dates import DAY, day_id, slot_start
+from dialmart.functions.numbers import MISSING_INTEGER, floor_div
 from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import checkpoint
 from dialmart.sources.schemas import BIGINT, schema_of
 from dialmart.sources.staging import StagedChange
 from dialmart.sources.warehouse import Warehouse
 
-_ID_RANGES = 256
+_ID_RANGES = 65_536
 
 
 class Layout(NamedTuple):
@@ -54,9 +54,10 @@ def by_month(day: Column) -> Layout:
 
 
 def by_id_range(column: str, width: int) -> Layout:
-    """Ranges of `width` ids, dealt in turn to 256 partitions.
+    """A partition per range of `width` ids.
 
     Where ids grow with time, recent rows fall into few partitions; a hash would touch them all.
+    Only ranges 65,536 apart, 179 years of daily ones, share a partition, which bounds their number.
     """
     return Layout("id_range", F.pmod(F.floor(F.col(column) / width), _ID_RANGES))
 
@@ -70,16 +71,35 @@ def covering_ranges(rows: DataFrame, column: str, layout: Layout, ranges: int =
     spans = sorted((low, high) for _, low, high in spans if low is not None)
     if not all(math.isfinite(end) for span in spans for end in span):
         return F.lit(True)
+    return any_of(F.col(column).between(*ends) for ends in _widest_apart(spans, ranges))
+
+
+def on_days(instant: str, days: Sequence[int], ranges: int = 16) -> Column:
+    """Whether a timestamp column falls on one of these `by_day` partitions, as a scan can use it."""
+
+    def midnight(day: int, later: int) -> Column:
+        date = F.make_date(*map(F.lit, (day // 10000, day // 100 % 100, day % 100)))
+        return slot_start(F.unix_date(date) + later, DAY)
+
+    at, dated = F.col(instant), sorted((day, day) for day in days if day != MISSING_INTEGER)
+    spans = [(at >= midnight(a, 0)) & (at < midnight(b, 1)) for a, b in _widest_apart(dated, ranges)]
+    undated = [at.isNull()] if MISSING_INTEGER in days else []
+    return any_of([*spans, *undated]) & day_id(instant).isin(list(days))
+
+
+def _widest_apart(spans: Sequence[tuple], ranges: int) -> list[tuple]:
+    """Sorted (low, high) spans, joined across all but their widest gaps."""
     reached = list(accumulate((high for _, high in spans), max))
     by_gap = sorted(range(1, len(spans)), key=lambda n: reached[n - 1] - spans[n][0])
     cuts = sorted({0, *by_gap[: ranges - 1], len(spans)})
-    return any_of(F.col(column).between(spans[a][0], reached[b - 1]) for a, b in pairwise(cuts))
+    return [(spans[a][0], reached[b - 1]) for a, b in pairwise(cuts)]
 
 
 class PartitionedTable:
     """A stored table whose partition column is derived from its rows. It has one writer."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, layout: Layout):
+        self.name = name
         self.schema = schema
         self.layout = layout
         self._spark = warehouse.spark

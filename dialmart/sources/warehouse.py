@@ -9,10 +9,13 @@ from dataclasses import dataclass
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from dialmart.scratch import new_folder
 
+# Ends the name of a finished copy that is about to take its table's place.
+_SUCCESSOR = "__successor"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -27,7 +30,9 @@ class Warehouse:
         """The database of that name, created at `location` if it does not exist."""
         at = f" LOCATION {_string_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{at}")
-        return cls(spark, database, spark.catalog.getDatabase(database).locationUri)
+        warehouse = cls(spark, database, spark.catalog.getDatabase(database).locationUri)
+        warehouse._finish_swaps()
+        return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -42,6 +47,23 @@ class Warehouse:
         """The rows of the table of that name."""
         return self.spark.table(self.qualified(name))
 
+    def find(self, name: str) -> DataFrame | None:
+        """Like `read`, but also for a table that the catalog has forgotten; None if there is none."""
+        if self.kind(name):
+            return self.read(name)
+        if name not in self._folders():
+            return None
+        folder = f"{self.location}/{name}"
+        files = self.spark.read.schema("any int").parquet(folder).inputFiles()
+        if not files:
+            return None
+        rows = self.spark.read.parquet(folder)
+        in_files = self.spark.read.option("recursiveFileLookup", True).parquet(folder).columns
+        partitions = rows.schema[len(in_files) :]
+        numbers = (field.name for field in partitions if field.dataType == IntegerType())
+        schema = rows.withColumns({column: F.col(column).cast("bigint") for column in numbers}).schema
+        return self.table(name, schema, partitions.names).read()
+
     def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
         """The table of that name, created empty if it does not exist.
 
@@ -68,6 +90,11 @@ class Warehouse:
             f"AS SELECT {columns} FROM parquet.{_identifier(path)}"
         )
 
+    def detach(self, name: str) -> None:
+        """Free a name that `attach` has given. The files stay, and so does a table of that name."""
+        if self.kind(name) == "VIEW":
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+
     def unite(self, name: str, schema: StructType, parts: Sequence[str]) -> None:
         """Show the rows of several tables, with the columns of `schema`, under one name."""
         selects = (f"SELECT {_listed(schema.names)} FROM {self.qualified(part)}" for part in parts)
@@ -79,11 +106,14 @@ class Warehouse:
         """Rename a column, keeping its place and data. Returns the name of a backup table.
 
         Parquet files know their columns by name, so the table is copied, without a shuffle, and
-        the copy takes over its name. The former table stays as the backup.
+        the copy takes over its name. The former table stays as the backup. If the job stops in
+        between, the swap is finished when the database is next opened.
         """
-        rows = self.read(name)
-        if not self.is_managed(name):
-            raise ValueError(f"the catalog does not own the files of {name}, and cannot swap them")
+        rows = self.find(name)
+        if rows is None:
+            raise ValueError(f"there is no table {name}")
+        if not self.is_managed(name) and (self.kind(name) == "VIEW" or name not in self._folders()):
+            raise ValueError(f"the database does not own the files of {name}, and cannot swap them")
         if old not in rows.columns:
             raise ValueError(f"{name} has no column {old}")
         if new.lower() in (column.lower() for column in rows.columns):
@@ -91,20 +121,52 @@ class Warehouse:
 
         columns = self.spark.catalog.listColumns(self.qualified(name))
         partition_by = [new if c.name == old else c.name for c in columns if c.isPartition]
-        stamp = uuid.uuid4().hex[:8]
-        copy, backup = f"{name}_after_{stamp}", f"{name}_before_{stamp}"
+        copy = f"{name}_after_{uuid.uuid4().hex[:8]}"
         renamed = rows.withColumnRenamed(old, new)
         self._create(copy, renamed.schema, partition_by)
         renamed.write.insertInto(self.qualified(copy))
-        for source, target in ((name, backup), (copy, name)):
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(source)} RENAME TO {self.qualified(target)}"
-            )
-        return backup
+        self._move(copy, name + _SUCCESSOR)
+        return self._swap(name)
+
+    def kind(self, name: str) -> str | None:
+        """MANAGED, EXTERNAL or VIEW; None if the catalog does not know the name."""
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        return catalog.getTable(qualified).tableType if catalog.tableExists(qualified) else None
 
     def is_managed(self, name: str) -> bool:
         """Whether the catalog owns the table's files."""
-        return self.spark.catalog.getTable(self.qualified(name)).tableType == "MANAGED"
+        return self.kind(name) == "MANAGED"
+
+    def _finish_swaps(self) -> None:
+        for folder in self._folders():
+            if folder.endswith(_SUCCESSOR):
+                self._swap(folder.removesuffix(_SUCCESSOR))
+
+    def _swap(self, name: str) -> str:
+        backup = f"{name}_before_{uuid.uuid4().hex[:8]}"
+        if name in self._folders():
+            self._move(name, backup)
+        self._move(name + _SUCCESSOR, name)
+        return backup
+
+    def _move(self, source: str, target: str) -> None:
+        """Rename a table together with its folder, by which a later session finds it."""
+        if self.is_managed(source):
+            self.spark.sql(f"ALTER TABLE {self.qualified(source)} RENAME TO {self.qualified(target)}")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(source)}")
+        files, root = self._file_system()
+        if not files.rename(root.suffix(f"/{source}"), root.suffix(f"/{target}")):
+            raise OSError(f"the folder of {source} could not be renamed to {target}")
+        self.find(target)
+
+    def _folders(self) -> list[str]:
+        files, root = self._file_system()
+        return [e.getPath().getName() for e in files.listStatus(root)] if files.exists(root) else []
+
+    def _file_system(self) -> tuple:
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), root
 
     def _create(
         self, name: str, schema: StructType, partition_by: Sequence[str], path: str | None = None

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, run_ahead, run_sql
+from tests.support import assert_same_rows, data_dir, kinds_of, run_ahead, run_sql
 
 PACKAGES = ("plans", "streaming", "academy", "calls", "quality", "reports", "extracts")
 
@@ -37,3 +37,4 @@ def test_query_matches_its_sql(query_results, folders, query, sql, data):
     actual, expected = query_results[query, data].result(), run_sql(sql, folders[data])
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+    assert kinds_of(actual) == kinds_of(expected)

@@ -3,8 +3,9 @@
 import pytest
 
 from dialmart import cli
+from dialmart.calls.repeats import REPEAT_FLAGS
 from dialmart.sources.warehouse import Warehouse
-from tests.support import at, data_dir, rows_of
+from tests.support import assert_same_rows, at, data_dir, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +31,17 @@ def test_options_reach_the_query_and_the_result_is_written(spark, tmp_path):
     options = ["--data", data_dir("sf0.001"), "--start", "2024-03-04", "--output", output]
     cli.main(["call_volume_forecast", *options])
     assert rows_of(spark.read.parquet(output).selectExpr("min(hour_start)")) == [(at(),)]
+
+
+def test_flags_and_lists_reach_the_summary(spark, tmp_path):
+    output = str(tmp_path / "summary")
+    options = ["--forward-only", "--horizon-hours", "0.5", "--ignore-phones", "UNKNOWN", "0"]
+    cli.main(["ivr_summary", "--data", data_dir("sf0.001"), "--output", output, *options])
+    calls = rows_of(spark.read.parquet(output).select("ivr_id", "phone_number", "start_date"))
+
+    def is_recalled(ivr_id, phone, start):
+        later = (t - start for i, p, t in calls if i != ivr_id and p == phone and t and start)
+        return phone not in (None, "UNKNOWN") and any(0 <= t.total_seconds() <= 1800 for t in later)
+
+    flags = spark.read.parquet(output).select("ivr_id", *REPEAT_FLAGS)
+    assert_same_rows(flags, [(call[0], *[int(is_recalled(*call))] * 2) for call in calls])

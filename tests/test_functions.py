@@ -31,10 +31,18 @@ def test_decimal_text_is_the_shortest_that_reads_back(spark):
     rng = random.Random(1)
     values = [round(rng.uniform(1e6, 2e9), rng.randrange(7)) for _ in range(2000)]
     values += [0.0, 42.0, 1e7, 1e-7, -1.5e-5, 0.1 + 0.2, 2e23, 2.82879384806159e17, 2.0**-44, 1e300]
+    values += [7.450669710842259e18]
     expected = [format(Decimal(repr(value)).normalize(), "f") for value in values]
     assert evaluate(spark, numbers.decimal_text, values) == expected
 
 
+def test_huge_ids_have_no_spare_digit(spark):
+    rng = random.Random(3)
+    values = [10 ** rng.uniform(17, 19) for _ in range(5000)]
+    digits = [len(text.rstrip("0")) for text in evaluate(spark, numbers.decimal_text, values)]
+    assert digits == [len(Decimal(repr(value)).as_tuple().digits) for value in values]
+
+
 def test_decimal_text_of_any_double_reads_back(spark):
     values = struct.unpack("2000d", random.Random(2).randbytes(16000))
     values = [value for value in values if value == value]

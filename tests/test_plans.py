@@ -9,11 +9,17 @@ from dialmart.academy import queries as academy
 from dialmart.calls import queries as calls
 from dialmart.calls.detail import flatten
 from dialmart.calls.summary import summarise
+from dialmart.functions.dates import day_id
 from dialmart.operators.joins import having_match, lacking_match, with_children
+from dialmart.plans import sql as plans_sql
 from dialmart.quality import queries as quality
 from dialmart.reports import queries as reports
-from dialmart.sources.datasets import read_call_tables
-from tests.support import data_dir
+from dialmart.reports import sql as reports_sql
+from dialmart.reports.menu import top_routes
+from dialmart.sources.datasets import read_call_tables, read_calls
+from dialmart.sources.partitioned import on_days
+from dialmart.sources.schemas import CALL, DETAIL, MODULE, STEP, SUMMARY, conform
+from tests.support import assert_matches_sql, assert_same_rows, data_dir
 
 
 def plan_of(rows, capsys, mode="simple"):
@@ -60,8 +66,9 @@ def test_rankings_are_cut_before_the_shuffle(spark, capsys):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("join", [having_match, lacking_match, with_children])
-def test_a_hot_join_key_is_split_across_tasks(spark, capsys, join):
+@pytest.fixture
+def session(spark):
+    """A session to which a few kilobytes are a skewed partition."""
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -71,6 +78,11 @@ def test_a_hot_join_key_is_split_across_tasks(spark, capsys, join):
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+@pytest.mark.parametrize("join", [having_match, lacking_match, with_children])
+def test_a_hot_join_key_is_split_across_tasks(session, capsys, join):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     skewed = session.range(0, 9000, 1, 8).select(key, F.xxhash64("id").alias("value"))
     even = session.range(0, 9000, 2).toDF("key")
@@ -78,3 +90,50 @@ def test_a_hot_join_key_is_split_across_tasks(spark, capsys, join):
     joined = join(even, skewed, ["key"]) if join is with_children else join(skewed, even, ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_flattening_splits_a_heavy_call_and_otherwise_shuffles_four_times(session, capsys):
+    def rows(count, ivr_id, schema):
+        values = dict.fromkeys(schema.names, F.hash("id")) | {"ivr_id": ivr_id}
+        return conform(session.range(0, count, 1, 8).withColumns(values), schema)
+
+    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    tables = rows(9000, F.col("id"), CALL), rows(9000, hot, MODULE), rows(9000, hot, STEP)
+    assert plan_of(flatten(*tables), capsys).count("Exchange") == 4
+
+    split = flatten(*tables, heavy_rows=100)
+    assert len(split.collect()) == 9000 + 2999
+    assert "skew=true" in plan_of(split, capsys)
+
+
+def test_heavy_and_ordinary_calls_flatten_alike(spark, awkward_dir):
+    rows = flatten(*read_call_tables(spark, awkward_dir), heavy_rows=8)
+    assert_matches_sql(rows, plans_sql.IVR_DETAIL, awkward_dir)
+
+
+def test_long_and_ordinary_routes_rank_alike(spark):
+    calls, modules, _ = read_call_tables(spark, data_dir("sf0.001"))
+    ranked = top_routes(calls, modules, ordinary_length=30)
+    assert_matches_sql(ranked, reports_sql.TOP_MODULE_ROUTES, data_dir("sf0.001"))
+
+
+def test_chosen_days_reach_the_scan_as_ranges(spark, capsys):
+    days, rows = [-999999, 20240229, 20240301, 20240310, 20240401], read_calls(spark, data_dir("sf0.01"))
+    chosen = rows.where(on_days("start_date", days, ranges=2))
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(start_date.*IsNull\(start_date"
+    assert re.search(pushed, plan_of(chosen, capsys, "formatted"))
+    assert_same_rows(chosen, rows.where(day_id("start_date").isin(days)))
+
+
+@pytest.mark.parametrize(
+    ("query", "schema", "sql"),
+    [(detail, DETAIL, plans_sql.IVR_DETAIL), (summary, SUMMARY, plans_sql.IVR_SUMMARY)],
+    ids=["detail", "summary"],
+)
+def test_generated_code_gives_the_same_rows_and_types(spark, awkward_dir, query, schema, sql):
+    compiling = spark.newSession()
+    compiling.conf.set("spark.sql.codegen.wholeStage", "true")
+    compiling.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    rows = query(compiling, awkward_dir)
+    assert rows.schema.simpleString() == schema.simpleString()
+    assert_matches_sql(rows, sql, awkward_dir)

@@ -10,7 +10,8 @@ from dialmart.sources.files import FILE_FORMATS, read_files, write_files
 from dialmart.sources.lines import read_lines
 from dialmart.sources.partitioned import PartitionedTable, by_id_range, covering_ranges
 from dialmart.sources.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, literal_rows, schema_of
-from tests.support import assert_same_rows, at, seen_from_a_new_catalog
+from dialmart.sources.warehouse import Warehouse
+from tests.support import Stopped, assert_same_rows, at, seen_from_a_new_catalog
 
 NOTE = schema_of(id=BIGINT, text=STRING)
 
@@ -48,6 +49,23 @@ def test_a_malformed_file_fails_the_read(spark, tmp_path, content):
         read_files(spark, str(tmp_path), NOTE, "csv").collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_lines_may_end_in_lf_or_crlf(spark, tmp_path, multi_line):
+    (tmp_path / "unix.csv").write_bytes(b"id,text\n1,a\n2,\n")
+    (tmp_path / "windows.csv").write_bytes(b'id,text\r\n3,"c,d"\r\n4,e\r\n5,""\r\n')
+    rows = read_files(spark, str(tmp_path), NOTE, "csv", multi_line)
+    assert_same_rows(rows, [(1, "a"), (2, None), (3, "c,d"), (4, "e"), (5, "")])
+
+
+def test_a_file_without_quoted_line_breaks_is_read_in_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "notes.csv").write_text("id,text\n" + "".join(f"{n},x\n" for n in range(2000)))
+    rows = read_files(session, str(tmp_path), NOTE, "csv", multi_line=False)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_same_rows(rows, [(n, "x") for n in range(2000)])
+
+
 def test_parquet_without_a_declared_column_is_refused(spark, notes, tmp_path):
     write_files(notes((1, "a")).drop("text"), str(tmp_path / "out"), "parquet")
     with pytest.raises(ValueError, match="text"):
@@ -108,6 +126,25 @@ def test_renaming_keeps_rows_and_position(warehouse, notes):
     assert_same_rows(warehouse.read(backup), rows)
 
 
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_renaming_works_in_a_later_session_and_survives_a_stop(warehouse, notes, monkeypatch, moves):
+    by_tens(warehouse).overwrite(notes((1, "a"), (11, "b")))
+    move, made = Warehouse._move, []
+
+    def stopping(*arguments):
+        made.append(move(*arguments))
+        if len(made) == moves:
+            raise Stopped
+
+    monkeypatch.setattr(Warehouse, "_move", stopping)
+    with pytest.raises(Stopped):
+        seen_from_a_new_catalog(warehouse).rename_column("notes", "text", "body")
+
+    renamed = seen_from_a_new_catalog(warehouse).find("notes")
+    assert renamed.schema == schema_of(id=BIGINT, body=STRING, id_range=BIGINT)
+    assert_same_rows(renamed, [(1, "a", 0), (11, "b", 1)])
+
+
 def test_attached_files_cannot_be_changed(spark, warehouse, notes, tmp_path):
     path = str(tmp_path / "out")
     write_files(notes((1, "a")), path, "parquet")

@@ -1,6 +1,7 @@
 """The batch jobs that store tables: known answers, reruns and restarts."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from dialmart.calls.detail import tables_in
 from dialmart.calls.fixes import remaining_calls
 from dialmart.calls.repeats import REPEAT_FLAGS, with_repeat_flags
 from dialmart.calls.summary import summarise
-from dialmart.plans import corrections, loading, marts, queries, refresh, sql
-from dialmart.sources.datasets import read_call_tables, read_calls, read_table
+from dialmart.plans import corrections, loading, marts, queries, refresh, replay, sql, star
+from dialmart.sources.datasets import CallTables, read_call_tables, read_calls, read_table
 from dialmart.sources.files import write_files
 from dialmart.sources.schemas import MODULE, STEP, SUMMARY
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_dir,
+    frame,
     seen_from_a_new_catalog,
     write_folder,
 )
@@ -108,7 +110,69 @@ def test_loading_csv_files_twice_stores_them_once(spark, warehouse, awkward_dir,
     for _ in range(2):
         queries.load_source_tables(spark, str(tmp_path), "csv", warehouse)
     for name, rows in sources.items():
-        assert_same_rows(warehouse.read(name), rows)
+        assert_same_rows(warehouse.read(name), rows.withColumn("line_id", F.lit(None).cast("long")))
+
+
+@pytest.fixture
+def example_files(worked_example, tmp_path):
+    for name, rows in worked_example.by_name().items():
+        write_files(rows, str(tmp_path / f"{name}.csv"), "csv")
+    return str(tmp_path)
+
+
+def test_load_detail_and_summary_follow_each_other(spark, warehouse, worked_example, example_files):
+    expected = summarise(worked_example).toArrow()
+    for session in (lambda: warehouse, lambda: warehouse, partial(seen_from_a_new_catalog, warehouse)):
+        queries.load_source_tables(spark, example_files, "csv", session())
+        assert queries.ivr_detail(spark, example_files, session()).count() == 13
+        assert_same_rows(queries.ivr_summary(spark, example_files, session()), expected)
+
+
+def test_views_file_loads_and_line_loads_share_a_database(spark, warehouse, awkward_dir):
+    queries.ivr_detail(spark, awkward_dir, warehouse)
+    for _ in range(2):
+        queries.load_source_tables(spark, awkward_dir, "parquet", warehouse)
+        sizes = queries.warehouse_full_run(spark, awkward_dir, warehouse)
+        assert_matches_sql(sizes, sql.WAREHOUSE_FULL_RUN, awkward_dir)
+
+
+def test_a_malformed_file_leaves_all_tables_as_they_were(spark, warehouse, awkward_dir, example_files):
+    queries.load_source_tables(spark, awkward_dir, "parquet", warehouse)
+    # The damage is made up for the test.
+    header = ",".join([*STEP.names, "exported_at"])
+    Path(example_files, "ivr_steps.csv", "more.csv").write_text(f"{header}\nnot a step\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        queries.load_source_tables(spark, example_files, "csv", warehouse)
+    stored = loading.stored_sources(seen_from_a_new_catalog(warehouse))
+    for rows, expected in zip(stored, read_call_tables(spark, awkward_dir)):
+        assert_same_rows(rows.drop("line_id"), expected)
+
+
+def test_every_replay_stage_can_run_in_a_session_of_its_own(spark, warehouse, awkward_dir):
+    run = partial(queries.warehouse_script_replay, spark, awkward_dir)
+    with pytest.raises(replay.StageOrderError):
+        run(warehouse, stages=["detail"])
+    for stage in queries.REPLAY_STAGES:
+        warehouse = seen_from_a_new_catalog(warehouse)
+        run(warehouse, stages=[stage])
+        if stage == "detail":
+            assert warehouse.read("ivr_detail").columns[-1] == "billig_account_id"
+    assert spark.sql(f"SELECT {warehouse.database}.clean_integ(NULL)").first()[0] == -999999
+
+    assert_matches_sql(run(warehouse), sql.WAREHOUSE_SCRIPT_REPLAY, awkward_dir)
+    assert_matches_sql(warehouse.read("ivr_detail"), sql.IVR_DETAIL, awkward_dir)
+    counts = "SELECT count(*) total_registros, count(DISTINCT ivr_id) llamadas_unicas FROM ivr_calls"
+    assert_matches_sql(warehouse.read(replay.CHECK_TABLE), counts, awkward_dir)
+
+
+def test_later_exports_keep_the_stars_keys_and_a_lost_member_is_noticed(spark, warehouse):
+    calls = read_calls(spark, data_dir("sf0.001"))
+    earlier = star.build_star(warehouse, calls.where(F.col("exported_at") < at())).read().collect()
+    assert earlier and set(earlier) < set(star.build_star(warehouse, calls).read().collect())
+
+    warehouse.table("dim_service", warehouse.read("dim_service").schema).truncate()
+    with pytest.raises(star.DanglingKeyError, match="dim_service has 0 rows"):
+        star.confirm_keys(warehouse)
 
 
 def test_every_line_is_skipped_loaded_or_quarantined_once(spark, warehouse, awkward_dir):
@@ -161,6 +225,26 @@ def test_a_summary_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse
     assert_matches_sql(refresh.daily_summary(warehouse).read(), sql.IVR_SUMMARY, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [queries.detail_daily_backfill, queries.summary_incremental_refresh])
+def test_a_refresh_without_new_rows_writes_nothing(spark, warehouse, awkward_dir, stops, job):
+    run = partial(job, spark, awkward_dir, warehouse=warehouse)
+    assert stops.run(warehouse, 1, run)
+    assert_matches_sql(run(), getattr(sql, job.__name__.upper()), awkward_dir)
+    assert not stops.run(warehouse, 1, run)
+
+
+def test_an_export_that_was_seen_incomplete_is_taken_in_again(spark, warehouse):
+    def arrivals(*hours):
+        rows = [{"ivr_id": n, "exported_at": at(hours=hour)} for n, hour in enumerate(hours)]
+        sources = CallTables(frame(spark, "ivr_calls", rows), *[frame(spark, "ivr_steps", [])] * 2)
+        with refresh.new_exports(warehouse, "any", sources, lambda _: None, at()) as arrived:
+            return sorted(row.ivr_id for row in arrived.calls.collect())
+
+    assert arrivals(-1, 0, 1) == [1, 2]
+    assert arrivals(-1, 0, 1, 1) == [2, 3]
+    assert arrivals(-1, 0, 1, 1, 2) == [4]
+
+
 def test_fixes_merge_in_any_order_and_any_number_of_times(spark, warehouse, awkward_dir):
     calls, fixes = read_calls(spark, awkward_dir), read_table(spark, awkward_dir, "ivr_call_fixes")
     corrected = corrections.corrected_calls(warehouse)
