@@ -1,5 +1,7 @@
 """Streams that keep a row per call up to date."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from dialmart.calls.indicators import LOOKUP_FLAGS, STEP_ORDER, succeeded
 from dialmart.calls.records import by_call_id, routing_group
 from dialmart.calls.repeats import REPEAT_FLAGS, calls_around, days_around, with_repeat_flags
 from dialmart.functions.aggregates import first_known
-from dialmart.functions.dates import date_id
+from dialmart.functions.dates import DAY, date_id
 from dialmart.functions.numbers import flag
 from dialmart.scratch import checkpoint
 from dialmart.sources.partitioned import PartitionedTable, by_day
@@ -42,19 +44,20 @@ class CallIngest(StreamJob):
 class CallIndicators(StreamJob):
     """Keep each call's lookup flags and first billing account.
 
-    The stored row also says which step gave the account, so it can be aggregated like a step.
+    The stored row also says which step gave the account, so it can be aggregated like a step. A
+    partition holds a `span` of calls: the shorter it is, the less a change rewrites.
     """
 
     name = "call_indicators_live"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, span: timedelta = DAY):
         super().__init__(warehouse)
         schema = schema_of(
             ivr_id=DOUBLE,
             **dict.fromkeys([*LOOKUP_FLAGS, *STEP_ORDER], BIGINT),
             billing_account_id=STRING,
         )
-        self._indicators = PartitionedTable(warehouse, self.name, schema, by_call_id())
+        self._indicators = PartitionedTable(warehouse, self.name, schema, by_call_id(span=span))
 
     def arrivals(self, steps: DataFrame) -> DataFrame:
         flags = {name: flag(succeeded(step)) for name, step in LOOKUP_FLAGS.items()}
@@ -63,8 +66,9 @@ class CallIndicators(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         news = checkpoint(self._per_call(batch))
-        stored = self._indicators.read_beside(news).join(news, "ivr_id", "left_semi")
-        self._indicators.upsert(self._per_call(news.unionByName(stored)), CALL_KEY)
+        stored = checkpoint(self._indicators.read_beside(news).join(news, "ivr_id", "left_semi"))
+        changed = self._per_call(news.unionByName(stored)).select(stored.columns).exceptAll(stored)
+        self._indicators.upsert(changed, CALL_KEY)
 
     def read(self) -> DataFrame:
         return self._indicators.read().drop(*STEP_ORDER)

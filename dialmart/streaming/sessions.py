@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.calls.records import is_traceable
-from dialmart.functions.dates import MICROSECOND, day_id, shifted, time_slot
+from dialmart.functions.dates import DAY, MICROSECOND, shifted, slot_start, time_slot
+from dialmart.functions.numbers import MISSING_INTEGER
 from dialmart.operators.joins import having_match, union_all
 from dialmart.operators.proximity import number_chains
 from dialmart.scratch import checkpoint
@@ -25,7 +26,8 @@ class CallerSessions(StreamJob):
     """Chain a phone's calls that start less than `gap` apart.
 
     New calls are merged with the stored sessions, not with the calls in them, so a session that
-    never ends costs no more than any other. Rows note the batch that wrote them.
+    never ends costs no more than any other. Rows note the batch that wrote them. A session is
+    stored under the day it began, or, in the rare case that it lasts over a day, under none.
     """
 
     name = "caller_sessions_live"
@@ -35,7 +37,8 @@ class CallerSessions(StreamJob):
         self._gap = gap
         calls, sessions = (schema_of(schema, batch_id=BIGINT) for schema in (CALL_TIMING, SESSION))
         self._calls = PartitionedTable(warehouse, f"{self.name}_calls", calls, by_day("start_date"))
-        self._sessions = PartitionedTable(warehouse, self.name, sessions, by_day("last_start"))
+        began = F.when(F.col("last_start") <= shifted("first_start", DAY), F.col("first_start"))
+        self._sessions = PartitionedTable(warehouse, self.name, sessions, by_day(began))
 
     def arrivals(self, calls: DataFrame) -> DataFrame:
         return calls.where(is_traceable()).select(*CALL_TIMING.names)
@@ -84,7 +87,8 @@ class CallerSessions(StreamJob):
         ).select(*SESSION.names)
 
     def _sessions_in_reach(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions, less the days that ended too early to meet any of these spans."""
-        since = spans.agg(day_id(shifted(F.min("first_start"), -self._gap))).first()[0]
-        days = [] if since is None else [day for day in self._sessions.partitions() if day >= since]
-        return self._sessions.read(days)
+        """The long sessions, and those that began close enough to meet one of these spans."""
+        earliest, latest = shifted("first_start", -self._gap - DAY), shifted("last_start", self._gap)
+        days = spans.select(F.explode(F.sequence(time_slot(earliest, DAY), time_slot(latest, DAY))))
+        in_reach = by_day(slot_start(F.col("col"), DAY)).partitions_of(days)
+        return self._sessions.read([*in_reach, MISSING_INTEGER])

@@ -1,5 +1,7 @@
 """Streams that keep counts of calls up to date."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from dialmart.calls.fixes import exported_states, fixed_states, latest_states
 from dialmart.calls.indicators import OUTAGE_MODULE
 from dialmart.calls.records import HANGUP, TRANSFER, by_call_id, routing_group
 from dialmart.functions.conditions import none_null
-from dialmart.functions.dates import day_id
+from dialmart.functions.dates import DAY, HOUR, day_id, floor_time
+from dialmart.functions.numbers import flag
 from dialmart.operators.joins import having_match, union_all
 from dialmart.plans.corrections import corrected_calls
 from dialmart.reports.traffic import is_outage_level
 from dialmart.scratch import checkpoint
-from dialmart.sources.partitioned import PartitionedTable, by_month
+from dialmart.sources.partitioned import PartitionedTable, by_day, by_month
 from dialmart.sources.schemas import BIGINT, CALL_KEY, DOUBLE, STRING, TIMESTAMP, schema_of
 from dialmart.sources.warehouse import Warehouse
 from dialmart.streaming.job import StreamJob
@@ -22,35 +25,34 @@ from dialmart.streaming.tally import Tally
 class HourlyVolume(StreamJob):
     """Count calls, hang-ups and transfers per hour and routing group.
 
-    For a short delay, this job rewrites no table of calls: Spark's state store remembers the ids
-    it has counted. That state grows by one id per call, so run it on the RocksDB provider.
+    The calls that have been counted are appended to a table by day, where a copy that arrives any
+    time later finds them. The job keeps no other state, and rewrites no table of calls.
     """
 
     name = "hourly_volume_live"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        counts = dict.fromkeys(["calls", "hangups", "transfers"], BIGINT)
-        schema = schema_of(hour_start=TIMESTAMP, vdn_aggregation=STRING, **counts)
-        self._hours = PartitionedTable(warehouse, self.name, schema, by_month(day_id("hour_start")))
+        keys = schema_of(hour_start=TIMESTAMP, vdn_aggregation=STRING)
+        counts = schema_of(calls=BIGINT, hangups=BIGINT, transfers=BIGINT)
+        seen = schema_of(keys, counts, ivr_id=DOUBLE, batch_id=BIGINT)
+        self._seen = PartitionedTable(warehouse, f"{self.name}_calls", seen, by_day("hour_start"))
+        self._hours = Tally(warehouse, self.name, keys, counts.names, by_month(day_id("hour_start")))
 
     def arrivals(self, calls: DataFrame) -> DataFrame:
-        return (
-            calls.where(none_null("start_date"))
-            .select("ivr_id", "start_date", "ivr_result", routing_group())
-            .dropDuplicates(["ivr_id"])
-            .groupBy(F.window("start_date", "1 hour"), "vdn_aggregation")
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(F.col("ivr_result") == HANGUP).alias("hangups"),
-                F.count_if(F.col("ivr_result") == TRANSFER).alias("transfers"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
+        return calls.where(none_null("start_date")).select(
+            "ivr_id",
+            floor_time("start_date", HOUR).alias("hour_start"),
+            routing_group(),
+            F.lit(1).alias("calls"),
+            flag(F.col("ivr_result") == HANGUP).alias("hangups"),
+            flag(F.col("ivr_result") == TRANSFER).alias("transfers"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, ["hour_start", "vdn_aggregation"])
+        self._seen.append_unseen(batch.distinct().withColumn("batch_id", F.lit(batch_id)), CALL_KEY)
+        new = self._seen.read_beside(batch).where(F.col("batch_id") == batch_id)
+        self._hours.move(new, new.limit(0), batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -60,17 +62,19 @@ class OutageAlerts(StreamJob):
     """List the sliding hours in which many calls met the mass-outage notice.
 
     A call and its notice may arrive in either order, so what is known of each id is stored, and
-    the window counts move by the difference that a batch makes to it.
+    the window counts move by the difference that a batch makes to it. A partition of that table
+    holds a `span` of calls.
     """
 
     name = "outage_alerts_live"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, span: timedelta = DAY):
         super().__init__(warehouse)
         known = schema_of(ivr_id=DOUBLE, start_date=TIMESTAMP, masiva_lg=BIGINT)
         window = schema_of(window_start=TIMESTAMP, window_end=TIMESTAMP)
         counts = schema_of(calls=BIGINT, outage_calls=BIGINT)
-        self._known = PartitionedTable(warehouse, f"{self.name}_calls", known, by_call_id())
+        by_id = by_call_id(span=span)
+        self._known = PartitionedTable(warehouse, f"{self.name}_calls", known, by_id)
         months = by_month(day_id("window_start"))
         self._windows = Tally(warehouse, f"{self.name}_windows", window, counts.names, months)
         self._alerts = warehouse.table(self.name, schema_of(window, counts))
@@ -86,7 +90,7 @@ class OutageAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        before = having_match(self._known.read_beside(batch), batch, CALL_KEY)
+        before = checkpoint(having_match(self._known.read_beside(batch), batch, CALL_KEY))
         after = checkpoint(
             batch.unionByName(before)
             .groupBy("ivr_id")
@@ -94,7 +98,7 @@ class OutageAlerts(StreamJob):
         )
         self._windows.move(self._in_windows(after), self._in_windows(before), batch_id)
         self._alerts.overwrite(self._windows.read().where(is_outage_level()))
-        self._known.upsert(after, CALL_KEY)
+        self._known.upsert(after.exceptAll(before), CALL_KEY)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -115,12 +119,12 @@ class CorrectedCounts(StreamJob):
     name = "daily_results_live"
     _OPENING_BATCH = -1
 
-    def __init__(self, warehouse: Warehouse, calls: DataFrame):
+    def __init__(self, warehouse: Warehouse, calls: DataFrame, span: timedelta = DAY):
         """`calls` are what the job starts from. Once it has stored calls, they are not read."""
         super().__init__(warehouse)
         keys = schema_of(day_id=BIGINT, ivr_result=STRING)
         self._counts = Tally(warehouse, self.name, keys, ["calls"], by_month(F.col("day_id")))
-        self._calls = corrected_calls(warehouse, f"{self.name}_calls")
+        self._calls = corrected_calls(warehouse, f"{self.name}_calls", span)
         if not self._calls.partitions():
             self.apply(exported_states(calls), self._OPENING_BATCH)
 
@@ -131,7 +135,7 @@ class CorrectedCounts(StreamJob):
         before = checkpoint(having_match(self._calls.read_beside(batch), batch, CALL_KEY))
         after = checkpoint(latest_states(batch.unionByName(before)))
         self._counts.move(self._counted(after), self._counted(before), batch_id)
-        self._calls.upsert(after, CALL_KEY)
+        self._calls.upsert(after.select(before.columns).exceptAll(before), CALL_KEY)
 
     def read(self) -> DataFrame:
         return self._counts.read().where(F.col("calls") > 0)
