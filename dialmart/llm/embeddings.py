@@ -180,7 +180,8 @@ def _search_tiles(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
 
         links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(nodes))
         reached = nodes[_least_connected(len(nodes), left, right)]
-        return pa.table({"node": nodes, "links": np.int64(links), "other": reached}).filter(links > 0)
+        found = pa.table({"node": nodes, "links": np.int64(links), "other": reached})
+        return found.filter(links > 0)
 
     by_tile = tiles.groupBy("label", "dimensions", "deal", "cell", "low", "high")
     return by_tile.applyInArrow(search_tile, "node bigint, links bigint, other bigint")

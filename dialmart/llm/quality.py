@@ -141,5 +141,6 @@ def judge_quality(
 
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": failed})
+    quality = model.probability(F.col("votes"))
+    judged = voted.withColumns({"quality": quality, "base_failed": failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))

@@ -57,9 +57,10 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     )
     content = F.struct("record_id", F.xxhash64("payload").alias("hash")).alias("content")
     headers = F.coalesce("headers", F.array())
+    address = F.coalesce(F.when(unmodified, F.col("refers_to_url")), "url")
     captures = materialise(
         records.select(
-            canonical_url(F.coalesce(F.when(unmodified, F.col("refers_to_url")), "url")).alias("url"),
+            canonical_url(address).alias("url"),
             "captured_at",
             F.when(full, True).when(unmodified, False).alias("is_full"),
             F.struct(content, "payload_digest", headers.alias("headers")).alias("message"),

@@ -87,7 +87,8 @@ class SuffixIndex:
 
         with _eager_shuffle_cleanup(docs.sparkSession):
             scanned = self._scan(docs, standing, merging, store)
-            new, spans, crowded = self._workspace.save_parts(scanned, "kind", (BLOCK, SPAN, CROWDED))
+            kinds = BLOCK, SPAN, CROWDED
+            new, spans, crowded = self._workspace.save_parts(scanned, "kind", kinds)
         self._workspace.release(*(level.blocks for level in merging))
         self.levels = [*standing, Level(size, new)] if store else standing
         self._spans, self._crowded = self._spans.union(spans), self._crowded.union(crowded)
@@ -278,7 +279,8 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_chars: bool) -> pa.Array:
     stretches = np.diff(np.column_stack([start, end]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     first_span = np.searchsorted(owner, np.arange(len(bounds))).astype(np.int32)
-    within = pa.StructArray.from_arrays([start - bounds[owner], end - bounds[owner]], ["start", "end"])
+    origin = bounds[owner]
+    within = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
     columns = [
         pa.ListArray.from_arrays(first_span, within),
         binary_array(kept, bounds - bounds_of(end - start)[first_span]),

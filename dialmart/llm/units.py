@@ -43,7 +43,8 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
                 found, owner = units.split(batch["text"][block])
                 codes, distinct = encode(found)
                 training = flags(batch["training"][block])[owner]
-                seen, trained = (np.bincount(c, None, len(distinct)) for c in (codes, codes[training]))
+                seen = np.bincount(codes)
+                trained = np.bincount(codes[training], minlength=len(seen))
                 counts.append(pa.record_batch({"unit": distinct, "seen": seen, "trained": trained}))
                 if sum(map(len, counts)) > _COUNTS_HELD:
                     yield summed(counts)
@@ -66,9 +67,9 @@ def partial_sums(
     their units. `table` has every unit of the texts once, with `seen` from `count_units`.
     """
     frequent = _most_frequent(table, broadcast_units).select("unit", *values).toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (frequent["unit"].combine_chunks(), [np.append(frequent[n].to_numpy(), 0.0) for n in values])
-    )
+    # The extra 0 at the end is what the position -1, of a unit that is not among them, finds.
+    amounts = [np.append(frequent[name].to_numpy(), 0.0) for name in values]
+    shared = texts.sparkSession.sparkContext.broadcast((frequent["unit"].combine_chunks(), amounts))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

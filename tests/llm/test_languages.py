@@ -3,7 +3,6 @@
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from dialmart.llm.languages import identify_languages, keep_identified, train_languages
 from dialmart.llm.queries import language_mixtures
@@ -67,7 +66,7 @@ def test_empty_tables(spark, model):
 
 def test_a_column_of_ids_is_refused_as_languages(spark):
     with pytest.raises(ValueError, match="too large"):
-        train_languages(spark.range(300).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+        train_languages(spark.range(300).selectExpr("id AS lang", "'a' AS text"))
 
 
 def test_held_out_accuracy(spark):

@@ -34,7 +34,8 @@ def parsed(spark, raw: list[bytes | None]):
 def test_canonical_urls(spark):
     spellings = {
         "HTTP://User@Example.COM:80": "http://example.com/",
-        "https://example.com.:443/a/./b/../c?b=2&utm_x=1&a=%3f#top": "https://example.com/a/c?a=%3F&b=2",
+        "https://example.com.:443/a/./b/../c#top": "https://example.com/a/c",
+        "https://example.com?b=2&utm_x=1&a=%3f": "https://example.com/?a=%3F&b=2",
         "http://example.com:443/%c3%a9/..?": "http://example.com:443/",
         " http://example.com/../A//b/ ": "http://example.com/A//b/",
         "http://[::1]:8080/%e2%82%ac": "http://[::1]:8080/%E2%82%AC",
@@ -50,15 +51,17 @@ def test_payloads_survive_parsing_and_damage_gives_nulls(spark):
     body = bytes(range(256)) * 4000 + b"\r\n\r\nmore"
     sound = record("a", "<http://é.example/>", 0, 200, ["X-Long: one", "\ttwo", "Empty:"], body)
     first, cut, *damaged = records(parsed(spark, [sound, sound[:-500], b"", b"\xff junk", None]))
-    assert (first["url"], first["payload"], first["truncated"]) == ("http://é.example/", body, False)
-    assert first["headers"] == [{"name": "X-Long", "value": "one two"}, {"name": "Empty", "value": ""}]
+    assert first["url"] == "http://é.example/"
+    assert first["payload"] == body and not first["truncated"]
+    assert {h["name"]: h["value"] for h in first["headers"]} == {"X-Long": "one two", "Empty": ""}
     assert cut["truncated"]
     assert all(row["warc_type"] is row["status"] is row["payload"] is None for row in damaged)
 
 
 def test_outcomes_and_merged_headers(spark):
     a, b, c, d = (f"http://example.com/{name}" for name in "abcd")
-    stored = ['ETag: "1"', "Content-Length: 3", "Content-Type: text/html", "Set-Cookie: old", "Via: x"]
+    stored = ['ETag: "1"', "Content-Length: 3", "Content-Type: text/html"]
+    stored += ["Set-Cookie: old", "Via: x"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "Set-Cookie: p", "set-cookie: q"]
     raw = [
         record("first", a, 10, 200, stored, b"one"),

@@ -73,7 +73,8 @@ def test_scores_match_the_definitions(spark, depth, broadcast_units):
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
         score = tree.log10(row["text"])
         bits = -score * math.log2(10) / (len((row["text"] or "").encode()) + 1)
-        return row["doc_id"], len(tokens), sum(t in counts for t in tokens), total, base, score, bits
+        known = sum(token in counts for token in tokens)
+        return row["doc_id"], len(tokens), known, total, base, score, bits
 
     def order(row: tuple) -> tuple:
         return str(row[0]), row[1]

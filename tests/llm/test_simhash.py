@@ -60,7 +60,8 @@ def test_links_are_exactly_the_close_pairs(spark):
         marks.append(chance.choice(marks) ^ 1 << chance.randrange(64))
     values = signed(set(marks)).tolist()
     links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": values})))
-    wanted = [(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() < 3]
+    pairs = combinations(sorted(values), 2)
+    wanted = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= 2]
     assert sorted(tuple(sorted(link)) for link in links.collect()) == wanted
 
 

@@ -113,7 +113,8 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_session(spark, tmp_p
 
 def test_stripped_texts_keep_whole_characters(spark):
     shared = prose(1, 20)
-    docs = corpus(spark, [document(1, f"{shared}é"), document(2, f"<{shared}è>"), document(3, None)])
+    rows = [document(1, f"{shared}é"), document(2, f"<{shared}è>"), document(3, None)]
+    docs = corpus(spark, rows)
     stripped = strip_repeats(docs, find_repeats(docs, batches=1))
     assert stripped.columns == docs.columns
     assert_same_rows(stripped.select("doc_id", "text"), [(1, f"{shared}é"), (2, "<>"), (3, None)])
