@@ -115,10 +115,11 @@ def _spelt(clues: DataFrame) -> DataFrame:
     def may_slip(place: Column) -> Column:
         return (strength >= _CONFIRMED) & ~F.substr(given, place, F.lit(2)).rlike("^[aeo] ?$")
 
+    given_slips = F.filter(places(given), may_slip)
     spellings = F.concat(
         F.array(_digest(given, surname)),
         F.transform(places(surname), lambda at: _digest(given, without(surname, at))),
-        F.transform(F.filter(places(given), may_slip), lambda at: _digest(without(given, at), surname)),
+        F.transform(given_slips, lambda at: _digest(without(given, at), surname)),
     )
     missing = (given == "").cast("int") + (surname == "").cast("int")
     needed = F.lit([_HOUSEHOLD, _PERSONAL, _CONFIRMED])[missing]

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
 from dialmart.academy import queries as academy
 from dialmart.calls import queries as calls
@@ -17,20 +18,22 @@ from dialmart.sources.files import FILE_FORMATS, write_files
 from dialmart.sources.warehouse import Warehouse
 from dialmart.streaming import queries as streaming
 
+_MODULES = (plans, calls, academy, streaming, quality, reports, models, extracts)
 
-def all_queries() -> dict[str, Callable]:
+
+def all_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """Every function that runs on a data folder, by name."""
     return {
         name: function
-        for module in (plans, calls, academy, streaming, quality, reports, models, extracts)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one query, and write its result to a new folder or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     query, output, file_format = (options.pop(name) for name in ("query", "output", "format"))
     database, location = options.pop("database", None), options.pop("location", None)
 
@@ -44,10 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dialmart")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in all_queries(modules).items():
         purpose = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.set_defaults(query=query)

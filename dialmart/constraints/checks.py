@@ -91,7 +91,8 @@ def violations(
 def already_claimed(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """(table_name, stage_id) for each key or unique value of a digest that a stored row has."""
     claim = ["table_name", "column_name", "value"]
-    taken = lookup(_listed(rows, "claims"), _listed(stored, "claims").select(claim), claim, "left_semi")
+    held = _listed(stored, "claims").select(claim)
+    taken = lookup(_listed(rows, "claims"), held, claim, "left_semi")
     return taken.select("table_name", "stage_id")
 
 

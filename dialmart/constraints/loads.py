@@ -73,27 +73,29 @@ class RuledTables:
         Writes and returns a report with one row per declared rule. A delivery that is already
         stored whole is not held against itself, and is not stored again.
         """
-        fingerprint = _fingerprint(staged.values())
-        number, earlier = self._look_up(fingerprint)
         rows, stored = self._prepare(staged)
-        found = violations(rows, stored=stored).where(F.lit(not (earlier and earlier.is_whole)))
-        counts = checkpoint(found.groupBy(*RULE.names).count())
-        is_sound = earlier.is_whole if earlier else counts.isEmpty()
-        if is_sound and not earlier:
-            verdicts = rows.withColumns({"verdict": F.lit(LOADED), "dropped_round": F.lit(None)})
-            self._store(staged, verdicts.withColumnRenamed("key", "row_id"), number, fingerprint)
+        counts = checkpoint(violations(rows, stored=stored).groupBy(*RULE.names).count())
+        is_sound = counts.isEmpty()
+        if is_sound or stored is not None:
+            fingerprint = _fingerprint(staged.values())
+            number, earlier = self._look_up(fingerprint)
+            if earlier:
+                is_sound = earlier.is_whole
+            elif is_sound:
+                kept = {"row_id": rows.key, "verdict": F.lit(LOADED), "dropped_round": F.lit(None)}
+                self._store(staged, rows.withColumns(kept), number, fingerprint)
 
         declared = [(spec.name, *rule) for spec in staged for rule in spec.rules]
         report = self._warehouse.table(f"{self._name}_report", REPORT)
         report.overwrite(
             literal_rows(self._warehouse.spark, RULE, declared)
-            .join(counts, RULE.names, "left")
+            .join(counts.where(F.lit(not is_sound)), RULE.names, "left")
             .withColumns({"violations": F.zeroifnull("count"), "loaded": F.lit(is_sound)})
         )
         return report.read()
 
     def load_what_is_sound(self, staged: Tables) -> DataFrame:
-        """`load_delivery`, returning for every row its `dropped_round` and whether it is `loaded`."""
+        """`load_delivery`, giving for every row its `dropped_round` and whether it is `loaded`."""
         loaded = (F.col("verdict") == LOADED).alias("loaded")
         return self.load_delivery(staged).select(*_ROW, "dropped_round", loaded)
 
@@ -134,7 +136,8 @@ class RuledTables:
         entries = log.collect() if log.inputFiles() else []
         if number is None:
             unused = 1 + max((entry.delivery for entry in entries), default=0)
-            number = min((e.delivery for e in entries if e.fingerprint == fingerprint), default=unused)
+            alike = (entry.delivery for entry in entries if entry.fingerprint == fingerprint)
+            number = min(alike, default=unused)
         earlier = next((entry for entry in entries if entry.delivery == number), None)
         if earlier and earlier.fingerprint != fingerprint:
             raise ValueError(f"delivery {number} has been loaded before, with other rows")
@@ -149,7 +152,8 @@ class RuledTables:
         strays: DataFrame | None = None,
     ) -> None:
         """Store each staged row where its verdict sends it, under the key that this gives it."""
-        is_loaded, as_json = F.col("verdict") == LOADED, F.to_json(F.struct("*")).alias("staged_row")
+        is_loaded = F.col("verdict") == LOADED
+        as_json = F.to_json(F.struct("*")).alias("staged_row")
         frames, sent = {}, []
         for spec, rows in staged.items():
             keys = verdicts.where(is_loaded & (F.col("table_name") == spec.name))

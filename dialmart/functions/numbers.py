@@ -79,7 +79,8 @@ def _shortest_print(value: Column) -> Column:
     for digits in (_SAFE_DIGITS, _SAFE_DIGITS + 1, _SAFE_DIGITS + 2):
         # Java rounds its own print, not the double, and so may round up where down is right.
         rounded = F.format_string(f"%.{digits - 1}E", value)
-        cut = F.regexp_replace(F.format_string("%.17E", value), rf"(?<=\.\d{{{digits - 1}}})\d+", "")
+        spare = rf"(?<=\.\d{{{digits - 1}}})\d+"
+        cut = F.regexp_replace(F.format_string("%.17E", value), spare, "")
         for shorter in (rounded, cut):
             shortest = shortest.when(shorter.try_cast("double") == value, shorter)
     return shortest

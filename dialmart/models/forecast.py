@@ -80,7 +80,7 @@ def _exposure(past: DataFrame, decay: float) -> Column:
 
 
 def _without_bursts(exposure: Column) -> Column:
-    """The count; or the hour's mean in other weeks, if it is three Poisson deviations above that."""
+    """The count, or the hour's mean in other weeks if it is three Poisson deviations higher."""
     weighted = F.col("weight") * F.col("calls")
     elsewhere = F.sum(weighted).over(Window.partitionBy(*_CELL)) - weighted
     usual = F.when(exposure > F.col("weight"), elsewhere / (exposure - F.col("weight")))

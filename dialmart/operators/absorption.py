@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import Workspace, materialise
 
+_RESULT = "state string, outcome string, probability double"
+
 
 def absorption_probabilities(
     moves: DataFrame, block_states: int = 1_000, tolerance: float = 1e-12
@@ -51,7 +53,7 @@ def absorption_probabilities(
         rows, known, finished_before = moves, None, -1.0
         while True:
             blocks = rows.withColumn("block", block("state")).groupBy("block")
-            solved = blocks.applyInPandas(solve_block, "state string, outcome string, probability double")
+            solved = blocks.applyInPandas(solve_block, _RESULT)
             known, used = workspace.save(solved), known
             workspace.release(used)
 

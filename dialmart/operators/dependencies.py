@@ -86,7 +86,7 @@ def _walk(
 def _per_node(paths: DataFrame, best: Callable) -> DataFrame:
     """What is known of each node with a row of its own, and whether any edge leads to it."""
     is_open, is_own = F.col("target").isNotNull(), F.col("is_own")
-    wanted = paths.where(is_open).select(F.col("target").alias("node"), F.lit(False).alias("is_own"))
+    wanted = paths.where(is_open).selectExpr("target AS node", "false AS is_own")
     return (
         union_all([paths.withColumn("is_own", F.lit(True)), wanted])
         .groupBy("node")

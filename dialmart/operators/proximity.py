@@ -72,7 +72,8 @@ def flag_events_in_band(
         raise ValueError("the band must not end before it begins")
     at, width, slot = F.unix_micros(time), high - low + 1, [*keys, "_slot"]
     event = F.struct(at.alias("at"), F.col(event_id).alias("id"))
-    placed = events.where(none_null(*keys, time, event_id)).withColumn("_slot", floor_div(at, width))
+    usable = events.where(none_null(*keys, time, event_id))
+    placed = usable.withColumn("_slot", floor_div(at, width))
     picks = {"_last": F.max, "_first": F.min}
 
     ends = placed.groupBy(*slot).agg(*(pick(event).alias(end) for end, pick in picks.items()))

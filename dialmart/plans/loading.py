@@ -59,7 +59,7 @@ def one_record_per_call(sources: CallTables) -> CallTables:
 
 
 def stage_log(warehouse: Warehouse) -> Table:
-    """The stages that a run from raw lines has finished. Any other load of the sources empties it."""
+    """The stages that a run from raw lines has finished. Loading the sources empties it."""
     return warehouse.table("finished_stages", schema_of(input_fingerprint=STRING, stage=STRING))
 
 
@@ -72,12 +72,8 @@ def load_files(
     """
     load = _file_load(warehouse)
     load.finish()
-    load.apply(
-        {
-            name: read_files(warehouse.spark, path, DELIVERED_SCHEMAS[name], file_format, multi_line)
-            for name, path in paths.items()
-        }
-    )
+    read = partial(read_files, warehouse.spark, file_format=file_format, multi_line=multi_line)
+    load.apply({name: read(path, DELIVERED_SCHEMAS[name]) for name, path in paths.items()})
 
 
 def load_lines(

@@ -119,7 +119,8 @@ def call_star_schema(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the calls as facts with date, caller, service and profile dimensions."""
-    return star.build_star(warehouse or Warehouse.scratch(spark), read_calls(spark, data_dir)).read()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return star.build_star(warehouse, read_calls(spark, data_dir)).read()
 
 
 def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,8 @@ def confirm_keys(warehouse: Warehouse) -> None:
         for column, (dimension, _) in references.items()
     )
     offered = (
-        warehouse.read(dimension).selectExpr(f"'{dimension}' AS dimension", f"{key} AS key", "1 AS row")
-        for dimension, key in set(references.values())
+        warehouse.read(table).selectExpr(f"'{table}' AS dimension", f"{key} AS key", "1 AS row")
+        for table, key in set(references.values())
     )
     keys = union_all([warehouse.read(FACT_TABLE).select(F.inline(F.array(*used))), *offered])
     example = keys.groupBy("dimension", "key").agg(F.count("row").alias("rows")).where("rows != 1")
@@ -91,6 +91,5 @@ def _dates(calls: DataFrame) -> DataFrame:
     instants = calls.select(F.explode(F.array(*_DATES)).alias("at"))
     days = instants.select(day_id("at").alias("date_id"), utc_date("at").alias("date")).distinct()
     parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "iso_week": F.weekofyear}
-    return days.withColumns(
-        {name: part("date") for name, part in parts.items()} | {"iso_weekday": F.weekday("date") + 1}
-    )
+    described = days.withColumns({name: part("date") for name, part in parts.items()})
+    return described.withColumn("iso_weekday", F.weekday("date") + 1)

@@ -75,14 +75,15 @@ def covering_ranges(rows: DataFrame, column: str, layout: Layout, ranges: int =
 
 
 def on_days(instant: str, days: Sequence[int], ranges: int = 16) -> Column:
-    """Whether a timestamp column falls on one of these `by_day` partitions, as a scan can use it."""
+    """Whether a timestamp column falls on one of these days, in a form that reaches the scan."""
 
     def midnight(day: int, later: int) -> Column:
         date = F.make_date(*map(F.lit, (day // 10000, day // 100 % 100, day % 100)))
         return slot_start(F.unix_date(date) + later, DAY)
 
     at, dated = F.col(instant), sorted((day, day) for day in days if day != MISSING_INTEGER)
-    spans = [(at >= midnight(a, 0)) & (at < midnight(b, 1)) for a, b in _widest_apart(dated, ranges)]
+    joined = _widest_apart(dated, ranges)
+    spans = [(at >= midnight(first, 0)) & (at < midnight(last, 1)) for first, last in joined]
     undated = [at.isNull()] if MISSING_INTEGER in days else []
     return any_of([*spans, *undated]) & day_id(instant).isin(list(days))
 

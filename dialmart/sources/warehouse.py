@@ -48,7 +48,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def find(self, name: str) -> DataFrame | None:
-        """Like `read`, but also for a table that the catalog has forgotten; None if there is none."""
+        """Like `read`, but also for a table that the catalog has forgotten; else None."""
         if self.kind(name):
             return self.read(name)
         if name not in self._folders():
@@ -61,7 +61,7 @@ class Warehouse:
         in_files = self.spark.read.option("recursiveFileLookup", True).parquet(folder).columns
         partitions = rows.schema[len(in_files) :]
         numbers = (field.name for field in partitions if field.dataType == IntegerType())
-        schema = rows.withColumns({column: F.col(column).cast("bigint") for column in numbers}).schema
+        schema = rows.withColumns({key: F.col(key).cast("bigint") for key in numbers}).schema
         return self.table(name, schema, partitions.names).read()
 
     def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
@@ -152,7 +152,9 @@ class Warehouse:
     def _move(self, source: str, target: str) -> None:
         """Rename a table together with its folder, by which a later session finds it."""
         if self.is_managed(source):
-            self.spark.sql(f"ALTER TABLE {self.qualified(source)} RENAME TO {self.qualified(target)}")
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(source)} RENAME TO {self.qualified(target)}"
+            )
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(source)}")
         files, root = self._file_system()

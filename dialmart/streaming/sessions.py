@@ -88,7 +88,8 @@ class CallerSessions(StreamJob):
 
     def _sessions_in_reach(self, spans: DataFrame) -> DataFrame:
         """The long sessions, and those that began close enough to meet one of these spans."""
-        earliest, latest = shifted("first_start", -self._gap - DAY), shifted("last_start", self._gap)
+        earliest = shifted("first_start", -self._gap - DAY)
+        latest = shifted("last_start", self._gap)
         days = spans.select(F.explode(F.sequence(time_slot(earliest, DAY), time_slot(latest, DAY))))
         in_reach = by_day(slot_start(F.col("col"), DAY)).partitions_of(days)
         return self._sessions.read([*in_reach, MISSING_INTEGER])

@@ -37,7 +37,8 @@ class HourlyVolume(StreamJob):
         counts = schema_of(calls=BIGINT, hangups=BIGINT, transfers=BIGINT)
         seen = schema_of(keys, counts, ivr_id=DOUBLE, batch_id=BIGINT)
         self._seen = PartitionedTable(warehouse, f"{self.name}_calls", seen, by_day("hour_start"))
-        self._hours = Tally(warehouse, self.name, keys, counts.names, by_month(day_id("hour_start")))
+        months = by_month(day_id("hour_start"))
+        self._hours = Tally(warehouse, self.name, keys, counts.names, months)
 
     def arrivals(self, calls: DataFrame) -> DataFrame:
         return calls.where(none_null("start_date")).select(

@@ -36,7 +36,8 @@ def plain_verdicts(deliveries: list[list[dict]]) -> list[tuple]:
         rows = sorted(rows, key=lambda row: row["stage_id"])
         known = [(specs[row["table_name"]], row) for row in rows if row["table_name"] in specs]
         last = Counter()
-        for name, key in [c for c in stored if len(c) == 2] + [(s.name, r[s.key]) for s, r in known]:
+        stored_keys = [claim for claim in stored if len(claim) == 2]
+        for name, key in stored_keys + [(spec.name, row[spec.key]) for spec, row in known]:
             last[name] = max(last[name], key or 0)
         for spec, row in known:
             if row[spec.key] is None and spec.key in row["omitted"]:
@@ -101,7 +102,7 @@ def test_verdicts_equal_a_row_by_row_load(spark, warehouse, tmp_path, data):
 
 
 def payments(spark, *amounts: str):
-    usual = {"omitted": ["id_pago"], "fecha_pago": date(2024, 1, 1), "tipo_pago": "", "metodo_pago": ""}
+    usual = dict(omitted=["id_pago"], fecha_pago=date(2024, 1, 1), tipo_pago="", metodo_pago="")
     rows = [usual | {"stage_id": n, "monto": amount} for n, amount in enumerate(amounts)]
     return {PAYMENTS: frame(spark, "pagos", rows)}
 

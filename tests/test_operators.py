@@ -166,17 +166,20 @@ def test_settled_edges_are_not_written_again(spark, monkeypatch):
 @pytest.mark.parametrize("minutes", [(0, 0), (-30, 0), (5, 40), (-90, -89), (-7, 600)])
 def test_any_band_with_repeated_ids_equals_all_pairs(spark, minutes):
     rng, band = random.Random(7), tuple(timedelta(minutes=edge) for edge in minutes)
+    epoch, minute = at(days=-19786), timedelta(minutes=1)
     events = [
-        (rng.randrange(6), rng.choice("aaabcdefg"), at(days=-19786, minutes=rng.randrange(-400, 400)))
+        (rng.randrange(6), rng.choice("aaabcdefg"), epoch + rng.randrange(-400, 400) * minute)
         for _ in range(300)
     ]
-    events += [*events[:20], (None, *events[0][1:]), (1, None, at()), (2, None, at()), (3, "a", None)]
+    events += [*events[:20], (None, *events[0][1:])]
+    events += [(1, None, epoch), (2, None, epoch), (3, "a", None)]
 
     def flagged(event):
         others = (e for e in events if None not in e + event and e[0] != event[0])
         return int(any(e[1] == event[1] and band[0] <= e[2] - event[2] <= band[1] for e in others))
 
-    found = flag_events_in_band(table(spark, "id key time", events), ["key"], "time", "id", band, "x")
+    rows = table(spark, "id key time", events)
+    found = flag_events_in_band(rows, ["key"], "time", "id", band, "is_near")
     assert_same_rows(found, [(*event, flagged(event)) for event in events])
 
 

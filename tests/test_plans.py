@@ -118,7 +118,8 @@ def test_long_and_ordinary_routes_rank_alike(spark):
 
 
 def test_chosen_days_reach_the_scan_as_ranges(spark, capsys):
-    days, rows = [-999999, 20240229, 20240301, 20240310, 20240401], read_calls(spark, data_dir("sf0.01"))
+    days = [-999999, 20240229, 20240301, 20240310, 20240401]
+    rows = read_calls(spark, data_dir("sf0.01"))
     chosen = rows.where(on_days("start_date", days, ranges=2))
     pushed = r"PushedFilters: .*GreaterThanOrEqual\(start_date.*IsNull\(start_date"
     assert re.search(pushed, plan_of(chosen, capsys, "formatted"))

@@ -127,7 +127,7 @@ def test_renaming_keeps_rows_and_position(warehouse, notes):
 
 
 @pytest.mark.parametrize("moves", [1, 2, 3])
-def test_renaming_works_in_a_later_session_and_survives_a_stop(warehouse, notes, monkeypatch, moves):
+def test_a_later_session_can_rename_and_survive_a_stop(warehouse, notes, monkeypatch, moves):
     by_tens(warehouse).overwrite(notes((1, "a"), (11, "b")))
     move, made = Warehouse._move, []
 

@@ -122,7 +122,8 @@ def example_files(worked_example, tmp_path):
 
 def test_load_detail_and_summary_follow_each_other(spark, warehouse, worked_example, example_files):
     expected = summarise(worked_example).toArrow()
-    for session in (lambda: warehouse, lambda: warehouse, partial(seen_from_a_new_catalog, warehouse)):
+    later_session = partial(seen_from_a_new_catalog, warehouse)
+    for session in (lambda: warehouse, lambda: warehouse, later_session):
         queries.load_source_tables(spark, example_files, "csv", session())
         assert queries.ivr_detail(spark, example_files, session()).count() == 13
         assert_same_rows(queries.ivr_summary(spark, example_files, session()), expected)
@@ -136,7 +137,7 @@ def test_views_file_loads_and_line_loads_share_a_database(spark, warehouse, awkw
         assert_matches_sql(sizes, sql.WAREHOUSE_FULL_RUN, awkward_dir)
 
 
-def test_a_malformed_file_leaves_all_tables_as_they_were(spark, warehouse, awkward_dir, example_files):
+def test_a_malformed_file_changes_no_table(spark, warehouse, awkward_dir, example_files):
     queries.load_source_tables(spark, awkward_dir, "parquet", warehouse)
     # The damage is made up for the test.
     header = ",".join([*STEP.names, "exported_at"])
@@ -161,8 +162,9 @@ def test_every_replay_stage_can_run_in_a_session_of_its_own(spark, warehouse, aw
 
     assert_matches_sql(run(warehouse), sql.WAREHOUSE_SCRIPT_REPLAY, awkward_dir)
     assert_matches_sql(warehouse.read("ivr_detail"), sql.IVR_DETAIL, awkward_dir)
-    counts = "SELECT count(*) total_registros, count(DISTINCT ivr_id) llamadas_unicas FROM ivr_calls"
-    assert_matches_sql(warehouse.read(replay.CHECK_TABLE), counts, awkward_dir)
+    counts = "count(*) AS total_registros, count(DISTINCT ivr_id) AS llamadas_unicas"
+    report = warehouse.read(replay.CHECK_TABLE)
+    assert_matches_sql(report, f"SELECT {counts} FROM ivr_calls", awkward_dir)
 
 
 def test_later_exports_keep_the_stars_keys_and_a_lost_member_is_noticed(spark, warehouse):
@@ -225,7 +227,9 @@ def test_a_summary_refresh_equals_a_rebuild_and_can_be_repeated(spark, warehouse
     assert_matches_sql(refresh.daily_summary(warehouse).read(), sql.IVR_SUMMARY, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [queries.detail_daily_backfill, queries.summary_incremental_refresh])
+@pytest.mark.parametrize(
+    "job", [queries.detail_daily_backfill, queries.summary_incremental_refresh]
+)
 def test_a_refresh_without_new_rows_writes_nothing(spark, warehouse, awkward_dir, stops, job):
     run = partial(job, spark, awkward_dir, warehouse=warehouse)
     assert stops.run(warehouse, 1, run)
