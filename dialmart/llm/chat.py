@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from dialmart.operators.joins import lookup
 from dialmart.operators.ordered import with_preceding
+from dialmart.scratch import materialise
 
 UNKNOWN_SPEAKER = "unknown"
+_CONVERSATION, _ORDER = ["conv_id"], ["turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,14 @@ class ChatTemplate:
     # These speak to everyone: they keep their role, and no example takes their point of view.
     narrators: Sequence[str] = ("system",)
 
+    def takes_part(self, role: Column) -> Column:
+        """Whether the role names a participant."""
+        return role.isNotNull() & ~role.isin(*self.narrators)
+
+    def room_for(self, text: Column) -> Column:
+        """About how many characters a message with this text takes."""
+        return F.length(text) + len(self.start + self.named_user + self.end) + 2
+
     def header(self, role: Column, speaker: Column) -> Column:
         """What precedes the text of a message by `role`, from the point of view of `speaker`."""
         name = F.regexp_replace(F.coalesce(role, F.lit(UNKNOWN_SPEAKER)), r"[\s<|>]", "_")
@@ -55,21 +65,14 @@ def rotate_perspectives(
     example of its own. Null `conv_id`s form one conversation. A conversation without participants,
     like an empty table, gives no rows. Other columns are ignored.
     """
-    role, text = F.col("role"), F.col("text")
-    said = turns.select(
-        "conv_id", "turn", role.cast("string"), F.coalesce(text, F.lit("")).alias("text")
-    )
-    speakers = said.where(role.isNotNull() & ~role.isin(*template.narrators))
-    speakers = speakers.select("conv_id", role.alias("speaker")).distinct()
-
-    framing = len(template.start + template.named_user + template.end) + 2
-    order = ["turn", "role", "text"]
-    placed = with_preceding(
-        said.distinct(), ["conv_id"], order, sums={"before": F.length(text) + framing}
-    )
-    parts = placed.groupBy("conv_id", F.floor(F.col("before") / part_chars).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct(*order))).alias("messages")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    said = turns.select("conv_id", "turn", F.col("role").cast("string"), text)
+    sizes = said.groupBy("conv_id").agg(F.sum(template.room_for(F.col("text"))).alias("chars"))
+    long = materialise(sizes.where(F.col("chars") > part_chars).select("conv_id"))
+    in_short, in_long = (
+        lookup(said, long, _CONVERSATION, how, nulls_match=True) for how in ("anti", "semi")
     )
+    views = _whole(in_short, template).unionByName(_in_parts(in_long, template, part_chars))
 
     speaker = F.col("speaker")
     framed = F.transform(
@@ -80,7 +83,6 @@ def rotate_perspectives(
             message["role"].eqNullSafe(speaker).alias("own"),
         ),
     )
-    views = lookup(parts, speakers, ["conv_id"], "inner", nulls_match=True)
     lines = F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n")))
     examples = views.withColumn("messages", framed).select(
         "conv_id",
@@ -96,6 +98,28 @@ def rotate_perspectives(
     return examples.withColumn("n_loss_chars", covered)
 
 
+def _whole(said: DataFrame, template: ChatTemplate) -> DataFrame:
+    """(conv_id, part, messages, speaker) in one shuffle, for conversations that fit one part."""
+    dialogues = said.groupBy("conv_id").agg(_messages(), F.lit(0).alias("part"))
+    speakers = F.filter(F.array_distinct("messages.role"), template.takes_part)
+    return dialogues.withColumn("speaker", F.explode(speakers))
+
+
+def _in_parts(said: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
+    """The same for conversations of any length."""
+    room = {"before": template.room_for(F.col("text"))}
+    placed = with_preceding(said.distinct(), _CONVERSATION, _ORDER, sums=room)
+    part = F.floor(F.col("before") / part_chars).alias("part")
+    parts = placed.groupBy("conv_id", part).agg(_messages())
+    speakers = said.select("conv_id", F.col("role").alias("speaker")).distinct()
+    participants = speakers.where(template.takes_part(F.col("speaker")))
+    return lookup(parts, participants, _CONVERSATION, "inner", nulls_match=True)
+
+
+def _messages() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("messages")
+
+
 def _loss_spans(messages: Column) -> Column:
     def advance(state: Column, message: Column) -> Column:
         start = state["at"] + F.length(message["header"])
