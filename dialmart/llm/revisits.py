@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.warc import canonical_url, header_value
-from dialmart.operators.joins import lookup
+from dialmart.operators.joins import having_match, lookup
 from dialmart.operators.ordered import with_preceding
 from dialmart.scratch import materialise
 
@@ -55,7 +55,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     unmodified = (kind == "revisit") & (
         (status == 304) | F.col("profile").endswith("/server-not-modified")
     )
-    content = F.struct("record_id", F.xxhash64("payload").alias("hash")).alias("content")
+    checksum = F.xxhash64("url", "captured_at", "payload").alias("checksum")
+    content = F.struct("record_id", checksum).alias("content")
     headers = F.coalesce("headers", F.array())
     address = F.coalesce(F.when(unmodified, F.col("refers_to_url")), "url")
     captures = materialise(
@@ -74,7 +75,7 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     responses = (
         captures.where(is_full)
         .groupBy("url", F.col("captured_at").alias("response_at"))
-        .agg(F.max("message").alias("stored"))
+        .agg(F.max("message").alias("stored"), F.count("*").alias("rivals"))
     )
     dated = lookup(captures.where(~is_full), as_of.where(~is_full).drop("is_full"), moment)
     paired = lookup(dated, responses, ["url", "response_at"])
@@ -97,9 +98,9 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
         "response_at",
         F.when(resolved, merge_headers(stored["headers"], new["headers"])).alias("headers"),
         F.when(resolved, stored["content"]).alias("content"),
+        (F.col("rivals") > 1).eqNullSafe(True).alias("may_repeat"),
     )
-    payloads = records.where(full).select(content, "payload").dropDuplicates(["content"])
-    return lookup(judged, payloads, ["content"]).drop("content")
+    return _with_payloads(materialise(judged), records.where(full).select(content, "payload"))
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
@@ -121,6 +122,14 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.transform(F.array(names), updated)[0]
 
 
+def _with_payloads(judged: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Only the few payloads whose record may be there twice are shuffled again to drop copies."""
+    key, doubtful = ["content"], judged.where("may_repeat")
+    distinct = having_match(payloads, doubtful, key).dropDuplicates(key)
+    ordinary = lookup(judged.where("NOT may_repeat"), payloads, key)
+    return ordinary.unionByName(lookup(doubtful, distinct, key)).drop(*key, "may_repeat")
+
+
 def _compare_validators(new: Column, stored: Column) -> Column:
     """struct<validator, agrees> for the strongest validator that both have, or null."""
 
