@@ -73,6 +73,8 @@ class SuffixIndex:
         """Scan a batch against itself and all levels. Its ids must follow all earlier ones.
 
         With `store` false, as for a last batch, no level is written and later batches miss it.
+        `docs` must be read from files: a task that is run again has to meet the same rows in the
+        same order.
         """
         size, first_id, last_id = docs.agg(F.count("*"), F.min(_rank()), F.max(_rank())).first()
         if not size:
@@ -177,7 +179,7 @@ class SuffixIndex:
 def find_repeats(
     docs: DataFrame, min_bytes: int = 50, batches: int = 4, parts: int = 2, **settings
 ) -> DataFrame:
-    """`SuffixIndex.repeats` of a whole table, fed to a new index in batches of consecutive ids.
+    """`SuffixIndex.repeats` of a stored table, fed to a new index in batches of consecutive ids.
 
     The index is built and dropped in `parts`: that reads the texts so many times, and divides the
     working space by as much. More `batches` make smaller shuffles, but scan the levels more often.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialmart.llm.embeddings import CollisionSearch, embedding_groups
+from dialmart.llm.queries import embedding_components
 from tests.llm.corpus import records
 from tests.support import assert_same_rows, brute_force_clusters
 
@@ -80,6 +81,14 @@ def test_odd_rows(spark):
     assert_same_rows(found, together + [(n, 0, n, True) for n in [*range(12), 22, 23, 24, 25]])
 
 
+def test_stored_vectors_in_single_precision(spark, tmp_path):
+    rows = [(1, [3.0, 4.0], 0), (2, [0.3, 0.41], 0), (3, [4.0, -3.0], 0)]
+    stored = spark.createDataFrame(rows, VECTOR.replace("double", "float"))
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert_same_rows(embedding_components(spark, str(tmp_path)), expected)
+
+
 def test_no_vectors_no_groups(spark):
     assert records(embedding_groups(spark.createDataFrame([], VECTOR))) == []
 

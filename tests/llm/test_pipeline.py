@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from dialmart.llm.tokens import read_tokenizer
 from tests.llm.corpus import CLASHING, DOCUMENT, corpus, document, odd_documents, prose, records
+from tests.support import assert_same_rows
 
 
 def folder_with(path, rows: list[dict]) -> str:
@@ -27,6 +28,12 @@ def test_a_stage_keeps_the_columns_and_the_clean_documents(spark, stage):
         assert clean | dict.fromkeys(CLASHING, "mine") in found
 
 
+def test_the_last_stage_packs_every_row(spark):
+    rows = odd_documents()
+    packed = corpus_pipeline.pack_sequences(spark, corpus(spark, rows, clashing=True), "")
+    assert_same_rows(packed.where("start = 0").select("doc_id"), [(r["doc_id"],) for r in rows])
+
+
 def test_planted_cases_are_caught(spark, tmp_path):
     texts = {n: prose(n, 150) for n in range(12)}
     passage = prose(99, 60)
