@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import GOLDEN, bounds_of, encode, flags, ranges
-from dialmart.llm.texts import blocks, bytes_of, grams_of, per_text, unused_name, whole_text
+from dialmart.llm.texts import (
+    blocks,
+    bytes_of,
+    grams_of,
+    in_small_batches,
+    per_text,
+    unused_name,
+    whole_text,
+)
 from dialmart.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -60,7 +68,7 @@ class LanguageModel:
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from `text` and `lang` of all rows where neither is null and the text has a letter."""
-    examples = labelled.where(F.col("lang").isNotNull()).select(
+    examples = in_small_batches(labelled).where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text().alias("text")
     )
     counted = examples.mapInArrow(_count_grams, "lang string, bucket int, grams bigint")
@@ -89,14 +97,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is `und` with score 0; long texts are read whole. Repeated rows and null
     ids each get their row. Other columns are ignored. An empty table gives an empty result.
     """
-    predicted = docs.select("doc_id", model.predict(docs.sparkSession).alias("found"))
-    return predicted.select("doc_id", "found.*")
+    found = model.predict(docs.sparkSession).alias("found")
+    return in_small_batches(docs).select("doc_id", found).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, of which one known language holds at least `min_score`."""
     name = unused_name(docs, "score")
-    scored = docs.withColumn(name, model.predict(docs.sparkSession)["score"])
+    scored = in_small_batches(docs).withColumn(name, model.predict(docs.sparkSession)["score"])
     return scored.where(F.col(name) >= max(min_score, np.finfo(float).tiny)).drop(name)
 
 

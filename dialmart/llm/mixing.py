@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.llm.texts import per_text, unused_name, words_of
+from dialmart.llm.texts import in_small_batches, per_text, unused_name, words_of
 from dialmart.operators.joins import lookup
 from dialmart.operators.ordered import with_preceding
 from dialmart.scratch import checkpoint
@@ -42,8 +42,8 @@ def plan_mix(
     counted whole. Repeated rows and null ids are documents of their own, and equal lengths are
     ordered by seed. Other columns are ignored. An empty table gives an empty result.
     """
-    size = per_text(_word_counts, "bigint")
-    sized = checkpoint(docs.select("doc_id", "source", size.alias("size"), _text_hash()))
+    size = per_text(_word_counts, "bigint").alias("size")
+    sized = checkpoint(in_small_batches(docs).select("doc_id", "source", size, _text_hash()))
     lengths = checkpoint(sized.groupBy("source", "size").agg(F.count("*").alias("documents")))
     sources = lengths.groupBy("source").agg(
         F.sum(F.col("size") * F.col("documents")).alias("source_size")

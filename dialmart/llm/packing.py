@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import bounds_of, ranges
-from dialmart.llm.texts import BLOCK_BYTES, binary_array, blocks, whole_text
+from dialmart.llm.texts import BLOCK_BYTES, binary_array, blocks, in_small_batches, whole_text
 from dialmart.llm.tokens import TextEncoder, read_tokenizer
 
 _ID_BYTES = 4
@@ -85,9 +85,12 @@ def cut_documents(
                         "token_ids": binary_array(ids, _ID_BYTES * bounds_of(length)),
                     }
                 )
+        # The worker lives on to run other jobs, and should not keep the room of these words.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return in_small_batches(texts).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(

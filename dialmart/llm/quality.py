@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.measures import text_measures
+from dialmart.llm.texts import in_small_batches
 from dialmart.scratch import checkpoint
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -135,8 +136,9 @@ def judge_quality(
     rows and null ids each get their row, and count in the estimate. Other columns are ignored.
     An empty table gives an empty result.
     """
-    measured = docs.select("doc_id", text_measures().alias("found")).select("doc_id", "found.*")
-    voted = checkpoint(measured).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+    measured = in_small_batches(docs).select("doc_id", text_measures().alias("found"))
+    measured = checkpoint(measured.select("doc_id", "found.*"))
+    voted = measured.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_label_model(voted, len(rules))
 
     words = F.col("n_words")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.context_tree import byte_grams, weigh_contexts
-from dialmart.llm.texts import whole_text, words_of
+from dialmart.llm.texts import in_small_batches, whole_text, words_of
 from dialmart.llm.units import Units, count_units, partial_sums
 from dialmart.operators.joins import union_all
 from dialmart.scratch import materialise
@@ -30,7 +30,7 @@ def score_documents(
     count in training. With nothing to learn from, every byte costs 8 bits. Other columns are
     ignored. An empty table gives an empty result.
     """
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         "doc_id", whole_text().alias("text"), training.eqNullSafe(True).alias("training")
     )
     grams, words = byte_grams(depth), Units("string", _tokens)

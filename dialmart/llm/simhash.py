@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import bounds_of
 from dialmart.llm.covering import CoveringCode
-from dialmart.llm.texts import per_text, unused_name, words_of
+from dialmart.llm.texts import in_small_batches, per_text, unused_name, words_of
 from dialmart.operators.components import component_roots
 from dialmart.operators.joins import lookup
 from dialmart.scratch import checkpoint
@@ -75,7 +75,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     only if no member has an id. Other columns are ignored. An empty table gives an empty result.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    marked = checkpoint(docs.select("doc_id", fingerprint, F.xxhash64("text").alias("text_hash")))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    marked = checkpoint(in_small_batches(docs).select("doc_id", fingerprint, text_hash))
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     distinct = checkpoint(marked.groupBy("fingerprint").agg(F.min(member).alias("first")))
 

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from dialmart.llm.arrays import bounds_of
 from dialmart.llm.suffix_scan import BLOCK, CROWDED, ENTRY, ROWS, SPAN, MergeScan, batch_entries
 from dialmart.llm.suffixes import NO_PLACE, SHARD_BYTES, Layout
-from dialmart.llm.texts import binary_array, blocks, bytes_of, unused_name, whole_text
+from dialmart.llm.texts import (
+    binary_array,
+    blocks,
+    bytes_of,
+    in_small_batches,
+    unused_name,
+    whole_text,
+)
 from dialmart.operators.joins import lookup, union_all
 from dialmart.scratch import Workspace, materialise
 
@@ -141,7 +148,7 @@ class SuffixIndex:
         self, docs: DataFrame, standing: list[Level], merging: list[Level], store: bool
     ) -> DataFrame:
         layout, last_id = self._layout, F.lit(self._last_id).cast("bigint")
-        texts = docs.select(
+        texts = in_small_batches(docs).select(
             _rank().alias("doc_id"),
             F.shiftleft(_text_crc(), _OFFSET_BITS).alias("origin"),
             whole_text().alias("text"),
@@ -259,8 +266,9 @@ def _with_cuts(docs: DataFrame, repeats: DataFrame, name: str, whole_chars: bool
     )
     keyed = docs.withColumn(key, F.struct(_rank().alias("doc_id"), _text_crc().alias("text_crc")))
     result_type = "removed array<struct<start: bigint, end: bigint>>, kept binary"
-    cuts = F.arrow_udf(cut, result_type)(whole_text(), name)
-    return lookup(keyed, listed, [key]).withColumn(name, cuts).drop(key)
+    # So marked, it is not copied into a later filter and run a second time, in a second worker.
+    cuts = F.arrow_udf(cut, result_type).asNondeterministic()(whole_text(), name)
+    return lookup(in_small_batches(keyed), listed, [key]).withColumn(name, cuts).drop(key)
 
 
 def _cut(texts: pa.Array, spans: pa.Array, whole_chars: bool) -> pa.Array:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 # UTF-8 never uses this byte, so it can separate and pad texts.
 NO_TEXT = 0xFF
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -22,6 +23,17 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, with their session set to pass 4 MB to Python at a time, if it has no setting.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * BLOCK_BYTES)
+    return docs
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. False for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
