@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dialmart.operators.components import component_roots
 from dialmart.operators.joins import lookup
-from dialmart.scratch import checkpoint
+from dialmart.scratch import checkpoint, materialise
 
 _PAIRS_AT_ONCE = 8192
 
@@ -132,7 +132,7 @@ def embedding_groups(vectors: DataFrame, search: CollisionSearch = CollisionSear
 
 
 def _in_cells(points: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The points with `dimensions` and the array of their `cells`."""
+    """The points that have company under their label, with `dimensions` and their `cells`."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +144,8 @@ def _in_cells(points: DataFrame, search: CollisionSearch) -> DataFrame:
 
     points = points.drop("first").withColumn("dimensions", F.size("embedding"))
     space = ["label", "dimensions"]
-    counted = lookup(points, points.groupBy(*space).count(), space, "inner")
+    populations = materialise(points.groupBy(*space).count().where("count > 1"))
+    counted = lookup(points, populations, space, "inner")
     return checkpoint(counted.mapInArrow(deal, f"{counted.schema.toDDL()}, cells array<bigint>"))
 
 
@@ -152,8 +153,11 @@ def _tiles(points: DataFrame, search: CollisionSearch) -> DataFrame:
     """A row per point, deal and tile. The tile (low, high) compares those two blocks of a cell."""
     cell = ["label", "dimensions", "deal", "cell"]
     dealt = points.drop("count").select("*", F.posexplode("cells").alias("deal", "cell"))
-    sized = lookup(dealt, dealt.groupBy(*cell).count().where("count > 1"), cell, "inner")
-    n_blocks = F.ceil(F.col("count") / (2 * search.cell_size))
+    block_size = 2 * search.cell_size
+    # Stored, so that Spark knows its size and, if that is small, does not shuffle the vectors.
+    large = materialise(dealt.groupBy(*cell).count().where(F.col("count") > block_size))
+    sized = lookup(dealt, large, cell)
+    n_blocks = F.ceil(F.coalesce("count", F.lit(1)) / block_size)
     blocked = sized.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
     paired = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
