@@ -8,11 +8,13 @@ broadcast: Spark picks one when a side is under its size threshold.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dialmart.functions.conditions import none_null
 
+_LANES_PER_TASK = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -49,6 +51,36 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     return union_all([parents.join(children, list(keys)), childless])
 
 
+def salted_left_join(
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Sequence[str],
+    hot_keys: Sequence[Row],
+    scatter_by: Sequence[str] = (),
+) -> DataFrame:
+    """`parents LEFT JOIN children` as one sort-merge join, in which all tasks share the `hot_keys`.
+
+    Every hot key must have a child. Its parents are copied to all lanes, and the copies that meet
+    no child are dropped. A child's lane follows from the partition that it comes from and its
+    `scatter_by` columns, so equal rows are spread too, and a task that is run again deals alike.
+    """
+    # Children can compress so well that their file size would mislead Spark into a broadcast.
+    if not hot_keys:
+        return parents.join(children.hint("merge"), list(keys), "left")
+
+    key_type = parents.select(*keys).schema
+    listed = [F.struct(*(F.lit(row[key]) for key in keys)).cast(key_type) for row in hot_keys]
+    is_hot = none_null(*keys) & F.struct(*keys).isin(listed)
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(is_hot, _LANES_PER_TASK * tasks).otherwise(1)
+
+    copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    lane = F.pmod(F.hash(F.spark_partition_id(), *scatter_by), lanes)
+    dealt = children.where(none_null(*keys)).withColumns({"_lane": lane, "_met": F.lit(True)})
+    joined = copied.join(dealt.hint("merge"), [*keys, "_lane"], "left")
+    return joined.where(F.col("_met") | ~is_hot).drop("_lane", "_met")
+
+
 def with_attributes(
     base: DataFrame, attributes: Iterable[DataFrame], keys: Sequence[str]
 ) -> DataFrame:

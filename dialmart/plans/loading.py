@@ -44,8 +44,11 @@ def stored_sources(warehouse: Warehouse) -> CallTables | None:
 
 def attach_sources(warehouse: Warehouse, data_dir: str) -> CallTables:
     """The source tables. Any that was never loaded is a view of the data folder's Parquet files."""
-    for name in _unloaded(warehouse):
-        warehouse.attach(name, DELIVERED_SCHEMAS[name], table_path(data_dir, name))
+    attaching = [
+        partial(warehouse.attach, name, DELIVERED_SCHEMAS[name], table_path(data_dir, name))
+        for name in _unloaded(warehouse)
+    ]
+    run_together(warehouse.spark, attaching)
     return source_tables(warehouse)
 
 

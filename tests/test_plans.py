@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from dialmart.calls import queries as calls
 from dialmart.calls.detail import flatten
 from dialmart.calls.summary import summarise
 from dialmart.functions.dates import day_id
-from dialmart.operators.joins import having_match, lacking_match, with_children
+from dialmart.operators.joins import having_match, lacking_match, salted_left_join, with_children
 from dialmart.plans import sql as plans_sql
 from dialmart.quality import queries as quality
 from dialmart.reports import queries as reports
@@ -92,25 +93,50 @@ def test_a_hot_join_key_is_split_across_tasks(session, capsys, join):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_flattening_splits_a_heavy_call_and_otherwise_shuffles_four_times(session, capsys):
-    def rows(count, ivr_id, schema):
-        values = dict.fromkeys(schema.names, F.hash("id")) | {"ivr_id": ivr_id}
-        return conform(session.range(0, count, 1, 8).withColumns(values), schema)
-
-    hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    tables = rows(9000, F.col("id"), CALL), rows(9000, hot, MODULE), rows(9000, hot, STEP)
+@pytest.mark.parametrize("hot_part", ["call", "module", "copies of a step"])
+def test_flattening_spreads_a_hot_key_within_four_shuffles(session, capsys, hot_part):
+    def rows(schema, ivr_id, module, rest):
+        values = dict.fromkeys(schema.names, rest) | {"ivr_id": ivr_id, "module_sequece": module}
+        return conform(session.range(0, 9000, 1, 8).withColumns(values), schema)
+
+    own = F.col("id")
+    shared = F.when(own % 3 == 0, 0).otherwise(own)
+    modules, steps = {
+        "call": ((shared, own, own), (shared, own, own)),
+        "module": ((own, own, own), (shared, shared, own)),
+        "copies of a step": ((own, own, own), (shared, shared, shared)),
+    }[hot_part]
+    tables = rows(CALL, own, own, own), rows(MODULE, *modules), rows(STEP, *steps)
     assert plan_of(flatten(*tables), capsys).count("Exchange") == 4
 
     split = flatten(*tables, heavy_rows=100)
-    assert len(split.collect()) == 9000 + 2999
-    assert "skew=true" in plan_of(split, capsys)
+    assert plan_of(split, capsys).count("Exchange") == 4
+    placed = split.select("calls_ivr_id", F.spark_partition_id()).collect()
+    assert len(placed) == 9000 + 2999
+    per_task = Counter(task for call, task in placed if call == 0)
+    assert per_task.total() == 3000 and max(per_task.values()) < 1200
 
 
-def test_heavy_and_ordinary_calls_flatten_alike(spark, awkward_dir):
-    rows = flatten(*read_call_tables(spark, awkward_dir), heavy_rows=8)
+@pytest.mark.parametrize("heavy_rows", [0, 2, 8])
+def test_heavy_and_ordinary_calls_flatten_alike(spark, awkward_dir, heavy_rows):
+    rows = flatten(*read_call_tables(spark, awkward_dir), heavy_rows)
     assert_matches_sql(rows, plans_sql.IVR_DETAIL, awkward_dir)
 
 
+@pytest.mark.parametrize("more_keys", [0, 20])
+def test_salting_matches_keys_as_a_plain_join_does(spark, more_keys):
+    keys = [float("nan"), None, *map(float, range(1, more_keys))]
+    parents = spark.createDataFrame([(k,) for k in (-0.0, 0.0, -7.0, *keys)], "key double")
+    children = spark.createDataFrame(
+        [(k, n) for k in (0.0, -0.0, -9.0, *keys) for n in range(4)], "key double, n int"
+    )
+    hot = children.select("key").distinct().collect()
+    salted = salted_left_join(parents, children, ["key"], hot, ["n"])
+    plain = parents.join(children, "key", "left")
+    as_text = F.col("key").cast("string"), "n"
+    assert_same_rows(salted.select(*as_text), plain.select(*as_text))
+
+
 def test_long_and_ordinary_routes_rank_alike(spark):
     calls, modules, _ = read_call_tables(spark, data_dir("sf0.001"))
     ranked = top_routes(calls, modules, ordinary_length=30)
