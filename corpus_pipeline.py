@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of the documents.
+last return the columns of the documents, and pass on extra ones unchanged, whatever their names.
+Every stage reads texts whole, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from dialmart.sources.datasets import table_path
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which no language in `lang` holds half.
 
-    Null, empty and letterless texts go. A null `lang` only keeps its row out of the training.
+    Null, empty and letterless texts go. A null `lang` only keeps its row out of the training,
+    but if no row has a `lang`, no language is known and all go. A tie goes to the first language by
+    name. Repeated rows and null ids are each judged by their text.
     """
     return keep_identified(docs, train_languages(docs))
 
@@ -28,7 +31,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group, once even if its row repeats.
 
-    All texts without words, null ones included, are one group.
+    All texts without words, null ones included, are one group. A null id comes after all others.
+    Of different texts with one id in one group, the one with the least hash stays.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -36,7 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what a document with a smaller id also says for 50 bytes, and update `n_chars`.
 
-    A document whose text is then empty, or was null, goes.
+    A document whose text is then empty, or was null, goes. Rows with equal ids, repeated ones
+    included, do not cut each other. A null id comes after all others.
     """
     shortened = strip_repeats(docs, find_repeats(docs, min_bytes=50))
     return shortened.where(F.col("text") != "").withColumn("n_chars", F.length("text").cast("long"))
@@ -45,7 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document zero, one or two times, so that every source meets its target.
 
-    A null source is a source. Texts without words go.
+    A null source is a source. Texts without words go. Repeated rows and null ids are documents of
+    their own, and a fixed seed chooses among documents of equal length.
     """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS, MIX_SHARE))
 
@@ -53,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place in a sequence of 2,048.
 
-    Every copy of a document is packed. A null or empty text is the end token alone.
+    Every copy of a document is packed. A null or empty text is the end token alone. Null ids are
+    packed too, and a fixed seed orders pieces of equal length. Extra columns are left out.
     """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 

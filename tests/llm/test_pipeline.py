@@ -8,7 +8,16 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dialmart.llm.tokens import read_tokenizer
-from tests.llm.corpus import CLASHING, DOCUMENT, corpus, document, odd_documents, prose, records
+from tests.llm.corpus import (
+    CLASHING,
+    DOCUMENT,
+    corpus,
+    document,
+    odd_documents,
+    prose,
+    records,
+    words_in,
+)
 from tests.support import assert_same_rows
 
 
@@ -17,8 +26,16 @@ def folder_with(path, rows: list[dict]) -> str:
     return str(path)
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_a_stage_keeps_the_columns_and_the_clean_documents(spark, stage):
+@pytest.mark.parametrize(
+    ("stage", "wordless_ids", "repeats"),
+    [
+        (corpus_pipeline.filter_languages, [], 2),
+        (corpus_pipeline.drop_near_copies, [1], 1),
+        (corpus_pipeline.cut_repeated_passages, [3], 2),
+        (corpus_pipeline.mix_sources, [], 4),
+    ],
+)
+def test_a_stage_keeps_the_columns_and_the_clean_documents(spark, stage, wordless_ids, repeats):
     rows = odd_documents()
     docs = corpus(spark, rows, clashing=True)
     kept = stage(spark, docs, "")
@@ -26,6 +43,13 @@ def test_a_stage_keeps_the_columns_and_the_clean_documents(spark, stage):
     found = records(kept)
     for clean in (rows[0], rows[7], rows[-1]):
         assert clean | dict.fromkeys(CLASHING, "mine") in found
+    assert [row["doc_id"] for row in found if not words_in(row["text"])] == wordless_ids
+    assert sum(row["text"] == rows[9]["text"] for row in found) == repeats
+
+
+def test_without_any_label_no_language_is_identified(spark):
+    docs = corpus(spark, [document(1, prose(1, 80), lang=None)])
+    assert records(corpus_pipeline.filter_languages(spark, docs, "")) == []
 
 
 def test_the_last_stage_packs_every_row(spark):
