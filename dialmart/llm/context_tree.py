@@ -7,7 +7,8 @@ and the product of its children's. Predicting with the resulting posterior mixes
 of all depths, and so of all ways to prune the tree.
 
 KT depends on counts alone, so the whole model follows from the corpus's n-gram counts. The
-subtrees under the last two context bytes are weighed apart, in tasks. Only the top two levels, at
+subtrees under the last three context bytes are weighed apart, in tasks. Their parents are a table
+that is joined back to them, in which a key meets at most 256 children. Only the top two levels, at
 most 65,535 nodes, are put together centrally.
 """
 
@@ -19,14 +20,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import whole_groups
 from dialmart.llm.texts import NO_TEXT, bytes_of, grams_of
 from dialmart.llm.units import Units
+from dialmart.operators.joins import union_all
+from dialmart.scratch import Workspace, materialise
 
-_SUBTREE_DEPTH = 2
+_SUBTREE_DEPTH = 3
+_SUMS = ("zeros", "ones", "log_weighted")
+_PASSED_UP = "subtree bigint, key bigint, zeros double, ones double, log_weighted double"
 
 
 class _Level(NamedTuple):
@@ -43,41 +48,75 @@ class _Level(NamedTuple):
 def byte_grams(depth: int) -> Units:
     """Each byte of the lower-cased text, and one end mark, with the `depth` bytes before it.
 
-    A subtree has at most 256^(depth - 1) of them, whatever the size of the corpus.
+    At depth 4 a subtree has at most 65,536 of them, whatever the size of the corpus. Each further
+    byte of depth multiplies that by 256.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
+    if not 2 <= depth <= 6:
         raise ValueError("the depth must be from 2 to 6 bytes")
     return Units("bigint", partial(_grams, depth=depth))
 
 
 def weigh_contexts(counts: DataFrame, depth: int) -> DataFrame:
     """(unit, seen, log10) for the counted `byte_grams`: the probability of each one's last byte."""
-    subtree = F.shiftright("unit", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    grams = counts.withColumn("subtree", subtree).repartition("subtree")
-    grams = grams.sortWithinPartitions("subtree")
+    grams = counts.withColumn("subtree", subtree_of(depth))
 
-    def subtree_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "subtree"):
             for _, _, levels in _decisions(batch, depth):
-                key, *sums, _ = levels[-1]
-                yield pa.record_batch([_parent(key), *sums], names=_Level._fields[:4])
+                yield _passed_up(levels[-1])
 
-    roots = grams.mapInArrow(
-        subtree_roots, "key bigint, zeros double, ones double, log_weighted double"
-    )
-    sums = roots.groupBy("key").sum("zeros", "ones", "log_weighted").toArrow()
-    one_byte = _level(*(column.to_numpy() for column in sums.columns))
-    top = [one_byte, _level_above(one_byte)]
+    def weigh_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_passed_up(_level_of(batch)) for batch in batches)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch], top: list[_Level]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "subtree"):
+            own, above = (batch.filter(batch[name].is_valid()) for name in ("unit", "key"))
+            ancestors = [_level_of(above), *top]
             log10 = sum(
-                np.log10(_mixture(key, bit, [*levels, *top]))
-                for key, bit, levels in _decisions(batch, depth)
+                np.log10(_mixture(key, bit, [*levels, *ancestors]))
+                for key, bit, levels in _decisions(own, depth)
             )
-            yield batch.select(["unit", "seen"]).append_column("log10", pa.array(log10))
+            yield own.select(["unit", "seen"]).append_column("log10", pa.array(log10))
 
-    return grams.mapInArrow(predict, "unit bigint, seen bigint, log10 double")
+    with Workspace(counts.sparkSession) as workspace:
+        roots = workspace.save(_by_subtree(grams).mapInArrow(weigh_subtrees, _PASSED_UP))
+        parents = workspace.save(_added_up(roots))
+        top = [_level_of(_added_up(parents.mapInArrow(weigh_parents, _PASSED_UP)).toArrow())]
+        if depth >= _SUBTREE_DEPTH:
+            top.append(_level_above(top[0]))
+
+        their_parents = roots.select("subtree", "key").join(parents, "key")
+        predicted = _by_subtree(union_all([grams, their_parents])).mapInArrow(
+            partial(predict, top=top), "unit bigint, seen bigint, log10 double"
+        )
+        return materialise(predicted)
+
+
+def subtree_of(depth: int) -> Column:
+    """The last three context bytes of a `unit`. Grams that share them are weighed in one task."""
+    context = F.col("unit").bitwiseAND((1 << 8 * depth) - 1)
+    return F.shiftright(context, 8 * max(depth - _SUBTREE_DEPTH, 0))
+
+
+def _by_subtree(rows: DataFrame) -> DataFrame:
+    return rows.repartition("subtree").sortWithinPartitions("subtree")
+
+
+def _passed_up(level: _Level) -> pa.RecordBatch:
+    """What each node adds to its parent, under the parent's `key`. `subtree` is its own context."""
+    key, *sums, _ = level
+    return pa.record_batch([key >> 8, _parent(key), *sums], names=["subtree", "key", *_SUMS])
+
+
+def _added_up(passed_up: DataFrame) -> DataFrame:
+    return passed_up.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def _level_of(added_up: pa.RecordBatch | pa.Table) -> _Level:
+    """Weigh nodes from the sums over their children. A node that is listed twice counts once."""
+    columns = [added_up[name].to_numpy() for name in ("key", *_SUMS)]
+    _, once = np.unique(columns[0], return_index=True)
+    return _level(*(column[once] for column in columns))
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:

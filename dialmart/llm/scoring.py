@@ -35,7 +35,7 @@ def score_documents(
     )
     grams, words = byte_grams(depth), Units("string", _tokens)
 
-    model = materialise(weigh_contexts(materialise(count_units(texts, grams)), depth))
+    model = weigh_contexts(materialise(count_units(texts, grams)), depth)
     model = model.withColumns({"score": F.col("log10"), "n_bytes": F.lit(1.0)})
 
     vocabulary, trained = materialise(count_units(texts, words)), F.col("trained")

@@ -1,14 +1,18 @@
 """Context-tree and unigram scores against their definitions."""
 
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialmart.llm.context_tree import byte_grams, subtree_of
 from dialmart.llm.queries import language_model_scores
 from dialmart.llm.scoring import score_documents
+from dialmart.llm.units import count_units
 from tests.llm.corpus import corpus, document, lower_ascii, odd_documents, prose, records, words_in
 from tests.support import data_dir
 
@@ -60,7 +64,7 @@ class PlainContextTree:
         return total / math.log(10)
 
 
-@pytest.mark.parametrize(("depth", "broadcast_units"), [(2, 0), (4, 40)])
+@pytest.mark.parametrize(("depth", "broadcast_units"), [(2, 0), (3, 1 << 18), (4, 40)])
 def test_scores_match_the_definitions(spark, depth, broadcast_units):
     rows = odd_documents(long_words=600)
     taught = [row["text"] for row in rows if row["source"] == "web"]
@@ -93,6 +97,14 @@ def test_an_untaught_model_spends_eight_bits_on_every_byte_of_a_long_text(spark)
         assert row["n_tokens"] == {1: 250_001, 2: 1}[row["doc_id"]]
 
 
+def test_a_frequent_word_ending_is_shared_among_subtrees(spark):
+    words = ("".join(letters) + "e" for letters in product(string.ascii_lowercase, repeat=3))
+    texts = corpus(spark, [document(1, " ".join(words))]).withColumn("training", F.lit(True))
+    sizes = count_units(texts, byte_grams(4)).groupBy(subtree_of(4)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest < total / 20
+
+
 def test_no_documents_no_scores(spark):
     assert records(score_documents(corpus(spark, []), F.lit(True))) == []
 
