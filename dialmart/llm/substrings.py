@@ -41,10 +41,15 @@ _EAGER_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Level(NamedTuple):
-    """The suffix array of so many documents, as sorted blocks."""
+    """The suffix array of so many documents, in the table that their last scan wrote."""
 
     documents: int
-    blocks: DataFrame
+    table: DataFrame
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The array, as sorted blocks."""
+        return self.table.where(F.col("kind") == BLOCK)
 
 
 class SuffixIndex:
@@ -74,7 +79,7 @@ class SuffixIndex:
         self._workspace, self._crowd = workspace, crowd
         self._layout = Layout(min_bytes, shards, part, parts)
         self._last_id: int | None = None
-        self._spans = self._crowded = workspace.spark.createDataFrame([], ROWS).limit(0)
+        self._found = workspace.spark.createDataFrame([], ROWS).limit(0)
 
     def add(self, docs: DataFrame, store: bool = True) -> None:
         """Scan a batch against itself and all levels. Its ids must follow all earlier ones.
@@ -95,13 +100,13 @@ class SuffixIndex:
             size += merging[-1].documents
 
         with _eager_shuffle_cleanup(docs.sparkSession):
-            scanned = self._scan(docs, standing, merging, store)
-            kinds = BLOCK, SPAN, CROWDED
-            new, spans, crowded = self._workspace.save_parts(scanned, "kind", kinds)
-        self._workspace.release(*(level.blocks for level in merging))
-        self.levels = [*standing, Level(size, new)] if store else standing
-        self._spans, self._crowded = self._spans.union(spans), self._crowded.union(crowded)
-        self._last_id = last_id
+            found = scanned = self._workspace.save(self._scan(docs, standing, merging, store))
+        if store:
+            self._workspace.release(*(level.table for level in merging))
+            self.levels = [*standing, Level(size, scanned)]
+            # The findings outlive the level. Copying them costs less than sorting them apart.
+            found = self._workspace.save(scanned.where(F.col("kind") != BLOCK).hint("rebalance"))
+        self._found, self._last_id = self._found.union(found), last_id
 
     def repeats(self) -> DataFrame:
         """(doc_id, text_crc, start, end): the repeated bytes of the batches added since opening.
@@ -109,7 +114,7 @@ class SuffixIndex:
         Spans may overlap. A null id is given as the greatest 64-bit number.
         """
         columns = ["doc_id", "place", "length"]
-        spans = self._spans.select(columns).union(self._crowded_repeats().select(columns))
+        spans = self._of_kind(SPAN).select(columns).union(self._crowded_repeats().select(columns))
         start = F.col("place") % (1 << _OFFSET_BITS)
         return spans.select(
             "doc_id",
@@ -120,7 +125,7 @@ class SuffixIndex:
 
     def save(self, folder: str) -> None:
         """Copy the index to a new folder, for `load` to continue from."""
-        self._crowded.write.parquet(f"{folder}/crowded")
+        self._of_kind(CROWDED).write.parquet(f"{folder}/crowded")
         for number, level in enumerate(self.levels):
             level.blocks.write.parquet(f"{folder}/level-{number}")
         sizes = [level.documents for level in self.levels]
@@ -138,7 +143,7 @@ class SuffixIndex:
         *settings, last_id, sizes = workspace.spark.read.parquet(f"{folder}/settings").first()
         index = cls(workspace, *settings)
         index._last_id = last_id
-        index._crowded = reader.parquet(f"{folder}/crowded").withColumn("place", F.lit(NO_PLACE))
+        index._found = reader.parquet(f"{folder}/crowded").withColumn("place", F.lit(NO_PLACE))
         index.levels = [
             Level(size, reader.parquet(f"{folder}/level-{n}")) for n, size in enumerate(sizes)
         ]
@@ -167,10 +172,13 @@ class SuffixIndex:
         in_order = union_all([entries, *levels]).repartition(lane).sortWithinPartitions("data")
         return in_order.mapInArrow(lambda rows: MergeScan(layout, store).run(rows), ROWS)
 
+    def _of_kind(self, kind: int) -> DataFrame:
+        return self._found.where(F.col("kind") == kind)
+
     def _crowded_repeats(self) -> DataFrame:
         size, shift = self._layout.window, F.col("shift")
         shifts = F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - size))
-        windows = self._crowded.withColumn("shift", shifts).withColumn(
+        windows = self._of_kind(CROWDED).withColumn("shift", shifts).withColumn(
             "data", F.substring("data", shift + 1, F.lit(size))
         )
         firsts = windows.groupBy("data").agg(
@@ -199,7 +207,7 @@ def find_repeats(
             index = SuffixIndex(workspace, min_bytes, part=part, parts=parts, **settings)
             for low, high in pairwise([None, *sorted(set(cuts[:-1]) - {_GREATEST_ID}), None]):
                 index.add(docs.where(_ids_between(low, high)), store=high is not None)
-            workspace.release(*(level.blocks for level in index.levels))
+            workspace.release(*(level.table for level in index.levels))
             found.append(index.repeats())
         return materialise(union_all(found))
 
