@@ -2,7 +2,8 @@
 
 Both sides read and write rows of `ROWS`, of four kinds:
 
-* `ENTRY`: one entry of the batch.
+* `ENTRY`: a few entries of the batch and of one shard, least head first, each followed by its
+  document and place. Spark's cost is mostly per row, and the scan merges such runs in any case.
 * `BLOCK`: a head, then `length` sorted entries of one level and shard, compressed.
 * `SPAN`: a stretch of a document that repeats earlier text.
 * `CROWDED`: the text of an entry whose anchor is too frequent for one task. A *marker*, an entry
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from dialmart.llm.arrays import bounds_of, runs
+from dialmart.llm.arrays import bounds_of, ranges, runs
 from dialmart.llm.suffixes import (
     SHARD_BYTES,
     Entries,
@@ -32,6 +33,7 @@ ROWS = "kind int, data binary, doc_id bigint, place bigint, length bigint"
 _CONDENSED_AT_ONCE = 150_000
 _SCANNED_AT_ONCE = 50_000
 _ENTRIES_PER_BLOCK = 16_384
+_ENTRIES_PER_ROW = 8
 
 
 def batch_entries(
@@ -54,7 +56,10 @@ class MergeScan:
     """One pass over a batch's entries and the levels' blocks, all in order of `data`.
 
     Once a row with some head has arrived, all entries with smaller heads have, and can be settled.
-    So a task holds a fixed number of entries plus a block per level, however large the index.
+    So however large the index, a task holds a fixed number of entries, a block per level, and the
+    rows that reach beyond that head: at most one for each lot of entries that was condensed
+    together, and all of one shard.
+
     In a block's row, `doc_id` is the last indexed document and `place` is 1 if its level merges.
     """
 
@@ -69,9 +74,9 @@ class MergeScan:
             kind = batch["kind"].to_numpy()
             yield batch.filter((kind == SPAN) | (kind == CROWDED))
 
-            new = batch.filter(kind == ENTRY)
-            rows = bytes_of(new["data"])[0].reshape(-1, width)
-            doc, place = new["doc_id"].to_numpy(), new["place"].to_numpy()
+            data, bounds = bytes_of(batch["data"].filter(kind == ENTRY))
+            rows, origins = np.hsplit(data.reshape(-1, width + 16), [width])
+            doc, place = origins.copy().view("<i8").T
             self._held.append(Entries(rows, doc, place, np.full(len(rows), self._store)))
 
             for block in batch.filter(kind == BLOCK).to_pylist():
@@ -80,7 +85,7 @@ class MergeScan:
                 old = np.frombuffer(plain, np.uint8).reshape(-1, width)
                 self._held.append(Entries.placeless(old, block["doc_id"], bool(block["place"])))
             if len(rows):
-                yield from self._settle_before(rows[-1, :head].tobytes())
+                yield from self._settle_before(data[bounds[-2] :][:head].tobytes())
         if self._held:
             yield from self._settle(self._merged())
 
@@ -129,12 +134,18 @@ def _condense(entries: Entries, layout: Layout, crowd: int) -> Iterator[pa.Recor
     yield _crowded_rows(entries.pick(crowded), layout)
 
     one_each = np.flatnonzero(crowded)[np.unique(anchor[crowded], return_index=True)[1]]
-    for rows, doc, place, _ in (
-        entries.pick(~copied & ~crowded),
-        _markers(entries.rows[one_each], layout, stored=True),
-    ):
-        data = binary_array(rows, layout.width * np.arange(len(rows) + 1))
-        yield _rows(ENTRY, len(rows), data=data, doc_id=doc, place=place)
+    yield _entry_rows(entries.pick(~copied & ~crowded), layout)
+    yield _entry_rows(_markers(entries.rows[one_each], layout, stored=True), layout)
+
+
+def _entry_rows(entries: Entries, layout: Layout) -> pa.RecordBatch:
+    order = np.argsort(as_strings(entries.rows[:, : layout.head]), kind="stable")
+    rows, doc, place, _ = entries.pick(order)
+    packed = np.hstack([rows, np.column_stack([doc, place]).astype("<i8").view(np.uint8)])
+    _, per_shard = runs(as_strings(rows[:, :SHARD_BYTES]))
+    firsts = np.flatnonzero(ranges(np.zeros_like(per_shard), per_shard) % _ENTRIES_PER_ROW == 0)
+    data = binary_array(packed, packed.shape[1] * np.append(firsts, len(rows)))
+    return _rows(ENTRY, len(firsts), data=data)
 
 
 def _markers(rows: np.ndarray, layout: Layout, stored: bool) -> Entries:
