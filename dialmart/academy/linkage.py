@@ -6,6 +6,8 @@ two, with a spelling of the whole name. The less the names agree, the stronger t
 1. Rows are one person if they share a clue and their names differ by one slip at most.
 2. A shortened name, as "María García" for "María José García Soto", joins the fuller one only if
    its strongest clues lead to a single person. So it cannot bridge two relatives.
+3. A *public* contact, such as a switchboard, is a weaker clue. On its own it links equal whole
+   names, except namesakes: people of one name who each have a home address of their own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +27,17 @@ _PLAIN = "aaaaaceeeeiiiinooooouuuu"
 # An international prefix and a country calling code, whose first digits give its length.
 _COUNTRY_CODE = r"^(\+|00)([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
-# The strength of a phone or an address, of an email or an id, and of one of those with another.
-_HOUSEHOLD, _PERSONAL, _CONFIRMED = 1, 3, 4
+# The strength of a public contact alone, of a phone or an address, of an email or an id, and of an
+# email or an id with another contact.
+_PUBLIC, _HOUSEHOLD, _PERSONAL, _CONFIRMED = 0, 1, 3, 4
 _KEY = ["clue", "spelling"]
 
 
 def link_people(staged: Tables, household_names: int = 20) -> DataFrame:
     """Every staged person row with `person`, shared by the rows of one person, and their number.
 
-    A contact under more than `household_names` different names, such as a switchboard, is no clue.
+    A contact under more than `household_names` different names is public. It counts in full beside
+    a private contact, and two public ones together count as much as a household's phone.
     """
     people = union_all(
         staged[spec].select(
@@ -46,11 +50,15 @@ def link_people(staged: Tables, household_names: int = 20) -> DataFrame:
     ).withColumn("record", F.concat_ws(":", "table_name", "stage_id"))
 
     clues = checkpoint(_clues(people, household_names))
+    is_public = F.col("strength") == _PUBLIC
+    public, clues = clues.where(is_public), clues.where(~is_public).drop("kind")
     alike = checkpoint(clusters(_spelt(clues), "record", _KEY).select("record", "cluster_id"))
     fuller = _fuller_names(checkpoint(lookup(clues, alike, ["record"], "inner")))
 
     linked = lookup(people.join(alike, "record", "left"), fuller, ["cluster_id"])
     linked = checkpoint(linked.withColumn("person", F.coalesce("fuller", "cluster_id", "record")))
+    linked = lookup(linked, _equal_names(public, linked), ["person"])
+    linked = linked.withColumn("person", F.coalesce("equal", "person"))
     sizes = linked.groupBy("person").agg(F.count("*").alias("person_rows"))
     return lookup(linked, sizes, ["person"], "inner").select(
         "table_name", "stage_id", "row_id", "nombres", "apellidos", "email", "person", "person_rows"
@@ -58,7 +66,7 @@ def link_people(staged: Tables, household_names: int = 20) -> DataFrame:
 
 
 def _clues(people: DataFrame, household_names: int) -> DataFrame:
-    """(record, given, surname, clue, strength) for the contacts that other rows have too."""
+    """(record, given, surname, clue, strength, kind) for the contacts that other rows have too."""
     dialled = F.regexp_replace("telefono", r"[^\d+]", "")
     email = F.lower(F.regexp_replace("email", r"\s", ""))
     contacts = [
@@ -79,21 +87,28 @@ def _clues(people: DataFrame, household_names: int) -> DataFrame:
         F.explode(F.array_distinct(F.array(*listed))).alias("contact"),
     )
     each = checkpoint(each.where(F.col("contact.value") != ""))
-    telling = (
+    repeated = (
         each.groupBy("contact")
         .agg(F.count("*").alias("rows"), F.count_distinct("given", "surname").alias("names"))
-        .where((F.col("rows") > 1) & (F.col("names") <= household_names))
+        .where(F.col("rows") > 1)
+        .select("contact", (F.col("names") > household_names).alias("public"))
+    )
+    shared = (
+        lookup(each, repeated, ["contact"], "inner")
+        .withColumn("contact", F.col("contact").withField("public", F.col("public")))
+        .groupBy("record", "given", "surname")
     )
-    shared = lookup(each, telling, ["contact"], "left_semi").groupBy("record", "given", "surname")
 
     first, second = F.col("first"), F.col("second")
-    strength = first["strength"] + F.when(first != second, second["strength"]).otherwise(0)
+    in_full = first["strength"] + F.when(first != second, second["strength"]).otherwise(0)
+    weakened = F.when(first != second, _HOUSEHOLD).otherwise(_PUBLIC)
+    strength = F.when(first["public"] & second["public"], weakened).otherwise(in_full)
     return (
         shared.agg(F.collect_list("contact").alias("contacts"))
         .withColumn("first", F.explode("contacts"))
         .withColumn("second", F.explode("contacts"))
         .where((first == second) | (first["kind"] < second["kind"]))
-        .withColumns({"clue": _digest(first, second), "strength": strength})
+        .withColumns({"clue": _digest(first, second), "strength": strength, "kind": first["kind"]})
         .drop("contacts", "first", "second")
     )
 
@@ -157,6 +172,29 @@ def _fuller_names(clues: DataFrame) -> DataFrame:
     return strongest.where(least == greatest).select("cluster_id", least.alias("fuller"))
 
 
+def _equal_names(public: DataFrame, linked: DataFrame) -> DataFrame:
+    """(person, equal) for the people whom a public contact and the whole name show to be one.
+
+    Where several of them have homes, they are namesakes, and those without one join only each
+    other: nothing tells to which namesake they belong.
+    """
+    offices = public.where(F.col("kind") == "address")
+    at_home = lacking_match(linked.where(_words("direccion") != ""), offices, ["record"])
+    housed = at_home.select("person", F.lit(True).alias("housed")).distinct()
+
+    given, surname = F.col("given"), F.col("surname")
+    keys = (
+        public.where((given != "") & (surname != ""))
+        .join(linked.select("record", "person"), "record")
+        .select("person", "clue", _digest(given, surname).alias("spelling"))
+        .distinct()
+    )
+    keys, housed_key = checkpoint(lookup(keys, housed, ["person"])), [*_KEY, "housed"]
+    namesakes = keys.where("housed").groupBy(*housed_key).count().where(F.col("count") > 1)
+    equal = clusters(lacking_match(keys, namesakes, housed_key), "person", _KEY)
+    return equal.select("person", F.col("cluster_id").alias("equal"))
+
+
 def _words(column: str) -> Column:
     """Lower-case words without accents, one space apart; empty if there are none."""
     plain = F.translate(F.regexp_replace(F.lower(column), r"\p{M}", ""), _ACCENTED, _PLAIN)

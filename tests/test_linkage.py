@@ -21,6 +21,11 @@ def linked_groups(spark, folder, people: list[tuple]) -> list[list[int]]:
     return sorted(map(sorted, groups.values()))
 
 
+def colleagues(*contacts: str | None) -> list[tuple]:
+    """Thirty different people who all give these contacts."""
+    return [(given, surname, *contacts) for given in GIVEN[:10] for surname in SURNAMES[:3]]
+
+
 def test_whole_names_and_whole_contacts_decide(spark, tmp_path):
     long_name = "Buenaventura " * 12
     people = [
@@ -43,6 +48,46 @@ def test_whole_names_and_whole_contacts_decide(spark, tmp_path):
     assert [group for group in groups if len(group) > 1] == [[3, 4], [5, 6, 7], [12, 13]]
 
 
+def test_rows_that_share_only_public_contacts_are_linked(spark, tmp_path):
+    office = email, phone, address = "office@a.test", "900100100", "Plaza Mayor 1"
+    people = [
+        ("Iker", "Lema", "a@a.test", phone),
+        ("Iker", "Lema", "b@a.test", f"+34 {phone}"),
+        ("Noa", "Vidal", email, "600000001"),
+        ("Noa", "Vidal", email, "600000002"),
+        ("Teo", "Sanz", "c@a.test", "600000003", address),
+        ("Teo", "Sanz", "d@a.test", "600000004", address),
+        ("Olga", "Marín Rey", *office),
+        ("Olga", "Marín Rey", *office),
+        ("Olga", "Mraín Rey", *office),
+        ("Olga", "Marín", *office),
+        ("Pedro", "Lago", "e@a.test", phone),
+        ("Pdero", "Lago", "e@a.test", phone),
+        ("Iker", "Lima", "f@a.test", phone),
+        (None, None, *office),
+        (None, None, *office),
+    ]
+    groups = linked_groups(spark, tmp_path, people + colleagues(*office))
+    linked = [group for group in groups if len(group) > 1]
+    assert linked == [[0, 1], [2, 3], [4, 5], [6, 7, 8, 9], [10, 11]]
+
+
+def test_only_homes_of_their_own_tell_namesakes_behind_a_switchboard_apart(spark, tmp_path):
+    phone, office = "900100100", "Plaza Mayor 1"
+    people = [
+        ("Iker", "Lema", "a@a.test", phone, "Calle Luna 1"),
+        ("Iker", "Lema", "b@a.test", phone, "Calle Mar 2"),
+        ("Iker", "Lema", "c@a.test", phone),
+        ("Iker", "Lema", "d@a.test", phone),
+        ("Noa", "Vidal", "e@a.test", phone, "Calle Sol 3"),
+        ("Noa", "Vidal", "e@a.test", phone, "Calle Río 4"),
+        ("Noa", "Vidal", "f@a.test", phone, office),
+        ("Noa", "Vidal", "g@a.test", phone),
+    ]
+    groups = linked_groups(spark, tmp_path, people + colleagues(None, phone, office))
+    assert [group for group in groups if len(group) > 1] == [[2, 3], [4, 5, 6, 7]]
+
+
 def test_planted_people_among_relatives_and_behind_a_switchboard(spark, tmp_path):
     chance, people, truth = random.Random(4), [], []
 
