@@ -14,6 +14,8 @@ from dialmart.scratch import checkpoint
 
 _WEEK_HOURS = WEEK // HOUR
 _CELL = ["vdn_aggregation", "hour_of_week"]
+# Up to this many times an hour's usual count is growth at any volume, and never a burst.
+_BURST_MULTIPLE = 2
 
 
 def forecast_week(
@@ -22,7 +24,7 @@ def forecast_week(
     """Forecast each group's calls in the 168 hours from `start`, beside the actual counts.
 
     An hour's rate is its mean over earlier weeks, each week weighing `decay` times the next, with
-    bursts such as outages left out. A thin rate is noisy, so it is drawn towards the product of its
+    bursts such as outages damped. A thin rate is noisy, so it is drawn towards the product of its
     group's, weekday's and clock hour's levels; that profile weighs as much as `prior_calls` calls.
     After the first aggregate, every frame here has at most four rows per hour.
     """
@@ -80,11 +82,18 @@ def _exposure(past: DataFrame, decay: float) -> Column:
 
 
 def _without_bursts(exposure: Column) -> Column:
-    """The count, or the hour's mean in other weeks if it is three Poisson deviations higher."""
+    """The count, lowered if it is a burst against the usual one: the hour's mean in other weeks.
+
+    A burst is over `_BURST_MULTIPLE` times the usual count, and also three Poisson deviations above
+    it. Just past that bound it counts as the bound. The further past, the likelier it is an outage:
+    with n times the allowed excess, it keeps one n-th of that allowance.
+    """
     weighted = F.col("weight") * F.col("calls")
     elsewhere = F.sum(weighted).over(Window.partitionBy(*_CELL)) - weighted
     usual = F.when(exposure > F.col("weight"), elsewhere / (exposure - F.col("weight")))
-    return F.when(F.col("calls") > usual + 3 * F.sqrt(usual + 1), usual).otherwise(F.col("calls"))
+    allowed = F.greatest((_BURST_MULTIPLE - 1) * usual, 3 * F.sqrt(usual + 1))
+    excess = F.col("calls") - usual
+    return F.when(excess > allowed, usual + allowed * allowed / excess).otherwise(F.col("calls"))
 
 
 def _profile() -> Column:

@@ -164,6 +164,26 @@ def test_a_stray_date_and_a_burst_hardly_move_the_forecast(spark):
     assert rows_of(busy) == [("RESTO", at(weeks=6, hours=10), 0, pytest.approx(100, rel=0.05))]
 
 
+def forecast_after(spark, weekly_calls: list[int]) -> float:
+    """The forecast for a week's first hour, which had these counts in the weeks before."""
+    starts = [at(weeks=week) for week, n in enumerate(weekly_calls) for _ in range(n)]
+    rows = [{"ivr_id": n, "start_date": start} for n, start in enumerate(starts)]
+    week = forecast.forecast_week(frame(spark, "ivr_calls", rows), at(weeks=len(weekly_calls)))
+    return week.agg(F.max("forecast_calls")).first()[0]
+
+
+@pytest.mark.parametrize("usual", [10, 2000])
+def test_a_busier_week_counts_in_full_at_any_volume(spark, usual):
+    counts = [usual] * 3 + [usual * 3 // 2]
+    mean = np.average(counts, weights=[0.85**age for age in (3, 2, 1, 0)])
+    assert forecast_after(spark, counts) == pytest.approx(mean)
+
+
+def test_an_hour_just_past_the_burst_bound_counts_as_the_bound(spark):
+    at_bound, past_it = (forecast_after(spark, [100, 100, 100, last]) for last in (200, 201))
+    assert 130 < past_it <= at_bound
+
+
 def test_journey_clusters_are_tight_and_repeatable(spark):
     folder = data_dir("sf0.01")
     sql = "SELECT DISTINCT ivr_id, module_name FROM ivr_modules"
