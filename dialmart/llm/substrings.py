@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import bounds_of
 from dialmart.llm.suffix_scan import BLOCK, CROWDED, ENTRY, ROWS, SPAN, MergeScan, batch_entries
-from dialmart.llm.suffixes import NO_PLACE, SHARD_BYTES, Layout
+from dialmart.llm.suffixes import NO_PLACE, SHARD_BYTES, Layout, Spans
 from dialmart.llm.texts import (
     binary_array,
     blocks,
@@ -105,7 +105,7 @@ class SuffixIndex:
             self._workspace.release(*(level.table for level in merging))
             self.levels = [*standing, Level(size, scanned)]
             # The findings outlive the level. Copying them costs less than sorting them apart.
-            found = self._workspace.save(scanned.where(F.col("kind") != BLOCK).hint("rebalance"))
+            found = self._workspace.save(scanned.where(F.col("kind") != BLOCK))
         self._found, self._last_id = self._found.union(found), last_id
 
     def repeats(self) -> DataFrame:
@@ -115,10 +115,11 @@ class SuffixIndex:
         """
         columns = ["doc_id", "place", "length"]
         spans = self._of_kind(SPAN).select(columns).union(self._crowded_repeats().select(columns))
-        start = F.col("place") % (1 << _OFFSET_BITS)
-        return spans.select(
+        text_crc, start = F.shiftright("place", _OFFSET_BITS), F.col("place") % (1 << _OFFSET_BITS)
+        in_order = spans.repartition("doc_id", text_crc).sortWithinPartitions("place", "doc_id")
+        return in_order.mapInArrow(_joined_spans, spans.schema).select(
             "doc_id",
-            F.shiftright("place", _OFFSET_BITS).alias("text_crc"),
+            text_crc.alias("text_crc"),
             start.alias("start"),
             (start + F.col("length")).alias("end"),
         )
@@ -246,6 +247,20 @@ def _text_crc() -> Column:
     return F.zeroifnull(F.crc32(F.col("text").cast("binary")))
 
 
+def _as_passages(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        _rank().alias("doc_id"),
+        F.shiftleft(_text_crc(), _OFFSET_BITS).alias("origin"),
+        whole_text().alias("text"),
+    )
+
+
+def _joined_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = Spans(*(column.to_numpy() for column in batch.columns))
+        yield pa.record_batch(list(spans.joined()), names=batch.column_names)
+
+
 def _ids_between(low: int | None, high: int | None) -> Column:
     """Ranks above `low` and up to `high`, in a form that reaches the file scan."""
     doc_id = F.col("doc_id")

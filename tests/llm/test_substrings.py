@@ -6,6 +6,7 @@ import re
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialmart.llm import suffix_scan
 from dialmart.llm.queries import repeated_passages
@@ -111,6 +112,12 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_session(spark, tmp_p
     assert found == {(i, at) for i, _, spans, _ in last_batch for s in spans for at in range(*s)}
 
 
+def test_a_long_repeat_is_passed_on_as_one_span(spark):
+    text = random.Random(2).randbytes(2000).hex()
+    repeats = find_repeats(corpus(spark, [document(1, text), document(2, text)]), 50, 2, 1)
+    assert_same_rows(repeats.select("doc_id", "start", "end"), [(2, 0, len(text))])
+
+
 def test_stripped_texts_keep_whole_characters(spark):
     shared = prose(1, 20)
     rows = [document(1, f"{shared}é"), document(2, f"<{shared}è>"), document(3, None)]
