@@ -30,6 +30,8 @@ from dialmart.operators.joins import union_all
 from dialmart.scratch import Workspace, materialise
 
 _SUBTREE_DEPTH = 3
+# A gram takes eight bytes, and those of a block should stay in the processor's cache.
+_BLOCK_BYTES = 1 << 16
 _SUMS = ("zeros", "ones", "log_weighted")
 _PASSED_UP = "subtree bigint, key bigint, zeros double, ones double, log_weighted double"
 
@@ -53,7 +55,7 @@ def byte_grams(depth: int) -> Units:
     """
     if not 2 <= depth <= 6:
         raise ValueError("the depth must be from 2 to 6 bytes")
-    return Units("bigint", partial(_grams, depth=depth))
+    return Units("bigint", partial(_grams, depth=depth), _BLOCK_BYTES)
 
 
 def weigh_contexts(counts: DataFrame, depth: int) -> DataFrame:
@@ -125,7 +127,7 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     marked = np.insert(data, np.repeat(bounds, depth), NO_TEXT)
     ends = bounds[1:] + depth * np.arange(len(texts))
     grams = np.delete(grams_of(marked, depth + 1), ends[:, None] + np.arange(1, depth))
-    return pa.array(grams.view(np.int64)), np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
+    return pa.array(grams.view(np.int64)), np.diff(bounds) + 1
 
 
 def _decisions(

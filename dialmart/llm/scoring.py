@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.llm.context_tree import byte_grams, weigh_contexts
-from dialmart.llm.texts import in_small_batches, whole_text, words_of
+from dialmart.llm.texts import in_small_batches, whole_text
 from dialmart.llm.units import Units, count_units, partial_sums
 from dialmart.operators.joins import union_all
 from dialmart.scratch import materialise
@@ -67,6 +67,8 @@ def score_documents(
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words, and for each text an empty one as its end."""
-    words, owner = words_of(pc.ascii_lower(texts))
-    ends = pa.repeat(pa.scalar("", words.type), len(texts))
-    return pa.concat_arrays([words, ends]), np.concatenate([owner, np.arange(len(texts))])
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    before_end = pc.if_else(pc.equal(trimmed, nothing), nothing, space)
+    split = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, nothing, before_end))
+    return split.flatten(), pc.list_value_length(split).to_numpy()

@@ -1,61 +1,82 @@
 """Counting the units of texts, such as words or n-grams, and summing a value per unit over a text.
 
 The table of units grows with the corpus and stays distributed. Only its most frequent entries, a
-fixed number, are broadcast and looked up in place. They are also its hot keys, so the join that
-serves all the others is small and even.
+fixed number, are broadcast and looked up in place. They are also its hot keys, so the shuffle that
+serves all the others is even. In varied text those others are a good share of all units, so they
+travel in bundles, never as a row each.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from dialmart.llm.arrays import encode, flags, positions_in
-from dialmart.llm.texts import blocks
+from dialmart.llm.arrays import GOLDEN, bounds_of, encode, ranges, runs
+from dialmart.llm.bundles import Batches, bundles, by_lane, lots, numbers, pack
+from dialmart.llm.texts import BLOCK_BYTES, blocks, bytes_of
 
 _LONGEST_BROADCAST_UNIT = 64
+_COUNTED_AT_ONCE = 2_000_000
 _COUNTS_HELD = 600_000
+_LOT_BYTES = 8 * BLOCK_BYTES
+_UNITS_PER_LANE = 500_000
 
 
 class Units(NamedTuple):
-    """The SQL type of a unit, and a function from texts to their units and each one's text."""
+    """The SQL type of a unit, and a function from texts to their units and each text's number.
+
+    Every text has at least one unit. `split` is given about `block_bytes` of text at a time.
+    """
 
     sql_type: str
     split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    block_bytes: int = 4 * BLOCK_BYTES
+
+    def of(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """`split`, block by block."""
+        return (self.split(texts[block]) for block in blocks(texts, self.block_bytes))
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
     """(unit, seen, trained): its occurrences in every `text`, and in those marked `training`."""
+    lanes = 8 * _least_lanes(texts)
 
-    def summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        held = pa.concat_batches(counts)
-        codes, distinct = encode(held["unit"])
-        totals = {n: np.bincount(codes, held[n].to_numpy()) for n in ("seen", "trained")}
-        return pa.record_batch({"unit": distinct} | totals).cast(held.schema)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = []
+    def tallies(batches: Batches) -> Batches:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                found, owner = units.split(batch["text"][block])
-                codes, distinct = encode(found)
-                training = flags(batch["training"][block])[owner]
-                seen = np.bincount(codes)
-                trained = np.bincount(codes[training], minlength=len(seen))
-                counts.append(pa.record_batch({"unit": distinct, "seen": seen, "trained": trained}))
-                if sum(map(len, counts)) > _COUNTS_HELD:
-                    yield summed(counts)
-                    counts = []
-        if counts:
-            yield summed(counts)
-
-    partial = texts.select("text", "training").mapInArrow(
-        count, f"unit {units.sql_type}, seen bigint, trained bigint"
+            for training in batch["training"].unique().to_pylist():
+                chosen = batch["text"].filter(pc.equal(batch["training"], training))
+                for found in lots((part for part, _ in units.of(chosen)), _COUNTED_AT_ONCE):
+                    unit, seen = _counted(pa.concat_arrays(found))
+                    yield pa.record_batch({"unit": unit, "seen": seen, "trained": seen * training})
+
+    def deal(batches: Batches) -> Batches:
+        for lot in lots(tallies(batches), _COUNTS_HELD):
+            unit, seen, trained = _summed(lot).columns
+            yield bundles(_hashes(unit) % lanes, unit=unit, counts=np.column_stack([seen, trained]))
+
+    def add_up(arriving: Iterator[Batches]) -> Batches:
+        for lane in arriving:
+            held = []
+            for rows in lane:
+                seen, trained = numbers(rows["counts"], np.int64).reshape(-1, 2).T
+                unit = rows["unit"].flatten()
+                held.append(pa.record_batch({"unit": unit, "seen": seen, "trained": trained}))
+                if sum(map(len, held[1:])) > max(len(held[0]), _COUNTS_HELD):
+                    held = [_summed(held)]
+            yield _summed(held)
+
+    dealt = texts.select("text", "training").mapInArrow(
+        deal, f"lane bigint, unit array<{units.sql_type}>, counts binary"
     )
-    return partial.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
+    return by_lane(dealt, add_up, f"unit {units.sql_type}, seen bigint, trained bigint")
 
 
 def partial_sums(
@@ -65,42 +86,181 @@ def partial_sums(
 
     The sums are the number of such rows in `texts`, and the totals of the table's values over all
     their units. `table` has every unit of the texts once, with `seen` from `count_units`.
-    """
-    frequent = _most_frequent(table, broadcast_units).select("unit", *values).toArrow()
-    # The extra 0 at the end is what the position -1, of a unit that is not among them, finds.
-    amounts = [np.append(frequent[name].to_numpy(), 0.0) for name in values]
-    shared = texts.sparkSession.sparkContext.broadcast((frequent["unit"].combine_chunks(), amounts))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known, columns = shared.value
-            for block in blocks(batch["text"]):
-                keys = batch[block].drop_columns("text")
-                found, owner = units.split(batch["text"][block])
-                codes, distinct = encode(found)
-                where = positions_in(known, distinct)
-                rare = np.flatnonzero((where < 0)[codes])
-
-                # One row per text has the sums so far; then each rare unit has a row of its own.
-                rows = np.concatenate([np.arange(len(keys)), owner[rare]])
-                unit = pa.concat_arrays([pa.nulls(len(keys), found.type), found.take(rare)])
-                sums = [np.bincount(owner, c[where][codes], len(rows)) * 1.0 for c in columns]
-                names = [*keys.column_names, "unit", *values]
-                yield pa.record_batch([*keys.take(rows).columns, unit, *sums], names=names)
+    A lot of texts sums its frequent units and asks the table's lanes for the others. A second
+    shuffle brings the answers back to the lot. Read `texts` from files: should a task be run again
+    and meet its rows in another order, the answers will not add up and the job fails.
+    """
+    frequent = _most_frequent(table, broadcast_units).select("unit", "seen", *values).toArrow()
+    frequent = frequent.sort_by([("seen", "descending")])
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (frequent["unit"].combine_chunks(), [frequent[name].to_numpy() for name in values])
+    )
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    layout = (
+        f"lane bigint, lot bigint, doc_id array<{id_type}>, text_hash array<bigint>, "
+        f"unit array<{units.sql_type}>, owner binary, sums binary"
+    )
+    lanes = max(_least_lanes(texts), table.count() // _UNITS_PER_LANE)
+    steps = _Lookup(units, list(values), lanes, to_arrow_schema(StructType.fromDDL(layout)))
 
     keyed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    fields = [keyed.drop("text").schema.toDDL(), f"unit {units.sql_type}"]
-    found = keyed.mapInArrow(look_up, ", ".join(fields + [f"{name} double" for name in values]))
-
-    # The rows without a unit go through the join under scattered keys, and ignore what they meet.
-    is_total = found["unit"].isNull()
-    key = F.coalesce(found["unit"], F.xxhash64("doc_id", "text_hash").cast(units.sql_type))
-    return found.join(table, key == table["unit"], "left").select(
-        "doc_id",
-        "text_hash",
-        is_total.cast("bigint").alias("rows"),
-        *(F.when(is_total, found[name]).otherwise(table[name]).alias(name) for name in values),
+    questions = keyed.withColumn("row_hash", F.xxhash64("doc_id", "text_hash")).mapInArrow(
+        lambda batches: steps.ask(batches, *shared.value), layout
     )
+    entries = table.select("unit", *values).mapInArrow(steps.offer, layout)
+    answers = by_lane(questions.union(entries), steps.answer, layout, F.isnotnull("lot"))
+    totals = ", ".join(f"{name} double" for name in values)
+    result = f"doc_id {id_type}, text_hash bigint, rows bigint, {totals}"
+    return by_lane(answers, steps.total, result)
+
+
+class _Lookup(NamedTuple):
+    """What the tasks do around the two shuffles of `partial_sums`. Bundles are of four kinds:
+
+    * entries of the table: `unit`, and its values as `sums`;
+    * questions of a `lot`: `unit`, and the number of each one's text as `owner`;
+    * a lot's texts: `doc_id`, `text_hash`, and their `sums` so far;
+    * answers: `sums` per `owner`.
+
+    After the values, the `sums` of texts and answers have a count of the units still unanswered.
+    """
+
+    units: Units
+    values: list[str]
+    lanes: int
+    schema: pa.Schema
+
+    def offer(self, batches: Batches) -> Batches:
+        for lot in lots(batches, _LOT_BYTES, _size):
+            rows = pa.concat_batches(lot)
+            unit, sums = rows["unit"], np.column_stack(rows.select(self.values).columns)
+            yield self._filled(bundles(_hashes(unit) % self.lanes, unit=unit, sums=sums))
+
+    def ask(self, batches: Batches, known: pa.Array, amounts: list[np.ndarray]) -> Batches:
+        find = _finder(known)
+        # The extra 0 at the end is what the position -1, of a unit that is not found, adds.
+        amounts = [np.append(column, 0.0) for column in amounts]
+        for lot in lots(filter(len, batches), _LOT_BYTES, _size):
+            sums, rare = [], []
+            for found, sizes in (part for batch in lot for part in self.units.of(batch["text"])):
+                where, bounds = find(found), bounds_of(sizes)
+                missed = np.flatnonzero(where < 0)
+                so_far = [np.add.reduceat(column[where], bounds[:-1]) for column in amounts]
+                sums.append(np.column_stack([*so_far, np.diff(np.searchsorted(missed, bounds))]))
+                rare.append(found.take(missed))
+
+            keys = pa.concat_batches([batch.drop_columns("text") for batch in lot])
+            digest = hashlib.blake2b(keys["row_hash"].to_numpy(), digest_size=8).digest()
+            name, whole = int.from_bytes(digest, signed=True), np.array([0, len(keys)])
+            sums, unit = np.vstack(sums), pa.concat_arrays(rare)
+            own = {"doc_id": keys["doc_id"], "text_hash": keys["text_hash"], "sums": sums}
+            packed = pa.record_batch({column: pack(own[column], whole) for column in own})
+            yield self._filled(packed, lane=name % self.lanes, lot=name)
+
+            owner = np.repeat(np.arange(len(keys), dtype=np.int32), sums[:, -1].astype(np.int64))
+            questions = bundles(_hashes(unit) % self.lanes, unit=unit, owner=owner)
+            yield self._filled(questions, lot=name)
+
+    def answer(self, arriving: Iterator[Batches]) -> Batches:
+        for lane in arriving:
+            entries = []
+            for rows in map(pa.concat_batches, lots(lane, _LOT_BYTES, _size)):
+                entries.append(rows.filter(rows["lot"].is_null()))
+                texts = rows.filter(rows["unit"].is_null())
+                yield texts.set_column(0, "lane", texts["lot"]).cast(self.schema)
+                if len(questions := rows.filter(rows["owner"].is_valid())):
+                    yield self._answers(questions, pa.concat_batches(entries))
+
+    def total(self, arriving: Iterator[Batches]) -> Batches:
+        width = len(self.values) + 1
+        for lot in arriving:
+            rows = pa.concat_batches(list(lot))
+            texts, answers = (rows.filter(is_(rows["owner"])) for is_ in (pc.is_null, pc.is_valid))
+            keys = {name: texts[name][:1].flatten() for name in ("doc_id", "text_hash")}
+            count, owner = len(keys["doc_id"]), numbers(answers["owner"], np.int32)
+            # Equal lots have one name, and are added up like repeated rows.
+            owner = np.concatenate([np.tile(np.arange(count), len(texts)), owner])
+            sums = np.concatenate([numbers(part["sums"], np.float64) for part in (texts, answers)])
+            *totals, unanswered = (np.bincount(owner, each) for each in sums.reshape(-1, width).T)
+            if unanswered.any():
+                raise RuntimeError("the texts changed their order in a retry; store them first")
+            copies = {"rows": np.full(count, len(texts))}
+            yield pa.record_batch(keys | copies | dict(zip(self.values, totals)))
+
+    def _answers(self, questions: pa.RecordBatch, entries: pa.RecordBatch) -> pa.RecordBatch:
+        where = pc.index_in(questions["unit"].flatten(), entries["unit"].flatten()).to_numpy()
+        amounts = numbers(entries["sums"], np.float64).reshape(-1, len(self.values))
+        owner = numbers(questions["owner"], np.int32)
+        question = pc.list_parent_indices(questions["unit"]).to_numpy()
+        starts, sizes = runs(question << 32 | owner)
+        sums = np.column_stack([*(np.add.reduceat(a[where], starts) for a in amounts.T), -sizes])
+        bounds = np.searchsorted(question[starts], np.arange(len(questions) + 1))
+        packed = {"owner": pack(owner[starts], bounds), "sums": pack(sums, bounds)}
+        return self._filled(pa.record_batch({"lane": questions["lot"]} | packed))
+
+    def _filled(self, rows: pa.RecordBatch, **constants: int) -> pa.RecordBatch:
+        columns = {field.name: pa.nulls(len(rows), field.type) for field in self.schema}
+        columns |= {name: np.full(len(rows), value) for name, value in constants.items()}
+        columns |= dict(zip(rows.column_names, rows.columns))
+        return pa.record_batch(columns).cast(self.schema)
+
+
+def _size(batch: pa.RecordBatch) -> int:
+    return batch.nbytes
+
+
+def _least_lanes(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 48)
+
+
+def _counted(found: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct units and how often each occurs. Numbers sort faster than they hash."""
+    if pa.types.is_integer(found.type):
+        in_order = np.sort(found.to_numpy())
+        starts, sizes = runs(in_order)
+        return pa.array(in_order[starts]), sizes
+    codes, distinct = encode(found)
+    return distinct, np.bincount(codes)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    held = pa.concat_batches(counts)
+    codes, distinct = encode(held["unit"])
+    totals = {name: np.bincount(codes, held[name].to_numpy()) for name in ("seen", "trained")}
+    return pa.record_batch({"unit": distinct} | totals).cast(held.schema)
+
+
+def _hashes(units: pa.Array, bits: int = 32) -> np.ndarray:
+    """A hash of each whole number or string, the same in every process."""
+    if pa.types.is_integer(units.type):
+        whole = units.to_numpy().view(np.uint64)
+    else:
+        data, bounds = bytes_of(units)
+        offset = ranges(np.ones(len(units), np.int64), np.diff(bounds))
+        mixed = (offset << 8 | data).view(np.uint64) * GOLDEN
+        whole = np.diff(np.append(np.uint64(0), np.cumsum(mixed ^ mixed >> 29))[bounds])
+    return (whole * GOLDEN >> (64 - bits)).view(np.int64)
+
+
+def _finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function from units to their positions among `known`, most frequent first, or to -1.
+
+    Numbers are found in one step, by their hash. Of those that share one, only the first is found.
+    """
+    if not (len(known) and pa.types.is_integer(known.type)):
+        return lambda units: pc.index_in(units, known).fill_null(-1).to_numpy().astype(np.int64)
+    bits, stored = len(known).bit_length() + 3, known.to_numpy()
+    slot_of, slots = partial(_hashes, bits=bits), np.zeros(1 << bits, np.int32)
+    taken, first = np.unique(slot_of(known), return_index=True)
+    slots[taken] = first
+
+    def find(units: pa.Array) -> np.ndarray:
+        where = slots[slot_of(units)].astype(np.int64)
+        where[stored[where] != units.to_numpy()] = -1
+        return where
+
+    return find
 
 
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dialmart.llm.context_tree import byte_grams, subtree_of
 from dialmart.llm.queries import language_model_scores
 from dialmart.llm.scoring import score_documents
-from dialmart.llm.units import count_units
+from dialmart.llm.units import count_units, partial_sums
+from dialmart.scratch import materialise
 from tests.llm.corpus import corpus, document, lower_ascii, odd_documents, prose, records, words_in
 from tests.support import data_dir
 
@@ -105,6 +106,23 @@ def test_a_frequent_word_ending_is_shared_among_subtrees(spark):
     assert largest < total / 20
 
 
+def test_rare_units_are_not_shuffled_one_to_a_row(spark, monkeypatch):
+    texts = corpus(spark, [document(n, prose(n, 5000)) for n in range(4)])
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    table = count_units(texts.withColumn("training", F.lit(True)), byte_grams(4))
+    table = materialise(table.withColumn("one", F.lit(1.0)))
+    mapped, map_in_arrow = [], type(texts).mapInArrow
+
+    def noting(rows, *arguments):
+        mapped.append(map_in_arrow(rows, *arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(texts), "mapInArrow", noting)
+    sums = partial_sums(texts, byte_grams(4), table, ["one"], broadcast_units=0)
+    assert sum(row.one for row in sums.collect()) == size
+    assert max(rows.count() for rows in mapped) < size / 20
+
+
 def test_no_documents_no_scores(spark):
     assert records(score_documents(corpus(spark, []), F.lit(True))) == []
 
