@@ -3,7 +3,7 @@
 Documents arrive in batches, in order of `doc_id`. Spark sorts a batch's suffixes into an array,
 and the same pass merge-scans it against every existing level for long matches. Levels of about
 equal size merge into one (Bentley and Saxe, 1980), so n batches make about log n levels and an
-entry is rewritten about log n times. Bytes are compared, never hashes of them.
+entry is rewritten about log n times. A repeat is found by comparing bytes, never hashes of them.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import bounds_of
+from dialmart.llm.sieve import passages_in, recurring_stretches
 from dialmart.llm.suffix_scan import BLOCK, CROWDED, ENTRY, ROWS, SPAN, MergeScan, batch_entries
 from dialmart.llm.suffixes import NO_PLACE, SHARD_BYTES, Layout, Spans
 from dialmart.llm.texts import (
@@ -88,7 +89,11 @@ class SuffixIndex:
         `docs` must be read from files: a task that is run again has to meet the same rows in the
         same order.
         """
-        size, first_id, last_id = docs.agg(F.count("*"), F.min(_rank()), F.max(_rank())).first()
+        self.add_passages(_as_passages(docs), store)
+
+    def add_passages(self, texts: DataFrame, store: bool = True) -> None:
+        """`add` for parts of texts: `doc_id`, the `origin` of the first byte, and the `text`."""
+        size, first_id, last_id = texts.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
         if not size:
             return
         if self._last_id is not None and first_id <= self._last_id:
@@ -99,8 +104,8 @@ class SuffixIndex:
             merging.append(standing.pop())
             size += merging[-1].documents
 
-        with _eager_shuffle_cleanup(docs.sparkSession):
-            found = scanned = self._workspace.save(self._scan(docs, standing, merging, store))
+        with _eager_shuffle_cleanup(texts.sparkSession):
+            found = scanned = self._workspace.save(self._scan(texts, standing, merging, store))
         if store:
             self._workspace.release(*(level.table for level in merging))
             self.levels = [*standing, Level(size, scanned)]
@@ -151,15 +156,12 @@ class SuffixIndex:
         return index
 
     def _scan(
-        self, docs: DataFrame, standing: list[Level], merging: list[Level], store: bool
+        self, texts: DataFrame, standing: list[Level], merging: list[Level], store: bool
     ) -> DataFrame:
         layout, last_id = self._layout, F.lit(self._last_id).cast("bigint")
-        texts = in_small_batches(docs).select(
-            _rank().alias("doc_id"),
-            F.shiftleft(_text_crc(), _OFFSET_BITS).alias("origin"),
-            whole_text().alias("text"),
+        entries = in_small_batches(texts).mapInArrow(
+            partial(batch_entries, layout=layout, crowd=self._crowd), ROWS
         )
-        entries = texts.mapInArrow(partial(batch_entries, layout=layout, crowd=self._crowd), ROWS)
         levels = [
             level.blocks.withColumns({"doc_id": last_id, "place": F.lit(merges).cast("bigint")})
             for merges, group in enumerate([standing, merging])
@@ -197,17 +199,20 @@ def find_repeats(
 ) -> DataFrame:
     """`SuffixIndex.repeats` of a stored table, fed to a new index in batches of consecutive ids.
 
-    The index is built and dropped in `parts`: that reads the texts so many times, and divides the
-    working space by as much. More `batches` make smaller shuffles, but scan the levels more often.
+    All the text is known here, so the index is spared the stretches that provably occur only once.
+    It is built and dropped in `parts`: that reads the others so many times, and divides the working
+    space by as much. More `batches` make smaller shuffles, but scan the levels more often.
     """
-    shares = [batch / batches for batch in range(1, batches + 1)]
-    cuts = docs.agg(F.percentile_approx(_rank(), shares)).first()[0] or []
-    with Workspace(docs.sparkSession) as workspace:
+    texts, shares = _as_passages(docs), [batch / batches for batch in range(1, batches + 1)]
+    with Workspace(docs.sparkSession) as workspace, _eager_shuffle_cleanup(docs.sparkSession):
+        stretches = workspace.save(recurring_stretches(texts, max(min_bytes, 2)))
+        passages = workspace.save(passages_in(texts, stretches))
+        cuts = passages.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
         found = []
         for part in range(parts):
             index = SuffixIndex(workspace, min_bytes, part=part, parts=parts, **settings)
             for low, high in pairwise([None, *sorted(set(cuts[:-1]) - {_GREATEST_ID}), None]):
-                index.add(docs.where(_ids_between(low, high)), store=high is not None)
+                index.add_passages(passages.where(_ids_between(low, high)), store=high is not None)
             workspace.release(*(level.table for level in index.levels))
             found.append(index.repeats())
         return materialise(union_all(found))
@@ -265,7 +270,7 @@ def _ids_between(low: int | None, high: int | None) -> Column:
     """Ranks above `low` and up to `high`, in a form that reaches the file scan."""
     doc_id = F.col("doc_id")
     above = F.lit(True) if low is None else doc_id > low
-    return (above | doc_id.isNull()) if high is None else (above & (doc_id <= high))
+    return above if high is None else above & (doc_id <= high)
 
 
 @contextmanager

@@ -112,6 +112,20 @@ def test_levels_merge_like_a_binary_counter_and_outlive_the_session(spark, tmp_p
     assert found == {(i, at) for i, _, spans, _ in last_batch for s in spans for at in range(*s)}
 
 
+def test_text_that_occurs_once_is_not_indexed(spark, monkeypatch):
+    chance, indexed, scan = random.Random(1), [], SuffixIndex._scan
+
+    def noting(index, texts, *levels):
+        indexed.append(texts.agg(F.sum(F.octet_length("text"))).first()[0])
+        return scan(index, texts, *levels)
+
+    monkeypatch.setattr(SuffixIndex, "_scan", noting)
+    texts = [chance.randbytes(2000).hex() for _ in range(60)]
+    rows = [document(n, text + texts[n - 1][n : n + 50]) for n, text in enumerate(texts)]
+    assert_exact(spark, rows, 50, batches=1, parts=1)
+    assert sum(indexed) < sum(map(len, texts)) / 10
+
+
 def test_a_long_repeat_is_passed_on_as_one_span(spark):
     text = random.Random(2).randbytes(2000).hex()
     repeats = find_repeats(corpus(spark, [document(1, text), document(2, text)]), 50, 2, 1)
