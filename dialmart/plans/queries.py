@@ -12,7 +12,8 @@ from dialmart.calls.summary import summarise
 from dialmart.plans import corrections, loading, marts, refresh, replay, star
 from dialmart.plans.full_run import run_warehouse
 from dialmart.quality.delivery import column_profiles
-from dialmart.scratch import checkpoint
+from dialmart.scratch import checkpoint, materialise
+from dialmart.sizing import measured_broadcasts, prompt_cleanup, small_tasks
 from dialmart.sources.datasets import CallTables, read_call_tables, read_calls, read_table
 from dialmart.sources.lines import judge_lines
 from dialmart.sources.schemas import (
@@ -41,7 +42,9 @@ def load_source_tables(
     """Load calls, modules and steps from `<table>.parquet` or `<table>.csv`, and profile them."""
     warehouse = warehouse or Warehouse.scratch(spark)
     loading.load_files(warehouse, _source_files(data_dir, input_format), input_format, multi_line)
-    return column_profiles(loading.source_tables(warehouse).each(lambda rows: rows.drop("line_id")))
+    loaded = loading.source_tables(warehouse).each(lambda rows: rows.drop("line_id"))
+    with small_tasks(*loaded), prompt_cleanup(spark):
+        return materialise(column_profiles(loaded))
 
 
 def load_call_files(

@@ -1,6 +1,6 @@
 """What was delivered, and how late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.calls.records import distinct_calls
@@ -32,19 +32,31 @@ def export_delays(tables: CallTables) -> DataFrame:
 
 def column_profiles(tables: CallTables) -> DataFrame:
     """Per table and column, its type and its exact numbers of rows, nulls and distinct values."""
-    return union_all(_profile(name, rows) for name, rows in tables.by_name().items())
+    return union_all(
+        _profile(name, kind, rows.select(*(column for column, its in rows.dtypes if its == kind)))
+        for name, rows in tables.by_name().items()
+        for kind in dict.fromkeys(kind for _, kind in rows.dtypes)
+    )
+
+
+def _profile(table: str, kind: str, rows: DataFrame) -> DataFrame:
+    """Columns of one type are counted as (position, value), not as a whole row per cell."""
+    cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("position", "value"))
+    position, value = F.col("position"), F.col("value")
 
+    def occurrences(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
     profiles = (
         F.struct(
             F.lit(table).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.name)).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            occurrences(position == number).alias("row_count"),
+            occurrences((position == number) & value.isNull()).alias("null_count"),
+            F.count_if((position == number) & value.isNotNull()).alias("distinct_count"),
         )
-        for field in rows.schema
+        for number, name in enumerate(rows.columns)
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    counted = cells.groupBy("position", "value").count()
+    return counted.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,17 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/dialmart-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A `new_folder` that is removed at the end of the `with` block."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for several later readers."""
     shared_folder(rows.sparkSession)

@@ -44,14 +44,19 @@ def read_files(
     )
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write rows to a new folder, in the form that `read_files` reads."""
+def write_files(
+    rows: DataFrame, path: str, file_format: str, compression: str | None = None
+) -> None:
+    """Write rows to a new folder, in the form that `read_files` reads, compressed or not."""
     _require_known(file_format)
     if file_format == "parquet":
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     else:
         rows.write.options(**_CSV_DIALECT).csv(
-            path, lineSep="\n", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+            path,
+            compression=compression,
+            lineSep="\n",
+            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         )
 
 
