@@ -42,3 +42,14 @@ def test_compressed_csv_loses_nothing(spark, awkward_dir, tmp_path):
     files.write_files(steps, str(folder), "csv", "gzip")
     assert {path.suffix for path in folder.glob("part-*")} == {".gz"}
     assert_same_rows(files.read_files(spark, str(folder), steps.schema, "csv"), steps)
+
+
+def test_a_streamed_call_with_most_steps_is_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS, 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    modules = session.range(6000).selectExpr("7d AS ivr_id", "id AS module_sequece")
+    steps = modules.withColumn("step_sequence", F.lit(1))
+    rows = detail.join_hierarchy(session.sql("SELECT 7d AS ivr_id"), modules, steps)
+    per_task = Counter(rows.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 6000 and max(per_task.values()) < 3000
