@@ -129,12 +129,13 @@ def call_star_schema(
 def summary_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that a summary loaded twice is noticed, and that a reload repairs it."""
     summary = Warehouse.scratch(spark).table(marts.SUMMARY_TABLE, SUMMARY)
-    rows = checkpoint(summarise(read_call_tables(spark, data_dir)))
-    measured = []
-    for stage in ("first_load", "second_load"):
-        summary.insert(rows)
-        measured.append((stage, *marts.stored_counts(summary)))
-    measured.append(("reload", *marts.reload_summary(summary, rows)))
+    sources, measured = read_call_tables(spark, data_dir), []
+    with small_tasks(*sources):
+        rows = materialise(summarise(sources))
+        for stage in ("first_load", "second_load"):
+            summary.insert(rows)
+            measured.append((stage, *marts.stored_counts(summary)))
+        measured.append(("reload", *marts.reload_summary(summary, rows)))
     schema = schema_of(stage=STRING, total_registros=BIGINT, llamadas_unicas=BIGINT)
     has_duplicates = F.col("total_registros") != F.col("llamadas_unicas")
     return literal_rows(spark, schema, measured).withColumn("has_duplicates", has_duplicates)

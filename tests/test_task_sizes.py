@@ -53,3 +53,25 @@ def test_a_streamed_call_with_most_steps_is_shared_among_tasks(spark):
     rows = detail.join_hierarchy(session.sql("SELECT 7d AS ivr_id"), modules, steps)
     per_task = Counter(rows.select(F.spark_partition_id()).collect())
     assert per_task.total() == 6000 and max(per_task.values()) < 3000
+
+
+@pytest.fixture
+def splits(spark, monkeypatch):
+    """The most file bytes that a task was allowed to read, for each write of a table or file."""
+    seen = []
+
+    def noting(write):
+        def noted(*arguments, **options):
+            seen.append(int(spark.conf.get(SPLIT).rstrip("b")))
+            return write(*arguments, **options)
+
+        return noted
+
+    monkeypatch.setattr(Table, "_write", noting(Table._write))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet))
+    return seen
+
+
+def test_the_duplicate_check_runs_in_small_tasks(spark, awkward_dir, splits):
+    plans.summary_duplicate_check(spark, awkward_dir)
+    assert max(splits) <= 8 << 20
