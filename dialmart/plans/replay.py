@@ -13,6 +13,7 @@ from dialmart.functions.numbers import decimal_text, register_sql_functions
 from dialmart.operators.joins import lookup
 from dialmart.plans.loading import stored_sources
 from dialmart.plans.marts import DETAIL_TABLE, SUMMARY_TABLE
+from dialmart.sizing import measured_broadcasts, small_tasks
 from dialmart.sources.datasets import CallTables
 from dialmart.sources.schemas import BIGINT, DETAIL, STRING, SUMMARY, schema_of
 from dialmart.sources.warehouse import Warehouse
@@ -29,8 +30,9 @@ def fill_detail(warehouse: Warehouse) -> None:
     """Fill `ivr_detail`. A new table gets its last column misspelt; an old one keeps its names."""
     found = warehouse.find(DETAIL_TABLE)
     schema = schema_of(DETAIL[:-1], **{_MISSPELT: STRING}) if found is None else found.schema
-    rows = flatten(*_sources(warehouse))
-    warehouse.table(DETAIL_TABLE, schema).overwrite(rows.toDF(*schema.names))
+    sources = _sources(warehouse)
+    with small_tasks(*sources):
+        warehouse.table(DETAIL_TABLE, schema).overwrite(flatten(*sources).toDF(*schema.names))
 
 
 def correct_detail(warehouse: Warehouse) -> None:
@@ -48,14 +50,17 @@ def fill_summary(warehouse: Warehouse) -> None:
     call_rows = calls.select(decimal_text(F.col("ivr_id")).alias("ivr_id"))
     summary = warehouse.table(SUMMARY_TABLE, SUMMARY)
     summary.truncate()
-    summary.insert(lookup(call_rows, per_call, ["ivr_id"], "inner", nulls_match=True))
+    with small_tasks(detail, calls, modules), measured_broadcasts(warehouse.spark):
+        summary.insert(lookup(call_rows, per_call, ["ivr_id"], "inner", nulls_match=True))
 
 
 def count_summary(warehouse: Warehouse) -> None:
     """Store the summary's rows and distinct ids in `ivr_summary_check`. They may differ."""
     schema = schema_of(total_registros=BIGINT, llamadas_unicas=BIGINT)
-    counts = row_and_call_counts(stored(warehouse, SUMMARY_TABLE))
-    warehouse.table(CHECK_TABLE, schema).overwrite(counts.toDF(*schema.names))
+    summary = stored(warehouse, SUMMARY_TABLE)
+    counts = row_and_call_counts(summary)
+    with small_tasks(summary):
+        warehouse.table(CHECK_TABLE, schema).overwrite(counts.toDF(*schema.names))
 
 
 def store_functions(warehouse: Warehouse) -> None:

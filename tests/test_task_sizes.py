@@ -75,3 +75,10 @@ def splits(spark, monkeypatch):
 def test_the_duplicate_check_runs_in_small_tasks(spark, awkward_dir, splits):
     plans.summary_duplicate_check(spark, awkward_dir)
     assert max(splits) <= 8 << 20
+
+
+def test_the_replay_runs_in_small_tasks(spark, awkward_dir, warehouse, splits):
+    plans.warehouse_script_replay(spark, awkward_dir, warehouse, stages=["load"])
+    splits.clear()
+    plans.warehouse_script_replay(spark, awkward_dir, warehouse, stages=plans.REPLAY_STAGES[1:])
+    assert max(splits) <= 8 << 20
