@@ -82,3 +82,16 @@ def test_the_replay_runs_in_small_tasks(spark, awkward_dir, warehouse, splits):
     splits.clear()
     plans.warehouse_script_replay(spark, awkward_dir, warehouse, stages=plans.REPLAY_STAGES[1:])
     assert max(splits) <= 8 << 20
+
+
+def test_only_ordinary_calls_are_gathered_by_day(spark, awkward_dir):
+    tables, days = datasets.read_call_tables(spark, awkward_dir), "calls_start_date"
+    with sizing.shared_shuffles(spark):
+        rows = detail.flatten(*tables, heavy_rows=8, layout=partitioned.by_day(days))
+        assert_matches_sql(rows.select(*schemas.DETAIL.names), plans_sql.IVR_DETAIL, awkward_dir)
+
+        tables = datasets.read_call_tables(spark, data_dir("sf0.001"))
+        rows = detail.flatten(*tables, heavy_rows=300, layout=partitioned.by_day(days))
+        placed = rows.select("calls_ivr_id", F.spark_partition_id()).collect()
+    sizes, tasks = (Counter(call for call, _ in pairs) for pairs in (placed, set(placed)))
+    assert [call for call in tasks if tasks[call] > 1] == [max(sizes, key=sizes.get)]
