@@ -17,7 +17,7 @@ from dialmart.academy.tables import EMPLOYEES, STUDENTS, TEACHERS
 from dialmart.constraints.declarations import Tables
 from dialmart.operators.components import clusters
 from dialmart.operators.joins import lacking_match, lookup, union_all
-from dialmart.scratch import checkpoint
+from dialmart.scratch import checkpoint, materialise
 
 PEOPLE = (STUDENTS, TEACHERS, EMPLOYEES)
 
@@ -52,10 +52,15 @@ def link_people(staged: Tables, household_names: int = 20) -> DataFrame:
     clues = checkpoint(_clues(people, household_names))
     is_public = F.col("strength") == _PUBLIC
     public, clues = clues.where(is_public), clues.where(~is_public).drop("kind")
-    alike = checkpoint(clusters(_spelt(clues), "record", _KEY).select("record", "cluster_id"))
-    fuller = _fuller_names(checkpoint(lookup(clues, alike, ["record"], "inner")))
+    shared = _meeting(clues, _shared_blocks([clues], "record"))
+    alike = checkpoint(clusters(_spelt(shared), "record", _KEY).select("record", "cluster_id"))
 
-    linked = lookup(people.join(alike, "record", "left"), fuller, ["cluster_id"])
+    def in_clusters(rows: DataFrame) -> DataFrame:
+        found = lookup(rows, alike, ["record"])
+        return found.withColumn("cluster_id", F.coalesce("cluster_id", "record"))
+
+    fuller = _fuller_names(checkpoint(in_clusters(clues).drop("record").distinct()))
+    linked = lookup(in_clusters(people), fuller, ["cluster_id"])
     linked = checkpoint(linked.withColumn("person", F.coalesce("fuller", "cluster_id", "record")))
     linked = lookup(linked, _equal_names(public, linked), ["person"])
     linked = linked.withColumn("person", F.coalesce("equal", "person"))
@@ -141,6 +146,37 @@ def _spelt(clues: DataFrame) -> DataFrame:
     return clues.where(strength >= needed).withColumn("spelling", F.explode(spellings))
 
 
+def _block() -> Column:
+    """What two clues have in common if they share a match key. A collision only keeps more."""
+    return F.xxhash64("clue", F.when(F.col("strength") < _CONFIRMED, F.col("given")))
+
+
+def _shared_blocks(sides: list[DataFrame], owner: str) -> DataFrame:
+    """The blocks that must be spelt out: those that occur on all sides and have several owners.
+
+    Rows of one person share many clues. Of blocks with the same members, the strongest finds every
+    match that the others do, and stands for them.
+    """
+    members = union_all(
+        clues.withColumn("side", F.lit(1 << number)) for number, clues in enumerate(sides)
+    )
+    blocks = members.groupBy(_block().alias("block")).agg(
+        F.bit_or("side").alias("sides"),
+        F.max("strength").alias("strength"),
+        F.min(owner).alias("least"),
+        F.max(owner).alias("greatest"),
+        F.sum(F.xxhash64("side", owner, "given", "surname").cast("decimal(19)")).alias("members"),
+    )
+    is_shared = (F.col("sides") == (1 << len(sides)) - 1) & (F.col("least") != F.col("greatest"))
+    strongest = F.max(F.struct("strength", "block"))["block"].alias("block")
+    distinct = blocks.where(is_shared).groupBy("least", "greatest", "members").agg(strongest)
+    return materialise(distinct.select("block"))
+
+
+def _meeting(clues: DataFrame, blocks: DataFrame) -> DataFrame:
+    return lookup(clues.withColumn("block", _block()), blocks, ["block"], "left_semi").drop("block")
+
+
 def _fuller_names(clues: DataFrame) -> DataFrame:
     """(cluster_id, fuller) where a cluster's name is short for that of exactly one other."""
 
@@ -149,19 +185,21 @@ def _fuller_names(clues: DataFrame) -> DataFrame:
         forms = F.array(name, all_but_last, F.substring_index(name, " ", 1), F.lit(""))
         return F.explode(F.array_distinct(forms))
 
-    clues, name = clues.drop("record").distinct(), F.struct("given", "surname")
+    name = F.struct("given", "surname")
     shortened = (
         clues.withColumn("whole", name)
         .withColumn("given", short_forms("given"))
         .withColumn("surname", short_forms("surname"))
         .where(name != F.col("whole"))
     )
-    offers = checkpoint(_spelt(shortened).select(*_KEY, "cluster_id"))
+    blocks = _shared_blocks([clues, shortened], "cluster_id")
+    offers = checkpoint(_spelt(_meeting(shortened, blocks)).select(*_KEY, "cluster_id"))
+    asking = _spelt(checkpoint(_meeting(clues, blocks)))
     least, greatest = F.col("least"), F.col("greatest")
 
     def answers(offered: DataFrame) -> DataFrame:
         ends = F.min("cluster_id").alias("least"), F.max("cluster_id").alias("greatest")
-        found = lookup(_spelt(clues), offered.groupBy(*_KEY).agg(*ends), _KEY, "inner")
+        found = lookup(asking, offered.groupBy(*_KEY).agg(*ends), _KEY, "inner")
         return found.where((least != F.col("cluster_id")) | (greatest != F.col("cluster_id")))
 
     fullest = lacking_match(offers, answers(offers), ["cluster_id"])

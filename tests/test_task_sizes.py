@@ -95,3 +95,10 @@ def test_only_ordinary_calls_are_gathered_by_day(spark, awkward_dir):
         placed = rows.select("calls_ivr_id", F.spark_partition_id()).collect()
     sizes, tasks = (Counter(call for call, _ in pairs) for pairs in (placed, set(placed)))
     assert [call for call in tasks if tasks[call] > 1] == [max(sizes, key=sizes.get)]
+
+
+def test_only_a_few_clues_are_spelt_out(spark, monkeypatch):
+    spelt, spell = [], linkage._spelt
+    monkeypatch.setattr(linkage, "_spelt", lambda rows: spelt.append(rows.count()) or spell(rows))
+    people = academy.student_record_linkage(spark, data_dir("sf0.01"))
+    assert max(spelt) < people.count() / 2
