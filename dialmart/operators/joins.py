@@ -47,6 +47,8 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`parents LEFT JOIN children`, for when one parent may have most of the children."""
+    # Either side can compress so well that its file size would mislead Spark into a broadcast.
+    parents, children = parents.hint("merge"), children.hint("merge")
     childless = lacking_match(parents, children, keys)
     return union_all([parents.join(children, list(keys)), childless])
 

@@ -102,3 +102,8 @@ def test_only_a_few_clues_are_spelt_out(spark, monkeypatch):
     monkeypatch.setattr(linkage, "_spelt", lambda rows: spelt.append(rows.count()) or spell(rows))
     people = academy.student_record_linkage(spark, data_dir("sf0.01"))
     assert max(spelt) < people.count() / 2
+
+
+def test_modules_and_steps_are_not_broadcast_for_their_file_size(spark, capsys):
+    extracts.modules_with_steps(spark, data_dir("sf0.001")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
