@@ -107,3 +107,8 @@ def test_only_a_few_clues_are_spelt_out(spark, monkeypatch):
 def test_modules_and_steps_are_not_broadcast_for_their_file_size(spark, capsys):
     extracts.modules_with_steps(spark, data_dir("sf0.001")).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_summary_is_built_in_small_tasks(spark, awkward_dir, splits):
+    plans.ivr_summary(spark, awkward_dir)
+    assert max(splits) <= 8 << 20
