@@ -182,7 +182,8 @@ def summary_incremental_refresh(
     def build(earlier: CallTables) -> None:
         summary.overwrite(summarise(earlier))
 
-    with refresh.new_exports(warehouse, summary.name, sources, build, last_build) as arrived:
+    exports = refresh.new_exports(warehouse, summary.name, sources, build, last_build)
+    with small_tasks(*sources), measured_broadcasts(spark), exports as arrived:
         changes = refresh.refresh_summary(summary, sources, arrived)
     flags = summary.read().select("ivr_id", *refresh.SUMMARY_FLAGS)
     return flags.join(changes, "ivr_id", "left").fillna({"change_kind": "same"})

@@ -112,3 +112,8 @@ def test_modules_and_steps_are_not_broadcast_for_their_file_size(spark, capsys):
 def test_the_summary_is_built_in_small_tasks(spark, awkward_dir, splits):
     plans.ivr_summary(spark, awkward_dir)
     assert max(splits) <= 8 << 20
+
+
+def test_the_summary_is_refreshed_in_small_tasks(spark, awkward_dir, splits):
+    plans.summary_incremental_refresh(spark, awkward_dir)
+    assert max(splits) <= 8 << 20
