@@ -15,6 +15,7 @@ from dialmart.functions.dates import DAY, WEEK
 from dialmart.operators.joins import with_attributes
 from dialmart.operators.rolling import count_recent_events
 from dialmart.scratch import checkpoint, materialise
+from dialmart.sizing import small_tasks
 from dialmart.sources.datasets import CallTables
 from dialmart.sources.schemas import CALL_KEY
 
@@ -54,7 +55,8 @@ def score_recalls(tables: CallTables, since: datetime) -> DataFrame:
     Training stops a day before `since`, so that not even a label depends on a scored call. Calls
     with equal features are fitted as one weighted row, which keeps the iterations cheap.
     """
-    features = materialise(recall_features(tables))
+    with small_tasks(*tables):
+        features = materialise(recall_features(tables))
     cells = checkpoint(
         features.where(F.col("start_date") < since - DAY).groupBy(*FEATURES, "recalled").count()
     )

@@ -117,3 +117,8 @@ def test_the_summary_is_built_in_small_tasks(spark, awkward_dir, splits):
 def test_the_summary_is_refreshed_in_small_tasks(spark, awkward_dir, splits):
     plans.summary_incremental_refresh(spark, awkward_dir)
     assert max(splits) <= 8 << 20
+
+
+def test_recall_features_are_built_in_small_tasks(spark, empty_dir, splits):
+    models.recall_prediction(spark, empty_dir)
+    assert max(splits) <= 8 << 20
