@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dialmart.reports import callers, customers, estimates, menu, steps, traffic
+from dialmart.scratch import materialise
+from dialmart.sizing import small_tasks
 from dialmart.sources.datasets import read_call_tables, read_calls, read_modules, read_steps
 
 
@@ -53,7 +55,9 @@ def step_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each step is tried several times in a row, and how often that helps."""
-    return steps.retry_runs(read_steps(spark, data_dir))
+    attempts = read_steps(spark, data_dir)
+    with small_tasks(attempts):
+        return materialise(steps.retry_runs(attempts))
 
 
 def identification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,3 +122,13 @@ def test_the_summary_is_refreshed_in_small_tasks(spark, awkward_dir, splits):
 def test_recall_features_are_built_in_small_tasks(spark, empty_dir, splits):
     models.recall_prediction(spark, empty_dir)
     assert max(splits) <= 8 << 20
+
+
+def test_retries_are_counted_in_small_tasks(spark, awkward_dir, splits):
+    reports.step_retry_runs(spark, awkward_dir)
+    assert splits and max(splits) <= 8 << 20
+
+
+def test_retries_need_no_pairs_no_single_task_and_no_python(spark, capsys):
+    retry_runs(datasets.read_steps(spark, data_dir("sf0.001"))).explain()
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", capsys.readouterr().out)
