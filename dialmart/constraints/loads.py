@@ -160,9 +160,11 @@ class RuledTables:
             keys = keys.select("stage_id", F.col("row_id").alias(spec.key))
             keyed = rows.drop(spec.key).join(keys, "stage_id")
             frames[spec.name] = spec.with_stored_values(keyed).select(*spec.schema.names)
-            sent.append(rows.select(F.lit(spec.name).alias("table_name"), "stage_id", as_json))
+            refused = verdicts.where(~is_loaded & (F.col("table_name") == spec.name))
+            met = rows.select("stage_id", F.struct("*").alias("sent")).join(refused, "stage_id")
+            sent.append(met.withColumn("staged_row", F.to_json("sent")).drop("sent"))
 
-        quarantine = union_all(sent).join(verdicts.where(~is_loaded), _ROW)
+        quarantine = union_all(sent)
         if strays is not None:
             refused = {"verdict": F.lit(INVALID), "dropped_round": F.lit(0)}
             strays = strays.select(*_ROW, as_json).withColumns(refused)
@@ -174,7 +176,11 @@ class RuledTables:
     def _publish(self, number: int, fingerprint: str, **frames: DataFrame) -> None:
         def append(spec: TableSpec) -> None:
             table = self._tables[spec]
-            table.insert(frames[spec.name].join(table.read(), spec.key, "left_anti"))
+            rows, stored = frames[spec.name], table.read()
+            # Only a resumed load finds its keys stored; any other need not shuffle whole rows.
+            if stored.inputFiles() and not rows.join(stored, spec.key, "left_semi").isEmpty():
+                rows = rows.join(stored, spec.key, "left_anti")
+            table.insert(rows)
 
         writes = [partial(append, spec) for spec in self._tables if spec.name in frames]
         writes += [partial(t.overwrite, frames[t.name]) for t in (self._verdicts, self._quarantine)]

@@ -132,3 +132,11 @@ def test_retries_are_counted_in_small_tasks(spark, awkward_dir, splits):
 def test_retries_need_no_pairs_no_single_task_and_no_python(spark, capsys):
     retry_runs(datasets.read_steps(spark, data_dir("sf0.001"))).explain()
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", capsys.readouterr().out)
+
+
+def test_a_first_delivery_is_published_without_a_join(spark, empty_dir, monkeypatch, capsys):
+    insert = Table.insert
+    monkeypatch.setattr(Table, "insert", lambda table, rows: rows.explain() or insert(table, rows))
+    academy.academy_validated_load(spark, empty_dir)
+    plans_shown = capsys.readouterr().out
+    assert "FileScan" in plans_shown and "Join" not in plans_shown
